@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edulake.defaults import FIRST_FEED_DAY, RUN_DATE, SCHOOL_YEAR
 from edulake.functions import calendar
 from edulake.functions.day_sets import day_block, days_between, holds_day, pack_days, single_day, unpack_days
-from edulake.functions.scoring import KNOWN_CODES, PRESENT_CODES, presence
+from edulake.functions.scoring import KNOWN_CODES, PRESENT_CODES, presence, repaired_code
 from edulake.operators.joins import lookup
 from edulake.operators.rows import union_all
 from edulake.plans.attendance.fact import STUDENT_DAY
@@ -57,7 +57,7 @@ def _failing_marks(marks: DataFrame, codes: DataFrame, members: DataFrame) -> Da
     checked = with_on_roll(with_code(marks, codes.withColumn("has_code", F.lit(True)), "left"), members)
     failing_rows = {
         "unmatched_code": F.col("has_code").isNull(),
-        "unknown_code": ~F.col("att_code").isin(*KNOWN_CODES),
+        "unknown_code": ~repaired_code(F.col("att_code")).isin(*KNOWN_CODES),
         "no_membership": ~F.col("on_roll"),
     }
     columns = [*STAY, "date", "attendance_id", "attendance_codeid", "att_code"]
