@@ -15,8 +15,12 @@ from edulake.functions.values import WELL_FORMED, well_formed
 
 RecordSchema = Mapping[str, "str | RecordSchema | list[RecordSchema]"]
 
-# The shape of "any JSON object", for checks that don't need its fields.
+# The shapes of any JSON object and any array, for checks that don't need their contents.
 ANY_OBJECT = "struct<>"
+ANY_ARRAY = f"array<{ANY_OBJECT}>"
+
+# The shape that a JSON string has, as its UTF-8 bytes, and that no other value can take.
+ONLY_STRINGS = "binary"
 
 
 def read_as(value: Column, shape: str) -> Column:
@@ -41,7 +45,7 @@ def parse_whole(text: Column, shape: str) -> Column:
 
 
 def holds_only_objects(objects: Column) -> Column:
-    """For an array read as ``array<ANY_OBJECT>``: whether it is there and had nothing else in it."""
+    """For an array read as ``ANY_ARRAY``: whether it is there and had nothing but objects in it."""
     return F.coalesce(F.forall(objects, lambda element: element.isNotNull()), F.lit(False))
 
 
@@ -63,10 +67,15 @@ def json_type(value: Column) -> Column:
 
 def scalar_text(value: Column) -> Column:
     """The decoded text of a variant; null for JSON null, an array or an object."""
-    nested = read_as(value, ANY_OBJECT).isNotNull() | read_as(value, f"array<{ANY_OBJECT}>").isNotNull()
+    nested = read_as(value, ANY_OBJECT).isNotNull() | read_as(value, ANY_ARRAY).isNotNull()
     return F.when(~nested, read_as(value, "string"))
 
 
+def text_unless_fraction(value: Column) -> Column:
+    """A variant's text; null for a number like 5.0, which it would print as the integer '5'."""
+    return F.when(~F.schema_of_variant(value).startswith("DECIMAL"), read_as(value, "string"))
+
+
 def typed_value(value: Column, declared: "str | RecordSchema | list[RecordSchema]") -> Column:
     """A variant as the declared type, with null for whatever is missing or malformed."""
     if isinstance(declared, list):
@@ -80,10 +89,7 @@ def typed_value(value: Column, declared: "str | RecordSchema | list[RecordSchema
         )
     if declared == "string":
         return scalar_text(value)
-    text = read_as(value, "string")
-    if declared in ("int", "bigint"):
-        # A variant prints the number 5.0 as '5', which would pass for an integer.
-        text = F.when(~F.schema_of_variant(value).startswith("DECIMAL"), text)
+    text = text_unless_fraction(value) if declared in ("int", "bigint") else read_as(value, "string")
     return well_formed(text, declared)
 
 

@@ -1,39 +1,23 @@
-"""Turning JSON records of unknown shape into typed parent and child tables.
+"""Turning JSON records of a known shape into typed parent and child tables.
 
-Spark counts, one level of nesting at a time, what kinds of value each field holds. Only those
-counts reach the caller, who builds the tables from them: an object's fields become columns, and
-an array becomes a child table. A value that fits no column is kept as JSON in ``_unparsed``.
+An object's fields become columns, and an array becomes a child table. Nothing is lost: a value
+that has no column, or does not fit it, is kept as JSON in the row's ``_unparsed``.
 """
 
 import re
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edulake.functions.json_values import ANY_OBJECT, read_as
+from edulake.functions.json_values import ANY_ARRAY, ANY_OBJECT, read_as
 from edulake.functions.values import well_formed
-
-OBJECT, ARRAY = "object", "array"
-
-# From the narrowest to the widest. Whatever fits none of them is text.
-_SCALAR_TYPES = ("boolean", "bigint", "double", "date", "timestamp")
-
-# An array's elements are treated as its one field of this name.
-_ELEMENT = "value"
+from edulake.operators.shapes import ARRAY, ELEMENT, OBJECT, Shape
 
 _MAX_NAME_LENGTH = 100
 
 
-@dataclass
-class Shape:
-    """What a field holds: an object, an array or a scalar type, and what is nested in it."""
-
-    kind: str
-    fields: dict[str, "Shape"] = field(default_factory=dict)
-
-
 @dataclass(frozen=True)
 class ShreddedTable:
     name: str
@@ -42,137 +26,97 @@ class ShreddedTable:
     value_columns: Sequence[str]
 
 
-def discover_shapes(records: DataFrame, group: str, *, agreement: float = 0.95, max_fields: int = 500, max_depth: int = 10) -> dict[str, Shape]:
-    """The shape of the variant column ``record`` in each ``group``, from all of its rows.
+class Names:
+    """Hands out plain lower-case names for tables or columns, never the same one twice."""
 
-    A field gets the narrowest kind that the share ``agreement`` of its values fit. Each level keeps
-    a group's ``max_fields`` commonest fields, so that ids used as names cannot flood the schema.
-    """
-    top = Shape(OBJECT)
-    values = records.select(F.array(group).alias("path"), F.col("record").alias("value"))
-    for _ in range(max_depth):
-        found = {OBJECT: [], ARRAY: []}
-        for counts in _count_kinds(values, max_fields):
-            shape, parent = Shape(_agreed_kind(counts, agreement)), top
-            for name in counts.path[:-1]:
-                parent = parent.fields[name]
-            parent.fields[counts.path[-1]] = shape
-            if shape.kind in found:
-                found[shape.kind].append(counts.path_text)
-        if not any(found.values()):
-            break
-        values = _one_level_down(values, found[OBJECT], found[ARRAY])
-    return top.fields
-
-
-def _count_kinds(values: DataFrame, max_fields: int) -> list[Row]:
-    value, text = F.col("value"), F.col("text")
-    nesting = F.when(read_as(value, ANY_OBJECT).isNotNull(), OBJECT).when(read_as(value, f"array<{ANY_OBJECT}>").isNotNull(), ARRAY)
-    # A leading zero marks a code, such as a postal one, that a number would spoil.
-    scalar = F.when(text.rlike(r"\A0[0-9]+\z"), "string")
-    for data_type in _SCALAR_TYPES:
-        scalar = scalar.when(well_formed(text, data_type).isNotNull(), data_type)
-    commonest_first = Window.partitionBy(F.col("path")[0]).orderBy(F.desc("filled"), "path")
-    counts = (
-        values.withColumn("nesting", nesting)
-        .select("path", "nesting", F.when(F.col("nesting").isNull(), read_as(value, "string")).alias("text"))
-        .select("path", F.coalesce("nesting", scalar.when(text != "", "string")).alias("kind"))
-        .groupBy("path")
-        .agg(F.count("kind").alias("filled"), *[F.count_if(F.col("kind") == kind).alias(kind) for kind in (OBJECT, ARRAY, *_SCALAR_TYPES)])
-        .withColumns({"rank": F.row_number().over(commonest_first), "path_text": F.to_json("path")})
-        .where(F.col("rank") <= max_fields)
-    )
-    return sorted(counts.collect(), key=lambda row: row.path)
-
-
-def _agreed_kind(counts: Row, agreement: float) -> str:
-    for kind in (OBJECT, ARRAY, *_SCALAR_TYPES):
-        fitting = counts[kind] + (counts["bigint"] if kind == "double" else 0)
-        if fitting and fitting >= agreement * counts.filled:
-            return kind
-    return "string"
-
-
-def _one_level_down(values: DataFrame, objects: list[str], arrays: list[str]) -> DataFrame:
-    value, path_text = F.col("value"), F.to_json("path")
-    elements = F.transform(read_as(value, "array<variant>"), lambda item: F.struct(F.lit(_ELEMENT).alias("key"), item.alias("value")))
-    nested = F.when(path_text.isin(objects), F.map_entries(read_as(value, "map<string, variant>"))).when(path_text.isin(arrays), elements)
-    return values.select("path", F.inline(nested)).select(F.array_append("path", F.col("key")).alias("path"), "value")
-
-
-def unique_name(wanted: str, taken: set[str]) -> str:
-    """A plain lower-case name for a table or column that is not in ``taken`` yet, and now is."""
-    plain = re.sub(r"[^a-z0-9]+", "_", wanted.lower()).strip("_")[:_MAX_NAME_LENGTH] or "field"
-    name, attempt = plain, 1
-    while name in taken:
-        attempt += 1
-        name = f"{plain}_{attempt}"
-    taken.add(name)
-    return name
+    def __init__(self, reserved: Iterable[str] = ()):
+        self._taken = set(reserved)
+
+    def take(self, wanted: str) -> str:
+        plain = re.sub(r"[^a-z0-9]+", "_", wanted.lower()).strip("_")[:_MAX_NAME_LENGTH] or "field"
+        name, attempt = plain, 1
+        while name in self._taken:
+            attempt += 1
+            name = f"{plain}_{attempt}"
+        self._taken.add(name)
+        return name
 
 
 class _Columns:
     """The typed columns, child arrays and left-over values of one table."""
 
-    def __init__(self, reserved: Sequence[str]):
+    def __init__(self, reserved: Iterable[str]):
         self.typed: dict[str, Column] = {}
         self.arrays: list[tuple[str, Column, Shape]] = []
         self.left_over: list[Column] = []
-        self._taken = set(reserved)
+        self._names = Names(reserved)
 
     def add_fields(self, fields: Column, shape: Shape, prefix: str = "") -> None:
         """Take in a map of names to variants, and through it every object nested there."""
-        parsed = []
+        taken_in = []
         for name, inner in shape.fields.items():
-            value = self._add_field(F.try_element_at(fields, F.lit(name)), inner, prefix + name)
-            parsed.append(F.when(value.isNotNull(), name))
-        parsed = F.array_compact(F.array(*parsed).cast("array<string>"))
+            # The fields of an array's objects need no prefix, since they have the table to themselves.
+            inner_prefix = "" if shape.kind == ARRAY else f"{prefix}{name}."
+            value = self._add_field(F.try_element_at(fields, F.lit(name)), inner, prefix + name, inner_prefix)
+            taken_in.append(F.when(value.isNotNull(), name))
 
         def is_left_over(name: Column, value: Column) -> Column:
-            return value.isNotNull() & ~F.is_variant_null(value) & ~F.array_contains(parsed, name)
+            is_taken_in = F.coalesce(name.isin(taken_in), F.lit(False))
+            return ~is_taken_in & value.isNotNull() & ~F.is_variant_null(value)
 
-        entries = F.map_entries(F.map_filter(fields, is_left_over))
-        self.left_over.append(
-            F.transform(entries, lambda entry: F.struct(F.concat(F.lit(prefix), entry["key"]).alias("field"), F.to_json(entry["value"]).alias("json")))
-        )
+        def as_json(entry: Column) -> Column:
+            path = F.concat(F.lit(prefix), entry["key"])
+            return F.struct(path.alias("field"), F.to_json(entry["value"]).alias("json"))
+
+        left_over = F.transform(F.map_entries(F.map_filter(fields, is_left_over)), as_json)
+        self.left_over.append(F.coalesce(left_over, F.array()))
 
-    def _add_field(self, value: Column, shape: Shape, path: str) -> Column:
+    def _add_field(self, value: Column, shape: Shape, path: str, inner_prefix: str) -> Column:
+        """Returns something that is null unless the value is of the shape's kind."""
         if shape.kind == OBJECT:
-            self.add_fields(read_as(value, "map<string, variant>"), shape, "" if path == _ELEMENT else f"{path}.")
+            self.add_fields(read_as(value, "map<string, variant>"), shape, inner_prefix)
             return read_as(value, ANY_OBJECT)
         if shape.kind == ARRAY:
             self.arrays.append((path, read_as(value, "array<variant>"), shape))
-            return read_as(value, f"array<{ANY_OBJECT}>")
-        name = unique_name(path, self._taken)
+            return read_as(value, ANY_ARRAY)
+        name = self._names.take(path)
         self.typed[name] = well_formed(read_as(value, "string"), shape.kind)
         return F.col(name)
 
 
 def shred(
-    records: DataFrame, shape: Shape, name: str, table_names: set[str], *, reserved: Sequence[str] = (), parent: str | None = None
+    records: DataFrame,
+    shape: Shape,
+    name: str,
+    table_names: Names,
+    *,
+    reserved_columns: Sequence[str] = (),
+    parent: str | None = None,
 ) -> Iterator[ShreddedTable]:
     """The table of ``records`` and, after it, those of all the arrays nested in them.
 
     ``records`` has the variant ``record``, a unique text ``_row_id``, and tags whose names begin
     with '_', which every child row repeats. A child row also has ``_parent_id`` and ``_position``.
-    Tables get names that are not in ``table_names`` yet, and columns none that is ``reserved``.
     """
-    name = unique_name(name, table_names)
+    name = table_names.take(name)
     tags = [column for column in records.columns if column != "record"]
-    is_element = shape.kind == ARRAY
-    fields = F.create_map(F.lit(_ELEMENT), "record") if is_element else read_as(F.col("record"), "map<string, variant>")
-    records = records.select(*tags, fields.alias("_fields"))
+    if shape.kind == ARRAY:
+        records = records.select(*tags, F.create_map(F.lit(ELEMENT), "record").alias("_fields"))
+    else:
+        records = records.select(*tags, read_as(F.col("record"), "map<string, variant>").alias("_fields"))
 
-    columns = _Columns(reserved)
+    columns = _Columns(reserved_columns)
     columns.add_fields(F.col("_fields"), shape)
-    typed = records.select("*", *[value.alias(column) for column, value in columns.typed.items()])
-    yield ShreddedTable(name, parent, typed.select(*tags, *columns.typed, F.concat(*columns.left_over).alias("_unparsed")), list(columns.typed))
+    unparsed = F.concat(*columns.left_over).alias("_unparsed")
+    rows = records.withColumns(columns.typed).select(*tags, *columns.typed, unparsed)
+    yield ShreddedTable(name, parent, rows, list(columns.typed))
 
-    for path, elements, element_shape in columns.arrays:
+    for path, elements, array_shape in columns.arrays:
         children = (
             records.drop("_parent_id", "_position")
             .select("*", F.posexplode(elements).alias("_position", "record"))
             .withColumns({"_parent_id": F.col("_row_id"), "_row_id": F.concat_ws("/", "_row_id", "_position")})
             .drop("_fields")
         )
-        yield from shred(children, element_shape, f"{name}_{path}", table_names, reserved=reserved, parent=name)
+        child_name = f"{name}_{path}"
+        yield from shred(children, array_shape, child_name, table_names, reserved_columns=reserved_columns, parent=name)

@@ -75,9 +75,10 @@ def assessment_results_load(spark: SparkSession, source_dir: str, output_dir: st
     """
     lake = Lake(spark, output_dir)
     split = _result_files(read_files(Warehouse(spark, source_dir)))
+    table = lake.table("assessments/results", partition_by=["term_label"], few_partitions=True)
     results, _ = run_together(
         spark,
-        lambda: lake.table("assessments/results", partition_by=["term_label"]).replace(_typed_results(split)).read(),
+        lambda: table.replace(_typed_results(split)).read(),
         lambda: lake.table("quarantine/assessment_result_lines").replace(bad_lines(split)),
     )
     malformed = results.select("term_label", F.explode("malformed").alias("column_name"))
@@ -91,16 +92,14 @@ def assessment_student_roster(spark: SparkSession, source_dir: str) -> DataFrame
     counted_column = F.coalesce(*[F.when(table == name, column) for name, column in ROSTER_COUNTS.values()])
     split = split_files(published_files(read_files(Warehouse(spark, source_dir))))
     student = ["district_id", "term_label", "student_number"]
+    counts = [F.count(F.when(table == name, F.col("value"))).alias(count) for count, (name, _) in ROSTER_COUNTS.items()]
     return (
         read_columns(split, {"student_number": "StudentID", "value": counted_column})
         .withColumn("student_number", well_formed(F.col("student_number"), "bigint"))
         .select(*student, table, "value")
         .distinct()
         .groupBy(*student)
-        .agg(
-            F.bool_or(table == STUDENTS).alias("listed"),
-            *[F.count(F.when(table == name, F.col("value"))).alias(count) for count, (name, _) in ROSTER_COUNTS.items()],
-        )
+        .agg(F.bool_or(table == STUDENTS).alias("listed"), *counts)
         .where(F.col("listed") & F.col("student_number").isNotNull())
         .select(*student, *ROSTER_COUNTS, (F.col("subject_count") > 0).alias("tested"))
     )
@@ -114,7 +113,10 @@ def fall_to_winter_growth(warehouse: Warehouse, school_year: int) -> DataFrame:
         current_results(read_files(warehouse))
         .where(term.isin(fall, winter))
         .groupBy("student_number", "subject")
-        .agg(F.max(F.when(term == fall, score)).alias("fall_score"), F.max(F.when(term == winter, score)).alias("winter_score"))
+        .agg(
+            F.max(F.when(term == fall, score)).alias("fall_score"),
+            F.max(F.when(term == winter, score)).alias("winter_score"),
+        )
         .withColumn("growth", F.try_subtract("winter_score", "fall_score"))
         .dropna()
     )

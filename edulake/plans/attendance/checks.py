@@ -107,6 +107,30 @@ def school_year_mark_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def mark_arrival_lag(spark: SparkSession, source_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Show how long each school's daily marks take to settle, and so how long its rates keep moving.
+
+    A mark's lag is the number of days from the day it is about to the arrival of its last version.
+    """
+    inputs = AttendanceInputs(spark, source_dir, run_date)
+    lag = F.col("lag")
+    return (
+        daily_marks(inputs.warehouse.table("attendance"), inputs.min_yearid)
+        .where(F.col("date") <= run_date)
+        .groupBy("schoolid", "id", "date")
+        .agg(F.datediff(calendar.local_day(F.max("synced_at")), "date").alias("lag"))
+        .groupBy("schoolid")
+        .agg(
+            F.count("*").alias("marks"),
+            F.count_if(lag < 0).alias("in_advance"),
+            F.count_if(lag > 1).alias("after_next_day"),
+            F.count_if(lag > 7).alias("after_a_week"),
+            F.percentile(lag, 0.99).alias("lag_days_p99"),  # keeps one count per distinct number of days
+            F.max(lag).alias("lag_days_max"),
+        )
+    )
+
+
 def membership_rebuild_check(spark: SparkSession, source_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """List the student-days on which membership disagrees with the landed stays and calendars.
 

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import cached_property
+from string import Formatter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,3 +174,12 @@ def stage_dashboard_inputs(
         )
 
     return union_all(map_together(spark, stage, selections))
+
+
+def stage_query(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, name: str, sql: str
+) -> DataFrame:
+    """Stage the result of any Spark SQL query, in which input tables are written like ``{students}``."""
+    warehouse = Warehouse(spark, source_dir)
+    tables = {table: warehouse.table(table) for _, table, _, _ in Formatter().parse(sql) if table}
+    return Lake(spark, output_dir).table(f"stage/{name}").replace(spark.sql(sql, **tables)).read()

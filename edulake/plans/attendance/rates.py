@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edulake.defaults import RUN_DATE
@@ -93,27 +93,27 @@ def with_rates(
     )
 
 
+def running_sum(measure: str, *keys: str) -> Column:
+    """The sum over a group's daily totals up to and including the row's. A group has one row per day."""
+    return F.sum(measure).over(Window.partitionBy(*keys).orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
+
+
 def with_to_date_rates(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each group's running sums and rates over the year, the quarter and the week.
 
     ``quarterly_ada`` and ``weekly_ada`` repeat the year's rate, which is what existing dashboards
     read under these names; the columns ending in ``_fixed`` hold the quarter's and the week's own.
-    The three windows share one shuffle, and a group has at most one row per day.
+    The three windows share one shuffle.
     """
-
-    def running(measure: str, *period: str):
-        so_far = Window.partitionBy(*keys, *period).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum(measure).over(so_far)
-
     in_quarter = F.col("quarter").isNotNull()
     year_rate = percent("ytd_present", "ytd_enrolled")
     sums = {
-        "ytd_present": running("present"),
-        "ytd_enrolled": running("enrolled"),
-        "cum_quarterly_present": F.when(in_quarter, running("present", "quarter")),
-        "cum_quarterly_enrolled": F.when(in_quarter, running("enrolled", "quarter")),
-        "cum_weekly_present": running("present", "week_of_date"),
-        "cum_weekly_enrolled": running("enrolled", "week_of_date"),
+        "ytd_present": running_sum("present", *keys),
+        "ytd_enrolled": running_sum("enrolled", *keys),
+        "cum_quarterly_present": F.when(in_quarter, running_sum("present", *keys, "quarter")),
+        "cum_quarterly_enrolled": F.when(in_quarter, running_sum("enrolled", *keys, "quarter")),
+        "cum_weekly_present": running_sum("present", *keys, "week_of_date"),
+        "cum_weekly_enrolled": running_sum("enrolled", *keys, "week_of_date"),
     }
     return rates.withColumns(sums).select(
         *rates.columns,

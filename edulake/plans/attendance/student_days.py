@@ -29,13 +29,14 @@ def with_on_roll(rows: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def _deciding_marks(inputs: AttendanceInputs) -> DataFrame:
-    """Per student and block of days, a map from each marked day to its marks and newest code."""
+    """Per student and block of days, maps from each marked day to its newest code and its number of marks."""
     newest_code = F.max_by("att_code", F.struct("synced_at", "id", "attendance_codeid"))
+    by_day = [F.map_from_entries(F.collect_list(F.struct("date", name))).alias(name) for name in ("att_code", "marks")]
     return (
         inputs.mark_versions.groupBy(*STUDENT_DAY)
-        .agg(F.struct(F.count_distinct("id").alias("marks"), newest_code.alias("att_code")).alias("mark"))
+        .agg(newest_code.alias("att_code"), F.count_distinct("id").alias("marks"))
         .groupBy("studentid", day_block("date").alias("block"))
-        .agg(F.map_from_entries(F.collect_list(F.struct("date", "mark"))).alias("marked"))
+        .agg(*by_day)
     )
 
 
@@ -54,7 +55,6 @@ def student_days(inputs: AttendanceInputs) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     taken = F.coalesce(F.bit_or("days").over(higher_grades), F.lit(0))
-    mark = F.try_element_at("marked", F.col("date"))
     return (
         lookup(packed, _deciding_marks(inputs), ["studentid", "block"], "left")
         .repartition(*STAY)
@@ -64,8 +64,8 @@ def student_days(inputs: AttendanceInputs) -> DataFrame:
             *STAY,
             "date",
             "grade_level",
-            F.coalesce(mark["marks"], F.lit(0)).alias("marks"),
-            mark["att_code"].alias("att_code"),
+            F.coalesce(F.try_element_at("marks", "date"), F.lit(0)).alias("marks"),
+            F.try_element_at("att_code", "date").alias("att_code"),
         )
         .transform(with_scores)
     )

@@ -1,5 +1,6 @@
-"""Further views of the daily rates: drill-down, week ends, week order and weekly leaders."""
+"""Further views of the daily rates: drill-down, week ends, week order, leaders and subgroups."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,9 +17,12 @@ from edulake.plans.attendance.rates import (
     HOMEROOM,
     LEVELS,
     build_rates,
+    daily_totals,
+    running_sum,
     summed_fact,
     with_to_date_rates,
 )
+from edulake.scratch import materialize
 
 
 def rates_all_levels(spark: SparkSession, source_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -99,7 +103,8 @@ def homeroom_weekly_leaders(
     """Name each school's best home rooms by attendance in every week. All ties stay."""
     inputs = AttendanceInputs(spark, source_dir, run_date)
     monday = week_start("date").alias("week_of_date")
-    student_weeks = sum_scores(score_members(inputs.members, inputs.marks), "studentid", "schoolid", "grade_level", monday)
+    members = score_members(inputs.members, inputs.marks)
+    student_weeks = sum_scores(members, "studentid", "schoolid", "grade_level", monday)
     named = with_school(with_student(student_weeks, inputs.students), inputs.schools)
 
     keys = ["school_abbrev", "week_of_date", "grade_level", "home_room"]
@@ -114,3 +119,28 @@ def homeroom_weekly_leaders(
         .where(place <= places)
         .select(*rooms.columns, place.cast("int").alias("place"))
     )
+
+
+def subgroup_attendance_rates(
+    spark: SparkSession, source_dir: str, *, run_date: date = RUN_DATE, attributes: Sequence[str] = ("lunchstatus",)
+) -> DataFrame:
+    """Give the daily and year-to-date attendance of groups of students, next to their whole school's.
+
+    The groups are formed by any columns of the students table. ``ytd_gap`` is the group's rate
+    less the school's, in percentage points.
+    """
+    inputs = AttendanceInputs(spark, source_dir, run_date)
+    traits = inputs.warehouse.table("students").select(F.col("id").alias("studentid"), *attributes)
+    members = score_members(inputs.members, inputs.marks).drop(*attributes).join(traits, "studentid", "left")
+    finest = materialize(with_school(sum_scores(members, "date", "schoolid", *attributes), inputs.schools))
+
+    def with_ytd_rate(name: str, *keys: str) -> DataFrame:
+        rate = F.try_divide(running_sum("present", *keys) * 100, running_sum("enrolled", *keys))
+        return daily_totals(finest, keys).withColumn(name, rate)
+
+    schools = with_ytd_rate("school_ytd_ada", "school_abbrev").drop(*SCORES)
+    return (
+        with_ytd_rate("ytd_ada", "school_abbrev", *attributes)
+        .join(schools, ["date", "school_abbrev"])
+        .withColumn("ytd_gap", F.col("ytd_ada") - F.col("school_ytd_ada"))
+    )

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edulake.functions.json_values import json_type, read_as, typed_value
+from edulake.defaults import SCHOOL_YEAR
+from edulake.functions.json_values import ONLY_STRINGS, text_unless_fraction
 from edulake.functions.names import is_sensitive
 from edulake.functions.predicates import SEPARATOR, compare, condition_parts
 from edulake.functions.values import well_formed
@@ -24,6 +25,7 @@ from edulake.sources.extract_pages import (
     with_announced_counts,
     with_current_flag,
 )
+from edulake.sources.extracts import scheduled_extracts
 from edulake.sources.warehouse import Warehouse
 
 _PAGES_PER_PIECE = 1000
@@ -73,50 +75,95 @@ def extract_run_audit(spark: SparkSession, source_dir: str, output_dir: str | No
     return with_current_flag(audit_runs(checked))
 
 
+def extract_coverage(spark: SparkSession, source_dir: str, *, school_year: int = SCHOOL_YEAR) -> DataFrame:
+    """Tell for each district and scheduled extract whether its landed data can be trusted.
+
+    ``status`` is 'current' if the last run was complete, 'stale' if only an earlier one was,
+    'failing' if none was, and 'never_run' without any run.
+    """
+    warehouse = Warehouse(spark, source_dir)
+    schedule = [
+        F.struct(F.lit(extract.table).alias("source_table"), F.lit(extract.predicate).alias("query_expression"))
+        for extract in scheduled_extracts(school_year)
+    ]
+    due = warehouse.table("extract_pages").select("district_id").distinct().select("*", F.inline(F.array(*schedule)))
+    attempts = (
+        audit_runs(distinct_checked_pages(read_pages(warehouse)))
+        .groupBy(*EXTRACT)
+        .agg(
+            F.count("*").alias("runs"),
+            F.max("run_at").alias("last_run_at"),
+            F.max(F.when(F.col("complete"), F.col("run_at"))).alias("last_complete_at"),
+        )
+    )
+    status = (
+        F.when(F.col("runs") == 0, "never_run")
+        .when(F.col("last_complete_at").isNull(), "failing")
+        .when(F.col("last_complete_at") < F.col("last_run_at"), "stale")
+        .otherwise("current")
+    )
+    return due.join(attempts, list(EXTRACT), "left").fillna({"runs": 0}).withColumn("status", status)
+
+
 def _conditions() -> Column:
     return F.transform(F.split("query_expression", SEPARATOR), condition_parts)
 
 
-def extract_predicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count the delivered records that keep or break each condition of their extract's predicate.
+def _as_number(text: Column, is_date: Column) -> Column:
+    return F.when(is_date, F.unix_date(well_formed(text, "date"))).otherwise(well_formed(text, "bigint"))
 
-    A condition that is not understood is listed with nulls.
-    """
-    pages = read_pages(Warehouse(spark, source_dir)).where(F.col("query_expression") != "")
-    runs = current_runs(pages)
+
+def _count_around_bounds(good_pages: DataFrame) -> DataFrame:
+    """Per extract and condition, the records ``below``, ``at`` and ``above`` its bound."""
 
     def prepared(condition: Column) -> Column:
-        bound = condition["bound"]
-        return condition.withField("number", well_formed(bound, "bigint")).withField(
-            "day", well_formed(bound, "date")
+        is_date = well_formed(condition["bound"], "date").isNotNull()
+        return F.struct(
+            F.concat(F.lit("$."), condition["field_name"]).alias("path"),
+            is_date.alias("is_date"),
+            _as_number(condition["bound"], is_date).alias("bound"),
         )
 
-    test = F.col("test")
-    value = F.try_element_at("record", test["field_name"])
-    passes = F.when(
-        test["number"].isNotNull(), compare(typed_value(value, "bigint"), test["comparison"], test["number"])
-    ).otherwise(compare(typed_value(value, "date"), test["comparison"], test["day"]))
-    counts = (
-        with_costly_column(record_pages(pages, runs), "tests", F.transform(_conditions(), prepared))
-        .transform(whole_records)
+    value, bound = F.col("value"), F.col("test.bound")
+    return (
+        with_costly_column(good_pages, "tests", F.transform(_conditions(), prepared))
+        .transform(whole_records, "variant")
         .select(*EXTRACT, "record", F.posexplode("tests").alias("position", "test"))
-        .withColumn("passes", passes)
+        .withColumn("field", F.try_variant_get("record", F.col("test.path"), "variant"))
+        .withColumn("text", text_unless_fraction(F.col("field")))
+        .withColumn("value", _as_number(F.col("text"), F.col("test.is_date")))
         .groupBy(*EXTRACT, "position")
-        .agg(F.count_if("passes").alias("passing"), F.count("passes").alias("readable"))
+        .agg(
+            F.count_if(value < bound).alias("below"),
+            F.count_if(value == bound).alias("at"),
+            F.count_if(value > bound).alias("above"),
+        )
     )
 
-    valid = F.col("condition").isNotNull()
+
+def extract_predicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count the delivered records that keep or break each condition of their extract's predicate.
+
+    A condition that is not understood is listed with nulls.
+    """
+    pages = read_pages(Warehouse(spark, source_dir)).where(F.col("query_expression") != "")
+    runs = current_runs(pages)
+
+    sides = {"below": -1, "at": 0, "above": 1}
+    comparison = F.col("condition.comparison")
+    passing = sum(F.col(side) * compare(F.lit(sign), comparison, F.lit(0)).cast("int") for side, sign in sides.items())
+    readable = F.when(comparison.isNotNull(), sum(map(F.col, sides)))
     return (
         runs.select(*EXTRACT, "records_received", F.posexplode(_conditions()).alias("position", "condition"))
-        .join(counts, [*EXTRACT, "position"], "left")
-        .fillna(0, ["passing", "readable"])
+        .join(_count_around_bounds(record_pages(pages, runs)), [*EXTRACT, "position"], "left")
+        .fillna(0, list(sides))
         .select(
             *EXTRACT,
             (F.col("position") + 1).alias("condition_number"),
             "condition.*",
-            F.when(valid, F.col("passing")).alias("records_passing"),
-            F.when(valid, F.col("readable") - F.col("passing")).alias("records_failing"),
-            F.when(valid, F.col("records_received") - F.col("readable")).alias("records_unreadable"),
+            passing.alias("records_passing"),
+            (readable - passing).alias("records_failing"),
+            (F.col("records_received") - readable).alias("records_unreadable"),
         )
     )
 
@@ -125,11 +172,10 @@ def approx_extract_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profile every landed field: how often it is filled, how long it gets, and about how many values it has."""
     pages = read_pages(Warehouse(spark, source_dir))
     runs = current_runs(pages)
-    text = F.when(json_type(F.col("value")) == "string", read_as(F.col("value"), "string"))
     profile = (
-        whole_records(record_pages(pages, runs))
+        whole_records(record_pages(pages, runs), f"map<string, {ONLY_STRINGS}>")
         .select("source_table", F.explode("record").alias("field_name", "value"))
-        .transform(with_costly_column, "text", text)
+        .withColumn("text", F.col("value").cast("string"))
         .where(F.col("text") != "")
         .groupBy("source_table", "field_name")
         .agg(

@@ -89,7 +89,7 @@ class DateSearch:
 
 def back_fill(warehouse: Warehouse, lake: Lake, search: NumberSearch | DateSearch) -> DataFrame:
     """Land each range that holds rows and is not landed yet, and describe all landed ranges."""
-    table = lake.table(f"history/{search.table}_by_{search.key}", partition_by=["range_high"])
+    table = lake.table(f"history/{search.table}_by_{search.key}", partition_by=["range_high"], few_partitions=True)
     high = F.col("range_high")
     missing = (
         warehouse.table(search.table)

@@ -59,19 +59,25 @@ def section_enrollment_extract(
     ranges exported earlier under other predicates stay.
     """
     source = Warehouse(spark, source_dir).table(table)
+    stems = {predicate: file_stem(F.lit(table), F.lit(predicate)) for predicate in predicates}
     ranges = union_all(
-        Extract(table, predicate, tuple(columns)).select_from(source).withColumn("query_expression", F.lit(predicate))
-        for predicate in dict.fromkeys(predicates)
-    ).withColumn("file_stem", file_stem(F.lit(table), F.col("query_expression")))
-
-    export = Lake(spark, output_dir).table(f"exports/{table}", partition_by=["file_stem"], file_format=COMPRESSED_JSON)
-    exported = export.replace_partitions(ranges, covering=_stems(spark, table, predicates) if export.exists else ()).read()
-    return exported.where(F.col("query_expression").isin(*predicates)).select(columns[0], "query_expression", *columns[1:])
-
-
-def _stems(spark: SparkSession, table: str, predicates: Sequence[str]) -> list[tuple[str]]:
-    stems = spark.range(1).select(*[file_stem(F.lit(table), F.lit(predicate)) for predicate in predicates])
-    return [(stem,) for stem in stems.first()]
+        Extract(table, predicate, tuple(columns))
+        .select_from(source)
+        .withColumns({"query_expression": F.lit(predicate), "file_stem": stem})
+        for predicate, stem in stems.items()
+    )
+
+    export = Lake(spark, output_dir).table(
+        f"exports/{table}", partition_by=["file_stem"], few_partitions=True, file_format=COMPRESSED_JSON
+    )
+    # A range that has become empty must replace its earlier export too.
+    earlier = spark.range(1).select(*stems.values()).first() if export.exists else ()
+    export.replace_partitions(ranges, covering=[(stem,) for stem in earlier])
+    return (
+        export.read()
+        .where(F.col("query_expression").isin(*predicates))
+        .select(*columns[:1], "query_expression", *columns[1:])
+    )
 
 
 def stored_grades_extract(

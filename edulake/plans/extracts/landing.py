@@ -75,7 +75,7 @@ def _land(pages: DataFrame, current: DataFrame, records: Table, landings: Table)
         return
 
     harmless = F.map_filter("record", lambda name, _: ~is_sensitive(name))
-    landing = whole_records(_with_file_stem(record_pages(pages, current)))
+    landing = whole_records(_with_file_stem(record_pages(pages, current)), "map<string, variant>")
     records.replace_partitions(landing.select(*RUN, "file_stem", harmless.alias("record")), covering=data_sets)
     replace_groups(landings, _describe(current, records.read_partitions(data_sets)), EXTRACT)
 

@@ -54,7 +54,7 @@ def attendance_mirror_upsert(
     ``merge_action`` is 'inserted', 'updated', 'unchanged', or 'kept' if the extract lacks the mark.
     """
     warehouse = Warehouse(spark, source_dir)
-    mirror = Lake(spark, output_dir).table("attendance_mirror", partition_by=["yearid"])
+    mirror = Lake(spark, output_dir).table("attendance_mirror", partition_by=["yearid"], few_partitions=True)
 
     def start_mirror() -> None:
         if not mirror.exists:

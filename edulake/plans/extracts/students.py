@@ -39,26 +39,30 @@ _DISTRICT_RUN = ["district_id", "run_at"]
 _STATE = ("schoolid", "grade_level", "enroll_status", "home_room")
 
 
+def _with_bad_fields(records: DataFrame) -> DataFrame:
+    """Replace ``raw`` with ``bad_fields``, which maps each malformed field, or a missing id, to its text."""
+    entries = []
+    for name, data_type in STUDENT_FIELDS.items():
+        if data_type != "string":
+            text = F.col("raw")[name]
+            is_bad = F.col(name).isNull() & ((text != "") | F.lit(name == "id"))
+            entries.append(F.when(is_bad, F.struct(F.lit(name).alias("name"), text.alias("text"))))
+    return records.withColumn("bad_fields", F.map_from_entries(F.array_compact(F.array(*entries)))).drop("raw")
+
+
 def student_extract_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the students as a typed table, and quarantine those without an id or with malformed values."""
-    raw = F.col("raw")
-    is_bad = {name: F.col(name).isNull() & (raw[name] != "") for name, kind in STUDENT_FIELDS.items() if kind != "string"}
-    is_bad["id"] = F.col("id").isNull()
-    bad_fields = F.array_compact(F.array(*[F.when(bad, name) for name, bad in is_bad.items()]))
-    bad_values = F.array_compact(F.array(*[F.when(bad, F.coalesce(raw[name], F.lit(""))) for name, bad in is_bad.items()]))
-
-    records = current_records(Warehouse(spark, source_dir), _TABLE, STUDENT_FIELDS)
-    checked = materialize(records.withColumns({"bad_fields": bad_fields, "bad_values": bad_values}).drop("raw"))
-    accepted = F.size("bad_fields") == 0
+    checked = materialize(_with_bad_fields(current_records(Warehouse(spark, source_dir), _TABLE, STUDENT_FIELDS)))
+    is_accepted = F.size("bad_fields") == 0
+    accepted = checked.where(is_accepted).select("district_id", *STUDENT_FIELDS).distinct()
 
     release = Release(Lake(spark, output_dir))
-    students, _ = run_together(
+    run_together(
         spark,
-        lambda: release.draft(_TABLE, checked.where(accepted).select("district_id", *STUDENT_FIELDS).distinct()),
-        lambda: release.draft(f"quarantine/{_TABLE}", checked.where(~accepted)),
+        lambda: release.draft(_TABLE, accepted),
+        lambda: release.draft(f"quarantine/{_TABLE}", checked.where(~is_accepted)),
     )
-    release.publish()
-    return students
+    return release.publish()[_TABLE]
 
 
 def _spans_seen(pages: DataFrame, runs: DataFrame) -> DataFrame:
@@ -101,7 +105,8 @@ def student_history(spark: SparkSession, source_dir: str, output_dir: str | None
 
     if merged_runs.exists:
         new_runs = runs.join(merged_runs.read(), _DISTRICT_RUN, "left_anti")
-        districts = materialize(with_district_bucket(new_runs.groupBy("district_id").agg(F.min("run_at").alias("merge_from"))))
+        districts = new_runs.groupBy("district_id").agg(F.min("run_at").alias("merge_from"))
+        districts = materialize(with_district_bucket(districts))
         if districts.isEmpty():
             return history.read().drop("bucket")
         replayed = lookup(runs, districts, ["district_id"]).where(F.col("run_at") >= F.col("merge_from"))

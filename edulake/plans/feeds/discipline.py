@@ -80,11 +80,8 @@ def discipline_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _days_on_roll(warehouse: Warehouse, student_numbers: DataFrame) -> DataFrame:
     """The sets of days on which any student with one of the numbers was on a school's roll."""
-    students = (
-        warehouse.table("students")
-        .selectExpr("id AS studentid", "student_number")
-        .join(student_numbers, "student_number", "left_semi")
-    )
+    students = warehouse.table("students").selectExpr("id AS studentid", "student_number")
+    students = lookup(students, student_numbers, ["student_number"], "left_semi")
     return (
         pack_days(warehouse.table("membership"), "studentid", day="calendardate")
         .join(students, "studentid")
@@ -115,7 +112,7 @@ def suspension_days(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     missed = F.col("days").bitwiseAND(days_between(F.col("block"), start, end))
     at_school = (
-        spans.join(_days_on_roll(warehouse, records), "student_number")
+        spans.join(_days_on_roll(warehouse, records.select("student_number").distinct()), "student_number")
         .groupBy("student_number")
         .agg(F.sum(F.bit_count(missed)).alias("school_days"))
     )

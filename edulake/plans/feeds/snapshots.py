@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.concurrency import map_together
-from edulake.functions.json_values import ANY_OBJECT, read_as, typed_value
+from edulake.functions.json_values import ANY_ARRAY, read_as, typed_value
 from edulake.operators.rows import union_all
 from edulake.scratch import materialize
 from edulake.sinks.table import COMPRESSED_JSON, Lake, Table
@@ -24,7 +24,7 @@ def _describe(landed: DataFrame) -> DataFrame:
     record = F.col("record")
     keys = typed_value(record, {"id": "bigint", "student_number": "bigint"})
     values = F.map_values(read_as(record, "map<string, variant>"))
-    arrays = F.array_compact(F.map_values(read_as(record, f"map<string, array<{ANY_OBJECT}>>")))
+    arrays = F.array_compact(F.map_values(read_as(record, f"map<string, {ANY_ARRAY}>")))
     return landed.select(
         "feed",
         "pulled_at",

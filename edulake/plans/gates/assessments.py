@@ -51,7 +51,7 @@ def gated_assessment_refresh(spark: SparkSession, source_dir: str, output_dir: s
 
     if not state.exists or not changed.isEmpty():
         districts = changed.select("district_id", F.col("last_refresh_at").alias("refreshed_at"))
-        rebuilt = summarize_results(read_files(warehouse), districts)
-        replace_groups(summaries, with_district_bucket(rebuilt), ["district_id"], groups=with_district_bucket(districts))
+        rebuilt = with_district_bucket(summarize_results(read_files(warehouse), districts))
+        replace_groups(summaries, rebuilt, ["district_id"], groups=with_district_bucket(districts))
         state.replace(gates)
     return summaries.read().drop("bucket")

@@ -22,7 +22,8 @@ NEVER_SAVED = 0
 def with_earlier_reading(polls: DataFrame, name: str, counts: Column, keys: tuple[str, ...] = GATE) -> DataFrame:
     """Add the last reading among a gate's earlier polls that ``counts``; null if there is none."""
     reading = F.when(counts, F.col("last_modified_time"))
-    return with_previous_value(polls, name, reading, keys=keys, order=POLL_ORDER, piece=F.date_trunc("hour", "polled_at"))
+    hour = F.date_trunc("hour", "polled_at")
+    return with_previous_value(polls, name, reading, keys=keys, order=POLL_ORDER, piece=hour)
 
 
 def change_gate_decisions(spark: SparkSession, source_dir: str) -> DataFrame:

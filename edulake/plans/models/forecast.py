@@ -55,17 +55,18 @@ def learn_forecast(history: DataFrame) -> Column:
         "enrolled",
     )
     model = LinearRegression(solver="normal", weightCol="enrolled", regParam=_PENALTY).fit(examples)
-    departure = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients))
+    departure = sum(feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
     return F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("baseline") + model.intercept + departure))
 
 
 def forecast_errors(forecasts: DataFrame) -> DataFrame:
     """The mean squared errors, weighted by enrolment, per school and (as null) for the network."""
-    weight = F.col("enrolled")
-    return forecasts.rollup("school_abbrev").agg(
-        F.count("*").alias("days"),
-        *[(F.sum(weight * (F.col(name) - F.col("actual")) ** 2) / F.sum(weight)).alias(f"{name}_mse") for name in ("forecast", "baseline")],
-    )
+
+    def error_of(estimate: str) -> Column:
+        squared = (F.col(estimate) - F.col("actual")) ** 2
+        return (F.sum(squared * F.col("enrolled")) / F.sum("enrolled")).alias(f"{estimate}_mse")
+
+    return forecasts.rollup("school_abbrev").agg(F.count("*").alias("days"), error_of("forecast"), error_of("baseline"))
 
 
 def school_attendance_forecast(

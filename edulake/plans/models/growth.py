@@ -36,8 +36,8 @@ def least_squares(y: str, first: str, second: str) -> Column:
         second_slope.alias("second_slope"),
         F.when(varies(y), F.try_divide(explained, F.var_pop(y))).alias("r_squared"),
     )
-    is_unique = (F.count("*") > 2) & varies(first) & varies(second) & (determinant > _COLLINEAR * var_first * var_second)
-    return F.when(is_unique, fit)
+    independent = determinant > _COLLINEAR * var_first * var_second
+    return F.when((F.count("*") > 2) & varies(first) & varies(second) & independent, fit)
 
 
 def attendance_growth_regression(spark: SparkSession, source_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:

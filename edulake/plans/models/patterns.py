@@ -75,6 +75,7 @@ def attendance_pattern_clusters(
     habits = materialize(attendance_habits(enrolled_days(AttendanceInputs(spark, source_dir, run_date)), min_days))
     assigned = habits.withColumn("cluster_id", nearest_centre(find_centres(habits, clusters)))
 
-    centres = assigned.groupBy("cluster_id").agg(*[F.avg(rate).alias(rate) for rate in RATES], F.count("*").alias("students"))
+    means = [F.avg(rate).alias(rate) for rate in RATES]
+    centres = assigned.groupBy("cluster_id").agg(*means, F.count("*").alias("students"))
     Lake(spark, output_dir).table("models/attendance_patterns").replace(centres)
     return assigned

@@ -53,7 +53,8 @@ def train(students: DataFrame) -> LogisticRegressionModel | None:
     """Fit a logistic regression; there is none to fit without students."""
     if students.isEmpty():
         return None
-    examples = students.select(array_to_vector(F.array(*FEATURES)).alias("features"), F.col("chronic").cast("double").alias("label"))
+    features = array_to_vector(F.array(*FEATURES))
+    examples = students.select(features.alias("features"), F.col("chronic").cast("double").alias("label"))
     return LogisticRegression(family="binomial", regParam=_PENALTY, tol=1e-4).fit(examples)
 
 
@@ -61,8 +62,8 @@ def predicted_risk(model: LogisticRegressionModel | None) -> Column:
     """The model's probability as a plain expression; even odds without a model."""
     if model is None:
         return F.lit(0.5)
-    log_odds = sum((F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients)), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    weighted = sum(F.col(name) * float(weight) for name, weight in zip(FEATURES, model.coefficients.toArray()))
+    return 1 / (1 + F.exp(-weighted - model.intercept))
 
 
 def quality(scored: DataFrame) -> DataFrame:
@@ -128,7 +129,9 @@ def chronic_absence_risk(
     return scored
 
 
-def score_absence_risk(spark: SparkSession, source_dir: str, output_dir: str, *, run_date: date = LAST_EARLY_DAY) -> DataFrame:
+def score_absence_risk(
+    spark: SparkSession, source_dir: str, output_dir: str, *, run_date: date = LAST_EARLY_DAY
+) -> DataFrame:
     """Give every student a risk from their days so far, with the model last saved in ``output_dir``."""
     lake = Lake(spark, output_dir)
     folder = lake.table(QUALITY_TABLE).notes.get("model")

@@ -1,12 +1,18 @@
 """Intermediate results, kept on shared storage so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from edulake.session import runs_on_one_machine
 from edulake.storage import Folder
 
+_PREFIX = "edulake"
+_SCOPE = "edulake.scratch.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``."""
@@ -15,16 +21,31 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not runs_on_one_machine(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="edulake-"))
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PREFIX}-"))
     return spark.sparkContext.getCheckpointDir()
 
 
 def new_scratch_folder(spark: SparkSession) -> str:
-    """A new, empty folder on shared storage that lasts until the Spark application ends."""
-    return Folder(spark, shared_folder(spark)).new_temporary_folder("edulake")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
+    """A new folder on shared storage that lasts as long as the application or the enclosing scope."""
+    if scope := spark.sparkContext.getLocalProperty(_SCOPE):
+        return f"{scope}/{uuid4().hex}"
+    return Folder(spark, shared_folder(spark)).new_temporary_folder(_PREFIX)
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block at its end, so that a long-running stream piles none up."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_SCOPE)
+    with Folder(spark, shared_folder(spark)).temporary_folder(_PREFIX) as folder:
+        context.setLocalProperty(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_SCOPE, outer)
+
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, lets several steps share one result, and shows the planner the true
@@ -32,5 +53,5 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_scratch_folder(spark)
-    rows.write.mode("append").parquet(path)
+    rows.write.parquet(path, mode="append", partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)

@@ -13,16 +13,31 @@ REQUIRED_SETTINGS = {
 TUNING = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Hash instead of sorting for a join whose smaller side was measured to fit in every task.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Judge a broadcast by the unpacked size: id and date columns compress very well.
     "spark.sql.sources.fileCompressionFactor": "4",
     # Keep one sketch per school or field in a hash table instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # A reply can be a megabyte of text, and a task holds a whole batch of them.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
 }
 
-# Likewise, on a single machine only: keep all cores busy on small inputs.
+# Likewise, on a cluster: streams never drop late rows, so their state outgrows the heap.
+CLUSTER_TUNING = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Likewise, on a single machine: keep all cores busy on small inputs.
 SINGLE_MACHINE_TUNING = {
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
 }
 
@@ -36,10 +51,10 @@ def configure(spark: SparkSession) -> SparkSession:
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
 
-    tuning = dict(TUNING)
+    tuning = TUNING | CLUSTER_TUNING
     if runs_on_one_machine(spark):
-        tuning.update(SINGLE_MACHINE_TUNING)
-        tuning["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        cores = spark.sparkContext.defaultParallelism
+        tuning = TUNING | SINGLE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": str(cores)}
     for name, value in tuning.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -61,7 +61,11 @@ class Contents:
 
 
 class Table:
-    """One output table. ``notes`` are small facts that are published together with the rows."""
+    """One output table. ``notes`` are small facts that are published together with the rows.
+
+    Rows are gathered by partition before they are written, which gives a small partition one file
+    and spreads a hot one over many tasks. A table with ``few_partitions`` skips that shuffle.
+    """
 
     def __init__(
         self,
@@ -69,10 +73,12 @@ class Table:
         path: str,
         *,
         partition_by: Sequence[str] = (),
+        few_partitions: bool = False,
         file_format: FileFormat = PARQUET,
     ):
         self.spark = spark
         self.partition_by = tuple(partition_by)
+        self._few_partitions = few_partitions
         self._format = file_format
         self._folder = Folder(spark, path)
         self._log = Folder(spark, f"{path}/_published")
@@ -127,9 +133,9 @@ class Table:
             self._writer(rows).save(f"{self.path}/{folder}")
             return Contents(rows.schema, [folder])
 
-        # Rebalancing gives a small partition one file and spreads a hot one over many tasks.
-        spread = rows.hint("rebalance", *self.partition_by).withColumn(WRITE_ID, F.lit(write_id))
-        self._writer(spread).mode("append").partitionBy(*self.partition_by, WRITE_ID).save(self.path)
+        gathered = rows if self._few_partitions else rows.hint("rebalance", *self.partition_by)
+        writer = self._writer(gathered.withColumn(WRITE_ID, F.lit(write_id)))
+        writer.mode("append").partitionBy(*self.partition_by, WRITE_ID).save(self.path)
         return Contents(rows.schema, self._folder.find("*=*/" * len(self.partition_by) + folder))
 
     def publish(
@@ -210,11 +216,9 @@ class Lake:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def table(
-        self, name: str, *, partition_by: Sequence[str] = (), file_format: FileFormat = PARQUET
-    ) -> Table:
-        """Open a table. One that exists keeps the layout that it was published with."""
-        return Table(self.spark, self.path(name), partition_by=partition_by, file_format=file_format)
+    def table(self, name: str, **layout) -> Table:
+        """Open a :class:`Table`. One that exists keeps its format and partition columns."""
+        return Table(self.spark, self.path(name), **layout)
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()

@@ -123,9 +123,9 @@ def record_pages(pages: DataFrame, complete_runs: DataFrame) -> DataFrame:
     )
 
 
-def whole_records(good_pages: DataFrame) -> DataFrame:
-    """One row per record, with all of its fields in the map ``record`` of names to variants."""
-    shape = "array<struct<tables: map<string, map<string, variant>>>>"
+def whole_records(good_pages: DataFrame, record_shape: str) -> DataFrame:
+    """One row per record, of any table, with all of its fields in ``record``: a variant or a map."""
+    shape = f"array<struct<tables: map<string, {record_shape}>>>"
     envelopes = F.try_variant_get(F.parse_json("body"), "$.record", shape)
     return good_pages.withColumn("record", F.explode(_unwrapped(envelopes))).drop("body")
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from edulake.functions.json_values import (
-    ANY_OBJECT,
+    ANY_ARRAY,
     RecordSchema,
     holds_only_objects,
     parse_whole,
@@ -50,7 +50,7 @@ def check_payloads(payloads: DataFrame) -> DataFrame:
         counted = F.col("problem").isNull() & reply[section].isNotNull()
         return F.when(counted, F.size(reply[section])).otherwise(0)
 
-    parsed = parse_whole(F.col("body"), f"map<string, array<{ANY_OBJECT}>>")
+    parsed = parse_whole(F.col("body"), f"map<string, {ANY_ARRAY}>")
     return (
         with_costly_column(payloads, "reply", parsed)
         .withColumn("problem", problem)

@@ -1,10 +1,13 @@
 """Small files and folder listings on any storage that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
+_BETWEEN_PATHS = "\n\n"
 
 
 def escape_glob(path: str) -> str:
@@ -25,7 +28,12 @@ class Folder:
     def find(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, in order."""
         matches = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
-        return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches or ())
+        if not matches:
+            return []
+        # Joined in the JVM, since fetching thousands of paths one by one takes seconds.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_BETWEEN_PATHS)
+        return sorted(path[len(self.path) + 1 :] for path in listing.split(_BETWEEN_PATHS))
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
@@ -52,5 +60,15 @@ class Folder:
         self._files.deleteOnExit(location)
         return location.toString()
 
+    @contextmanager
+    def temporary_folder(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named, empty subfolder that goes away at the end of the block."""
+        location = self._locate(f"{prefix}-{uuid4().hex}")
+        self._files.mkdirs(location)
+        try:
+            yield location.toString()
+        finally:
+            self._files.delete(location, True)
+
     def _locate(self, name: str):
         return self._new_path(f"{self.path}/{name}")

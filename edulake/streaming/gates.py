@@ -30,7 +30,8 @@ def _summarize_weeks(polls: DataFrame) -> DataFrame:
 
 def _join_weeks(weeks: DataFrame) -> DataFrame:
     """Chain each gate's weeks: a week's first poll is a change if the week before ended otherwise."""
-    reading_before = F.lag("last_poll.last_modified_time", 1, NEVER_SAVED).over(Window.partitionBy(*GATE).orderBy("week"))
+    in_order = Window.partitionBy(*GATE).orderBy("week")
+    reading_before = F.lag("last_poll.last_modified_time", 1, NEVER_SAVED).over(in_order)
     opening_change = F.when(F.col("first_poll.last_modified_time") != reading_before, F.col("first_poll.polled_at"))
     last_poll = F.max("last_poll")
     return (

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from edulake.operators.rows import no_rows
+from edulake.scratch import scratch_scope
 from edulake.sinks.table import Partition, Table
 
 BEFORE_FIRST_BATCH = -1
@@ -21,11 +22,16 @@ def follow(
     After a stop, Spark delivers the last batch again, so storing one twice must be harmless. If
     no file has arrived yet, an empty batch is stored, so that the table exists afterwards.
     """
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            store_batch(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{table.path}/_stream")
-        .foreachBatch(store_batch)
+        .foreachBatch(store)
         .trigger(**trigger)
         .start()
     )
@@ -34,7 +40,7 @@ def follow(
     finally:
         query.stop()
     if not table.exists:
-        store_batch(no_rows(rows.sparkSession, rows.schema), BEFORE_FIRST_BATCH)
+        store(no_rows(rows.sparkSession, rows.schema), BEFORE_FIRST_BATCH)
 
 
 def append_once(table: Table, batch: DataFrame, batch_id: int) -> list[Partition]:
