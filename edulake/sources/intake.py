@@ -8,6 +8,7 @@ from datetime import datetime
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from edulake.functions.json_values import RecordSchema, raw_record_type, typed_fields
 from edulake.session import configure
@@ -47,7 +48,8 @@ def unpack_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_record_files(spark: SparkSession, path: str, schema: RecordSchema) -> DataFrame:
     """Typed rows from files that each hold one JSON array of records. A broken file is an error."""
-    raw = configure(spark).read.json(str(path), raw_record_type(schema), multiLine=True, mode="FAILFAST")
+    raw_type = StructType.fromDDL(raw_record_type(schema))
+    raw = configure(spark).read.json(str(path), raw_type, multiLine=True, mode="FAILFAST")
     return raw.select(*typed_fields(F.struct(*schema), schema))
 
 

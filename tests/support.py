@@ -51,6 +51,12 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
+def _with_some_nulls(row: dict, nullable: list[str]) -> dict:
+    """The choice depends on the row alone, so rows that were logged twice remain copies."""
+    chance = random.Random(str(row))
+    return row | {column: None for column in nullable if chance.random() < 0.02}
+
+
 class Source:
     """A folder of input tables. Every addition is a new file, as it would be for a stream."""
 
@@ -75,7 +81,7 @@ class Source:
         for name in SCHEMAS:
             table = pq.read_table(folder / f"{name}.parquet")
             nullable = [column for column in table.column_names[1:] if column not in _ALWAYS_FILLED.get(name, ())]
-            rows = [row | {column: None for column in nullable if chance.random() < 0.02} for row in table.to_pylist()]
+            rows = [_with_some_nulls(row, nullable) for row in table.to_pylist()]
             self.add(name, rows + (chance.sample(rows, len(rows) // 10) if name in _MAY_REPEAT else []))
         return self
 
@@ -154,7 +160,7 @@ def run_pages(table: str, run_at: str, records: list[dict], *, district=1, predi
     for start in range(0, len(records), 1000):
         bodies.append({"record": [{"tables": {table: record}} for record in records[start : start + 1000]]})
     run = {"district_id": district, "source_table": table, "query_expression": predicate, "run_at": at(run_at)}
-    return [run | {"page_number": page, "status_code": 200, "body": json.dumps(body)} for page, body in enumerate(bodies)]
+    return [run | {"page_number": n, "status_code": 200, "body": json.dumps(body)} for n, body in enumerate(bodies)]
 
 
 def _sort_key(row: tuple) -> list:

@@ -59,14 +59,16 @@ def test_a_newer_download_replaces_only_its_own_district_table_and_term(source,
 
 
 def test_results_are_found_by_header_name_and_malformed_values_reported(source, run, lake):
-    results = 'TestScore,Subject,TestStartDate,StudentID,Subject\n201,"Maths, ""A""",9/6/2019,1,x\nN/A,"",13/45/2019,,x\n7'
+    results = "TestScore,Subject,TestStartDate,StudentID,Subject\n"
+    results += '201,"Maths, ""A""",9/6/2019,1,x\nN/A,"",13/45/2019,,x\n7'
     source.add_archive(FIRST, StudentsBySchool=ROSTER, AssessmentResults=results)
 
     assert rows(run(assessment_results_load), "term_label", "term_name", "subject", "test_date", "score") == [
         ("Fall_2019_2020", None, 'Maths, "A"', day("2019-09-06"), 201),
         ("Fall_2019_2020", None, None, None, None),
     ]
-    assert rows(lake.read("reports/malformed_result_values"), "column_name", "count") == [("score", 1), ("test_date", 1)]
+    malformed = lake.read("reports/malformed_result_values")
+    assert rows(malformed, "column_name", "count") == [("score", 1), ("test_date", 1)]
     assert values(lake.read("quarantine/assessment_result_lines"), "line") == ["7"]
 
 

@@ -98,7 +98,8 @@ def test_to_date_rates_restart_each_week_only_in_the_fixed_columns(source, run):
     source.add("attendance", [mark(1, 1, FRIDAY, "A")])
     source.add("terms", [term("Q1", FRIDAY, MONDAY)])
 
-    assert rows(run(to_date_rates_school), "date", "ytd_ada", "weekly_ada", "weekly_ada_fixed", "quarterly_ada_fixed") == [
+    rates = run(to_date_rates_school)
+    assert rows(rates, "date", "ytd_ada", "weekly_ada", "weekly_ada_fixed", "quarterly_ada_fixed") == [
         (day(THURSDAY), 100, 100, 100, None),
         (day(FRIDAY), 50, 50, 50, 0),
         (day(MONDAY), 200 / 3, 200 / 3, 100, 50),
@@ -107,7 +108,7 @@ def test_to_date_rates_restart_each_week_only_in_the_fixed_columns(source, run):
 
 def test_ranking_is_dense_and_written_in_order(source, run):
     codes = {1: "D", 2: "T", 3: "H", 4: "H", 5: "A"}
-    students = [{"id": id_, "student_number": id_, "lastfirst": "Doe", "enroll_status": 2 * (id_ == 5)} for id_ in codes]
+    students = [{"id": n, "student_number": n, "lastfirst": "Doe", "enroll_status": 2 * (n == 5)} for n in codes]
     source.add("students", [*students, {"id": 6, "student_number": 2, "enroll_status": 0}])
     source.add("membership", [member(student, MONDAY) for student in codes])
     source.add("attendance", [mark(student, student, MONDAY, code) for student, code in codes.items()])
@@ -151,7 +152,8 @@ def test_dashboard_checks_its_inputs_before_writing(source, run, lake):
 
 
 def test_any_query_can_be_staged(run, lake):
-    run(stage_query, name="codes", sql="SELECT school_name, count(*) AS n FROM {schools} NATURAL JOIN {attendance_code} GROUP BY 1")
+    sql = "SELECT school_name, count(*) AS codes FROM {schools} NATURAL JOIN {attendance_code} GROUP BY school_name"
+    run(stage_query, name="codes", sql=sql)
     assert rows(lake.read("stage/codes")) == [("North", 14)]
 
 
@@ -209,18 +211,13 @@ def test_integrity_audit_publishes_the_failing_rows(source, run, lake):
 def test_a_seat_counts_from_its_first_day_up_to_the_day_it_is_left(spark, source):
     source.add("membership", [member(1, on) for on in (THURSDAY, FRIDAY, FRIDAY, MONDAY)])
     seat = {"studentid": 1, "schoolid": 1, "termid": -2900}
-    spans = [(THURSDAY, MONDAY), (FRIDAY, None), (None, MONDAY)]
-    source.add(
-        "section_enrollments",
-        [
-            seat | {"id": number, "sectionid": number, "dateenrolled": first and day(first), "dateleft": end and day(end)}
-            for number, (first, end) in enumerate(spans)
-        ],
-    )
+    for n, (first, end) in enumerate([(day(THURSDAY), day(MONDAY)), (day(FRIDAY), None), (None, day(MONDAY))]):
+        source.add("section_enrollments", [seat | {"id": n, "sectionid": n, "dateenrolled": first, "dateleft": end}])
     in_class = {"att_mode_code": "ATT_ModeMeeting", "ccid": 0}
     source.add("attendance", [mark(1, 1, on, "A", **in_class) for on in (FRIDAY, FRIDAY, SUNDAY, MONDAY)])
 
-    assert rows(section_absence_rates(spark, source.folder)) == [(0, 1, 2, 1, 0.5), (1, 1, 2, 0, 0), (2, 1, 0, 0, None)]
+    rates = section_absence_rates(spark, source.folder)
+    assert rows(rates) == [(0, 1, 2, 1, 0.5), (1, 1, 2, 0, 0), (2, 1, 0, 0, None)]
 
 
 def test_membership_is_checked_against_stays_and_calendars(spark, source):

@@ -19,7 +19,7 @@ def test_a_report_is_published_under_its_name(source, lake):
 
 
 def test_lists_and_instants_are_parsed():
-    options = build_parser().parse_args(["feed_missing_days", "in", "--run-at", "2020-01-02T03:00", "--feeds", "a", "b"])
+    options = build_parser().parse_args("feed_missing_days in --run-at 2020-01-02T03:00 --feeds a b".split())
     assert (options.run_at, options.feeds) == (at("2020-01-02T03:00"), ["a", "b"])
 
 

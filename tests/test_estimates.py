@@ -38,7 +38,8 @@ def test_extract_profile(spark, rough_source):
 
 
 def test_only_strings_fill_a_profiled_field(spark, source):
-    source.add_run("cc", "2020-01-01", [{"a": value} for value in ("é𝔞", "x", "X", "x ", "", 1234, True, ["abc"], None)])
+    delivered = ["é𝔞", "x", "X", "x ", "", 1234, True, ["abc"], None]
+    source.add_run("cc", "2020-01-01", [{"a": value} for value in delivered])
     assert rows(approx_extract_profile(spark, source.folder)) == [("cc", "a", 9, 4, 2, 4)]
 
 

@@ -106,8 +106,8 @@ def test_intraday_extract_replaces_a_district_only_from_a_complete_run(source, r
     source.add_run("attendance", SECOND, [{"id": "2"}], district=2, announced=1001, **year)
     source.add_run("attendance", SECOND, [], district=3, **year)
     source.add_run("attendance", SECOND, [{"id": "3"}], district=4, predicate="yearid==28")
-    landed = run(intraday_attendance_extract)
-    assert rows(landed, "district_id", "run_at", "id", "att_date") == [(1, at(SECOND), None, None), (2, at(FIRST), 1, None)]
+    landed = rows(run(intraday_attendance_extract), "district_id", "run_at", "id", "att_date")
+    assert landed == [(1, at(SECOND), None, None), (2, at(FIRST), 1, None)]
 
 
 def test_mirror_moves_a_mark_between_years_and_leaves_other_years_alone(source, run, lake):
@@ -247,5 +247,6 @@ def test_year_back_fill_covers_its_edges(source, run):
 
 def test_any_id_can_be_back_filled_in_steps_from_any_start(spark, source, lake):
     source.add("stored_grades", [{"dcid": dcid} for dcid in (7, 150_000, 249_999, 250_000)])
-    ranges = back_fill(Warehouse(spark, source.folder), lake, NumberSearch("stored_grades", "dcid", 250_000, 0, 100_000))
+    search = NumberSearch("stored_grades", "dcid", start=250_000, stop=0, step=100_000)
+    ranges = back_fill(Warehouse(spark, source.folder), lake, search)
     assert rows(ranges, "range_low", "range_high", "row_count") == [(-50_000, 50_000, 1), (150_000, 250_000, 2)]

@@ -39,8 +39,8 @@ def test_one_unreadable_payload_fails_its_pull_and_is_quarantined(source, run, l
     for body in [[{}], *broken]:
         source.add_payload("users", None, THIRD, body, copies=2)
 
-    pulls = run(feed_pull_audit)
-    assert rows(pulls, "pulled_at", "payloads", "bad_payloads", "live_rows", "deleted_rows", "outcome", "is_current") == [
+    counts = ["payloads", "bad_payloads", "live_rows", "deleted_rows"]
+    assert rows(run(feed_pull_audit), "pulled_at", *counts, "outcome", "is_current") == [
         (at(FIRST), 1, 0, 0, 1, "written", True),
         (at(SECOND), 1, 0, 0, 0, "empty", False),
         (at(THIRD), 7, 6, 1, 0, "failed", False),
@@ -153,7 +153,8 @@ def test_suspension_days_count_overlaps_once_and_survive_endless_penalties(spark
         penalties = [{"start_date": start, "end_date": end} for start, end in spans]
         return {"id": student, "student_number": student, "penalties": penalties}
 
-    overlapping = suspension(1, (MONDAY, "2019-09-11"), (TUESDAY, WEDNESDAY), ("2019-09-10", "2019-09-12"), (FIRST, None))
+    spans = [(MONDAY, "2019-09-11"), (TUESDAY, WEDNESDAY), ("2019-09-10", "2019-09-12"), (FIRST, None)]
+    overlapping = suspension(1, *spans)
     endless, void = suspension(2, (TUESDAY, "9999-12-31")), suspension(3, (TUESDAY, MONDAY), (None, MONDAY))
     source.add_payload("suspensions", None, FIRST, [overlapping, overlapping, endless, void])
     source.add("students", [{"id": id_, "student_number": number} for id_, number in {10: 1, 11: 1, 20: 2}.items()])

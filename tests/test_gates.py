@@ -9,7 +9,8 @@ from tests.support import assert_same_rows, at, files_in, poll, rows, stopped_be
 def test_any_difference_is_a_change_and_a_null_reading_is_none(spark, source):
     readings = [0, 100, 100, None, 200, 150]
     source.add("table_polls", [poll(n, f"2020-01-0{n + 1}", reading, False) for n, reading in enumerate(readings)] * 2)
-    assert rows(change_gate_decisions(spark, source.folder), "poll_id", "saved_before", "changed", "went_backwards") == [
+    decisions = change_gate_decisions(spark, source.folder)
+    assert rows(decisions, "poll_id", "saved_before", "changed", "went_backwards") == [
         (0, 0, False, False),
         (1, 0, True, False),
         (2, 100, False, False),

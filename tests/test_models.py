@@ -83,7 +83,8 @@ def test_fewer_habits_than_patterns_give_each_its_own(spark, source):
     source.add_school()
     source.add("membership", [member(student, on) for student in (1, 2, 3) for on in days] + [member(4, days[0])])
     source.add("attendance", [mark(1, 1, days[0], "A")])
-    assert rows(attendance_pattern_clusters(spark, source.folder), "studentid", "cluster_id") == [(1, 1), (2, 0), (3, 0)]
+    patterns = attendance_pattern_clusters(spark, source.folder)
+    assert rows(patterns, "studentid", "cluster_id") == [(1, 1), (2, 0), (3, 0)]
 
 
 def test_forecast_beats_the_baseline_on_the_held_out_weeks(spark, rough_source, lake):

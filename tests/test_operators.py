@@ -36,7 +36,11 @@ def _random_texts(letters: str, longest: int) -> list[tuple[int, int, str]]:
 
 
 def _near_pairs(texts) -> set[frozenset]:
-    return {frozenset((a[0], b[0])) for a, b in combinations(texts, 2) if a[1] == b[1] and edit_distance(a[2], b[2]) <= 2}
+    return {
+        frozenset((a, b))
+        for (a, block_a, text_a), (b, block_b, text_b) in combinations(texts, 2)
+        if block_a == block_b and edit_distance(text_a, text_b) <= 2
+    }
 
 
 def test_near_texts_are_exactly_those_two_edits_apart(spark):
@@ -95,5 +99,6 @@ def test_page_numbers_do_not_depend_on_the_partitioning(spark):
 
 
 def test_latest_row_is_taken_whole_with_nulls_lowest(spark):
-    table = spark.createDataFrame([(1, None, 9, "x"), (1, 2, 1, None), (1, 2, None, "y")], "id int, a int, b int, c string")
+    versions = [(1, None, 9, "x"), (1, 2, 1, None), (1, 2, None, "y")]
+    table = spark.createDataFrame(versions, "id int, a int, b int, c string")
     assert rows(latest_per_key(table, ["id"], ["a", "b"], versions=F.count("*"))) == [(1, 2, 1, None, 3)]

@@ -42,7 +42,7 @@ def test_the_facts_filters_and_columns_reach_the_scans(spark, rough_source):
 
 def test_range_lookups_need_no_nested_loops_and_no_python(spark, rough_source):
     rates = build_rates(AttendanceInputs(spark, rough_source.folder), GRADE)
-    for table in (rates, section_absence_rates(spark, rough_source.folder), suspension_days(spark, rough_source.folder)):
+    for table in (rates, *[report(spark, rough_source.folder) for report in (section_absence_rates, suspension_days)]):
         assert not re.search("NestedLoop|Cartesian|Python", plan_of(table))
 
 

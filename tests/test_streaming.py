@@ -1,5 +1,4 @@
 import random
-import shutil
 
 import pytest
 
@@ -9,7 +8,17 @@ from edulake.session import CLUSTER_TUNING
 from edulake.streaming.attendance import stream_absence_alerts
 from edulake.streaming.extracts import stream_extract_completion
 from edulake.streaming.feeds import stream_feed_landing
-from tests.support import assert_same_rows, day, files_in, mark, rows, run_pages, settings, stopped_before_publishing, values
+from tests.support import (
+    assert_same_rows,
+    day,
+    files_in,
+    mark,
+    rows,
+    run_pages,
+    settings,
+    stopped_before_publishing,
+    values,
+)
 
 
 @pytest.mark.parametrize(
@@ -26,7 +35,7 @@ from tests.support import assert_same_rows, day, files_in, mark, rows, run_pages
 )
 def test_result_does_not_depend_on_order_batches_or_a_stop(rough_source, source, run, name, followed, stopped_at):
     for fixed in ("membership", "attendance_code", "schools", "students", "terms"):
-        shutil.copytree(f"{rough_source.folder}/{fixed}.parquet", f"{source.folder}/{fixed}.parquet", dirs_exist_ok=True)
+        source.add(fixed, rough_source.read(fixed))
     arriving = rough_source.read(followed)
     random.Random(6).shuffle(arriving)
     job = find_jobs()[name]
