@@ -3,6 +3,9 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Escaping can triple a name, and file systems allow 255 bytes.
+_MAX_FOLDER_NAME_BYTES = 80
+
 
 def file_stem(table: Column, predicate_text: Column) -> Column:
     """The name of an extract's data set, like 'students' or 'cc_qtermidgt-3000termidle-2900'."""
@@ -20,6 +23,11 @@ def published_name(table: Column, label: Column) -> Column:
     return F.concat(table, F.lit("/"), table, F.lit("_"), label, F.lit(".csv"))
 
 
+def folder_name(name: Column) -> Column:
+    """A name from the data as it is, or a digest of it if it might be too long for a folder."""
+    return F.when(F.octet_length(name) <= _MAX_FOLDER_NAME_BYTES, name).otherwise(F.sha2(name, 256))
+
+
 def is_sensitive(field_name: Column) -> Column:
     """Whether a field holds a national id or a password, which must never be landed."""
     name = F.lower(field_name)

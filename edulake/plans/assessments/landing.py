@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.concurrency import run_together
-from edulake.functions.names import published_name
+from edulake.functions.names import folder_name, published_name
 from edulake.operators.rows import newer_than
 from edulake.scratch import materialize
 from edulake.sinks.merge import replace_groups
@@ -39,7 +39,10 @@ def _publish_files(files: DataFrame, published: DataFrame, lake: Lake) -> None:
         if published.isEmpty():
             return
     texts = split_files(files.join(published, list(FILE))).select(
-        *_DATA_SET, F.concat_ws("\n", "header", "good").alias("value")
+        "table_name",
+        folder_name(F.col("term_label")).alias("term_label"),
+        "district_id",
+        F.concat_ws("\n", "header", "good").alias("value"),
     )
     lake.table("assessments/csv", partition_by=_DATA_SET, file_format=PLAIN_TEXT).replace_partitions(texts)
     replace_groups(landed, published.select(*_DATA_SET, "downloaded_at"), _DATA_SET)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from edulake.concurrency import run_together
 from edulake.defaults import SCHOOL_YEAR
+from edulake.functions.names import folder_name
 from edulake.functions.values import month_day_year, well_formed
 from edulake.operators.standings import with_standing
 from edulake.plans.assessments.landing import bad_lines
@@ -74,16 +75,20 @@ def assessment_results_load(spark: SparkSession, source_dir: str, output_dir: st
     Bad lines are quarantined. A malformed value becomes null and is counted in a report.
     """
     lake = Lake(spark, output_dir)
-    split = _result_files(read_files(Warehouse(spark, source_dir)))
     table = lake.table("assessments/results", partition_by=["term_label"], few_partitions=True)
-    results, _ = run_together(
+    split = _result_files(read_files(Warehouse(spark, source_dir)))
+    label = F.col("term_label")
+    filed = _typed_results(split).withColumns({"term_label": folder_name(label), "full_term_label": label})
+    run_together(
         spark,
-        lambda: table.replace(_typed_results(split)).read(),
+        lambda: table.replace(filed),
         lambda: lake.table("quarantine/assessment_result_lines").replace(bad_lines(split)),
     )
+
+    results = table.read().withColumn("term_label", F.col("full_term_label"))
     malformed = results.select("term_label", F.explode("malformed").alias("column_name"))
     lake.table("reports/malformed_result_values").replace(malformed.groupBy(*malformed.columns).count())
-    return results.drop("malformed")
+    return results.select("district_id", "term_label", *RESULT_COLUMNS)
 
 
 def assessment_student_roster(spark: SparkSession, source_dir: str) -> DataFrame:

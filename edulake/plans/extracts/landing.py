@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.concurrency import run_together
 from edulake.defaults import SCHOOL_YEAR
-from edulake.functions.names import file_stem, is_sensitive
-from edulake.operators.rows import newer_than
+from edulake.functions.names import file_stem, folder_name, is_sensitive
+from edulake.operators.rows import latest_per_key, newer_than
 from edulake.scratch import materialize
 from edulake.sinks.merge import replace_groups
 from edulake.sinks.table import COMPRESSED_JSON, Lake, Table
@@ -41,12 +41,16 @@ MARK_FIELDS = {
 _DATA_SET = ["source_table", "district_id", "file_stem"]
 
 
-def _with_file_stem(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file_stem", file_stem(F.col("source_table"), F.col("query_expression")))
+def _file_stem() -> Column:
+    return file_stem(F.col("source_table"), F.col("query_expression"))
+
+
+def _with_folder(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("file_stem", folder_name(_file_stem()))
 
 
 def _describe(runs: DataFrame, landed: DataFrame) -> DataFrame:
-    """One row per run, with what its landed records hold."""
+    """Add to each run what its landed records hold."""
     filled = F.map_keys(F.map_filter("record", lambda _, value: value.isNotNull() & ~F.is_variant_null(value)))
     # Records are first counted by the set of fields that they fill, of which there are few.
     contents = (
@@ -60,24 +64,24 @@ def _describe(runs: DataFrame, landed: DataFrame) -> DataFrame:
             F.sum(F.when(F.col("field_name").isNotNull(), F.col("count"))).alias("value_count"),
         )
     )
-    described = runs.select(*RUN, "file_stem").join(contents, list(EXTRACT), "left")
-    return described.fillna({"row_count": 0, "field_names": "", "value_count": 0})
+    return runs.join(contents, list(EXTRACT), "left").fillna({"row_count": 0, "field_names": "", "value_count": 0})
 
 
-def _land(pages: DataFrame, current: DataFrame, records: Table, landings: Table) -> None:
-    """Land the runs that ``landings`` does not list yet, and list them only once that is done."""
+def _land(pages: DataFrame, due: DataFrame, records: Table, landings: Table) -> None:
+    """Land some complete runs, and list them in ``landings`` only once that is done."""
+    due = _with_folder(due.select(*RUN, "pages_expected"))
+    data_sets = records.partitions_of(due)
     if landings.exists:
-        due = newer_than(current, landings.read(), EXTRACT, "run_at")
+        if not data_sets:
+            return
         # Predicates that reduce to the same file stem share a folder and are written together.
-        current = materialize(current.join(due, _DATA_SET, "left_semi"))
-    data_sets = records.partitions_of(current)
-    if landings.exists and not data_sets:
-        return
+        neighbours = landings.read().select(*due.columns).join(due, _DATA_SET, "left_semi")
+        due = materialize(latest_per_key(due.unionByName(neighbours), EXTRACT, ["run_at"]))
 
     harmless = F.map_filter("record", lambda name, _: ~is_sensitive(name))
-    landing = whole_records(_with_file_stem(record_pages(pages, current)), "map<string, variant>")
+    landing = whole_records(_with_folder(record_pages(pages, due)), "map<string, variant>")
     records.replace_partitions(landing.select(*RUN, "file_stem", harmless.alias("record")), covering=data_sets)
-    replace_groups(landings, _describe(current, records.read_partitions(data_sets)), EXTRACT)
+    replace_groups(landings, _describe(due, records.read_partitions(data_sets)), EXTRACT)
 
 
 def daily_table_extract(
@@ -85,26 +89,29 @@ def daily_table_extract(
 ) -> DataFrame:
     """Land the daily extracts as compressed JSON, one data set per table, district and predicate.
 
-    ``extracts`` picks some by table name or file stem; by default all are landed. Sensitive fields
-    are left out. Incomplete runs are reported and displace nothing. Returns one row per landed
-    extract, with its numbers of records and values and the names of its fields.
+    ``extracts`` picks some by table name or file stem; by default all are landed. Only runs newer
+    than the landed ones are parsed. Sensitive fields are left out. Incomplete runs are reported
+    and displace nothing. Returns one row per landed extract, with its numbers of records and
+    values and the names of its fields.
     """
     lake = Lake(spark, output_dir)
+    records = lake.table("extracts/daily", partition_by=_DATA_SET, file_format=COMPRESSED_JSON)
+    landings, incomplete = lake.table("extracts/daily_landings"), lake.table("reports/incomplete_extract_runs")
+
     chosen = F.col("source_table") != INTRADAY_TABLE
     if extracts:
-        stem = file_stem(F.col("source_table"), F.col("query_expression"))
-        chosen &= F.col("source_table").isin(*extracts) | stem.isin(*extracts)
+        chosen &= F.col("source_table").isin(*extracts) | _file_stem().isin(*extracts)
     pages = read_pages(Warehouse(spark, source_dir)).where(chosen)
-    runs = materialize(_with_file_stem(with_current_flag(audit_runs(distinct_checked_pages(pages)))))
+    new_pages = newer_than(pages, landings.read(), EXTRACT, "run_at") if landings.exists else pages
+    runs = materialize(with_current_flag(audit_runs(distinct_checked_pages(new_pages))))
 
-    records = lake.table("extracts/daily", partition_by=_DATA_SET, file_format=COMPRESSED_JSON)
-    landings = lake.table("extracts/daily_landings")
     run_together(
         spark,
         lambda: _land(pages, runs.where("is_current"), records, landings),
-        lambda: lake.table("reports/incomplete_extract_runs").replace(runs.where("NOT complete")),
+        lambda: replace_groups(incomplete, runs.where("NOT complete"), RUN, groups=runs),
     )
-    return landings.read().where(chosen)
+    columns = [*RUN, _file_stem().alias("file_stem"), "row_count", "field_names", "value_count"]
+    return landings.read().where(chosen).select(*columns)
 
 
 def _intraday_pages(warehouse: Warehouse, school_year: int) -> DataFrame:

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from edulake.concurrency import run_together
 from edulake.operators.intervals import join_equal_neighbours
-from edulake.operators.joins import lookup
 from edulake.operators.rows import latest_per_key
 from edulake.scratch import materialize
 from edulake.sinks.merge import replace_groups, with_district_bucket
-from edulake.sinks.table import Lake, Release
+from edulake.sinks.table import Lake, Release, Table
 from edulake.sources.extract_pages import (
+    RUN,
     audit_runs,
     current_records,
     distinct_checked_pages,
@@ -70,9 +70,10 @@ def _spans_seen(pages: DataFrame, runs: DataFrame) -> DataFrame:
     fields = {name: STUDENT_FIELDS[name] for name in ("id", *_STATE)}
     records = typed_records(record_pages(pages, runs), _TABLE, fields).where(F.col("id").isNotNull())
     place = ["page_number", "position"]
+    next_run = F.lead("run_at").over(Window.partitionBy("district_id").orderBy("run_at"))
     return (
         latest_per_key(records.select(*_DISTRICT_RUN, *place, *fields), [*_DISTRICT_RUN, "id"], place)
-        .join(runs.select(*_DISTRICT_RUN, "valid_to"), _DISTRICT_RUN)
+        .join(runs.select(*_DISTRICT_RUN, next_run.alias("valid_to")), _DISTRICT_RUN)
         .select(*_STUDENT, F.col("run_at").alias("valid_from"), "valid_to", *_STATE)
     )
 
@@ -81,13 +82,17 @@ def _spans_before(history: DataFrame, districts: DataFrame) -> DataFrame:
     """The history of some districts, cut off at each one's ``merge_from``."""
     return (
         history.drop("bucket")
-        .join(districts.select("district_id", "merge_from"), "district_id")
+        .join(districts, "district_id")
         .where(F.col("valid_from") < F.col("merge_from"))
         .withColumn("valid_to", F.least("valid_to", "merge_from"))
         .drop("merge_from")
     )
 
 
+def _store_stretches(history: Table, spans: DataFrame) -> None:
+    replace_groups(history, with_district_bucket(join_equal_neighbours(spans, _STUDENT, _STATE)), ["district_id"])
+
+
 def student_history(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge the full student extracts into a history of school, grade, status and home room.
 
@@ -100,21 +105,18 @@ def student_history(spark: SparkSession, source_dir: str, output_dir: str | None
     merged_runs = lake.table("student_history_runs")
 
     pages = read_pages(Warehouse(spark, source_dir), _TABLE).where(F.col("query_expression") == "")
-    next_run = F.lead("run_at").over(Window.partitionBy("district_id").orderBy("run_at"))
-    runs = materialize(audit_runs(distinct_checked_pages(pages)).where("complete").withColumn("valid_to", next_run))
-
-    if merged_runs.exists:
-        new_runs = runs.join(merged_runs.read(), _DISTRICT_RUN, "left_anti")
+    new_pages = pages.join(merged_runs.read(), list(RUN), "left_anti") if merged_runs.exists else pages
+    new_runs = audit_runs(distinct_checked_pages(new_pages)).where("complete").select(*RUN, "pages_expected")
+    new_runs = materialize(new_runs)
+
+    if not merged_runs.exists:
+        _store_stretches(history, _spans_seen(pages, new_runs))
+        merged_runs.replace(new_runs)
+    elif not new_runs.isEmpty():
         districts = new_runs.groupBy("district_id").agg(F.min("run_at").alias("merge_from"))
-        districts = materialize(with_district_bucket(districts))
-        if districts.isEmpty():
-            return history.read().drop("bucket")
-        replayed = lookup(runs, districts, ["district_id"]).where(F.col("run_at") >= F.col("merge_from"))
-        spans = _spans_before(history.read(), districts).unionByName(_spans_seen(pages, replayed))
-    else:
-        new_runs, districts, spans = runs, None, _spans_seen(pages, runs)
-
-    stretches = with_district_bucket(join_equal_neighbours(spans, _STUDENT, _STATE))
-    replace_groups(history, stretches, ["district_id"], groups=districts)
-    merged_runs.append(new_runs.select(*_DISTRICT_RUN))
+        all_runs = merged_runs.read().unionByName(new_runs)
+        replayed = all_runs.join(districts, "district_id").where(F.col("run_at") >= F.col("merge_from"))
+        spans = _spans_before(history.read(), districts).unionByName(_spans_seen(pages, materialize(replayed)))
+        _store_stretches(history, spans)
+        merged_runs.replace(all_runs)
     return history.read().drop("bucket")

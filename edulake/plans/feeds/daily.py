@@ -1,15 +1,16 @@
 """Landing the daily feeds of all schools in tables that have one partition per day."""
 
 import json
-from collections.abc import Callable
-from datetime import date, timedelta
+from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.defaults import FIRST_FEED_DAY, LAST_FEED_DAY
+from edulake.functions.calendar import is_one_of_days
 from edulake.scratch import materialize
-from edulake.sinks.table import Lake, Table
+from edulake.sinks.table import Lake
 from edulake.sources.feed_payloads import (
     current_pulls,
     first_pulls,
@@ -20,6 +21,9 @@ from edulake.sources.feed_payloads import (
 from edulake.sources.feeds import BEHAVIOR, CLASS_ATTENDANCE, DAILY_ATTENDANCE, MASTER_ATTENDANCE, Feed
 from edulake.sources.warehouse import Warehouse
 
+# A year. A large network back-fills in smaller steps.
+DAYS_PER_STEP = 366
+
 # The table note that maps each landed day to its pull's instant, in microseconds.
 _LANDED_PULLS = "landed_pulls"
 
@@ -57,57 +61,60 @@ def tagged_records(payloads: DataFrame, feed: Feed, *, tag_deleted: bool = False
 class DailyLanding:
     """One daily feed's table, and the two ways to fill it.
 
-    The table's notes say which pull each day holds. They are published together with the days, so
-    a day that was cut short does not count as landed, and only pulls that could still change a day
-    are parsed. Empty and failed pulls are never landed and erase nothing.
+    The table's notes say which pull each day holds. They are published together with the days,
+    ``days_per_step`` at a time, so a day that was cut short does not count as landed and a stop
+    loses at most one step. Only pulls that could still change a day are parsed. Empty and failed
+    pulls are never landed and erase nothing.
     """
 
-    def __init__(self, warehouse: Warehouse, lake: Lake, feed: Feed, *, tag_deleted: bool = False):
-        self._payloads = read_payloads(warehouse, feed.name)
-        self._feed = feed
-        self._tag_deleted = tag_deleted
-        self.table: Table = lake.table(f"feeds/{feed.name}", partition_by=["feed_date"])
-
-    def catch_up(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    def __init__(
+        self,
+        spark: SparkSession,
+        source_dir: str,
+        output_dir: str | None,
+        feed: Feed,
+        days_per_step: int = DAYS_PER_STEP,
+        tag_deleted: bool = False,
+    ):
+        self._payloads = read_payloads(Warehouse(spark, source_dir), feed.name)
+        self._table = Lake(spark, output_dir).table(f"feeds/{feed.name}", partition_by=["feed_date"])
+        self._records = partial(tagged_records, feed=feed, tag_deleted=tag_deleted)
+        self._days_per_step = days_per_step
+
+    def catch_up(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """Land the days that have never been landed, each from its first written pull."""
         days = within_days(first_day, last_day)
-        self._land(self._payloads.where(days & self._landed_at().isNull()), first_pulls)
+        self._land(first_pulls(self._payloads.where(days & self._landed_at().isNull())))
         return self._read(days)
 
-    def refresh(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
+    def refresh(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """Land the days that have a written pull newer than what the table holds."""
         days = within_days(first_day, last_day)
         newer = F.coalesce(F.unix_micros("pulled_at") > self._landed_at(), F.lit(True))
-        self._land(self._payloads.where(days & newer), current_pulls)
+        self._land(current_pulls(self._payloads.where(days & newer)))
         return self._read(days)
 
-    def back_fill(self, first_day: date, last_day: date, days_per_step: int = 7) -> DataFrame:
-        """Refresh a long range a few days at a time, so that a stop loses at most one step."""
-        for offset in range(0, (last_day - first_day).days + 1, days_per_step):
-            start = first_day + timedelta(days=offset)
-            self.refresh(start, min(start + timedelta(days=days_per_step - 1), last_day))
-        return self._read(within_days(first_day, last_day))
+    @property
+    def _landed(self) -> dict[str, int]:
+        return self._table.notes.get(_LANDED_PULLS, {})
 
     def _landed_at(self) -> Column:
-        landed = F.from_json(F.lit(json.dumps(self.table.notes.get(_LANDED_PULLS, {}))), "map<string, bigint>")
-        return F.try_element_at(landed, F.col("feed_date").cast("string"))
-
-    def _land(self, payloads: DataFrame, choose_pulls: Callable[[DataFrame], DataFrame]) -> None:
-        pulls = materialize(choose_pulls(payloads))
-        # One row per day.
-        chosen = dict(pulls.select(F.col("feed_date").cast("string"), F.unix_micros("pulled_at")).collect())
-        if chosen:
-            self.table.replace_partitions(
-                self._records(payloads_of(payloads, pulls)),
-                covering=[(day,) for day in chosen],
-                notes={_LANDED_PULLS: {**self.table.notes.get(_LANDED_PULLS, {}), **chosen}},
+        by_day = F.from_json(F.lit(json.dumps(self._landed)), "map<string, bigint>")
+        return F.try_element_at(by_day, F.col("feed_date").cast("string"))
+
+    def _land(self, pulls: DataFrame) -> None:
+        pulls = materialize(pulls)  # one row per day
+        due = sorted(pulls.select(F.col("feed_date").cast("string"), F.unix_micros("pulled_at")).collect())
+        for start in range(0, len(due), self._days_per_step):
+            step = dict(due[start : start + self._days_per_step])
+            self._table.replace_partitions(
+                self._records(payloads_of(self._payloads.where(is_one_of_days("feed_date", step)), pulls)),
+                covering=[(day,) for day in step],
+                notes={_LANDED_PULLS: self._landed | step},
             )
 
-    def _records(self, payloads: DataFrame) -> DataFrame:
-        return tagged_records(payloads, self._feed, tag_deleted=self._tag_deleted)
-
     def _read(self, days: Column) -> DataFrame:
-        return self.table.read().where(days) if self.table.exists else self._records(self._payloads).limit(0)
+        return self._table.read().where(days) if self._table.exists else self._records(self._payloads).limit(0)
 
 
 def current_master_attendance(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
@@ -123,11 +130,12 @@ def behavior_landing(
     *,
     first_day: date | None = None,
     last_day: date | None = None,
+    days_per_step: int = DAYS_PER_STEP,
     tag_deleted: bool = False,
 ) -> DataFrame:
     """Land each day's behaviour records of all schools, live and deleted together."""
-    warehouse, lake = Warehouse(spark, source_dir), Lake(spark, output_dir)
-    return DailyLanding(warehouse, lake, BEHAVIOR, tag_deleted=tag_deleted).refresh(first_day, last_day)
+    landing = DailyLanding(spark, source_dir, output_dir, BEHAVIOR, days_per_step, tag_deleted)
+    return landing.refresh(first_day, last_day)
 
 
 def daily_attendance_landing(
@@ -137,9 +145,10 @@ def daily_attendance_landing(
     *,
     first_day: date | None = None,
     last_day: date | None = None,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Land each day's morning attendance of all schools."""
-    landing = DailyLanding(Warehouse(spark, source_dir), Lake(spark, output_dir), DAILY_ATTENDANCE)
+    landing = DailyLanding(spark, source_dir, output_dir, DAILY_ATTENDANCE, days_per_step)
     return landing.refresh(first_day, last_day)
 
 
@@ -150,9 +159,10 @@ def class_attendance_landing(
     *,
     first_day: date | None = None,
     last_day: date | None = None,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Land each day's class-by-class attendance of all schools."""
-    landing = DailyLanding(Warehouse(spark, source_dir), Lake(spark, output_dir), CLASS_ATTENDANCE)
+    landing = DailyLanding(spark, source_dir, output_dir, CLASS_ATTENDANCE, days_per_step)
     return landing.refresh(first_day, last_day)
 
 
@@ -163,9 +173,10 @@ def master_attendance_catch_up(
     *,
     first_day: date = FIRST_FEED_DAY,
     last_day: date = LAST_FEED_DAY,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Load the days of master attendance that are still missing, and leave the others alone."""
-    landing = DailyLanding(Warehouse(spark, source_dir), Lake(spark, output_dir), MASTER_ATTENDANCE)
+    landing = DailyLanding(spark, source_dir, output_dir, MASTER_ATTENDANCE, days_per_step)
     return landing.catch_up(first_day, last_day)
 
 
@@ -176,7 +187,8 @@ def master_attendance_weekly_refresh(
     *,
     first_day: date = FIRST_FEED_DAY,
     run_date: date = LAST_FEED_DAY,
+    days_per_step: int = DAYS_PER_STEP,
 ) -> DataFrame:
     """Reload master attendance since the year began, so that late edits replace the first load."""
-    landing = DailyLanding(Warehouse(spark, source_dir), Lake(spark, output_dir), MASTER_ATTENDANCE)
+    landing = DailyLanding(spark, source_dir, output_dir, MASTER_ATTENDANCE, days_per_step)
     return landing.refresh(first_day, run_date)

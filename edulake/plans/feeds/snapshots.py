@@ -9,11 +9,14 @@ from edulake.concurrency import map_together
 from edulake.functions.json_values import ANY_ARRAY, read_as, typed_value
 from edulake.operators.rows import union_all
 from edulake.scratch import materialize
-from edulake.sinks.table import COMPRESSED_JSON, Lake, Table
+from edulake.sinks.table import COMPRESSED_JSON, Lake
 from edulake.sources.feed_payloads import current_pulls, payloads_of, read_payloads, whole_records
 from edulake.sources.feeds import SNAPSHOT_FEEDS
 from edulake.sources.warehouse import Warehouse
 
+# The table note that holds the landed pull's instant, in microseconds.
+_LANDED_PULL = "landed_pull"
+
 
 def _tagged(payloads: DataFrame) -> DataFrame:
     """The tags stand beside the record, so that they can never hide one of its fields."""
@@ -50,16 +53,19 @@ def snapshot_feed_landing(
     Returns one row per landed record, with its ids and its numbers of fields and of children.
     """
     lake = Lake(spark, output_dir)
+    tables = {feed: lake.table(f"feeds/{feed}", file_format=COMPRESSED_JSON) for feed in feeds}
     payloads = read_payloads(Warehouse(spark, source_dir), *feeds).where(F.col("feed_date").isNull())
+    for feed, table in tables.items():
+        if table.exists:
+            is_newer = F.col("pulled_at") > F.timestamp_micros(F.lit(table.notes[_LANDED_PULL]))
+            payloads = payloads.where((F.col("feed") != feed) | is_newer)
     pulls = materialize(current_pulls(payloads))
-    current = dict(pulls.select("feed", F.unix_micros("pulled_at")).collect())  # one row per feed
+    due = dict(pulls.select("feed", F.unix_micros("pulled_at")).collect())  # one row per feed
 
-    def land(feed: str) -> Table:
-        table = lake.table(f"feeds/{feed}", file_format=COMPRESSED_JSON)
-        if feed in current and (not table.exists or current[feed] > table.notes["landed_pull"]):
-            records = _tagged(payloads_of(payloads.where(F.col("feed") == feed), pulls))
-            table.replace(records, notes={"landed_pull": current[feed]})
-        return table
+    def land(feed: str) -> None:
+        records = _tagged(payloads_of(payloads.where(F.col("feed") == feed), pulls))
+        tables[feed].replace(records, notes={_LANDED_PULL: due[feed]})
 
-    landed = [table.read() for table in map_together(spark, land, set(feeds)) if table.exists]
+    map_together(spark, land, due.keys() & tables.keys())
+    landed = [table.read() for table in tables.values() if table.exists]
     return _describe(union_all(landed or [_tagged(payloads).limit(0)]))

@@ -15,9 +15,6 @@ FAILING_GRADES = ("F", "f")
 
 _COURSE = ["studentid", "sectionid", "course_number", "storecode"]
 
-# The iterations of one plan share the two shuffles of the seats, but longer plans plan slowly.
-_ITERATIONS_PER_PLAN = 5
-
 
 def review_grades(stored_grades: DataFrame, school_year: int) -> DataFrame:
     """Per student and grading period of a year, where a grade stored again replaces the earlier one."""
@@ -73,17 +70,16 @@ def section_grading_effects(spark: SparkSession, source_dir: str, *, iterations:
         .dropna()
         .groupBy("studentid", "sectionid")
         .agg(F.count("*").alias("grades"), F.sum("percent").alias("total"))
+        .orderBy("studentid", "sectionid")  # neighbours share keys, so tasks sum most of them up themselves
     )
     mean = F.sum("total") / F.sum("grades")
     (overall_mean,) = seats.agg(mean).first()
 
     sections = seats.groupBy("sectionid").agg(F.sum("grades").alias("grades"), mean.alias("mean_percent"))
     effects = sections.select("sectionid", F.lit(0.0).alias("effect"))
-    for done in range(1, iterations + 1):
-        students = _mean_beyond_effect(lookup(seats, effects, ["sectionid"]), "studentid")
-        effects = _mean_beyond_effect(lookup(seats, students, ["studentid"]), "sectionid")
-        if done % _ITERATIONS_PER_PLAN == 0:
-            effects = materialize(effects)
+    for _ in range(iterations):
+        students = _mean_beyond_effect(seats.join(effects, "sectionid"), "studentid")
+        effects = materialize(_mean_beyond_effect(lookup(seats, students, ["studentid"]), "sectionid"))
 
     adjusted = (F.col("effect") + F.lit(overall_mean)).alias("adjusted_percent")
     return sections.join(effects, "sectionid").select(*sections.columns, adjusted)

@@ -13,8 +13,6 @@ REQUIRED_SETTINGS = {
 TUNING = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Hash instead of sorting for a join whose smaller side was measured to fit in every task.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Judge a broadcast by the unpacked size: id and date columns compress very well.
     "spark.sql.sources.fileCompressionFactor": "4",
     # Keep one sketch per school or field in a hash table instead of sorting the input.

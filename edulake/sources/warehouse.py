@@ -36,7 +36,8 @@ class Warehouse:
         """
         rows = self.table(name)
         cores = self.spark.sparkContext.defaultParallelism
-        return rows.repartition(cores, *document_key) if len(rows.inputFiles()) < cores else rows
+        files = len(rows._jdf.inputFiles())  # counted in the JVM, without fetching each name
+        return rows.repartition(cores, *document_key) if files < cores else rows
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""

@@ -195,12 +195,12 @@ def files_in(folder: str) -> set[Path]:
 
 
 @contextmanager
-def stopped_before_publishing(table_name: str) -> Iterator[None]:
-    """Expect the block to be cut short just as it is about to publish the named table."""
+def stopped_before_publishing(table_name: str, edition: int = 1) -> Iterator[None]:
+    """Expect the block to be cut short just as it is about to publish the named table, in this or a later edition."""
     publish = Table.publish
 
     def stop_or_publish(table: Table, *arguments, **options):
-        if table.path.endswith(table_name):
+        if table.path.endswith(table_name) and table.edition + 1 >= edition:
             raise InterruptedError("stopped by the test")
         return publish(table, *arguments, **options)
 

@@ -80,3 +80,10 @@ def test_roster_shows_who_was_not_tested(spark, source):
         (1, 1, 2, 0, True),
         (2, 0, 0, 0, False),
     ]
+
+
+def test_a_term_name_too_long_for_a_folder_stops_nothing(source, run, lake):
+    label = "é/" * 200
+    source.add_archive(FIRST, StudentsBySchool=f"TermName\n{label}", AssessmentResults="TestScore\n1")
+    assert values(run(assessment_archive_landing), "term_label") == [label] * 2
+    assert values(run(assessment_results_load), "term_label") == [label]

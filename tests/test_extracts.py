@@ -96,6 +96,11 @@ def test_extracts_that_share_a_file_stem_do_not_displace_each_other(source, run,
     assert values(lake.read("extracts/daily"), "query_expression") == ["a_b==1", "ab==1"]
 
 
+def test_a_predicate_too_long_for_a_folder_name_still_lands(source, run):
+    source.add_run("cc", FIRST, [{"id": "1"}], predicate=";".join(["termid=ge=1"] * 50))
+    assert rows(run(daily_table_extract), "file_stem", "row_count") == [("cc_q" + "termidge1" * 50, 1)]
+
+
 def test_intraday_extract_replaces_a_district_only_from_a_complete_run(source, run):
     year = {"predicate": "yearid==29"}
     for district in (1, 2, 3):

@@ -6,8 +6,8 @@ from edulake.operators.shapes import discover_shapes
 from edulake.operators.shredding import Names, shred
 from edulake.plans.feeds.behavior import behavior_current_state
 from edulake.plans.feeds.daily import (
-    DailyLanding,
     behavior_landing,
+    daily_attendance_landing,
     master_attendance_catch_up,
     master_attendance_weekly_refresh,
 )
@@ -15,8 +15,6 @@ from edulake.plans.feeds.discipline import incident_actions, suspension_days
 from edulake.plans.feeds.monitoring import feed_pull_audit, feed_schema_drift
 from edulake.plans.feeds.nested import nested_feed_tables
 from edulake.plans.feeds.snapshots import snapshot_feed_landing
-from edulake.sources.feeds import DAILY_ATTENDANCE
-from edulake.sources.warehouse import Warehouse
 from tests.support import at, day, files_in, member, rows, stopped_before_publishing, values
 
 MONDAY, TUESDAY, WEDNESDAY = "2019-09-02", "2019-09-03", "2019-09-04"
@@ -84,14 +82,21 @@ def test_catch_up_loads_a_day_once_and_the_weekly_refresh_replaces_it(source, ru
     assert files_in(lake.folder) == written
 
 
-def test_a_back_fill_publishes_step_by_step_and_writes_nothing_for_empty_pulls(spark, source, lake):
-    for on, records in {MONDAY: [], TUESDAY: [{"id": 1}], WEDNESDAY: [{"id": 2}]}.items():
-        source.add_payload(DAILY_ATTENDANCE.name, on, FIRST, records)
-    landing = DailyLanding(Warehouse(spark, source.folder), lake, DAILY_ATTENDANCE)
+def test_an_empty_pull_writes_nothing(source, run, lake):
+    source.add_payload("daily-attendance", MONDAY, FIRST, [])
+    assert run(daily_attendance_landing).isEmpty() and not files_in(lake.folder)
 
-    assert landing.refresh(day(MONDAY), day(MONDAY)).isEmpty() and not files_in(lake.folder)
-    assert values(landing.back_fill(day(MONDAY), day(WEDNESDAY), days_per_step=2), "id") == [1, 2]
-    assert landing.table.edition == 2
+
+def test_a_stopped_landing_goes_on_with_the_days_not_yet_landed(source, run, lake):
+    for on in (MONDAY, TUESDAY, WEDNESDAY):
+        source.add_payload("daily-attendance", on, FIRST, [{"id": 1}])
+    with stopped_before_publishing("daily-attendance", edition=2):
+        run(daily_attendance_landing, days_per_step=2)
+    first_step = lake.table("feeds/daily-attendance").folders
+    assert len(first_step) == 2
+
+    assert values(run(daily_attendance_landing), "feed_date") == [day(MONDAY), day(TUESDAY), day(WEDNESDAY)]
+    assert lake.table("feeds/daily-attendance").folders[:2] == first_step
 
 
 def test_snapshots_land_whole_and_one_feeds_failure_stops_no_other(source, run, lake):
