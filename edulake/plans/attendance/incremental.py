@@ -77,6 +77,7 @@ def attendance_incremental_refresh(
     the days that later marks touch. How far the marks are applied is published with those days,
     so a stopped run is simply repeated.
     """
+    started_at = datetime.now(timezone.utc)
     inputs = AttendanceInputs(spark, source_dir, run_date)
     totals = StoredSchoolTotals(inputs, Lake(spark, output_dir), "daily_school_totals")
     marks, arrived = inputs.mark_versions.where(F.col("date") <= run_date), F.col("synced_at")
@@ -88,6 +89,8 @@ def attendance_incremental_refresh(
     new_marks = marks.where(arrived >= applied_before)
     newest_by_day = dict(new_marks.groupBy(F.col("date").cast("string")).agg(F.unix_micros(F.max(arrived))).collect())
     if newest_by_day:
-        applied_before = _EPOCH + timedelta(microseconds=max(newest_by_day.values()) + 1)
+        # An arrival time in the future must not hide the marks that arrive before it.
+        newest = timedelta(microseconds=max(newest_by_day.values()) + 1)
+        applied_before = _EPOCH + min(newest, started_at - _EPOCH)
     totals.update(marks, newest_by_day, {_APPLIED_BEFORE: applied_before.isoformat()})
     return moved_totals(old, totals.table.read())

@@ -3,7 +3,7 @@ WITH expected AS (
     SELECT DISTINCT stay.studentid, stay.schoolid, school_day.date_value AS date
     FROM (FROM extract_records WHERE is_current AND source_table = 'reenrollments') stay
     JOIN (FROM extract_records WHERE is_current AND source_table = 'calendar_day') school_day USING (schoolid)
-    WHERE school_day.insession = 1
+    WHERE stay.studentid IS NOT NULL AND school_day.insession = 1
         AND school_day.date_value >= stay.entrydate
         AND (stay.exitdate IS NULL OR school_day.date_value < stay.exitdate)
 ),

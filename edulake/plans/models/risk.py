@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from edulake.concurrency import map_together, run_together
 from edulake.defaults import LAST_EARLY_DAY, RUN_DATE
-from edulake.functions.scoring import TARDY_CODE, is_chronic
+from edulake.functions.scoring import is_chronic
 from edulake.plans.attendance.inputs import AttendanceInputs
 from edulake.plans.attendance.student_days import enrolled_days
 from edulake.scratch import materialize
 from edulake.sinks.table import Lake
 
-FEATURES = ("absence_log_odds", "recent_absence_rate", "tardy_rate")
+FEATURES = ("absence_log_odds", "recent_absence_rate")
 QUALITY_TABLE = "models/absence_risk_quality"
 
 _RECENT = timedelta(weeks=4)
@@ -43,7 +43,6 @@ def student_features(days: DataFrame, last_early_day: date) -> DataFrame:
             is_chronic(F.sum(F.when(~early, absent)), F.count_if(~early)).alias("chronic"),
             F.log(absence / (1 - absence)).alias("absence_log_odds"),
             steadied_rate(absent, recent).alias("recent_absence_rate"),
-            steadied_rate(F.col("att_code").eqNullSafe(TARDY_CODE).cast("int"), early).alias("tardy_rate"),
         )
         .where(F.col("early_absence_rate").isNotNull())
     )
