@@ -60,14 +60,23 @@ def summed_fact(inputs: AttendanceInputs, level: Level) -> DataFrame:
     return with_school(sum_scores(rows, "date", "schoolid", *level.within_school), inputs.schools)
 
 
+def _with_first_week(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the Monday of the earliest week that the row's school has among the totals."""
+    if set(keys) <= set(GRADE.keys):
+        # A school has one row per day and grade, however many students it has.
+        return totals.withColumn("first_week", week_start(F.min("date").over(Window.partitionBy("school_abbrev"))))
+    totals = materialize(totals)
+    first_weeks = totals.groupBy("school_abbrev").agg(week_start(F.min("date")).alias("first_week"))
+    return lookup(totals, first_weeks, ["school_abbrev"])
+
+
 def with_rates(
     totals: DataFrame, keys: Sequence[str], quarter_days: DataFrame, goals: Sequence[int] = GOALS
 ) -> DataFrame:
-    """Give stored daily totals their rates, goal flags, week fields and quarter.
+    """Give daily totals their rates, goal flags, week fields and quarter.
 
     ``keys`` must include ``school_abbrev``, since each school counts its weeks from its own first.
     """
-    first_weeks = totals.groupBy("school_abbrev").agg(week_start(F.min("date")).alias("first_week"))
     monday = week_start("date")
     share_present = F.try_divide("present", "enrolled")
     goal_flags = [
@@ -75,7 +84,7 @@ def with_rates(
         for goal in goals
     ]
     return (
-        lookup(totals, first_weeks, ["school_abbrev"])
+        _with_first_week(totals, keys)
         .join(F.broadcast(quarter_days), "date", "left")  # one row per day of the calendar
         .select(
             "date",
@@ -132,7 +141,7 @@ def with_to_date_rates(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def build_rates(inputs: AttendanceInputs, level: Level) -> DataFrame:
-    totals = materialize(daily_totals(summed_fact(inputs, level), level.keys))
+    totals = daily_totals(summed_fact(inputs, level), level.keys)
     return with_rates(totals, level.keys, quarter_of_each_day(inputs.terms, inputs.run_date))
 
 
