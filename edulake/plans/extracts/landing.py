@@ -12,6 +12,7 @@ from edulake.operators.rows import latest_per_key, newer_than
 from edulake.scratch import materialize
 from edulake.sinks.merge import replace_groups
 from edulake.sinks.table import COMPRESSED_JSON, Lake, Table
+from edulake.sinks.typed_tables import publish_typed_tables
 from edulake.sources.extract_pages import (
     EXTRACT,
     RUN,
@@ -49,6 +50,12 @@ def _with_folder(rows: DataFrame) -> DataFrame:
     return rows.withColumn("file_stem", folder_name(_file_stem()))
 
 
+def _without_secrets(good_pages: DataFrame) -> DataFrame:
+    """One row per record, with all but its sensitive fields."""
+    harmless = F.map_filter("record", lambda name, _: ~is_sensitive(name))
+    return whole_records(good_pages, "map<string, variant>").withColumn("record", harmless)
+
+
 def _describe(runs: DataFrame, landed: DataFrame) -> DataFrame:
     """Add to each run what its landed records hold."""
     filled = F.map_keys(F.map_filter("record", lambda _, value: value.isNotNull() & ~F.is_variant_null(value)))
@@ -78,9 +85,8 @@ def _land(pages: DataFrame, due: DataFrame, records: Table, landings: Table) ->
         neighbours = landings.read().select(*due.columns).join(due, _DATA_SET, "left_semi")
         due = materialize(latest_per_key(due.unionByName(neighbours), EXTRACT, ["run_at"]))
 
-    harmless = F.map_filter("record", lambda name, _: ~is_sensitive(name))
-    landing = whole_records(_with_folder(record_pages(pages, due)), "map<string, variant>")
-    records.replace_partitions(landing.select(*RUN, "file_stem", harmless.alias("record")), covering=data_sets)
+    landing = _without_secrets(_with_folder(record_pages(pages, due)))
+    records.replace_partitions(landing.select(*RUN, "file_stem", "record"), covering=data_sets)
     replace_groups(landings, _describe(due, records.read_partitions(data_sets)), EXTRACT)
 
 
@@ -114,6 +120,27 @@ def daily_table_extract(
     return landings.read().where(chosen).select(*columns)
 
 
+def typed_extract_tables(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, tables: Sequence[str] = ()
+) -> DataFrame:
+    """Publish each daily extract as one typed table of all districts, without declaring its fields.
+
+    The server sends every value as text, so each column's type is found from all of its values.
+    One that does not fit stays in the row's ``_unparsed``. Sensitive fields are left out. Returns
+    the catalog: one row per table and column, with its type and how often it is filled.
+    """
+    pages = read_pages(Warehouse(spark, source_dir), *tables).where(F.col("source_table") != INTRADAY_TABLE)
+    runs = current_runs(pages)
+    records = _without_secrets(record_pages(pages, runs)).select(
+        F.col("source_table").alias("source"),
+        F.concat_ws("/", "district_id", "query_expression", "page_number", "position").alias("_row_id"),
+        *[F.col(tag).alias(f"_{tag}") for tag in ("district_id", "query_expression", "run_at")],
+        F.to_json("record").alias("record"),
+    )
+    found = sorted(row.source_table for row in runs.select("source_table").distinct().collect())
+    return publish_typed_tables(records, found, Lake(spark, output_dir), "extract_tables")
+
+
 def _intraday_pages(warehouse: Warehouse, school_year: int) -> DataFrame:
     return read_pages(warehouse, INTRADAY_TABLE).where(F.col("query_expression") == year_predicate(school_year))
 

@@ -22,7 +22,7 @@ from edulake.sources.warehouse import Warehouse
 
 _TABLE = "students"
 
-# Only these fields are ever parsed, so ids and passwords cannot reach a table or the quarantine.
+# Only these fields are ever parsed, so national ids and passwords cannot reach a table or the quarantine.
 STUDENT_FIELDS = {
     "id": "bigint",
     "student_number": "bigint",

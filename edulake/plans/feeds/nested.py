@@ -1,55 +1,16 @@
 """Typed warehouse tables for any feed, without a declared schema."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from edulake.concurrency import map_together
-from edulake.operators.rows import no_rows, union_all
-from edulake.operators.shapes import discover_shapes
-from edulake.operators.shredding import Names, ShreddedTable, shred
 from edulake.scratch import materialize
-from edulake.sinks.table import WRITE_ID, Lake, Release
+from edulake.sinks.table import Lake
+from edulake.sinks.typed_tables import publish_typed_tables
 from edulake.sources.feed_payloads import current_pulls, payloads_of, read_payloads, whole_records
 from edulake.sources.warehouse import Warehouse
 
-_CATALOG = """
-    feed string, table_name string, parent_table string, column_name string, data_type string,
-    filled bigint, row_count bigint, rows_with_unparsed bigint
-"""
-
-
-def _records_by_feed(payloads: DataFrame, feeds: list[str]) -> DataFrame:
-    """All records with their tags, stored apart by ``group``, the feed's place in the list."""
-    records = whole_records(payloads, "string", with_deleted=True).select(
-        (F.array_position(F.lit(feeds), F.col("feed")) - 1).alias("group"),
-        F.concat_ws("/", "payload_id", "position").alias("_row_id"),
-        *[F.col(tag).alias(f"_{tag}") for tag in ("feed_date", "pulled_at", "school_name", "deleted")],
-        "record",
-    )
-    return materialize(records, partition_by=["group"]).withColumn("record", F.parse_json("record"))
-
-
-def _describe(feed: str, table: ShreddedTable, written: DataFrame) -> DataFrame:
-    """One row per column of a written table. Column names are plain, so they can stand in SQL."""
-    types = dict(written.dtypes)
-    columns = [f"struct('{name}', '{types[name]}', count(`{name}`))" for name in ("_row_id", *table.value_columns)]
-    counts = written.selectExpr(
-        f"array({', '.join(columns)}) AS columns",
-        "count(*) AS row_count",
-        "count_if(size(_unparsed) > 0) AS rows_with_unparsed",
-    )
-    return counts.select(
-        F.lit(feed).alias("feed"),
-        F.lit(table.name).alias("table_name"),
-        F.lit(table.parent).cast("string").alias("parent_table"),
-        F.inline("columns").alias("column_name", "data_type", "filled"),
-        "row_count",
-        "rows_with_unparsed",
-    )
-
 
 def nested_feed_tables(
     spark: SparkSession, source_dir: str, output_dir: str | None = None, *, feeds: Sequence[str] = ()
@@ -58,28 +19,17 @@ def nested_feed_tables(
 
     The schemas follow the data: each run finds the fields and their types anew, so a field that
     appears mid-year becomes a column. Nested objects are flattened, and each array becomes a child
-    table whose ``_parent_id`` is its parent's ``_row_id``. Returns the catalog: one row per table
-    and column, with its type and how often it is filled.
+    table whose ``_parent_id`` is its parent's ``_row_id``. A value that does not fit its column
+    stays in the row's ``_unparsed``. Returns the catalog: one row per table and column, with its
+    type and how often it is filled.
     """
     payloads = read_payloads(Warehouse(spark, source_dir), *feeds)
     pulls = materialize(current_pulls(payloads))
-    feeds = sorted(row.feed for row in pulls.select("feed").distinct().collect())
-    if not feeds:
-        return no_rows(spark, StructType.fromDDL(_CATALOG))
-
-    records = _records_by_feed(payloads_of(payloads, pulls), feeds)
-    table_names, release = Names(), Release(Lake(spark, output_dir))
-
-    def tables() -> Iterator[tuple[str, ShreddedTable]]:
-        for group, shape in enumerate(discover_shapes(records, range(len(feeds)))):
-            of_feed = records.where(F.col("group") == group).drop("group")
-            for table in shred(of_feed, shape, feeds[group], table_names, reserved_columns=[WRITE_ID]):
-                yield feeds[group], table
-
-    def write(entry: tuple[str, ShreddedTable]) -> DataFrame:
-        feed, table = entry
-        return _describe(feed, table, release.draft(f"feed_tables/{table.name}", table.rows))
-
-    catalog = union_all(map_together(spark, write, tables()))
-    release.publish()
-    return catalog
+    records = whole_records(payloads_of(payloads, pulls), "string", with_deleted=True).select(
+        F.col("feed").alias("source"),
+        F.concat_ws("/", "payload_id", "position").alias("_row_id"),
+        *[F.col(tag).alias(f"_{tag}") for tag in ("feed_date", "pulled_at", "school_name", "deleted")],
+        "record",
+    )
+    found = sorted(row.feed for row in pulls.select("feed").distinct().collect())
+    return publish_typed_tables(records, found, Lake(spark, output_dir), "feed_tables")

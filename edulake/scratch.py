@@ -29,7 +29,7 @@ def new_scratch_folder(spark: SparkSession) -> str:
     """A new folder on shared storage that lasts as long as the application or the enclosing scope."""
     if scope := spark.sparkContext.getLocalProperty(_SCOPE):
         return f"{scope}/{uuid4().hex}"
-    return Folder(spark, shared_folder(spark)).new_temporary_folder(_PREFIX)
+    return Folder(spark, shared_folder(spark)).folder_until_exit(_PREFIX)
 
 
 @contextmanager

@@ -126,8 +126,8 @@ def record_pages(pages: DataFrame, complete_runs: DataFrame) -> DataFrame:
 def whole_records(good_pages: DataFrame, record_shape: str) -> DataFrame:
     """One row per record, of any table, with all of its fields in ``record``: a variant or a map."""
     shape = f"array<struct<tables: map<string, {record_shape}>>>"
-    envelopes = F.try_variant_get(F.parse_json("body"), "$.record", shape)
-    return good_pages.withColumn("record", F.explode(_unwrapped(envelopes))).drop("body")
+    envelopes = F.try_variant_get(F.try_parse_json("body"), "$.record", shape)
+    return good_pages.select("*", F.posexplode(_unwrapped(envelopes)).alias("position", "record")).drop("body")
 
 
 def typed_records(good_pages: DataFrame, source_table: str, schema: RecordSchema) -> DataFrame:

@@ -53,7 +53,7 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(unfinished, target):
             raise FileExistsError(f"{self.path}/{name} was written by another run")
 
-    def new_temporary_folder(self, prefix: str) -> str:
+    def folder_until_exit(self, prefix: str) -> str:
         """Make a uniquely named, empty subfolder that goes away when this Spark application ends."""
         location = self._locate(f"{prefix}-{uuid4().hex}")
         self._files.mkdirs(location)

@@ -15,7 +15,7 @@ from edulake.plans.extracts.mirror import MARK_VALUES
 from edulake.sinks.merge import fold_into, replace_groups, with_id_bucket
 from edulake.sinks.table import Lake
 from edulake.sources.warehouse import Warehouse
-from edulake.streaming.runner import append_once, follow
+from edulake.streaming.runner import follow
 
 
 def _arriving_marks(inputs: AttendanceInputs, files_per_batch: int | None) -> DataFrame:
@@ -63,11 +63,13 @@ def stream_daily_school_rates(
     totals = StoredSchoolTotals(inputs, lake, "live/daily_school_rates")
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
-        filed_under = append_once(marks, batch, batch_id)
-        totals.update(marks.read(), [day for (day,) in filed_under])
+        # Repeated marks all count, so only its number shows that a batch was filed before.
+        if marks.notes.get("last_batch") != batch_id:
+            fold_into(marks, batch, lambda rows: rows, notes={"last_batch": batch_id})
+        totals.update(marks.read(), [day for (day,) in marks.partitions_of(batch)])
 
     follow(_arriving_marks(inputs, files_per_batch), totals.table, store_batch, every)
-    totals.update(marks.read(), touched_days=())
+    totals.update(marks.read(), touched_days=())  # days may have passed without any new mark
     return totals.table.read()
 
 

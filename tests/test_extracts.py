@@ -8,7 +8,7 @@ from edulake.plans.extracts import exports
 from edulake.plans.extracts.audit import extract_predicate_check, extract_run_audit
 from edulake.plans.extracts.backfill import NumberSearch, back_fill, history_backfill_by_term, history_backfill_by_year
 from edulake.plans.extracts.exports import RowCountMismatch, section_enrollment_extract, stored_grades_extract
-from edulake.plans.extracts.landing import daily_table_extract, intraday_attendance_extract
+from edulake.plans.extracts.landing import daily_table_extract, intraday_attendance_extract, typed_extract_tables
 from edulake.plans.extracts.mirror import attendance_mirror_upsert
 from edulake.plans.extracts.students import student_extract_load, student_history
 from edulake.sources.warehouse import Warehouse
@@ -101,6 +101,22 @@ def test_a_predicate_too_long_for_a_folder_name_still_lands(source, run):
     assert rows(run(daily_table_extract), "file_stem", "row_count") == [("cc_q" + "termidge1" * 50, 1)]
 
 
+def test_extracts_become_typed_tables_of_all_districts_without_secrets(source, run, lake):
+    source.add_run("users", FIRST, [{"dcid": "1", "hired": FIRST} | SECRETS] * 30)
+    source.add_run("users", FIRST, [{"dcid": "TBD", "title": "Aide"}], district=2)
+    source.add_run("terms", FIRST, [])
+
+    assert rows(run(typed_extract_tables), "table_name", "column_name", "data_type", "filled") == [
+        ("terms", "_row_id", "string", 0),
+        ("users", "_row_id", "string", 31),
+        ("users", "dcid", "bigint", 30),
+        ("users", "hired", "date", 30),
+        ("users", "title", "string", 1),
+    ]
+    misfits = lake.read("extract_tables/users").selectExpr("_district_id", "inline(_unparsed)")
+    assert rows(misfits) == [(2, "dcid", '"TBD"')]
+
+
 def test_intraday_extract_replaces_a_district_only_from_a_complete_run(source, run):
     year = {"predicate": "yearid==29"}
     for district in (1, 2, 3):
