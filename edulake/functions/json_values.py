@@ -1,26 +1,30 @@
-"""Reading JSON that may be broken, and whose values may or may not be quoted.
+"""Looking into JSON that has no schema and may be broken.
 
-A record schema maps field names to a type name, to another record schema for a nested object, or
-to a list that holds the schema of an array's elements::
-
-    {"id": "bigint", "issued": {"date": "date"}, "actions": [{"minutes": "int"}]}
+Variants only ever tell what kind a value is; its text always comes from ``from_json``. Spark 4.1
+decodes a variant's text in the JVM's default character set, and so garbles accents on any machine
+where that is not UTF-8.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from edulake.functions.values import WELL_FORMED, well_formed
-
-RecordSchema = Mapping[str, "str | RecordSchema | list[RecordSchema]"]
-
 # The shapes of any JSON object and any array, for checks that don't need their contents.
 ANY_OBJECT = "struct<>"
 ANY_ARRAY = f"array<{ANY_OBJECT}>"
 
-# The shape that a JSON string has, as its UTF-8 bytes, and that no other value can take.
-ONLY_STRINGS = "binary"
+# JSON's kinds of value, by the first letters of the type that Spark gives a variant.
+_JSON_TYPES = {
+    "STRI": "string",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "ARRA": "array",
+    "OBJE": "object",
+}
 
 
 def read_as(value: Column, shape: str) -> Column:
@@ -28,6 +32,17 @@ def read_as(value: Column, shape: str) -> Column:
     return F.try_variant_get(value, "$", shape)
 
 
+def is_string(value: Column) -> Column:
+    """Whether a variant is a JSON string: no other kind can be read as bytes."""
+    return read_as(value, "binary").isNotNull()
+
+
+def json_type(value: Column) -> Column:
+    """How a variant was written: 'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    by_prefix = F.create_map(*[F.lit(text) for pair in _JSON_TYPES.items() for text in pair])
+    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 4))
+
+
 def parse_whole(text: Column, shape: str) -> Column:
     """``text`` as ``shape``; null unless all of it is exactly one valid JSON value.
 
@@ -49,70 +64,51 @@ def holds_only_objects(objects: Column) -> Column:
     return F.coalesce(F.forall(objects, lambda element: element.isNotNull()), F.lit(False))
 
 
-def json_type(value: Column) -> Column:
-    """How a variant was written: 'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    names = {
-        "STRI": "string",
-        "BIGI": "number",
-        "DECI": "number",
-        "DOUB": "number",
-        "BOOL": "boolean",
-        "VOID": "null",
-        "ARRA": "array",
-        "OBJE": "object",
-    }
-    by_prefix = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.try_element_at(by_prefix, F.substring(F.schema_of_variant(value), 1, 4))
+def last_of_each_name(fields: Column) -> Column:
+    """``from_json`` keeps both entries for a name that comes twice. Rebuilding the map keeps the last."""
+    return F.map_concat(fields)
 
 
-def scalar_text(value: Column) -> Column:
-    """The decoded text of a variant; null for JSON null, an array or an object."""
-    nested = read_as(value, ANY_OBJECT).isNotNull() | read_as(value, ANY_ARRAY).isNotNull()
-    return F.when(~nested, read_as(value, "string"))
+def field_texts(json_object: Column) -> Column:
+    """An object's fields as a map: strings decoded, other values as their JSON, and JSON null as null."""
+    return last_of_each_name(F.from_json(json_object, "map<string, string>"))
 
 
-def text_unless_fraction(value: Column) -> Column:
-    """A variant's text; null for a number like 5.0, which it would print as the integer '5'."""
-    return F.when(~F.schema_of_variant(value).startswith("DECIMAL"), read_as(value, "string"))
+def field_variants(json_object: Column) -> Column:
+    return last_of_each_name(F.from_json(json_object, "map<string, variant>"))
 
 
-def typed_value(value: Column, declared: "str | RecordSchema | list[RecordSchema]") -> Column:
-    """A variant as the declared type, with null for whatever is missing or malformed."""
-    if isinstance(declared, list):
-        return F.transform(read_as(value, "array<variant>"), lambda item: typed_value(item, declared[0]))
-    if isinstance(declared, Mapping):
-        return F.struct(
-            *[
-                typed_value(F.try_variant_get(value, f"$.{name}", "variant"), kind).alias(name)
-                for name, kind in declared.items()
-            ]
-        )
-    if declared == "string":
-        return scalar_text(value)
-    text = text_unless_fraction(value) if declared in ("int", "bigint") else read_as(value, "string")
-    return well_formed(text, declared)
+def element_texts(json_array: Column) -> Column:
+    """Like :func:`field_texts`, for an array."""
+    return F.from_json(json_array, "array<string>")
 
 
-def _is_checked_as_text(declared) -> bool:
-    return isinstance(declared, str) and declared in WELL_FORMED
+def string_fields(json_object: Column) -> Column:
+    """Like :func:`field_texts`, with null for every value that is not a string."""
+    texts = field_texts(json_object)
+    checked = F.map_zip_with(texts, field_variants(json_object), lambda _, text, value: F.when(is_string(value), text))
+    may_hold_others = json_object.rlike(':[^"]')
+    return F.when(may_hold_others, checked).otherwise(texts)
 
 
-def raw_record_type(schema: RecordSchema) -> str:
-    """The struct type with which ``from_json`` reads the declared fields of any object.
+def _quoted(text: Column) -> Column:
+    return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
-    No value can fail it: checked scalars are read as text, and everything else as a variant.
-    """
-    fields = [
-        f"`{name}`: {'string' if _is_checked_as_text(declared) else 'variant'}"
-        for name, declared in schema.items()
-    ]
-    return f"struct<{', '.join(fields)}>"
-
-
-def typed_fields(raw_record: Column, schema: RecordSchema) -> list[Column]:
-    """The typed columns of a record that was read as :func:`raw_record_type`."""
-    columns = []
-    for name, declared in schema.items():
-        convert = well_formed if _is_checked_as_text(declared) else typed_value
-        columns.append(convert(raw_record[name], declared).alias(name))
-    return columns
+
+def without_fields(json_object: Column, is_unwanted: Callable[[Column], Column]) -> Column:
+    """An object's JSON without the fields whose name is unwanted. The others keep their values and kinds."""
+
+    def written(name: Column, text: Column, value: Column) -> Column:
+        as_json = F.when(is_string(value), _quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
+        return F.when(~is_unwanted(name), F.concat(_quoted(name), F.lit(":"), as_json))
+
+    kept = F.map_values(F.map_zip_with(field_texts(json_object), field_variants(json_object), written))
+    rebuilt = F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
+    is_clean = ~F.exists(F.json_object_keys(json_object), is_unwanted)
+    return F.when(is_clean, json_object).otherwise(rebuilt)
+
+
+def with_json_field(json_object: Column, name: str, json_value: Column) -> Column:
+    """An object's JSON with one more field, whose value is given as JSON."""
+    rest = F.when(json_object == "{}", "}").otherwise(F.overlay(json_object, F.lit(","), 1))
+    return F.concat(F.lit("{"), _quoted(F.lit(name)), F.lit(":"), json_value, rest)

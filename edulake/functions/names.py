@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Escaping can triple a name, and file systems allow 255 bytes.
-_MAX_FOLDER_NAME_BYTES = 80
+# What any file system takes: printable ASCII that stays below 255 bytes when escaping triples it.
+_SAFE_FOLDER_NAME = r"\A[ -~]{1,80}\z"
 
 
 def file_stem(table: Column, predicate_text: Column) -> Column:
@@ -24,8 +24,8 @@ def published_name(table: Column, label: Column) -> Column:
 
 
 def folder_name(name: Column) -> Column:
-    """A name from the data as it is, or a digest of it if it might be too long for a folder."""
-    return F.when(F.octet_length(name) <= _MAX_FOLDER_NAME_BYTES, name).otherwise(F.sha2(name, 256))
+    """A name from the data as it is, or a digest of it if a file system might refuse it."""
+    return F.when(name.rlike(_SAFE_FOLDER_NAME), name).otherwise(F.sha2(name, 256))
 
 
 def is_sensitive(field_name: Column) -> Column:

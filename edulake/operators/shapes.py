@@ -10,7 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from edulake.functions.json_values import ANY_ARRAY, ANY_OBJECT, read_as
+from edulake.functions.json_values import ANY_ARRAY, ANY_OBJECT, element_texts, field_texts, parse_whole
 from edulake.functions.values import well_formed
 
 OBJECT, ARRAY, TEXT = "object", "array", "string"
@@ -36,10 +36,18 @@ class Shape:
     fields: dict[str, "Shape"] = field(default_factory=dict)
 
 
+def as_kind(text: Column, kind: str) -> Column:
+    """A value's text as a scalar type, or unchanged for an object or array; null if it is not of that kind."""
+    if kind not in (OBJECT, ARRAY):
+        return well_formed(text, kind)
+    opening, shape = ("{", ANY_OBJECT) if kind == OBJECT else ("[", ANY_ARRAY)
+    return F.when(text.startswith(opening) & parse_whole(text, shape).isNotNull(), text)
+
+
 def discover_shapes(
     records: DataFrame, groups: Sequence[int], *, agreement: float = 0.95, max_fields: int = MAX_FIELDS_PER_LEVEL
 ) -> list[Shape]:
-    """The shape of the variant objects in ``record``, for each of some values of the column ``group``.
+    """The shape of the JSON objects in ``record``, for each of some values of the column ``group``.
 
     A field gets the narrowest kind that the share ``agreement`` of its values fit.
     """
@@ -67,8 +75,8 @@ def _fields_inside(values: DataFrame, parents: dict[str, Shape]) -> DataFrame:
     def as_field(element: Column) -> Column:
         return F.struct(F.lit(ELEMENT).alias("key"), element.alias("value"))
 
-    fields = F.map_entries(read_as(F.col("value"), "map<string, variant>"))
-    elements = F.transform(read_as(F.col("value"), "array<variant>"), as_field)
+    fields = F.map_entries(field_texts(as_kind(F.col("value"), OBJECT)))
+    elements = F.transform(element_texts(as_kind(F.col("value"), ARRAY)), as_field)
     inside = F.inline(F.when(holds(OBJECT), fields).when(holds(ARRAY), elements))
     return (
         values.where(F.col("group").isin({int(path.partition(_PATH_SEPARATOR)[0]) for path in parents}))
@@ -77,23 +85,20 @@ def _fields_inside(values: DataFrame, parents: dict[str, Shape]) -> DataFrame:
     )
 
 
-def _kind_of_text(text: Column) -> Column:
+def _kind_of(text: Column) -> Column:
     """Null for an empty text, which says nothing about a field's type."""
-    # A leading zero marks a code, such as a postal one, that a number would spoil.
-    kind = F.when(text == "", None).when(~text.rlike(r"\A(?!0[0-9]+\z)[-0-9tf]"), TEXT)
-    for data_type in _SCALAR_TYPES:
-        kind = kind.when(well_formed(text, data_type).isNotNull(), data_type)
+    # The first letter rules out most text. So does a leading zero, as in a code that a number would spoil.
+    kind = F.when(text == "", None).when(~text.rlike(r"\A(?!0[0-9]+\z)[-0-9tf{\[]"), TEXT)
+    for candidate in _KINDS:
+        kind = kind.when(as_kind(text, candidate).isNotNull(), candidate)
     return kind.when(text.isNotNull(), TEXT)
 
 
 def _count_kinds(values: DataFrame, max_fields: int) -> list[Row]:
-    value, kind = F.col("value"), F.col("kind")
-    nesting = F.when(read_as(value, ANY_OBJECT).isNotNull(), OBJECT).when(read_as(value, ANY_ARRAY).isNotNull(), ARRAY)
+    kind = F.col("kind")
     commonest_first = Window.partitionBy("group").orderBy(F.desc("filled"), "parent", "name")
     counts = (
-        values.withColumn("nesting", nesting)
-        .withColumn("text", F.when(F.col("nesting").isNull(), read_as(value, "string")))
-        .withColumn("kind", F.coalesce("nesting", _kind_of_text(F.col("text"))))
+        values.withColumn("kind", _kind_of(F.col("value")))
         .groupBy("group", "parent", "name")
         .agg(F.count(kind).alias("filled"), *[F.count_if(kind == name).alias(name) for name in _KINDS])
         .withColumn("rank", F.row_number().over(commonest_first))

@@ -1,7 +1,7 @@
 """Turning JSON records of a known shape into typed parent and child tables.
 
 An object's fields become columns, and an array becomes a child table. Nothing is lost: a value
-that has no column, or does not fit it, is kept as JSON in the row's ``_unparsed``.
+that has no column, or does not fit it, is kept as text in the row's ``_unparsed``.
 """
 
 import re
@@ -11,9 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from edulake.functions.json_values import ANY_ARRAY, ANY_OBJECT, read_as
-from edulake.functions.values import well_formed
-from edulake.operators.shapes import ARRAY, ELEMENT, OBJECT, Shape
+from edulake.functions.json_values import element_texts, field_texts
+from edulake.operators.shapes import ARRAY, ELEMENT, OBJECT, Shape, as_kind
 
 _MAX_NAME_LENGTH = 100
 
@@ -52,7 +51,7 @@ class _Columns:
         self._names = Names(reserved)
 
     def add_fields(self, fields: Column, shape: Shape, prefix: str = "") -> None:
-        """Take in a map of names to variants, and through it every object nested there."""
+        """Take in a map of names to texts, and through it every object nested there."""
         taken_in = []
         for name, inner in shape.fields.items():
             # The fields of an array's objects need no prefix, since they have the table to themselves.
@@ -61,27 +60,25 @@ class _Columns:
             taken_in.append(F.when(value.isNotNull(), name))
 
         def is_left_over(name: Column, value: Column) -> Column:
-            is_taken_in = F.coalesce(name.isin(taken_in), F.lit(False))
-            return ~is_taken_in & value.isNotNull() & ~F.is_variant_null(value)
+            return value.isNotNull() & ~F.coalesce(name.isin(taken_in), F.lit(False))
 
-        def as_json(entry: Column) -> Column:
-            path = F.concat(F.lit(prefix), entry["key"])
-            return F.struct(path.alias("field"), F.to_json(entry["value"]).alias("json"))
+        def with_path(entry: Column) -> Column:
+            return F.struct(F.concat(F.lit(prefix), entry["key"]).alias("field"), entry["value"].alias("text"))
 
-        left_over = F.transform(F.map_entries(F.map_filter(fields, is_left_over)), as_json)
+        left_over = F.transform(F.map_entries(F.map_filter(fields, is_left_over)), with_path)
         self.left_over.append(F.coalesce(left_over, F.array()))
 
-    def _add_field(self, value: Column, shape: Shape, path: str, inner_prefix: str) -> Column:
-        """Returns something that is null unless the value is of the shape's kind."""
+    def _add_field(self, text: Column, shape: Shape, path: str, inner_prefix: str) -> Column:
+        """Returns the value, which is null unless it is of the shape's kind."""
+        value = as_kind(text, shape.kind)
         if shape.kind == OBJECT:
-            self.add_fields(read_as(value, "map<string, variant>"), shape, inner_prefix)
-            return read_as(value, ANY_OBJECT)
-        if shape.kind == ARRAY:
-            self.arrays.append((path, read_as(value, "array<variant>"), shape))
-            return read_as(value, ANY_ARRAY)
-        name = self._names.take(path)
-        self.typed[name] = well_formed(read_as(value, "string"), shape.kind)
-        return F.col(name)
+            self.add_fields(field_texts(value), shape, inner_prefix)
+        elif shape.kind == ARRAY:
+            self.arrays.append((path, element_texts(value), shape))
+        else:
+            name = self._names.take(path)
+            self.typed[name], value = value, F.col(name)
+        return value
 
 
 def shred(
@@ -95,15 +92,13 @@ def shred(
 ) -> Iterator[ShreddedTable]:
     """The table of ``records`` and, after it, those of all the arrays nested in them.
 
-    ``records`` has the variant ``record``, a unique text ``_row_id``, and tags whose names begin
+    ``records`` has the JSON text ``record``, a unique text ``_row_id``, and tags whose names begin
     with '_', which every child row repeats. A child row also has ``_parent_id`` and ``_position``.
     """
     name = table_names.take(name)
     tags = [column for column in records.columns if column != "record"]
-    if shape.kind == ARRAY:
-        records = records.select(*tags, F.create_map(F.lit(ELEMENT), "record").alias("_fields"))
-    else:
-        records = records.select(*tags, read_as(F.col("record"), "map<string, variant>").alias("_fields"))
+    fields = F.create_map(F.lit(ELEMENT), "record") if shape.kind == ARRAY else field_texts(F.col("record"))
+    records = records.select(*tags, fields.alias("_fields"))
 
     columns = _Columns(reserved_columns)
     columns.add_fields(F.col("_fields"), shape)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.defaults import SCHOOL_YEAR
-from edulake.functions.json_values import ONLY_STRINGS, text_unless_fraction
+from edulake.functions.json_values import field_texts, string_fields
 from edulake.functions.names import is_sensitive
 from edulake.functions.predicates import SEPARATOR, compare, condition_parts
 from edulake.functions.values import well_formed
@@ -119,7 +119,7 @@ def _count_around_bounds(good_pages: DataFrame) -> DataFrame:
     def prepared(condition: Column) -> Column:
         is_date = well_formed(condition["bound"], "date").isNotNull()
         return F.struct(
-            F.concat(F.lit("$."), condition["field_name"]).alias("path"),
+            condition["field_name"].alias("field_name"),
             is_date.alias("is_date"),
             _as_number(condition["bound"], is_date).alias("bound"),
         )
@@ -127,10 +127,10 @@ def _count_around_bounds(good_pages: DataFrame) -> DataFrame:
     value, bound = F.col("value"), F.col("test.bound")
     return (
         with_costly_column(good_pages, "tests", F.transform(_conditions(), prepared))
-        .transform(whole_records, "variant")
-        .select(*EXTRACT, "record", F.posexplode("tests").alias("position", "test"))
-        .withColumn("field", F.try_variant_get("record", F.col("test.path"), "variant"))
-        .withColumn("text", text_unless_fraction(F.col("field")))
+        .transform(whole_records)
+        .withColumn("fields", field_texts(F.col("record")))
+        .select(*EXTRACT, "fields", F.posexplode("tests").alias("position", "test"))
+        .withColumn("text", F.try_element_at("fields", "test.field_name"))
         .withColumn("value", _as_number(F.col("text"), F.col("test.is_date")))
         .groupBy(*EXTRACT, "position")
         .agg(
@@ -173,9 +173,8 @@ def approx_extract_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = read_pages(Warehouse(spark, source_dir))
     runs = current_runs(pages)
     profile = (
-        whole_records(record_pages(pages, runs), f"map<string, {ONLY_STRINGS}>")
-        .select("source_table", F.explode("record").alias("field_name", "value"))
-        .withColumn("text", F.col("value").cast("string"))
+        whole_records(record_pages(pages, runs))
+        .select("source_table", F.explode(string_fields(F.col("record"))).alias("field_name", "text"))
         .where(F.col("text") != "")
         .groupBy("source_table", "field_name")
         .agg(

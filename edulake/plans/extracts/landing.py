@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from edulake.concurrency import run_together
 from edulake.defaults import SCHOOL_YEAR
+from edulake.functions.json_values import field_texts, without_fields
 from edulake.functions.names import file_stem, folder_name, is_sensitive
 from edulake.operators.rows import latest_per_key, newer_than
 from edulake.scratch import materialize
 from edulake.sinks.merge import replace_groups
-from edulake.sinks.table import COMPRESSED_JSON, Lake, Table
+from edulake.sinks.table import COMPRESSED_JSON_RECORDS, Lake, Table
 from edulake.sinks.typed_tables import publish_typed_tables
 from edulake.sources.extract_pages import (
     EXTRACT,
@@ -39,7 +40,7 @@ MARK_FIELDS = {
     "att_comment": "string",
 }
 
-_DATA_SET = ["source_table", "district_id", "file_stem"]
+_DATA_SET = ["table", "district_id", "file_stem"]
 
 
 def _file_stem() -> Column:
@@ -47,31 +48,31 @@ def _file_stem() -> Column:
 
 
 def _with_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("file_stem", folder_name(_file_stem()))
+    return rows.withColumns({"table": folder_name(F.col("source_table")), "file_stem": folder_name(_file_stem())})
 
 
 def _without_secrets(good_pages: DataFrame) -> DataFrame:
     """One row per record, with all but its sensitive fields."""
-    harmless = F.map_filter("record", lambda name, _: ~is_sensitive(name))
-    return whole_records(good_pages, "map<string, variant>").withColumn("record", harmless)
+    return whole_records(good_pages).withColumn("record", without_fields(F.col("record"), is_sensitive))
 
 
 def _describe(runs: DataFrame, landed: DataFrame) -> DataFrame:
     """Add to each run what its landed records hold."""
-    filled = F.map_keys(F.map_filter("record", lambda _, value: value.isNotNull() & ~F.is_variant_null(value)))
+    filled = F.map_keys(F.map_filter(field_texts(F.col("record")), lambda _, text: text.isNotNull()))
+    keys = [*_DATA_SET, "query_expression"]
     # Records are first counted by the set of fields that they fill, of which there are few.
     contents = (
-        landed.groupBy(*EXTRACT, filled.alias("filled"))
+        landed.groupBy(*keys, filled.alias("filled"))
         .count()
-        .select(*EXTRACT, "count", F.posexplode_outer("filled").alias("position", "field_name"))
-        .groupBy(*EXTRACT)
+        .select(*keys, "count", F.posexplode_outer("filled").alias("position", "field_name"))
+        .groupBy(*keys)
         .agg(
             F.sum(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("count"))).alias("row_count"),
             F.array_join(F.array_sort(F.collect_set("field_name")), ",").alias("field_names"),
             F.sum(F.when(F.col("field_name").isNotNull(), F.col("count"))).alias("value_count"),
         )
     )
-    return runs.join(contents, list(EXTRACT), "left").fillna({"row_count": 0, "field_names": "", "value_count": 0})
+    return runs.join(contents, keys, "left").fillna({"row_count": 0, "field_names": "", "value_count": 0})
 
 
 def _land(pages: DataFrame, due: DataFrame, records: Table, landings: Table) -> None:
@@ -86,7 +87,7 @@ def _land(pages: DataFrame, due: DataFrame, records: Table, landings: Table) ->
         due = materialize(latest_per_key(due.unionByName(neighbours), EXTRACT, ["run_at"]))
 
     landing = _without_secrets(_with_folder(record_pages(pages, due)))
-    records.replace_partitions(landing.select(*RUN, "file_stem", "record"), covering=data_sets)
+    records.replace_partitions(landing.select(*_DATA_SET, "query_expression", "run_at", "record"), covering=data_sets)
     replace_groups(landings, _describe(due, records.read_partitions(data_sets)), EXTRACT)
 
 
@@ -101,7 +102,7 @@ def daily_table_extract(
     values and the names of its fields.
     """
     lake = Lake(spark, output_dir)
-    records = lake.table("extracts/daily", partition_by=_DATA_SET, file_format=COMPRESSED_JSON)
+    records = lake.table("extracts/daily", partition_by=_DATA_SET, file_format=COMPRESSED_JSON_RECORDS)
     landings, incomplete = lake.table("extracts/daily_landings"), lake.table("reports/incomplete_extract_runs")
 
     chosen = F.col("source_table") != INTRADAY_TABLE
@@ -135,7 +136,7 @@ def typed_extract_tables(
         F.col("source_table").alias("source"),
         F.concat_ws("/", "district_id", "query_expression", "page_number", "position").alias("_row_id"),
         *[F.col(tag).alias(f"_{tag}") for tag in ("district_id", "query_expression", "run_at")],
-        F.to_json("record").alias("record"),
+        "record",
     )
     found = sorted(row.source_table for row in runs.select("source_table").distinct().collect())
     return publish_typed_tables(records, found, Lake(spark, output_dir), "extract_tables")

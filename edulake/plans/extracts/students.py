@@ -40,14 +40,14 @@ _STATE = ("schoolid", "grade_level", "enroll_status", "home_room")
 
 
 def _with_bad_fields(records: DataFrame) -> DataFrame:
-    """Replace ``raw`` with ``bad_fields``, which maps each malformed field, or a missing id, to its text."""
+    """Replace ``texts`` with ``bad_fields``, which maps each malformed field, or a missing id, to its text."""
     entries = []
     for name, data_type in STUDENT_FIELDS.items():
         if data_type != "string":
-            text = F.col("raw")[name]
+            text = F.col("texts")[name]
             is_bad = F.col(name).isNull() & ((text != "") | F.lit(name == "id"))
             entries.append(F.when(is_bad, F.struct(F.lit(name).alias("name"), text.alias("text"))))
-    return records.withColumn("bad_fields", F.map_from_entries(F.array_compact(F.array(*entries)))).drop("raw")
+    return records.withColumn("bad_fields", F.map_from_entries(F.array_compact(F.array(*entries)))).drop("texts")
 
 
 def student_extract_load(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:

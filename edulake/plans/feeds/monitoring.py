@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from edulake.defaults import FEED_CHECK_AT, FIRST_FEED_DAY, LAST_FEED_DAY
 from edulake.functions.calendar import each_day, local_day, local_yesterday
-from edulake.functions.json_values import json_type, read_as
+from edulake.functions.json_values import field_variants, json_type
 from edulake.operators.joins import lookup
 from edulake.plans.feeds.daily import within_days
 from edulake.scratch import materialize
@@ -124,7 +124,7 @@ def feed_schema_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     with_records = check_payloads(payloads).where(F.col("live_rows") > 0)
 
     # A record's first field, or the empty row of a record without any, counts the record itself.
-    fields = F.posexplode_outer(read_as(F.col("record"), "map<string, variant>"))
+    fields = F.posexplode_outer(field_variants(F.col("record")))
     seen = materialize(
         whole_records(with_records)
         .select("feed", "pulled_at", fields.alias("field_number", "field_name", "value"))

@@ -25,7 +25,7 @@ def nested_feed_tables(
     """
     payloads = read_payloads(Warehouse(spark, source_dir), *feeds)
     pulls = materialize(current_pulls(payloads))
-    records = whole_records(payloads_of(payloads, pulls), "string", with_deleted=True).select(
+    records = whole_records(payloads_of(payloads, pulls), with_deleted=True).select(
         F.col("feed").alias("source"),
         F.concat_ws("/", "payload_id", "position").alias("_row_id"),
         *[F.col(tag).alias(f"_{tag}") for tag in ("feed_date", "pulled_at", "school_name", "deleted")],

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.concurrency import map_together
-from edulake.functions.json_values import ANY_ARRAY, read_as, typed_value
+from edulake.functions.json_values import ANY_ARRAY, field_texts, field_variants, read_as
+from edulake.functions.values import well_formed
 from edulake.operators.rows import union_all
 from edulake.scratch import materialize
-from edulake.sinks.table import COMPRESSED_JSON, Lake
+from edulake.sinks.table import COMPRESSED_JSON_RECORDS, Lake
 from edulake.sources.feed_payloads import current_pulls, payloads_of, read_payloads, whole_records
 from edulake.sources.feeds import SNAPSHOT_FEEDS
 from edulake.sources.warehouse import Warehouse
@@ -24,16 +25,13 @@ def _tagged(payloads: DataFrame) -> DataFrame:
 
 
 def _describe(landed: DataFrame) -> DataFrame:
-    record = F.col("record")
-    keys = typed_value(record, {"id": "bigint", "student_number": "bigint"})
-    values = F.map_values(read_as(record, "map<string, variant>"))
-    arrays = F.array_compact(F.map_values(read_as(record, f"map<string, {ANY_ARRAY}>")))
-    return landed.select(
+    record, values = F.col("record"), F.col("values")
+    arrays = F.array_compact(F.transform(values, lambda value: read_as(value, ANY_ARRAY)))
+    return landed.withColumns({"texts": field_texts(record), "values": F.map_values(field_variants(record))}).select(
         "feed",
         "pulled_at",
         "school_name",
-        keys["id"].alias("id"),
-        keys["student_number"].alias("student_number"),
+        *[well_formed(F.col("texts")[name], "bigint").alias(name) for name in ("id", "student_number")],
         F.size(F.filter(values, lambda value: ~F.is_variant_null(value))).alias("field_count"),
         F.size(F.flatten(arrays)).alias("child_count"),
     )
@@ -53,7 +51,7 @@ def snapshot_feed_landing(
     Returns one row per landed record, with its ids and its numbers of fields and of children.
     """
     lake = Lake(spark, output_dir)
-    tables = {feed: lake.table(f"feeds/{feed}", file_format=COMPRESSED_JSON) for feed in feeds}
+    tables = {feed: lake.table(f"feeds/{feed}", file_format=COMPRESSED_JSON_RECORDS) for feed in feeds}
     payloads = read_payloads(Warehouse(spark, source_dir), *feeds).where(F.col("feed_date").isNull())
     for feed, table in tables.items():
         if table.exists:

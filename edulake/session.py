@@ -7,6 +7,7 @@ REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON object that has a name twice keeps the last value instead of being unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
 }
 
 # Set only where the session has no value of its own.

@@ -12,14 +12,15 @@ make up the table. Nothing is overwritten or removed. A table takes one writer a
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from edulake.functions.json_values import with_json_field
 from edulake.operators.rows import no_rows
 from edulake.scratch import new_scratch_folder
 from edulake.storage import Folder, escape_glob
@@ -33,17 +34,30 @@ Partition = tuple[str | None, ...]
 
 @dataclass(frozen=True)
 class FileFormat:
+    """``json_column`` names a column of JSON text that is written as a nested value, not as a string."""
+
     name: str
     write_options: Mapping[str, str] = field(default_factory=dict)
+    json_column: str | None = None
 
     def with_rows_per_file(self, rows: int) -> "FileFormat":
-        return FileFormat(self.name, {**self.write_options, "maxRecordsPerFile": str(rows)})
+        return replace(self, write_options={**self.write_options, "maxRecordsPerFile": str(rows)})
+
+    def writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+        source = self.name
+        if self.json_column:
+            others = F.struct(*rows.drop(self.json_column, *partition_by).columns)
+            line = with_json_field(F.to_json(others, self.write_options), self.json_column, F.col(self.json_column))
+            source, rows = "text", rows.select(line.alias("value"), *partition_by)
+        writer = rows.write.format(source).options(**self.write_options)
+        return writer.partitionBy(*partition_by) if partition_by else writer
 
 
 PARQUET = FileFormat("parquet")
 COMPRESSED_JSON = FileFormat(
     "json", {"compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 )
+COMPRESSED_JSON_RECORDS = replace(COMPRESSED_JSON, json_column="record")
 PLAIN_TEXT = FileFormat("text")
 
 
@@ -65,6 +79,7 @@ class Table:
 
     Rows are gathered by partition before they are written, which gives a small partition one file
     and spreads a hot one over many tasks. A table with ``few_partitions`` skips that shuffle.
+    Partition values that come from free text must pass through ``folder_name`` first.
     """
 
     def __init__(
@@ -130,12 +145,12 @@ class Table:
         write_id = uuid4().hex[:16]
         folder = f"{WRITE_ID}={write_id}"
         if not self.partition_by:
-            self._writer(rows).save(f"{self.path}/{folder}")
+            self._format.writer(rows).save(f"{self.path}/{folder}")
             return Contents(rows.schema, [folder])
 
         gathered = rows if self._few_partitions else rows.hint("rebalance", *self.partition_by)
-        writer = self._writer(gathered.withColumn(WRITE_ID, F.lit(write_id)))
-        writer.mode("append").partitionBy(*self.partition_by, WRITE_ID).save(self.path)
+        writer = self._format.writer(gathered.withColumn(WRITE_ID, F.lit(write_id)), *self.partition_by, WRITE_ID)
+        writer.mode("append").save(self.path)
         return Contents(rows.schema, self._folder.find("*=*/" * len(self.partition_by) + folder))
 
     def publish(
@@ -183,9 +198,6 @@ class Table:
         folders = [folder for folder in self.folders if _partition_of(folder) in partitions]
         return self.read(Contents(self._contents.schema, folders))
 
-    def _writer(self, rows: DataFrame):
-        return rows.write.format(self._format.name).options(**self._format.write_options)
-
     def _load(self) -> None:
         entries = self._log.find("[0-9]*.json")
         if not entries:

@@ -31,7 +31,7 @@ def publish_typed_tables(records: DataFrame, sources: Sequence[str], lake: Lake,
 
     # Stored apart by source, so that each table reads only its own records.
     grouped = records.withColumn("group", F.array_position(F.lit(list(sources)), F.col("source")) - 1).drop("source")
-    grouped = materialize(grouped, partition_by=["group"]).withColumn("record", F.parse_json("record"))
+    grouped = materialize(grouped, partition_by=["group"])
     table_names, release = Names(), Release(lake)
 
     def tables() -> Iterator[tuple[str, ShreddedTable]]:

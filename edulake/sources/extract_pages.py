@@ -10,15 +10,9 @@ Page 0 of a run announces the row count, and the pages from 1 hold the records::
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edulake.functions.json_values import (
-    ANY_OBJECT,
-    RecordSchema,
-    holds_only_objects,
-    parse_whole,
-    raw_record_type,
-    typed_fields,
-    typed_value,
-)
+from edulake.functions.json_records import RecordSchema, raw_records, text_record_type, typed_fields
+from edulake.functions.json_values import ANY_OBJECT, holds_only_objects, last_of_each_name, parse_whole
+from edulake.functions.values import well_formed
 from edulake.operators.joins import lookup
 from edulake.operators.paging import page_count
 from edulake.operators.rows import with_costly_column
@@ -39,25 +33,22 @@ def read_pages(warehouse: Warehouse, *source_tables: str) -> DataFrame:
     return pages.where(F.col("source_table").isin(*source_tables)) if source_tables else pages
 
 
-def _unwrapped(envelopes: Column) -> Column:
-    return F.transform(envelopes, lambda envelope: envelope["tables"][F.col("source_table")])
-
-
 def check_pages(pages: DataFrame) -> DataFrame:
     """Reduce each reply to what the audit needs, so that no body is shuffled.
 
     ``announced`` is the count of a usable page 0, and ``records`` the number of records of any
     other usable page. ``problem`` says why a page is not usable.
     """
-    shape = f"struct<count: variant, record: array<struct<tables: map<string, {ANY_OBJECT}>>>>"
+    shape = f"struct<record: array<struct<tables: map<string, {ANY_OBJECT}>>>>"
     reply, is_count = F.col("reply"), F.col("page_number") == COUNT_PAGE
-    count = typed_value(reply["count"], "bigint")
+    records = F.transform(reply["record"], lambda envelope: envelope["tables"][F.col("source_table")])
+    count = F.when(is_count, well_formed(F.from_json("body", "count string")["count"], "bigint"))
     problem = (
         F.when(~F.col("status_code").eqNullSafe(_STATUS_OK), "failed_reply")
         .when(reply.isNull(), "not_a_json_object")
         .when(is_count, F.when(count.isNull() | (count < 0), "no_count"))
-        .when(reply["record"].isNull(), "no_record_array")
-        .when(~holds_only_objects(_unwrapped(reply["record"])), "bad_record")
+        .when(records.isNull(), "no_record_array")
+        .when(~holds_only_objects(records), "bad_record")
     )
     usable = F.col("problem").isNull()
     return (
@@ -67,7 +58,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
             *PAGE,
             "status_code",
             "problem",
-            F.when(usable & is_count, count).alias("announced"),
+            F.when(usable, count).alias("announced"),
             F.when(usable & ~is_count, F.size(reply["record"])).alias("records"),
         )
     )
@@ -123,21 +114,29 @@ def record_pages(pages: DataFrame, complete_runs: DataFrame) -> DataFrame:
     )
 
 
-def whole_records(good_pages: DataFrame, record_shape: str) -> DataFrame:
-    """One row per record, of any table, with all of its fields in ``record``: a variant or a map."""
-    shape = f"array<struct<tables: map<string, {record_shape}>>>"
-    envelopes = F.try_variant_get(F.try_parse_json("body"), "$.record", shape)
-    return good_pages.select("*", F.posexplode(_unwrapped(envelopes)).alias("position", "record")).drop("body")
+def whole_records(good_pages: DataFrame) -> DataFrame:
+    """One row per record, of any table, with its ``position`` and its JSON in ``record``."""
+    envelopes = F.from_json("body", "record array<struct<tables: map<string, string>>>")["record"]["tables"]
+    return (
+        good_pages.select("*", F.posexplode(envelopes).alias("position", "tables"))
+        .withColumn("record", last_of_each_name(F.col("tables"))[F.col("source_table")])
+        .drop("body", "tables")
+    )
 
 
 def typed_records(good_pages: DataFrame, source_table: str, schema: RecordSchema) -> DataFrame:
-    """One row per record of a table: where it stood, its declared fields, and those as ``raw``."""
-    reply_type = f"record array<struct<tables: struct<`{source_table}`: {raw_record_type(schema)}>>>"
-    records = F.from_json("body", reply_type)["record"]["tables"][source_table]
+    """One row per record of a table: where it stood, its declared fields, and their ``texts``."""
+
+    def records_as(record_type: str) -> Column:
+        reply_type = f"record array<struct<tables: struct<`{source_table}`: {record_type}>>>"
+        return F.from_json("body", reply_type)["record"]["tables"][source_table]
+
+    records = raw_records(F.col("as_texts"), records_as("variant"), schema)
     return (
         good_pages.where(F.col("source_table") == source_table)
-        .select(*PAGE, F.posexplode(records).alias("position", "raw"))
-        .select("*", *typed_fields(F.col("raw"), schema))
+        .transform(with_costly_column, "as_texts", records_as(text_record_type(schema)))
+        .select(*PAGE, F.posexplode(records).alias("position", "record"))
+        .select(*PAGE, "position", "record.texts", *typed_fields(F.col("record"), schema))
     )
 
 

@@ -10,14 +10,8 @@ A pull is *written* only if all of its payloads are readable and there is at lea
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from edulake.functions.json_values import (
-    ANY_ARRAY,
-    RecordSchema,
-    holds_only_objects,
-    parse_whole,
-    raw_record_type,
-    typed_fields,
-)
+from edulake.functions.json_records import RecordSchema, raw_records, text_record_type, typed_fields
+from edulake.functions.json_values import ANY_ARRAY, holds_only_objects, parse_whole
 from edulake.operators.joins import lookup
 from edulake.operators.rows import with_costly_column
 from edulake.scratch import materialize
@@ -112,38 +106,42 @@ def current_snapshots(warehouse: Warehouse, *feeds: str) -> DataFrame:
     return payloads_of(payloads, materialize(current_pulls(payloads)))
 
 
-def _live_records(readable: DataFrame, record_type: str) -> DataFrame:
-    records = F.from_json("body", f"{_LIVE} array<{record_type}>")[_LIVE]
-    return readable.select(*PAYLOAD, F.posexplode(records).alias("position", "record"))
+def _reply(record_type: str, with_deleted: bool) -> Column:
+    sections = (_LIVE, _DELETED) if with_deleted else (_LIVE,)
+    return F.from_json("body", ", ".join(f"{section} array<{record_type}>" for section in sections))
 
 
-def _all_records(readable: DataFrame, record_type: str) -> DataFrame:
-    reply = F.from_json("body", f"{_LIVE} array<{record_type}>, {_DELETED} array<{record_type}>")
-    live, deleted = F.col("reply")[_LIVE], F.col("reply")[_DELETED]
+def _records_in(reply: Column, with_deleted: bool) -> Column:
+    return F.concat(reply[_LIVE], F.coalesce(reply[_DELETED], F.array())) if with_deleted else reply[_LIVE]
+
+
+def _one_row_each(replies: DataFrame, records: Column, with_deleted: bool) -> DataFrame:
+    numbered = F.posexplode(records).alias("position", "record")
+    if not with_deleted:
+        return replies.select(*PAYLOAD, numbered)
+    reply = F.col("reply")
     return (
-        with_costly_column(readable, "reply", reply)
-        .select(
-            *PAYLOAD,
-            deleted.isNotNull().alias("reports_deletions"),
-            F.size(live).alias("live_rows"),
-            F.coalesce(F.concat(live, deleted), live).alias("records"),
-        )
-        .select("*", F.posexplode("records").alias("position", "record"))
+        replies.withColumns({"live_rows": F.size(reply[_LIVE]), "reports_deletions": reply[_DELETED].isNotNull()})
+        .select(*PAYLOAD, "live_rows", "reports_deletions", numbered)
         .withColumn("deleted", F.col("position") >= F.col("live_rows"))
-        .drop("records", "live_rows")
+        .drop("live_rows")
     )
 
 
-def whole_records(readable: DataFrame, record_type: str = "variant", *, with_deleted: bool = False) -> DataFrame:
-    """One row per live record of readable payloads, with its ``position`` and the ``record`` itself.
+def whole_records(readable: DataFrame, *, with_deleted: bool = False) -> DataFrame:
+    """One row per live record of readable payloads, with its ``position`` and its JSON in ``record``.
 
     ``with_deleted`` adds the deleted records after the live ones, the flag ``deleted``, and
     ``reports_deletions``, which says whether the payload has a section for them at all.
     """
-    return (_all_records if with_deleted else _live_records)(readable, record_type)
+    replies = with_costly_column(readable, "reply", _reply("string", with_deleted))
+    return _one_row_each(replies, _records_in(F.col("reply"), with_deleted), with_deleted)
 
 
 def typed_records(readable: DataFrame, schema: RecordSchema, *, with_deleted: bool = False) -> DataFrame:
     """Like :func:`whole_records`, with the declared fields in the place of ``record``."""
-    records = whole_records(readable, raw_record_type(schema), with_deleted=with_deleted)
+    replies = with_costly_column(readable, "reply", _reply(text_record_type(schema), with_deleted))
+    as_texts = _records_in(F.col("reply"), with_deleted)
+    as_variants = _records_in(_reply("variant", with_deleted), with_deleted)
+    records = _one_row_each(replies, raw_records(as_texts, as_variants, schema), with_deleted)
     return records.select("*", *typed_fields(F.col("record"), schema)).drop("record")

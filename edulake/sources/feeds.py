@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from edulake.functions.json_values import RecordSchema
+from edulake.functions.json_records import RecordSchema
 
 
 @dataclass(frozen=True)

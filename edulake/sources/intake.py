@@ -6,11 +6,11 @@ from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from edulake.functions.json_values import RecordSchema, raw_record_type, typed_fields
+from edulake.functions.json_records import RecordSchema, raw_records, text_record_type, typed_fields
+from edulake.functions.json_values import ANY_ARRAY, holds_only_objects, parse_whole
 from edulake.session import configure
 from edulake.sources.schemas import SCHEMAS
 
@@ -48,9 +48,15 @@ def unpack_archives(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_record_files(spark: SparkSession, path: str, schema: RecordSchema) -> DataFrame:
     """Typed rows from files that each hold one JSON array of records. A broken file is an error."""
-    raw_type = StructType.fromDDL(raw_record_type(schema))
-    raw = configure(spark).read.json(str(path), raw_type, multiLine=True, mode="FAILFAST")
-    return raw.select(*typed_fields(F.struct(*schema), schema))
+
+    def records_as(record_type: str) -> Column:
+        return F.from_json("value", f"array<{record_type}>")
+
+    records = raw_records(records_as(text_record_type(schema)), records_as("variant"), schema)
+    readable = holds_only_objects(parse_whole(F.col("value"), ANY_ARRAY))
+    complaint = F.concat(F.col("_metadata.file_path"), F.lit(" is not a JSON array of records"))
+    files = configure(spark).read.text(str(path), wholetext=True).where(F.assert_true(readable, complaint).isNull())
+    return files.select(F.explode(records).alias("record")).select(*typed_fields(F.col("record"), schema))
 
 
 def poll_tables(spark: SparkSession, folder: str, polled_at: datetime, *, service_up: bool = True) -> DataFrame:

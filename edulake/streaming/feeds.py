@@ -23,7 +23,7 @@ def _newest_deliveries(payloads: DataFrame) -> DataFrame:
 
 def _records_of(payloads: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = lookup(payloads, deliveries, _DELIVERY, "left_semi")
-    return whole_records(delivered, "string", with_deleted=True).drop("reports_deletions")
+    return whole_records(delivered, with_deleted=True).drop("reports_deletions")
 
 
 def _land_payloads(table: Table, usable: DataFrame) -> None:

@@ -1,3 +1,5 @@
+import pytest
+
 from edulake.plans.assessments.landing import assessment_archive_landing
 from edulake.plans.assessments.results import assessment_results_load, assessment_student_roster
 from tests.support import at, day, files_in, rows, stopped_before_publishing, values
@@ -82,8 +84,8 @@ def test_roster_shows_who_was_not_tested(spark, source):
     ]
 
 
-def test_a_term_name_too_long_for_a_folder_stops_nothing(source, run, lake):
-    label = "é/" * 200
+@pytest.mark.parametrize("label", ["Été", "é/" * 200], ids=["accents", "too long"])
+def test_a_term_name_unfit_for_a_folder_stops_nothing(source, run, label):
     source.add_archive(FIRST, StudentsBySchool=f"TermName\n{label}", AssessmentResults="TestScore\n1")
     assert values(run(assessment_archive_landing), "term_label") == [label] * 2
     assert values(run(assessment_results_load), "term_label") == [label]

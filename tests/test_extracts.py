@@ -1,4 +1,5 @@
 import gzip
+import json
 from collections import Counter
 from unittest import mock
 
@@ -52,14 +53,15 @@ def test_audit_lists_bad_and_missing_pages(source, run, lake):
 
 
 def test_daily_extract_lands_compressed_json_without_secrets(source, run, lake):
-    source.add_run("users", FIRST, [{"dcid": "1", "note": "", "gone": None} | SECRETS, SECRETS])
+    harmless = {"name": "Zoé", "note": "", "gone": None}
+    source.add_run("users", FIRST, [harmless | SECRETS, SECRETS])
     landed = run(daily_table_extract)
-    assert rows(landed, "row_count", "field_names", "value_count") == [(2, "dcid,note", 2)]
+    assert rows(landed, "row_count", "field_names", "value_count") == [(2, "name,note", 2)]
 
-    (file,) = [file for file in files_in(lake.folder) if file.name.endswith(".json.gz")]
-    assert "source_table=users/district_id=1/file_stem=users/" in str(file)
-    text = gzip.decompress(file.read_bytes()).decode()
-    assert '"dcid":"1"' in text and "secret" not in text
+    (file,) = [file for file in files_in(lake.folder) if file.name.endswith(".gz")]
+    assert "/table=users/district_id=1/file_stem=users/" in str(file)
+    lines = gzip.decompress(file.read_bytes()).splitlines()
+    assert sorted((json.loads(line)["record"] for line in lines), key=len) == [{}, harmless]
 
 
 def test_daily_extract_replaces_only_extracts_with_a_newer_complete_run(source, run, lake):
@@ -96,9 +98,11 @@ def test_extracts_that_share_a_file_stem_do_not_displace_each_other(source, run,
     assert values(lake.read("extracts/daily"), "query_expression") == ["a_b==1", "ab==1"]
 
 
-def test_a_predicate_too_long_for_a_folder_name_still_lands(source, run):
-    source.add_run("cc", FIRST, [{"id": "1"}], predicate=";".join(["termid=ge=1"] * 50))
-    assert rows(run(daily_table_extract), "file_stem", "row_count") == [("cc_q" + "termidge1" * 50, 1)]
+def test_extracts_whose_names_are_unfit_for_a_folder_still_land(source, run):
+    for table, predicate in {"": "", "cc": ";".join(["termid=ge=1"] * 50), "élèves": ""}.items():
+        source.add_run(table, FIRST, [{"id": "1"}], predicate=predicate)
+    landed = rows(run(daily_table_extract), "file_stem", "row_count")
+    assert landed == [("", 1), ("cc_q" + "termidge1" * 50, 1), ("élèves", 1)]
 
 
 def test_extracts_become_typed_tables_of_all_districts_without_secrets(source, run, lake):
@@ -114,7 +118,7 @@ def test_extracts_become_typed_tables_of_all_districts_without_secrets(source, r
         ("users", "title", "string", 1),
     ]
     misfits = lake.read("extract_tables/users").selectExpr("_district_id", "inline(_unparsed)")
-    assert rows(misfits) == [(2, "dcid", '"TBD"')]
+    assert rows(misfits) == [(2, "dcid", "TBD")]
 
 
 def test_intraday_extract_replaces_a_district_only_from_a_complete_run(source, run):

@@ -100,7 +100,7 @@ def test_a_stopped_landing_goes_on_with_the_days_not_yet_landed(source, run, lak
 
 
 def test_snapshots_land_whole_and_one_feeds_failure_stops_no_other(source, run, lake):
-    incident = {"id": "7", "school_name": "own", "gone": None, "issued": {"by": [1]}, "actions": [{"a": 1}, 2, None]}
+    incident = {"id": "7", "school_name": "École", "gone": None, "issued": {"by": [1]}, "actions": [{"a": 1}, 2, None]}
     source.add_payload("incidents", None, FIRST, [{"id": 1}, {"id": 2}])
     run(snapshot_feed_landing)
     source.add_payload("incidents", None, SECOND, [incident])
@@ -109,7 +109,7 @@ def test_snapshots_land_whole_and_one_feeds_failure_stops_no_other(source, run,
 
     with stopped_before_publishing("feeds/users"):
         run(snapshot_feed_landing)
-    (landed,) = lake.read("feeds/incidents").select("school_name", F.to_json("record")).collect()
+    (landed,) = lake.read("feeds/incidents").select("school_name", "record").collect()
     assert (landed[0], json.loads(landed[1])) == ("North", incident)
 
     described = rows(run(snapshot_feed_landing), "feed", "id", "field_count", "child_count")
@@ -179,7 +179,7 @@ def test_nested_feeds_become_typed_parent_and_child_tables(source, run, lake):
         "zip": "01234",
         "write_id": 1.5,
         "issued": {"date": MONDAY, "by": {"at": "2019-09-02T08:00:00Z"}},
-        "actions": [{"name": "Call", "tags": ["a", "b"]}, {"name": "Meet"}],
+        "actions": [{"name": "Call", "tags": ["a", "é"]}, {"name": "Meet"}],
         "grid": [[1, 2], [3]],
     }
     source.add_payload("my-feed", None, FIRST, [record])
@@ -197,7 +197,7 @@ def test_nested_feeds_become_typed_parent_and_child_tables(source, run, lake):
     ]
     actions, tags = lake.read("feed_tables/my_feed_actions"), lake.read("feed_tables/my_feed_actions_tags")
     joined = tags.join(actions, tags["_parent_id"] == actions["_row_id"]).select("name", tags["_position"], "value")
-    assert rows(joined) == [("Call", 0, "a"), ("Call", 1, "b")]
+    assert rows(joined) == [("Call", 0, "a"), ("Call", 1, "é")]
 
 
 def test_nested_tables_follow_new_fields_and_keep_what_does_not_fit(source, run, lake):
@@ -208,13 +208,12 @@ def test_nested_tables_follow_new_fields_and_keep_what_does_not_fit(source, run,
 
     table = lake.read("feed_tables/behavior")
     assert {("points", "bigint"), ("device", "string")} <= set(table.dtypes)
-    assert rows(table.select(F.inline("_unparsed"))) == [("points", '"n/a"'), ("seen", "7")]
+    assert rows(table.select(F.inline("_unparsed"))) == [("points", "n/a"), ("seen", "7")]
 
 
-def test_fields_beyond_the_limit_stay_in_the_row_as_json(spark):
+def test_fields_beyond_the_limit_stay_in_the_row(spark):
     texts = [(0, str(number), json.dumps({"id": number, f"key {number}": number})) for number in range(3)]
     records = spark.createDataFrame(texts, "group int, _row_id string, record string")
-    records = records.withColumn("record", F.parse_json("record"))
 
     (shape,) = discover_shapes(records, [0], max_fields=1)
     (table,) = shred(records.drop("group"), shape, "wide", Names())

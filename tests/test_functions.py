@@ -1,4 +1,5 @@
 import csv
+import json
 import random
 from datetime import timedelta
 
@@ -6,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from edulake.functions import calendar, csv_lines, day_sets, names, predicates
-from edulake.functions.json_values import json_type, parse_whole, raw_record_type, typed_fields, typed_value
+from edulake.functions.json_records import raw_records, text_record_type, typed_fields
+from edulake.functions.json_values import json_type, parse_whole, without_fields
 from edulake.functions.values import finite, month_day_year, well_formed
 from tests.support import at, day, rows
 
@@ -66,20 +68,27 @@ def test_a_document_must_be_exactly_one_json_value(apply):
         ("int", {"5": 5, '"5"': 5, "5.0": None, "5e0": None, "true": None, "[5]": None, "null": None}),
         ("string", {"2": "2", '"\\u00e9 "': "é ", '""': "", '"[1]"': "[1]", "[1]": None, "{}": None, "null": None}),
         ("boolean", {"true": True, '"false"': False, "1": None}),
+        ({"n": "string"}, {'{"n":"é"}': {"n": "é"}, '{"n":[]}': {"n": None}, json.dumps('{"n":1}'): {"n": None}}),
         ([{"n": "int"}], {'[{"n":"1"},7]': [{"n": 1}, {"n": None}], '"[]"': None, "{}": None}),
     ],
 )
-def test_both_ways_of_reading_a_field_agree_and_take_the_last_of_a_name(apply, declared, expected):
+def test_a_declared_field_is_typed_and_the_last_of_its_name_counts(apply, declared, expected):
     schema = {"field": declared}
 
-    def record(value):
-        return F.concat(F.lit('{"field":"0","field":'), value, F.lit("}"))
+    def typed(value):
+        text = F.concat(F.lit('[{"field":"0","field":'), value, F.lit("}]"))
+        as_texts, as_variants = (F.from_json(text, f"array<{kind}>") for kind in (text_record_type(schema), "variant"))
+        return typed_fields(raw_records(as_texts, as_variants, schema)[0], schema)[0]
 
-    def with_schema(value):
-        return typed_fields(F.from_json(record(value), raw_record_type(schema)), schema)[0]
+    assert apply(typed, expected) == expected
 
-    assert apply(with_schema, expected) == expected
-    assert apply(lambda value: typed_value(F.parse_json(record(value)), schema)["field"], expected) == expected
+
+def test_removing_fields_leaves_the_others_as_they_were(apply):
+    # The secrets are made up for the test.
+    kept = {"[é]": '[say "hi"]\n\\', "n": 5, "quoted": "5", "none": None, "nested": {"a": [True, "é"]}, "": ""}
+    texts = [json.dumps(kept), json.dumps({"ssn": "0"} | kept | {"Pw": {"old": "made up"}})]
+    cleaned = apply(lambda text: without_fields(text, names.is_sensitive), texts)
+    assert [json.loads(text) for text in cleaned.values()] == [kept, kept]
 
 
 def test_json_type(apply):

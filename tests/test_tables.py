@@ -39,7 +39,7 @@ def test_a_second_writer_is_refused(lake, pairs):
 
 @pytest.mark.parametrize("file_format", [PARQUET, COMPRESSED_JSON])
 def test_partitions_with_odd_names_are_replaced_one_by_one(lake, pairs, file_format):
-    odd = "a/b=c {é}*[1]:100%\n"
+    odd = "a/b=c {e}*[1]:100%\n"
     table = lake.table("t", partition_by=["part"], file_format=file_format)
     table.replace(pairs(("007", 1), (odd, 1), (None, 1), ("kept", 1)))
     assert table.partitions == table.partitions_of(table.read()) == {("007",), (odd,), (None,), ("kept",)}
