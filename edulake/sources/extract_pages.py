@@ -41,7 +41,9 @@ def check_pages(pages: DataFrame) -> DataFrame:
     """
     shape = f"struct<record: array<struct<tables: map<string, {ANY_OBJECT}>>>>"
     reply, is_count = F.col("reply"), F.col("page_number") == COUNT_PAGE
-    records = F.transform(reply["record"], lambda envelope: envelope["tables"][F.col("source_table")])
+    # Decoded the way the reply's own names are, so that they match in any character set.
+    table_name = F.col("source_table").cast("variant").cast("string")
+    records = F.transform(reply["record"], lambda envelope: envelope["tables"][F.col("table_name")])
     count = F.when(is_count, well_formed(F.from_json("body", "count string")["count"], "bigint"))
     problem = (
         F.when(~F.col("status_code").eqNullSafe(_STATUS_OK), "failed_reply")
@@ -53,6 +55,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
     usable = F.col("problem").isNull()
     return (
         with_costly_column(pages, "reply", parse_whole(F.col("body"), shape))
+        .transform(with_costly_column, "table_name", table_name)
         .withColumn("problem", problem)
         .select(
             *PAGE,
