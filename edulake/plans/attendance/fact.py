@@ -51,19 +51,24 @@ def with_school(rows: DataFrame, schools: DataFrame) -> DataFrame:
 
 def build_fact(inputs: AttendanceInputs) -> DataFrame:
     """The fact. A day with several marks has several rows, and a day without one counts as present."""
-    days = with_school(inputs.members, inputs.schools).join(inputs.marks, STUDENT_DAY, "left")
-    return with_scores(with_student(days, inputs.students)).select(*FACT_COLUMNS)
+    days = with_student(inputs.members.join(inputs.marks, STUDENT_DAY, "left"), inputs.students)
+    return with_scores(with_school(days, inputs.schools)).select(*FACT_COLUMNS)
 
 
 def score_members(members: DataFrame, marks: DataFrame) -> DataFrame:
-    """Each membership row with the summed scores of the fact rows that it stands for.
+    """Scored membership rows that add up to the same figures as the fact, for reports that only sum it.
 
-    Reports that only add up the fact start here. The marks are summed before the join, so repeats
-    never multiply rows, and names are joined after the report has summed by ids.
+    Every row counts as a day present, and a day whose marks say otherwise gets a second row with
+    the difference. So the bulk is summed where it is read, and only the few corrections are
+    shuffled again after the join. Marks are summed before it, so repeats never multiply rows.
     """
-    marked = sum_scores(with_scores(marks), *STUDENT_DAY)
-    unmarked = {"enrolled": 1, "present": 1.0, "absent": 0.0}
-    return lookup(members, marked, STUDENT_DAY, "left").fillna(unmarked)
+    unmarked = {"enrolled": F.lit(1), "present": F.lit(1.0), "absent": F.lit(0.0)}
+    corrections = (
+        sum_scores(with_scores(marks), *STUDENT_DAY)
+        .withColumns({name: F.col(name) - value for name, value in unmarked.items()})
+        .where((F.col("enrolled") != 0) | (F.col("present") != 0))
+    )
+    return members.withColumns(unmarked).unionByName(lookup(members, corrections, STUDENT_DAY))
 
 
 def attendance_fact(

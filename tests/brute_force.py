@@ -1,6 +1,10 @@
-"""Slow and obvious versions of the graph and text operations."""
+"""Slow and obvious versions of the graph, text and JSON operations."""
 
+import json
+import re
 from collections.abc import Iterable
+from contextlib import suppress
+from datetime import date
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -20,3 +24,23 @@ def components_of(links: Iterable) -> list[tuple[int, int, int]]:
         larger |= smaller
         group_of.update(dict.fromkeys(smaller, larger))
     return sorted((node, min(group), len(group)) for node, group in group_of.items())
+
+
+def read_declared(value, declared):
+    """What a decoded JSON value is under a record schema, or under one of its types."""
+    if isinstance(declared, dict):
+        fields = value if isinstance(value, dict) else {}
+        return {name: read_declared(fields.get(name), kind) for name, kind in declared.items()}
+    if isinstance(declared, list):
+        return [read_declared(item, declared[0]) for item in value] if isinstance(value, list) else None
+    if isinstance(value, dict | list | None):
+        return None
+    text = value if isinstance(value, str) else json.dumps(value)
+    if declared == "string":
+        return text
+    if declared == "date":
+        with suppress(ValueError):
+            return date.fromisoformat(text) if re.fullmatch(r"\d{4}-\d\d-\d\d", text) else None
+        return None
+    limit = {"int": 2**31, "bigint": 2**63}[declared]
+    return int(text) if re.fullmatch("-?[0-9]+", text) and -limit <= int(text) < limit else None

@@ -8,14 +8,6 @@ from edulake.session import configure
 from edulake.sinks.table import Lake
 from tests.support import Source
 
-JVM_OPTIONS = (
-    # Text must survive on machines whose default character set is not UTF-8.
-    "-Dfile.encoding=US-ASCII",
-    # Many tiny queries gain nothing from the slower, optimizing compiler.
-    "-XX:TieredStopAtLevel=1",
-    "-XX:ReservedCodeCacheSize=512m",
-)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -23,7 +15,8 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", " ".join(JVM_OPTIONS))
+        # Text must survive on machines whose default character set is not UTF-8.
+        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")
