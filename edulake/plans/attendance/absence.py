@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 
 from edulake.defaults import RUN_DATE
 from edulake.functions.scoring import is_chronic
+from edulake.functions.sketches import distinct_sketch
 from edulake.operators.joins import lookup
 from edulake.plans.attendance.fact import STUDENT_DAY, sum_scores, with_scores
 from edulake.plans.attendance.inputs import AttendanceInputs
 from edulake.plans.attendance.student_days import STAY, at_listed_schools, enrolled_days
 from edulake.sinks.table import Lake
 
-# 2^14 registers per sketch, for a standard error below 1%.
-_SKETCH_PRECISION = 14
-
 
 def _in_date_order():
     """A student's days at one school: at most one row per day of the calendar."""
@@ -106,7 +104,7 @@ def summarize_absences(inputs: AttendanceInputs) -> DataFrame:
         .groupBy("schoolid", F.trunc("date", "month").alias("month_start"))
         .agg(
             F.sum("absent").alias("absent_days"),
-            F.hll_sketch_agg("studentid", _SKETCH_PRECISION).alias("student_sketch"),
+            distinct_sketch("studentid").alias("student_sketch"),
         )
     )
     return at_listed_schools(summaries, inputs.schools)

@@ -7,6 +7,7 @@ from edulake.defaults import SCHOOL_YEAR
 from edulake.functions.json_values import field_texts, string_fields
 from edulake.functions.names import is_sensitive
 from edulake.functions.predicates import SEPARATOR, compare, condition_parts
+from edulake.functions.sketches import distinct_sketch
 from edulake.functions.values import well_formed
 from edulake.operators.joins import lookup
 from edulake.operators.rows import union_all, with_costly_column
@@ -30,9 +31,6 @@ from edulake.sources.warehouse import Warehouse
 
 _PAGES_PER_PIECE = 1000
 
-# 2^14 registers per sketch, for a standard error below 1%.
-_SKETCH_PRECISION = 14
-
 
 def page_problems(checked: DataFrame) -> DataFrame:
     """The bad and the missing pages of each run, from ``first_page`` to ``last_page``, with a reason.
@@ -180,7 +178,7 @@ def approx_extract_profile(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(
             F.count("*").alias("filled"),
             F.max(F.length("text")).alias("max_length"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("text", _SKETCH_PRECISION)).alias("distinct_values"),
+            F.hll_sketch_estimate(distinct_sketch("text")).alias("distinct_values"),
         )
         .where(~is_sensitive(F.col("field_name")))
     )

@@ -5,6 +5,7 @@ A *pull* asks every school for one feed, whole or for one day, and each answers
     {"data": [<live record>, ...], "deleted_data": [<deleted record>, ...]}
 
 A pull is *written* only if all of its payloads are readable and there is at least one record.
+The batch landings take each pull once, so its payloads must be logged together.
 """
 
 from pyspark.sql import Column, DataFrame, Window
