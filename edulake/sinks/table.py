@@ -120,8 +120,7 @@ class Table:
 
     def retired_folders(self) -> list[str]:
         """Folders of replaced or abandoned writes, for the storage's retention job to expire."""
-        written = self._folder.find("*=*/" * len(self.partition_by) + f"{WRITE_ID}=*")
-        return sorted(set(written) - set(self.folders))
+        return sorted(set(self._folders_written("*")) - set(self.folders))
 
     def read(self, draft: Contents | None = None) -> DataFrame:
         """The published rows, or those of a draft. Later writes don't change the result."""
@@ -143,15 +142,13 @@ class Table:
         if WRITE_ID in rows.columns:
             raise ValueError(f"The column name {WRITE_ID} is taken by the table's folders")
         write_id = uuid4().hex[:16]
-        folder = f"{WRITE_ID}={write_id}"
-        if not self.partition_by:
-            self._format.writer(rows).save(f"{self.path}/{folder}")
-            return Contents(rows.schema, [folder])
-
-        gathered = rows if self._few_partitions else rows.hint("rebalance", *self.partition_by)
-        writer = self._format.writer(gathered.withColumn(WRITE_ID, F.lit(write_id)), *self.partition_by, WRITE_ID)
-        writer.mode("append").save(self.path)
-        return Contents(rows.schema, self._folder.find("*=*/" * len(self.partition_by) + folder))
+        if self.partition_by:
+            gathered = rows if self._few_partitions else rows.hint("rebalance", *self.partition_by)
+            writer = self._format.writer(gathered.withColumn(WRITE_ID, F.lit(write_id)), *self._levels)
+            writer.mode("append").save(self.path)
+        else:
+            self._format.writer(rows).save(f"{self.path}/{WRITE_ID}={write_id}")
+        return Contents(rows.schema, self._folders_written(write_id))
 
     def publish(
         self, draft: Contents, *, keep: Iterable[str] = (), notes: Mapping[str, object] | None = None
@@ -198,6 +195,14 @@ class Table:
         folders = [folder for folder in self.folders if _partition_of(folder) in partitions]
         return self.read(Contents(self._contents.schema, folders))
 
+    @property
+    def _levels(self) -> tuple[str, ...]:
+        """Each day or source table keeps one top folder, and a write's own folders begin right below."""
+        return (*self.partition_by[:1], WRITE_ID, *self.partition_by[1:])
+
+    def _folders_written(self, write_id: str) -> list[str]:
+        return self._folder.find("/".join(f"{name}={write_id if name == WRITE_ID else '*'}" for name in self._levels))
+
     def _load(self) -> None:
         entries = self._log.find("[0-9]*.json")
         if not entries:
@@ -211,8 +216,8 @@ class Table:
 
 
 def _partition_of(folder: str) -> Partition:
-    values = [level.split("=", 1)[1] for level in folder.split("/")[:-1]]
-    return tuple(None if value == _NULL_PARTITION else unquote(value) for value in values)
+    levels = [level.split("=", 1) for level in folder.split("/")]
+    return tuple(None if value == _NULL_PARTITION else unquote(value) for name, value in levels if name != WRITE_ID)
 
 
 class Lake:

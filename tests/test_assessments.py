@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from edulake.plans.assessments.landing import assessment_archive_landing
@@ -12,7 +14,7 @@ ROSTER = f"TermName,StudentID,SchoolName\n{FALL},1,North\n"
 def landed_texts(lake) -> dict[str, str]:
     table = lake.table("assessments/csv")
     return {
-        folder.rpartition("/")[0]: file.read_text()
+        re.sub("/write_id=[0-9a-f]+", "", folder): file.read_text()
         for folder in table.folders
         for file in files_in(f"{table.path}/{folder}")
         if file.name.startswith("part-")

@@ -59,7 +59,7 @@ def test_daily_extract_lands_compressed_json_without_secrets(source, run, lake):
     assert rows(landed, "row_count", "field_names", "value_count") == [(2, "name,note", 2)]
 
     (file,) = [file for file in files_in(lake.folder) if file.name.endswith(".gz")]
-    assert "/table=users/district_id=1/file_stem=users/" in str(file)
+    assert file.match("table=users/write_id=*/district_id=1/file_stem=users/*")
     lines = gzip.decompress(file.read_bytes()).splitlines()
     assert sorted((json.loads(line)["record"] for line in lines), key=len) == [{}, harmless]
 
