@@ -18,7 +18,7 @@ FEED_CHECK_AT = datetime(2020, 2, 4, 3, tzinfo=timezone.utc)
 # Stored daily totals start from the marks that reached the warehouse before this instant.
 TOTALS_FIRST_BUILT_AT = datetime(2020, 1, 15, tzinfo=timezone.utc)
 
-# The end of the first weeks of school, from which absence risk is judged.
+# The end of the first weeks of school, from which absence risk is learned.
 LAST_EARLY_DAY = date(2019, 10, 31)
 
 # The time zone of the schools' calendar days (US Central).

@@ -28,7 +28,7 @@ def connected_components(links: DataFrame, *, max_links_in_one_task: int = MAX_L
     merges = []
     for step in count():
         merges.append(materialize(_choose_leaders(links, step)))
-        links = materialize(_contract(links, merges[-1]))
+        links = materialize(_links_between_leaders(links, merges[-1]))
         if links.count() <= max_links_in_one_task:
             break
 
@@ -55,7 +55,7 @@ def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in ("a", "b"):
         links = links.join(leaders.toDF(end, f"leader_{end}"), end)
     return (

@@ -32,6 +32,7 @@ def _publish_files(files: DataFrame, published: DataFrame, lake: Lake) -> None:
     """Write the files that are newer than their landed copy, and then note them as landed.
 
     Each keeps its own header and its good lines as they were, so no column is lost to a schema.
+    A large file is written in several parts, each with the header.
     """
     landed = lake.table("assessments/landed_files")
     if landed.exists:
@@ -44,25 +45,32 @@ def _publish_files(files: DataFrame, published: DataFrame, lake: Lake) -> None:
         "district_id",
         F.concat_ws("\n", "header", "good").alias("value"),
     )
-    lake.table("assessments/csv", partition_by=_DATA_SET, file_format=PLAIN_TEXT).replace_partitions(texts)
+    table = lake.table("assessments/csv", partition_by=_DATA_SET, file_format=PLAIN_TEXT.with_rows_per_file(1))
+    table.replace_partitions(texts)
     replace_groups(landed, published.select(*_DATA_SET, "downloaded_at"), _DATA_SET)
 
 
-def _check_files(labelled: DataFrame) -> DataFrame:
+def _check_slices(labelled: DataFrame) -> DataFrame:
     label = F.col("term_label")
     of_other_terms = F.filter("good", lambda line: ~label_of_line(line).eqNullSafe(label))
     return split_files(labelled).select(
         *FILE,
         label,
-        F.size("good").cast("bigint").alias("good_lines"),
-        F.size("bad").cast("bigint").alias("bad_lines"),
-        F.when(label.isNotNull(), F.size(of_other_terms)).cast("bigint").alias("other_term_lines"),
-        F.when(F.col("is_published"), published_name(F.col("table_name"), label)).alias("published_name"),
+        F.size("good").alias("good_lines"),
+        F.size("bad").alias("bad_lines"),
+        F.when(label.isNotNull(), F.size(of_other_terms)).alias("other_term_lines"),
+        "is_published",
         "header",
         "bad",
     )
 
 
+def _describe_files(checked: DataFrame) -> DataFrame:
+    counts = [F.sum(name).alias(name) for name in ("good_lines", "bad_lines", "other_term_lines")]
+    name = F.when(F.bool_and("is_published"), published_name(F.col("table_name"), F.col("term_label")))
+    return checked.groupBy(*FILE, "term_label").agg(*counts, name.alias("published_name"))
+
+
 def _archive_problems(archives: DataFrame, checked: DataFrame) -> DataFrame:
     """The archives that have no label, lack a table or hold lines of another term."""
     return (
@@ -88,10 +96,10 @@ def assessment_archive_landing(spark: SparkSession, source_dir: str, output_dir:
     archives = warehouse.table("assessment_files").select(*ARCHIVE).distinct()
 
     def check() -> DataFrame:
-        checked = materialize(_check_files(files.join(labels, list(FILE))))
+        checked = materialize(_check_slices(files.join(labels, list(FILE))))
         lake.table("quarantine/assessment_lines").replace(bad_lines(checked))
         lake.table("reports/assessment_archives").replace(_archive_problems(archives, checked))
-        return checked.drop("header", "bad")
+        return _describe_files(checked)
 
     described, _ = run_together(spark, check, lambda: _publish_files(files, labels.where("is_published"), lake))
     return described

@@ -135,7 +135,7 @@ def membership_rebuild_check(spark: SparkSession, source_dir: str, *, run_date:
     """List the student-days on which membership disagrees with the landed stays and calendars.
 
     A day is 'missing' if a stay and the school's calendar call for it and membership lacks it, and
-    'unexpected' the other way round. Both sides are compared as sets of days, and only the
+    'unexpected' in the opposite case. Both sides are compared as sets of days, and only the
     differences are unpacked into rows.
     """
     warehouse = Warehouse(spark, source_dir)

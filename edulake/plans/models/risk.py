@@ -1,4 +1,4 @@
-"""Which students will be chronically absent, judged from their first weeks."""
+"""Which students will be chronically absent, foretold from their first weeks."""
 
 from datetime import date, timedelta
 from uuid import uuid4

@@ -14,7 +14,7 @@ REQUIRED_SETTINGS = {
 TUNING = {
     # Split a hot join key even if the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Judge a broadcast by the unpacked size: id and date columns compress very well.
+    # Decide on a broadcast by the unpacked size: id and date columns compress very well.
     "spark.sql.sources.fileCompressionFactor": "8",
     # Keep one sketch per school or field in a hash table instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",

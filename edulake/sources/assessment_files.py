@@ -35,11 +35,13 @@ TERM_COLUMN = "TermName"
 ARCHIVE = ("district_id", "downloaded_at")
 FILE = (*ARCHIVE, "table_name")
 
+LINES_PER_SLICE = 50_000
+
 
 def read_files(warehouse: Warehouse) -> DataFrame:
     """The files that hold one of the five tables, with its ``table_name``."""
     return (
-        warehouse.documents("assessment_files", *ARCHIVE, "file_name")
+        warehouse.table("assessment_files")
         .where(F.col("file_name").isin([f"{table}.csv" for table in TABLES]))
         .withColumn("table_name", F.substring_index("file_name", ".", 1))
     )
@@ -49,22 +51,36 @@ def files_of(files: DataFrame, table: str) -> DataFrame:
     return files.where(F.col("file_name") == f"{table}.csv")
 
 
+def _slice_files(files: DataFrame) -> DataFrame:
+    """Cut each file's data lines into at least one ``slice``, and deal the slices out to all tasks."""
+    lines = F.col("lines")
+    starts = F.sequence(F.lit(2), F.greatest(F.size(lines), F.lit(2)), F.lit(LINES_PER_SLICE))
+    slices = F.posexplode(F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_SLICE)))
+    return (
+        with_costly_column(files, "lines", split_lines(F.col("csv_text")))
+        .withColumn("header", F.get(lines, 0))
+        .select(*files.drop("csv_text").columns, "header", slices.alias("slice", "data_lines"))
+        .repartition(*FILE, "slice")
+    )
+
+
 def split_files(files: DataFrame) -> DataFrame:
-    """Replace each file's text with its ``header`` line, column ``names``, and ``good`` and ``bad`` lines.
+    """One row per ``slice`` of a file, with the ``header``, its column ``names``, and ``good`` and ``bad`` lines.
 
-    A data line is good if its quotes close and it has as many fields as the header.
+    A data line is good if its quotes close and it has as many fields as the header. Slices keep a
+    large district's file from being parsed by a single task.
     """
-    lines, names = F.col("lines"), F.col("names")
 
     def is_good(line: Column) -> Column:
-        return count_fields(line).eqNullSafe(F.size(names))
+        return count_fields(line).eqNullSafe(F.size("names"))
 
-    split = with_costly_column(files, "lines", split_lines(F.col("csv_text")))
-    split = split.withColumn("header", F.get(lines, 0))
-    split = with_costly_column(split, "names", F.transform(split_fields(F.col("header")), unquote))
-    split = with_costly_column(split, "good", F.filter(lines, lambda line, at: (at > 0) & is_good(line)))
-    bad = F.filter(lines, lambda line, at: (at > 0) & ~is_good(line))
-    return split.withColumn("bad", bad).drop("csv_text", "lines")
+    return (
+        _slice_files(files)
+        .transform(with_costly_column, "names", F.transform(split_fields(F.col("header")), unquote))
+        .transform(with_costly_column, "good", F.filter("data_lines", is_good))
+        .withColumn("bad", F.filter("data_lines", lambda line: ~is_good(line)))
+        .drop("data_lines")
+    )
 
 
 def label_of_line(line: Column) -> Column:
@@ -74,8 +90,12 @@ def label_of_line(line: Column) -> Column:
 
 def label_files(files: DataFrame) -> DataFrame:
     """One row per file, without its text: its archive's ``term_label`` and whether it ``is_published``."""
-    labels = split_files(files_of(files, STUDENTS)).select(
-        *ARCHIVE, label_of_line(F.get("good", 0)).alias("term_label")
+    labels = (
+        split_files(files_of(files, STUDENTS))
+        .where(F.size("good") > 0)
+        .select(*ARCHIVE, "slice", label_of_line(F.get("good", 0)).alias("term_label"))
+        .groupBy(*ARCHIVE)
+        .agg(F.min_by("term_label", "slice").alias("term_label"))
     )
     # The window holds one row per download of a district's term.
     newest = F.max("downloaded_at").over(Window.partitionBy("district_id", "table_name", "term_label"))

@@ -4,6 +4,7 @@ import pytest
 
 from edulake.plans.assessments.landing import assessment_archive_landing
 from edulake.plans.assessments.results import assessment_results_load, assessment_student_roster
+from edulake.sources import assessment_files
 from tests.support import at, day, files_in, rows, stopped_before_publishing, values
 
 FIRST, SECOND, THIRD = "2019-10-01", "2019-10-02", "2019-10-03"
@@ -62,6 +63,17 @@ def test_a_newer_download_replaces_only_its_own_district_table_and_term(source,
     assert files_in(lake.path("assessments")) == written
 
 
+def test_a_large_file_is_read_in_slices_and_landed_in_parts(source, run, lake, monkeypatch):
+    monkeypatch.setattr(assessment_files, "LINES_PER_SLICE", 2)
+    source.add_archive(FIRST, StudentsBySchool="TermName,StudentID\ncut\ncut\ncut\nFall,1\nWinter,2\nWinter,3\nFall,4")
+
+    counts = rows(run(assessment_archive_landing), "term_label", "good_lines", "bad_lines", "other_term_lines")
+    assert counts == [("Fall", 4, 3, 2)]
+    parts = [file.read_text() for file in files_in(lake.path("assessments/csv")) if file.name.startswith("part-")]
+    good_lines_by_slice = ["", "Fall,1\n", "Winter,2\nWinter,3\n", "Fall,4\n"]
+    assert sorted(parts) == sorted(f"TermName,StudentID\n{lines}" for lines in good_lines_by_slice)
+
+
 def test_results_are_found_by_header_name_and_malformed_values_reported(source, run, lake):
     results = "TestScore,Subject,TestStartDate,StudentID,Subject\n"
     results += '201,"Maths, ""A""",9/6/2019,1,x\nN/A,"",13/45/2019,,x\n7'
