@@ -17,3 +17,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     renamed = {key: f"looked_up_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: int = 32) -> DataFrame:
+    """An inner join that deals each key's rows out to ``salts`` tasks, each with its own copy of the match.
+
+    For stateful streams, which run without adaptive execution and so cannot split a hot key later.
+    """
+    # The input split joins in, so that even exact copies of one row are spread.
+    rows = rows.withColumn("salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts)))
+    copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    # The planner's size estimate does not count the copies, so it must not choose a broadcast.
+    return rows.join(copies.hint("merge"), [*keys, "salt"]).drop("salt")

@@ -14,13 +14,16 @@ from edulake.defaults import RUN_DATE, SCHOOL_YEAR
 from edulake.functions.calendar import school_year_on, yearid
 from edulake.functions.scoring import repaired_code
 from edulake.operators.rows import union_all
-from edulake.sinks.table import Lake
+from edulake.sinks.table import Lake, Release
 from edulake.sources.warehouse import Warehouse
 
 # The modes of a mark: for a whole day, or for one class.
 DAILY_MODE = "ATT_ModeDaily"
 CLASS_MODE = "ATT_ModeMeeting"
 
+# A mark's code must be one of the mark's own school and year.
+CODE_KEY = ["attendance_codeid", "yearid", "schoolid"]
+
 # The enroll_status of a student who is at school now.
 CURRENTLY_ENROLLED = 0
 
@@ -74,9 +77,7 @@ DASHBOARD_SELECTIONS = (STUDENTS, DAILY_MARKS, CODES, MEMBERSHIP, TERMS)
 
 
 def with_code(marks: DataFrame, codes: DataFrame, how: str = "inner") -> DataFrame:
-    """Join marks to their code, which must be one of the mark's own school and year."""
-    codes = codes.withColumnRenamed("id", "attendance_codeid")
-    return marks.join(codes, ["attendance_codeid", "yearid", "schoolid"], how)
+    return marks.join(codes.withColumnRenamed("id", "attendance_codeid"), CODE_KEY, how)
 
 
 def daily_marks(attendance: DataFrame, min_yearid: int) -> DataFrame:
@@ -160,11 +161,10 @@ def stage_dashboard_inputs(
 
     Returns one row per staged table, with its columns and its numbers of rows and of null cells.
     """
-    warehouse, lake = Warehouse(spark, source_dir), Lake(spark, output_dir)
+    warehouse, release = Warehouse(spark, source_dir), Release(Lake(spark, output_dir))
 
     def stage(selection: Selection) -> DataFrame:
-        table = lake.table(f"stage/{selection.destination}")
-        staged = table.replace(selection.read(warehouse, min_yearid)).read()
+        staged = release.draft(f"stage/{selection.destination}", selection.read(warehouse, min_yearid))
         filled_cells = sum(F.count(name) for name in staged.columns)
         return staged.select(
             F.lit(selection.destination).alias("table_name"),
@@ -173,7 +173,9 @@ def stage_dashboard_inputs(
             (F.count("*") * len(staged.columns) - filled_cells).alias("null_values"),
         )
 
-    return union_all(map_together(spark, stage, selections))
+    described = union_all(map_together(spark, stage, selections))
+    release.publish()
+    return described
 
 
 def stage_query(

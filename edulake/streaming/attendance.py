@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from edulake.defaults import RUN_DATE, SCHOOL_YEAR
 from edulake.functions.calendar import yearid
 from edulake.functions.scoring import ABSENT_CODES
+from edulake.operators.joins import salted_join
 from edulake.operators.rows import latest_per_key
 from edulake.plans.attendance.incremental import StoredSchoolTotals
-from edulake.plans.attendance.inputs import AttendanceInputs, coded_marks, daily_marks
+from edulake.plans.attendance.inputs import CODE_KEY, AttendanceInputs, coded_marks, daily_marks
 from edulake.plans.extracts.mirror import MARK_VALUES
 from edulake.sinks.merge import fold_into, replace_groups, with_id_bucket
 from edulake.sinks.table import Lake
@@ -19,8 +20,7 @@ from edulake.streaming.runner import follow
 
 
 def _arriving_marks(inputs: AttendanceInputs, files_per_batch: int | None) -> DataFrame:
-    marks = daily_marks(inputs.warehouse.stream("attendance", files_per_batch), inputs.min_yearid)
-    return coded_marks(marks, inputs.codes).select("studentid", "date", "att_code")
+    return daily_marks(inputs.warehouse.stream("attendance", files_per_batch), inputs.min_yearid)
 
 
 def stream_attendance_upsert(
@@ -68,7 +68,8 @@ def stream_daily_school_rates(
             fold_into(marks, batch, lambda rows: rows, notes={"last_batch": batch_id})
         totals.update(marks.read(), [day for (day,) in marks.partitions_of(batch)])
 
-    follow(_arriving_marks(inputs, files_per_batch), totals.table, store_batch, every)
+    coded = coded_marks(_arriving_marks(inputs, files_per_batch), inputs.codes)
+    follow(coded.select("studentid", "date", "att_code"), totals.table, store_batch, every)
     totals.update(marks.read(), touched_days=())  # days may have passed without any new mark
     return totals.table.read()
 
@@ -90,9 +91,10 @@ def stream_absence_alerts(
     """
     inputs = AttendanceInputs(spark, source_dir, min_yearid=min_yearid)
     table = Lake(spark, output_dir).table("live/absence_alerts", partition_by=["bucket"])
+    codes = inputs.codes.where(F.col("att_code").isin(*ABSENT_CODES)).withColumnRenamed("id", "attendance_codeid")
     alerts = (
-        _arriving_marks(inputs, files_per_batch)
-        .where(F.col("att_code").isin(*ABSENT_CODES))
+        salted_join(_arriving_marks(inputs, files_per_batch), codes, CODE_KEY, spread_by="id")
+        .dropna(subset=["studentid", "date"])
         .groupBy("studentid")
         .agg(F.sort_array(F.collect_set("date")).alias("dates"))
         .select("studentid", F.posexplode("dates").alias("days_before", "reached_on"))
