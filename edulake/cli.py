@@ -59,7 +59,7 @@ def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
         option = _OPTION_BY_TYPE.get(get_args(kind)[0] if isinstance(kind, types.UnionType) else kind)
         if parameter.kind is parameter.KEYWORD_ONLY and option:
             required = parameter.default is parameter.empty
-            hint = None if required else f"default: {parameter.default}"
+            hint = None if required or parameter.default in (None, ()) else f"default: {parameter.default}"
             flag = f"--{name.replace('_', '-')}"
             command.add_argument(flag, default=argparse.SUPPRESS, required=required, help=hint, **option)
 

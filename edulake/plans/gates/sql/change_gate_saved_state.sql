@@ -1,4 +1,4 @@
-WITH RECURSIVE readings AS (
+WITH RECURSIVE readings AS MATERIALIZED (
     SELECT *, row_number() OVER (PARTITION BY district_id, table_id ORDER BY polled_at, poll_id) AS step
     FROM (SELECT DISTINCT * FROM table_polls WHERE last_modified_time IS NOT NULL)
 ),

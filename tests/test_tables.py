@@ -29,6 +29,16 @@ def test_a_draft_is_invisible_and_earlier_readers_keep_their_state(lake, pairs):
     assert len(table.retired_folders()) == 2
 
 
+def test_a_write_whose_task_dies_leaves_the_table_as_it_was(spark, lake, pairs):
+    table = lake.table("t", partition_by=["part"], few_partitions=True).replace(pairs(("a", 1)))
+    dying = spark.range(8, numPartitions=8).selectExpr("'a' AS part", "if(id < 7, 2, raise_error('lost')) AS value")
+    with pytest.raises(Exception, match="lost"):
+        table.replace_partitions(dying)
+
+    table.replace_partitions(pairs(("b", 3)))
+    assert rows(lake.read("t")) == [("a", 1), ("b", 3)]
+
+
 def test_a_second_writer_is_refused(lake, pairs):
     first, second = lake.table("t"), lake.table("t")
     first.replace(pairs(("a", 1)))
