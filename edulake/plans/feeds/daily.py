@@ -24,7 +24,7 @@ from edulake.sources.warehouse import Warehouse
 # A year. A large network back-fills in smaller steps.
 DAYS_PER_STEP = 366
 
-# The table note that maps each landed day to its pull's instant, in microseconds.
+# The table note that maps each landed day to its pull's instant, in microseconds, and number of payloads.
 _LANDED_PULLS = "landed_pulls"
 
 
@@ -58,13 +58,19 @@ def tagged_records(payloads: DataFrame, feed: Feed, *, tag_deleted: bool = False
     )
 
 
+def _instant_of_day(landed: dict[str, dict[str, int]]) -> Column:
+    by_day = F.from_json(F.lit(json.dumps(landed)), "map<string, struct<at: bigint>>")
+    return F.try_element_at(by_day, F.col("feed_date").cast("string"))["at"]
+
+
 class DailyLanding:
     """One daily feed's table, and the two ways to fill it.
 
     The table's notes say which pull each day holds. They are published together with the days,
     ``days_per_step`` at a time, so a day that was cut short does not count as landed and a stop
-    loses at most one step. Only pulls that could still change a day are parsed. Empty and failed
-    pulls are never landed and erase nothing.
+    loses at most one step. A day whose pull was still arriving is landed again.
+    Only pulls that could still change a day are parsed. Empty and failed pulls are never landed
+    and erase nothing.
     """
 
     def __init__(
@@ -95,18 +101,27 @@ class DailyLanding:
         return self._read(days)
 
     @property
-    def _landed(self) -> dict[str, int]:
+    def _landed(self) -> dict[str, dict[str, int]]:
         return self._table.notes.get(_LANDED_PULLS, {})
 
     def _landed_at(self) -> Column:
-        by_day = F.from_json(F.lit(json.dumps(self._landed)), "map<string, bigint>")
-        return F.try_element_at(by_day, F.col("feed_date").cast("string"))
+        """The instant of the pull that a payload's day holds; null if none, or if that pull has grown since."""
+        if not self._landed:
+            return _instant_of_day({})
+        sizes = (
+            self._payloads.where(F.unix_micros("pulled_at") == _instant_of_day(self._landed))
+            .groupBy(F.col("feed_date").cast("string"))
+            .agg(F.count_distinct("payload_id"))
+        )
+        logged = dict(sizes.collect())  # one row per day
+        whole = {day: pull for day, pull in self._landed.items() if logged.get(day, 0) <= pull["payloads"]}
+        return _instant_of_day(whole)
 
     def _land(self, pulls: DataFrame) -> None:
         pulls = materialize(pulls)  # one row per day
-        due = sorted(pulls.select(F.col("feed_date").cast("string"), F.unix_micros("pulled_at")).collect())
+        due = sorted(pulls.select(F.col("feed_date").cast("string"), F.unix_micros("pulled_at"), "payloads").collect())
         for start in range(0, len(due), self._days_per_step):
-            step = dict(due[start : start + self._days_per_step])
+            step = {day: {"at": at, "payloads": size} for day, at, size in due[start : start + self._days_per_step]}
             self._table.replace_partitions(
                 self._records(payloads_of(self._payloads.where(is_one_of_days("feed_date", step)), pulls)),
                 covering=[(day,) for day in step],

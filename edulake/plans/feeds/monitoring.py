@@ -103,7 +103,7 @@ def feed_late_corrections(
         .when(~F.col("old_code").eqNullSafe(F.col("new_code")), "recoded")
     )
     return (
-        typed_records(payloads_of(payloads, compared.select(*PULL)), MASTER_ATTENDANCE.fields("id", "code"))
+        typed_records(payloads_of(payloads, compared), MASTER_ATTENDANCE.fields("id", "code"))
         .where(F.col("id").isNotNull())
         .join(compared, list(PULL))
         .groupBy("feed_date", "id")

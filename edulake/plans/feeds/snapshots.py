@@ -15,7 +15,7 @@ from edulake.sources.feed_payloads import current_pulls, payloads_of, read_paylo
 from edulake.sources.feeds import SNAPSHOT_FEEDS
 from edulake.sources.warehouse import Warehouse
 
-# The table note that holds the landed pull's instant, in microseconds.
+# The table note that holds the landed pull's instant, in microseconds, and its number of payloads.
 _LANDED_PULL = "landed_pull"
 
 
@@ -55,15 +55,16 @@ def snapshot_feed_landing(
     payloads = read_payloads(Warehouse(spark, source_dir), *feeds).where(F.col("feed_date").isNull())
     for feed, table in tables.items():
         if table.exists:
-            is_newer = F.col("pulled_at") > F.timestamp_micros(F.lit(table.notes[_LANDED_PULL]))
-            payloads = payloads.where((F.col("feed") != feed) | is_newer)
-    pulls = materialize(current_pulls(payloads))
-    due = dict(pulls.select("feed", F.unix_micros("pulled_at")).collect())  # one row per feed
+            landed_at = F.timestamp_micros(F.lit(table.notes[_LANDED_PULL][0]))
+            payloads = payloads.where((F.col("feed") != feed) | (F.col("pulled_at") >= landed_at))
+    pulls = materialize(current_pulls(payloads))  # one row per feed
+    current = {feed: pull for feed, *pull in pulls.select("feed", F.unix_micros("pulled_at"), "payloads").collect()}
 
     def land(feed: str) -> None:
-        records = _tagged(payloads_of(payloads.where(F.col("feed") == feed), pulls))
-        tables[feed].replace(records, notes={_LANDED_PULL: due[feed]})
+        if current[feed] != tables[feed].notes.get(_LANDED_PULL):
+            records = _tagged(payloads_of(payloads.where(F.col("feed") == feed), pulls))
+            tables[feed].replace(records, notes={_LANDED_PULL: current[feed]})
 
-    map_together(spark, land, due.keys() & tables.keys())
+    map_together(spark, land, current.keys() & tables.keys())
     landed = [table.read() for table in tables.values() if table.exists]
     return _describe(union_all(landed or [_tagged(payloads).limit(0)]))

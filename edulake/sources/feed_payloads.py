@@ -5,9 +5,10 @@ A *pull* asks every school for one feed, whole or for one day, and each answers
     {"data": [<live record>, ...], "deleted_data": [<deleted record>, ...]}
 
 A pull is *written* only if all of its payloads are readable and there is at least one record.
-The batch landings take each pull once, so its payloads must be logged together.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -83,22 +84,28 @@ def with_current_flag(pulls: DataFrame) -> DataFrame:
 
 
 def written_pulls(payloads: DataFrame) -> DataFrame:
-    return audit_pulls(check_payloads(payloads)).where(F.col("outcome") == "written").select(*PULL)
+    """The pulls that may be landed, each with its number of ``payloads``."""
+    return audit_pulls(check_payloads(payloads)).where(F.col("outcome") == "written").select(*PULL, "payloads")
+
+
+def _one_pull_per_day(payloads: DataFrame, choose: Callable[[Column], Column]) -> DataFrame:
+    chosen = choose(F.struct("pulled_at", "payloads")).alias("pull")
+    return written_pulls(payloads).groupBy(*FEED_DAY).agg(chosen).select(*FEED_DAY, "pull.*")
 
 
 def current_pulls(payloads: DataFrame) -> DataFrame:
     """The latest written pull of each feed and day."""
-    return written_pulls(payloads).groupBy(*FEED_DAY).agg(F.max("pulled_at").alias("pulled_at"))
+    return _one_pull_per_day(payloads, F.max)
 
 
 def first_pulls(payloads: DataFrame) -> DataFrame:
     """The earliest written pull of each feed and day."""
-    return written_pulls(payloads).groupBy(*FEED_DAY).agg(F.min("pulled_at").alias("pulled_at"))
+    return _one_pull_per_day(payloads, F.min)
 
 
 def payloads_of(payloads: DataFrame, pulls: DataFrame) -> DataFrame:
     """The payloads of some pulls, each of them once."""
-    return lookup(payloads, pulls, PULL, "left_semi").dropDuplicates(list(PAYLOAD))
+    return lookup(payloads, pulls.select(*PULL), PULL, "left_semi").dropDuplicates(list(PAYLOAD))
 
 
 def current_snapshots(warehouse: Warehouse, *feeds: str) -> DataFrame:

@@ -1,5 +1,6 @@
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from edulake.operators.shapes import discover_shapes
@@ -87,6 +88,23 @@ def test_an_empty_pull_writes_nothing(source, run, lake):
     assert run(daily_attendance_landing).isEmpty() and not files_in(lake.folder)
 
 
+@pytest.mark.parametrize(
+    "job, feed, feed_date",
+    [
+        (master_attendance_catch_up, MASTER, MONDAY),
+        (master_attendance_weekly_refresh, MASTER, MONDAY),
+        (snapshot_feed_landing, "users", None),
+    ],
+)
+def test_a_pull_that_was_still_arriving_is_landed_once_more(source, run, lake, job, feed, feed_date):
+    source.add_payload(feed, feed_date, FIRST, [{"id": 1}], copies=2)
+    run(job)
+    source.add_payload(feed, feed_date, FIRST, [{"id": 2}], school="South")
+    for _ in range(2):
+        assert rows(run(job), "id", "school_name") == [(1, "North"), (2, "South")]
+    assert lake.table(f"feeds/{feed}").edition == 2
+
+
 def test_a_stopped_landing_goes_on_with_the_days_not_yet_landed(source, run, lake):
     for on in (MONDAY, TUESDAY, WEDNESDAY):
         source.add_payload("daily-attendance", on, FIRST, [{"id": 1}])
