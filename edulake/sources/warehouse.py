@@ -29,7 +29,7 @@ class Warehouse:
         return reader.parquet(self.path(name))
 
     def documents(self, name: str, *document_key: str) -> DataFrame:
-        """A table of whole replies or files, spread so that all cores share in parsing them.
+        """A table of whole replies, spread so that all cores share in parsing them.
 
         Such text compresses so well that a few small files hold a lot of work. A table with a
         file for every core is read as it lies.
