@@ -3,49 +3,42 @@
 See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020.
 """
 
-from itertools import count
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edulake.operators.joins import lookup
 from edulake.scratch import materialize
 
-# A contracted graph with at most this many links, 16 MB of ids, is finished in a single task.
-MAX_LINKS_IN_ONE_TASK = 1_000_000
-
 
-def connected_components(links: DataFrame, *, max_links_in_one_task: int = MAX_LINKS_IN_ONE_TASK) -> DataFrame:
+def connected_components(links: DataFrame) -> DataFrame:
     """For links between the ids ``a`` and ``b``: each ``node``, its ``component`` and that one's ``size``.
 
     A component is named after its smallest node. In each step every node merges into the neighbour
-    with the lowest hash, which takes a fixed share off any graph. So a long chain needs only
-    logarithmically many steps, and a hub is reduced by partial aggregation like any other key.
+    with the lowest hash, which takes a fixed share off any graph, until no link is left. So a long
+    chain needs only logarithmically many steps, and a hub is reduced by partial aggregation like
+    any other key. Each hash order serves two steps, in which a star of any size collapses.
     """
-    links = materialize(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = materialize(links.select("a", "b"))
     merges = []
-    for step in count():
-        merges.append(materialize(_choose_leaders(links, step)))
+    while not merges or not links.isEmpty():
+        merges.append(materialize(_choose_leaders(links, seed=len(merges) // 2)))
         links = materialize(_links_between_leaders(links, merges[-1]))
-        if links.count() <= max_links_in_one_task:
-            break
 
-    labels = _label_small_graph(links)
+    labels = merges.pop().toDF("node", "label")
     for leaders in reversed(merges):
         inherited = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = materialize(inherited.select("node", F.coalesce("label", "leader").alias("label")))
+        labels = inherited.select("node", F.coalesce("label", "leader").alias("label"))
+    labels = materialize(labels)
 
     components = labels.groupBy("label").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, ["label"]).drop("label")
 
 
-def _choose_leaders(links: DataFrame, step: int) -> DataFrame:
-    """Each node's ``leader``: among itself and its neighbours, the first in this step's hash order."""
+def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+    """Each node's ``leader``: among itself and its neighbours, the first in this seed's hash order."""
 
     def rank(node: str):
-        return F.xxhash64(F.lit(step), node)
+        return F.xxhash64(F.lit(seed), node)
 
     return (
         links.withColumn("leader", F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")))
@@ -63,22 +56,3 @@ def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
         .select(F.least("leader_a", "leader_b").alias("a"), F.greatest("leader_a", "leader_b").alias("b"))
         .distinct()
     )
-
-
-def _label_small_graph(links: DataFrame) -> DataFrame:
-    # Nested, so that it is shipped by value and executors need not have this package installed.
-    def label(batches):
-        pairs = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs, axis=1), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while ends.size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while not np.array_equal(root, root[root]):
-                root = root[root]
-            ends = root[ends]
-            ends = ends[:, ends[0] != ends[1]]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return links.coalesce(1).mapInArrow(label, "node bigint, label bigint")

@@ -5,6 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A hash table of this many narrow rows takes some tens of megabytes on each executor.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(table: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a table of narrow rows, and mark it for a broadcast if it is small. Otherwise a join shuffles it."""
+    return F.broadcast(table) if table.count() <= max_rows else table
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named keys, where null equals null.

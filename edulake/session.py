@@ -1,5 +1,7 @@
 """Spark settings that the jobs rely on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 # Results depend on these, so they are always set.
@@ -60,6 +62,19 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def job_session(spark: SparkSession, tuning: Mapping[str, str] | None = None) -> SparkSession:
+    """A child of ``spark`` with its settings and the library's, so that the caller's own stay as they are."""
+    child = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in (tuning or {}).items():
+        if child.conf.get(name, None) is None:
+            child.conf.set(name, value)
+    return configure(child)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def build_session(app_name: str = "edulake") -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit``."""
     return configure(SparkSession.builder.appName(app_name).getOrCreate())

@@ -17,8 +17,7 @@ from tests.brute_force import components_of, edit_distance
 from tests.support import rows, values
 
 
-@pytest.mark.parametrize("max_links_in_one_task", [50, 1_000_000])
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, max_links_in_one_task):
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
     chance = random.Random(3)
     links = [(node, node + 1) for node in range(1000)]
     links += [(5000, spoke) for spoke in range(4000, 4900)]
@@ -26,7 +25,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, max_links_in
     links += [(7777, 7777), (2**63 - 1, -(2**63)), (1, 0), (1, 0)]
 
     table = spark.createDataFrame(links, "a bigint, b bigint")
-    assert rows(connected_components(table, max_links_in_one_task=max_links_in_one_task)) == components_of(links)
+    assert rows(connected_components(table)) == components_of(links)
 
 
 def _random_texts(letters: str, longest: int) -> list[tuple[int, int, str]]:
