@@ -9,13 +9,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from edulake.llm.arrays import Ragged
-from edulake.llm.words import between, eight_bytes, find_words, text_bytes
+from edulake.llm.words import between, eight_bytes, find_words, mix, text_bytes
 
 SIGNALS = (
-    "listed_hits",
     "listed_density",
-    "learned_hits",
     "learned_density",
+    "hits",
+    "different_hits",
     "strongest_hit",
     "hit_strength",
     "second_person_rate",
@@ -38,7 +38,9 @@ _SECOND_PERSON = (
 _DISGUISES, _DISGUISED = b"013457@$!", b"oieastasi"
 _UNDISGUISE = bytes.maketrans(_DISGUISES, _DISGUISED)
 # A word is also known by its first bytes, so that a stem covers inflected forms.
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = (4, 5, 6, 7)
+# A text counts for a stem once for each different word with it, up to this many.
+_MAX_FORMS = 3
 
 
 @dataclass(frozen=True)
@@ -70,7 +72,7 @@ class PlainWords:
 
         is_digit, is_symbol = between(data, "0", "9"), np.logical_or.reduce([data == byte for byte in b"@$!*"])
         before_letter = np.roll(self.is_letter, -1)
-        self.is_disguise = (is_digit | is_symbol) & before_letter & np.roll(self.is_letter, 1)
+        self.is_disguise = (is_digit | is_symbol) & before_letter
         self._words = find_words(self.text, self.is_letter | is_digit | is_symbol & before_letter)
         self._restored = np.frombuffer(data.tobytes().translate(_UNDISGUISE), np.uint8)
         self.spellings = self._words.hashes(self._restored)
@@ -84,9 +86,16 @@ class PlainWords:
         ]
         return [self.spellings.values, *stems]
 
-    def distinct_terms(self) -> Ragged:
-        terms = np.stack(self.terms(), axis=1)
-        return Ragged(terms.ravel(), self.spellings.bounds * terms.shape[1]).distinct()
+    def counted_terms(self) -> Ragged:
+        """Each text's terms, as often as the text counts for them."""
+        owners = self.spellings.owners
+        first_uses = np.flatnonzero(~pd.Index(self.spellings.values + owners.view(np.uint64)).duplicated())
+        terms = np.stack([terms[first_uses] for terms in self.terms()], axis=1)
+        is_own = np.column_stack([np.ones(len(terms), bool), terms[:, 1:] != terms[:, :1]])
+        terms, owners = terms[is_own], np.repeat(owners[first_uses], is_own.sum(axis=1))
+        in_text = pd.Series(mix(terms) + owners.view(np.uint64))
+        counts = in_text.groupby(in_text, sort=False).cumcount().to_numpy() < _MAX_FORMS
+        return Ragged.of_sizes(terms[counts], np.bincount(owners[counts], minlength=len(self.text.sizes)))
 
 
 def abuse_signals(texts: pa.Array, listed: Lexicon, learned: Lexicon) -> np.ndarray:
@@ -102,18 +111,20 @@ def abuse_signals(texts: pa.Array, listed: Lexicon, learned: Lexicon) -> np.ndar
 
     is_listed = listed.strength_of(spellings.values) > 0
     strength = np.maximum.reduce([learned.strength_of(terms) for terms in words.terms()])
+    is_hit = is_listed | (strength > 0)
+    hits = Ragged.of_sizes(spellings.values[is_hit], count(spellings, is_hit))
     is_you = Lexicon.of_words(_SECOND_PERSON).strength_of(spellings.values) > 0
     is_mark = between(lower, "!", "~") & ~words.is_letter & ~between(lower, "0", "9")
     is_stretched = words.is_letter & (lower == np.roll(lower, 1)) & (lower == np.roll(lower, 2))
     signals = {
-        "listed_hits": count(spellings, is_listed),
         "listed_density": rate(spellings, is_listed),
-        "learned_hits": count(spellings, strength > 0),
         "learned_density": rate(spellings, strength > 0),
+        "hits": hits.sizes,
+        "different_hits": hits.distinct().sizes,
         "strongest_hit": spellings.reduce(np.maximum, np.maximum(strength, is_listed)),
         "hit_strength": spellings.reduce(np.add, np.maximum(strength, is_listed)),
         "second_person_rate": rate(spellings, is_you),
-        "second_person_proximity": _proximity(spellings, is_listed | (strength > 0), is_you),
+        "second_person_proximity": _proximity(spellings, is_hit, is_you),
         "capital_rate": rate(raw, between(raw.values, "A", "Z")),
         "punctuation_rate": rate(words.text, is_mark),
         "exclamation_rate": rate(raw, raw.values == ord("!")),

@@ -89,13 +89,17 @@ class Ragged(NamedTuple):
         result[filled] = operation.reduceat(values, self.bounds[:-1][filled], dtype=result.dtype)
         return result
 
-    def distinct(self) -> "Ragged":
-        """Each list sorted and without repeats."""
+    def distinct(self, least_share: float = 0.0) -> "Ragged":
+        """Each list sorted and without repeats, and without the values that make up less than a share of it."""
         values = self.values.copy()
         for start, stop in pairwise(self.bounds.tolist()):
             values[start:stop].sort()
         is_first = run_starts(values)
         is_first[self.bounds[:-1][self.sizes > 0]] = True
+        if least_share:
+            firsts = np.flatnonzero(is_first)
+            sizes = self.sizes[np.searchsorted(self.bounds, firsts, side="right") - 1]
+            is_first[firsts] = np.diff(firsts, append=len(values)) >= least_share * sizes
         return Ragged.of_sizes(values[is_first], self.reduce(np.add, is_first, np.int64))
 
     def to_lists(self) -> pa.ListArray:

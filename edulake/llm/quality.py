@@ -20,12 +20,16 @@ from edulake.operators.rows import with_costly_column
 
 MAX_TRAINING_ROWS = 8_000
 
-_WORD_WIDTHS, _SHAPE_WIDTHS = (1, 2), (1, 2, 4)
-_KINDS = len(_WORD_WIDTHS) + len(_SHAPE_WIDTHS)
+# Each kind of n-gram by its width, and the share of a text's n-grams from which one counts as present.
+# Any long text has every shape somewhere, so shapes count only if they are frequent in it.
+_WORD_KINDS = (1, 0.0), (2, 0.0)
+_SHAPE_KINDS = (1, 0.05), (1, 0.2), (2, 0.05), (3, 0.05)
+_KINDS = len(_WORD_KINDS) + len(_SHAPE_KINDS)
 # Each kind of n-gram is hashed into its own range of this many bits.
 _KIND_BITS = 18
 _FEATURES = _KINDS << _KIND_BITS
 _FOLDS = 3
+_SMOOTHING = 4
 _MAX_EPOCHS, _TOLERANCE = 30, 0.1
 
 # A shape tells these classes of bytes apart, and all remaining ones as a last class.
@@ -99,12 +103,12 @@ def _indicators(texts: pa.Array) -> list[Ragged]:
     words = split_at_white_space(data)
     spellings = words.hashes(lower_ascii(data.values))
     shapes = _shapes(data.values, words, spellings)
-    kinds = [(spellings, width) for width in _WORD_WIDTHS] + [(shapes, width) for width in _SHAPE_WIDTHS]
+    kinds = [(spellings, *kind) for kind in _WORD_KINDS] + [(shapes, *kind) for kind in _SHAPE_KINDS]
     features = []
-    for kind, (tokens, width) in enumerate(kinds):
+    for kind, (tokens, width, least_share) in enumerate(kinds):
         grams = ngrams(tokens, width)
         numbers = (grams.values >> (64 - _KIND_BITS)).astype(np.int32) | kind << _KIND_BITS
-        features.append(grams._replace(values=numbers).distinct())
+        features.append(grams._replace(values=numbers).distinct(least_share))
     return features
 
 
@@ -138,10 +142,11 @@ def _indicator_values(features: np.ndarray) -> np.ndarray:
 
 def _fit_machine(rows: list[np.ndarray], good: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
     """The weights of the plain indicators, with the log-count ratios multiplied in, and the bias."""
-    counts = np.ones((2, _FEATURES))
+    counts = np.zeros((2, _FEATURES))
     for features, is_good in zip(rows, good):
         counts[int(is_good), features] += 1
-    shares = counts / counts.sum(axis=1, keepdims=True)
+    # Smoothed alike in both classes, so that an n-gram that says nothing has the ratio 0 however unequal they are.
+    shares = counts / np.maximum(np.bincount(good, minlength=2), 1)[:, None] + _SMOOTHING / max(len(rows), 1)
     ratios = np.log(shares[1] / shares[0])
 
     signs = np.where(good, 1.0, -1.0)

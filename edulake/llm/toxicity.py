@@ -9,12 +9,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edulake.llm.abuse_signals import SIGNALS, Lexicon, PlainWords, abuse_signals
@@ -23,6 +22,7 @@ from edulake.llm.training import training_sample
 from edulake.scratch import materialize, scratch_scope
 
 MAX_TRAINING_ROWS = 12_000
+MAX_LEXICON_TERMS = 20_000
 
 # Common English insults.
 INSULTS = tuple(
@@ -32,8 +32,7 @@ INSULTS = tuple(
 
 # The last fold calibrates what the trees learn from the others.
 _FOLDS = 5
-_MAX_CANDIDATE_TERMS = 20_000
-_MIN_STRENGTH = 0.4
+_MIN_STRENGTH = 0.45
 _ROWS_PER_TREE_TASK = 20_000
 
 
@@ -68,8 +67,9 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is toxic).
 
-    Lexicon, trees and calibration are fitted on a sample of at most ``max_training_rows`` documents.
-    Without labelled documents for the trees, every text scores 0.
+    Lexicon, trees and calibration are fitted on a sample of at most ``max_training_rows`` documents,
+    and the lexicon holds the ``MAX_LEXICON_TERMS`` strongest terms at most. Without labelled documents
+    for the trees, every text scores 0.
     """
     spark, listed = docs.sparkSession, Lexicon.of_words(insults)
     with scratch_scope(spark):
@@ -115,59 +115,32 @@ def _training_signals(sample: DataFrame, listed: Lexicon, without_fold: list[Lex
     return sample.select("doc_id", "label", "fold", signals.alias("signals"))
 
 
-def _strength(toxic, total):
-    """The lower end of Wilson's 95% interval for the toxic share of a term's documents, for columns or arrays."""
-    z = 1.96
-    return (toxic + z**2 / 2 - z * (toxic * (total - toxic) / total + z**2 / 4) ** 0.5) / (total + z**2)
-
-
 def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     """The lexicons of the sample without each fold, and last that of the whole sample."""
-    terms = vectorised(lambda texts: _signed_lists(PlainWords(texts).distinct_terms()), "array<long>")
-    toxic, total = F.col("toxic"), F.col("total")
-    candidates = (
-        sample.select("label", F.explode(terms("text")).alias("term"))
-        .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.count("*").alias("total"))
-        .where((toxic >= 2) & (2 * toxic >= total))
-        .orderBy(_strength(toxic, total).desc(), "term")
-        .limit(_MAX_CANDIDATE_TERMS)
-    )
-    candidates = candidates.toArrow()["term"].to_numpy().view(np.uint64)
-
-    def held_candidates(texts: pa.Array) -> pa.Array:
-        held = PlainWords(texts).distinct_terms()
-        numbers = pd.Index(candidates).get_indexer(held.values).astype(np.int32)
-        return Ragged.of_sizes(numbers[numbers >= 0], held.reduce(np.add, numbers >= 0, np.int64)).to_lists()
 
-    rows = sample.select("label", "fold", vectorised(held_candidates, "array<int>")("text").alias("held")).toArrow()
-    held = Ragged.of_lists(rows["held"].combine_chunks())
-    is_toxic, folds = rows["label"].to_numpy() == 1, rows["fold"].to_numpy()
-    return [_choose_terms(candidates, held, is_toxic, folds != fold) for fold in range(_FOLDS + 1)]
+    def counted_terms(texts: pa.Array) -> pa.Array:
+        terms = PlainWords(texts).counted_terms()
+        return terms._replace(values=terms.values.view(np.int64)).to_lists()
 
+    def strength_without(fold: int) -> Column:
+        counts = F.col("fold") != fold
+        return _lower_bound(F.count_if(counts & (F.col("label") == 1)), F.greatest(F.count_if(counts), F.lit(1)))
 
-def _signed_lists(lists: Ragged) -> pa.Array:
-    return lists._replace(values=lists.values.view(np.int64)).to_lists()
-
+    found = (
+        sample.select("label", "fold", F.explode(vectorised(counted_terms, "array<long>")("text")).alias("term"))
+        .groupBy("term")
+        .agg(F.array(*map(strength_without, range(_FOLDS + 1))).alias("strengths"))
+        .where(F.array_max("strengths") >= _MIN_STRENGTH)
+        .orderBy(F.array_max("strengths").desc(), "term")
+        .limit(MAX_LEXICON_TERMS)
+        .toArrow()
+    )
+    terms = found["term"].to_numpy().view(np.uint64)
+    strengths = np.array(found["strengths"].to_pylist()).reshape(-1, _FOLDS + 1).T
+    return [Lexicon(terms[own >= _MIN_STRENGTH], own[own >= _MIN_STRENGTH]) for own in strengths]
 
-def _choose_terms(candidates: np.ndarray, held: Ragged, is_toxic: np.ndarray, takes_part: np.ndarray) -> Lexicon:
-    """Take the terms strongest first, each only if it stays strong on what the stronger ones leave unexplained.
 
-    A toxic document counts half as much with every chosen term that it holds. So the harmless rare
-    words of a much-copied toxic text do not flood the lexicon.
-    """
-    counted = takes_part[held.owners]
-    terms, documents = held.values[counted], held.owners[counted]
-    clean = np.bincount(terms[~is_toxic[documents]], minlength=len(candidates))
-    terms, documents = terms[is_toxic[documents]], documents[is_toxic[documents]]
-    holders = Ragged.of_sizes(documents[np.argsort(terms)], np.bincount(terms, minlength=len(candidates)))
-    strengths = _strength(holders.sizes, np.maximum(holders.sizes + clean, 1))
-
-    unexplained, chosen = np.ones(len(is_toxic)), []
-    for term in np.argsort(-strengths, kind="stable")[: np.count_nonzero(strengths >= _MIN_STRENGTH)]:
-        own = holders.values[holders.bounds[term] : holders.bounds[term + 1]]
-        evidence = unexplained[own].sum()
-        if evidence and _strength(evidence, evidence + clean[term]) >= _MIN_STRENGTH:
-            chosen.append(term)
-            unexplained[own] /= 2
-    return Lexicon(candidates[chosen], strengths[chosen])
+def _lower_bound(toxic: Column, total: Column) -> Column:
+    """A term's strength: the lower end of Wilson's 95% interval for the toxic share of its uses."""
+    z = 1.96
+    return (toxic + z**2 / 2 - z * F.sqrt(toxic * (total - toxic) / total + z**2 / 4)) / (total + z**2)

@@ -1,10 +1,16 @@
 """The labelled documents that a classifier may learn from."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edulake.llm.arrays import vectorised
+from edulake.llm.words import shingle_sets
 from edulake.scratch import materialize
 
+_SHINGLE_WORDS = 5
+
 
 def is_held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is in the fixed fifth that is kept for measuring accuracy."""
@@ -15,8 +21,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, folds: in
     """``doc_id``, ``text``, ``label`` and ``fold`` of at most ``max_rows`` documents, chosen by a hash of the id.
 
     ``labels`` has ``doc_id`` and ``label``. Only labels 0 and 1 count, and a document with both has
-    1. A null text is empty, and a repeated document is taken once. Equal texts are in one fold, so
-    that no copy vouches for another. The texts are not shuffled before they are sampled.
+    1. A null text is empty. Of the documents with one label and one smallest shingle hash, as copies
+    and most near copies have, only the first is taken: else a much-copied text would outweigh all
+    others and vouch for itself across folds. The texts are not shuffled before they are sampled.
     """
     chosen = materialize(
         labels.where(F.col("label").isin(0, 1))
@@ -29,6 +36,13 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, folds: in
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
-        .dropDuplicates(["doc_id"])
+        .groupBy("label", vectorised(_smallest_shingles, "long")("text").alias("shingle"))
+        .agg(F.min(F.struct("doc_id", "text")).alias("first"))
+        .select("first.*", "label")
         .withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)).cast("int"))
     )
+
+
+def _smallest_shingles(texts: pa.Array) -> pa.Array:
+    sets = shingle_sets(texts, _SHINGLE_WORDS)
+    return pa.array(sets.reduce(np.minimum, sets.values).view(np.int64))
