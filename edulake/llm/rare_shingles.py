@@ -2,8 +2,9 @@
 
 A row per shingle and document would be many times the size of the text. So a batch of documents
 sends each bucket of shingles one packed message, with one entry per distinct shingle. The bucket
-adds up the counts and answers only for the shingles that occur more than once. A shingle that a
-third of all documents hold thus costs its bucket one entry per batch.
+adds up the counts and answers only where another set of about the same size has the shingle too:
+sets of very different sizes are never similar, however many passages they share. A shingle that a
+third of all documents hold costs its bucket one entry per batch.
 
 Shingles are counted by key: their bucket and 32 bits of their hash. Two shingles with one key look
 more common than they are, which can add a candidate pair but never hides one.
@@ -11,6 +12,7 @@ more common than they are, which can add a candidate pair but never hides one.
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import log
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +25,14 @@ from edulake.llm.words import mix, shingle_sets
 from edulake.session import shuffle_partitions
 
 _BUCKETS_PER_TASK = 4
+# The sizes of two similar sets are at most this many bands apart.
+_BANDS_IN_REACH = 2
 
 # ``holders`` are row numbers within the batch. Where there are several, the message says only
 # that, and they are listed in the batch's roster: the one message that has ``documents``.
-_MESSAGE = "bucket long, batch long, keys binary, counts binary, holders binary, documents binary"
+# A question also gives the ``bands`` of the holders' sizes.
+_PACKED = {"keys": np.uint32, "counts": np.uint32, "holders": np.uint16, "bands": np.uint8, "documents": np.uint8}
+_MESSAGE = f"bucket long, batch long, {', '.join(f'{name} binary' for name in _PACKED)}"
 _SEVERAL = np.uint16(0xFFFF)
 _DOCUMENT = np.dtype([("id", "<i8"), ("size", "<i8"), ("digest", "<u8", 2)])
 
@@ -37,8 +43,8 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction, subset_si
     """One row per row of ``docs`` (``doc_id``, ``text``).
 
     ``size`` counts the distinct shingles, ``digest`` is equal for equal sets, and ``unshared``
-    counts those that no other document has. Order every set from rare to common. Two sets whose
-    similarity reaches ``threshold`` then have ``subset_size`` shingles in common (or all their
+    counts those that no set of a similar size has. Order every set from rare to common. Two sets
+    whose similarity reaches ``threshold`` then have ``subset_size`` shingles in common (or all their
     common ones) among their first ``size - ceil(threshold * size) + subset_size``. ``prefix`` holds
     the keys of these without the unshared ones, and ``postings`` the sum of their counts. The
     prefix is empty if the document shares too little to be similar to any other.
@@ -47,7 +53,7 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction, subset_si
     return (
         # Sorted, so that a task that is run again forms the same batches.
         docs.sortWithinPartitions("doc_id", "text")
-        .mapInArrow(lambda batches: _ask_for_counts(batches, width, buckets), _MESSAGE)
+        .mapInArrow(lambda batches: _ask_for_counts(batches, width, threshold, buckets), _MESSAGE)
         .groupBy("bucket")
         .applyInArrow(lambda messages: _answer(messages), _MESSAGE)
         .groupBy("batch")
@@ -55,7 +61,14 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction, subset_si
     )
 
 
-def _ask_for_counts(batches: Iterator[pa.RecordBatch], width: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _size_bands(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    width = max(-log(threshold) / _BANDS_IN_REACH, 0.05) * (1 + 1e-9)
+    return np.minimum(np.log(np.maximum(sizes, 1)) / width, 255).astype(np.uint8)
+
+
+def _ask_for_counts(
+    batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction, buckets: int
+) -> Iterator[pa.RecordBatch]:
     parts = (rows[part] for rows in batches for part in bounded_slices(rows["text"], 2 * BATCH_BYTES))
     for batch, rows in enumerate(parts, start=TaskContext.get().partitionId() << 32):
         sets = shingle_sets(rows["text"], width)
@@ -72,37 +85,51 @@ def _ask_for_counts(batches: Iterator[pa.RecordBatch], width: int, buckets: int)
 
         bucket = (keys >> 32).view(np.int64)
         bounds = np.append(np.flatnonzero(run_starts(bucket)), len(keys))
-        entries = keys.astype(np.uint32), counts, np.where(several, _SEVERAL, holders[firsts])
-        yield _messages(bucket[bounds[:-1]], np.full(len(bounds) - 1, batch), bounds, *entries)
-
-        roster = b"", counts[several].tobytes(), holders[np.repeat(several, counts)].tobytes(), documents.tobytes()
+        yield _messages(
+            bucket[bounds[:-1]],
+            np.full(len(bounds) - 1, batch),
+            bounds,
+            keys=keys.astype(np.uint32),
+            counts=counts,
+            holders=np.where(several, _SEVERAL, holders[firsts]),
+            bands=_size_bands(sets.sizes, threshold)[holders[firsts]],
+        )
         # In a bucket of its own, the roster passes the counting step untouched.
-        yield _message_batch([-1 - batch], [batch], *[[part] for part in roster])
+        roster = {"counts": counts[several], "holders": holders[np.repeat(several, counts)], "documents": documents}
+        yield _messages([-1 - batch], [batch], None, **roster)
 
 
 def _answer(messages: pa.Table) -> pa.Table:
     if messages["documents"].null_count == 0:
         return messages
-    keys, counts, holders = _entries(messages)
-    order = np.argsort(keys.values)
-    firsts = np.flatnonzero(run_starts(keys.values[order]))
-    sums = np.minimum(np.add.reduceat(counts[order], firsts, dtype=np.int64), np.iinfo(np.uint32).max)
+    keys, bounds = _unpacked(messages, "keys")
+    counts, holders, bands = (_unpacked(messages, name).values for name in ("counts", "holders", "bands"))
+    places = keys.astype(np.int64) << 16 | bands
+    order = np.argsort(places)
+    runs = Ragged(order, np.append(np.flatnonzero(run_starts(keys[order])), len(order)))
+    sums = np.minimum(runs.reduce(np.add, counts[order], np.int64), np.iinfo(np.uint32).max)
+
+    # An entry for several holders does not tell their sizes, so they may suit any other.
+    has_partner = np.repeat(sums > runs.sizes, runs.sizes)
+    is_near_next = np.diff(places[order]) <= _BANDS_IN_REACH
+    has_partner[:-1] |= is_near_next
+    has_partner[1:] |= is_near_next
     totals = np.empty_like(counts)
-    totals[order] = np.repeat(sums, np.diff(firsts, append=len(order)))
+    totals[order] = np.repeat(sums, runs.sizes) * has_partner
 
-    shared = np.flatnonzero(totals > 1)
-    addresses = messages["bucket"].to_numpy(), messages["batch"].to_numpy()
-    entries = keys.values[shared], totals[shared], holders[shared]
-    return pa.table(_messages(*addresses, np.searchsorted(shared, keys.bounds), *entries))
+    shared = np.flatnonzero(totals)
+    addresses = messages["bucket"].to_numpy(), messages["batch"].to_numpy(), np.searchsorted(shared, bounds)
+    return pa.table(_messages(*addresses, keys=keys[shared], counts=totals[shared], holders=holders[shared]))
 
 
 def _profiles(messages: pa.Table, threshold: Fraction, subset_size: int) -> pa.Table:
     messages = messages.take(pc.sort_indices(messages["bucket"]))
     roster, answers = messages[:1], messages[1:]
-    documents = np.frombuffer(roster["documents"][0].as_py(), _DOCUMENT)
-    _, roster_counts, roster_holders = _entries(roster)
+    documents = _unpacked(roster, "documents").values.view(_DOCUMENT)
+    roster_counts, roster_holders = (_unpacked(roster, name).values for name in ("counts", "holders"))
 
-    short_keys, totals, holders = _entries(answers)
+    short_keys = _unpacked(answers, "keys")
+    totals, holders = (_unpacked(answers, name).values for name in ("counts", "holders"))
     keys = np.repeat(answers["bucket"].to_numpy(), short_keys.sizes) << 32 | short_keys.values
     repeats = np.ones(len(keys), np.int64)
     repeats[holders == _SEVERAL] = roster_counts
@@ -129,19 +156,14 @@ def _profiles(messages: pa.Table, threshold: Fraction, subset_size: int) -> pa.T
     )
 
 
-def _messages(buckets: np.ndarray, batches: np.ndarray, bounds: np.ndarray, *entries: np.ndarray) -> pa.RecordBatch:
-    packed = [Ragged(values, bounds).to_binary() for values in entries]
-    return _message_batch(buckets, batches, *packed, pa.nulls(len(buckets), pa.binary()))
-
+def _messages(buckets, batches, bounds: np.ndarray | None, **contents: np.ndarray) -> pa.RecordBatch:
+    """Messages that share out some arrays at ``bounds``, or else one message with all of each."""
+    packed = dict.fromkeys(_PACKED, pa.nulls(len(buckets), pa.binary()))
+    for name, values in contents.items():
+        packed[name] = Ragged(values, np.array([0, len(values)]) if bounds is None else bounds).to_binary()
+    return pa.record_batch({"bucket": buckets, "batch": batches, **packed})
 
-def _message_batch(*columns) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), names=["bucket", "batch", "keys", "counts", "holders", "documents"])
 
-
-def _entries(messages: pa.Table) -> tuple[Ragged, np.ndarray, np.ndarray]:
-    keys, counts, holders = (Ragged.of_bytes(messages[name].combine_chunks()) for name in ("keys", "counts", "holders"))
-    return (
-        Ragged(keys.values.view(np.uint32), keys.bounds // 4),
-        counts.values.view(np.uint32),
-        holders.values.view(np.uint16),
-    )
+def _unpacked(messages: pa.Table, name: str) -> Ragged:
+    data, kind = Ragged.of_bytes(messages[name].combine_chunks()), np.dtype(_PACKED[name])
+    return Ragged(data.values.view(kind), data.bounds // kind.itemsize)
