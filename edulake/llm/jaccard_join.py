@@ -29,8 +29,8 @@ from edulake.scratch import materialize
 log = logging.getLogger(__name__)
 
 _SUBSET_SIZE = 2
-# Shuffling one entry takes about as long as scanning this many.
-_ENTRY_COST = 4
+# Shuffling and joining one entry takes microseconds, about as long as scanning past this many.
+_ENTRY_COST = 256
 # A long list is scanned by several tasks, each holding about this many of its members.
 _TILE_MEMBERS = 256
 _BITMAP_WORDS = 16
