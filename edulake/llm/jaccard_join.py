@@ -181,17 +181,19 @@ def _pairs_left_apart(members: DataFrame, to_centres: DataFrame, sets: DataFrame
     """
     hubs = to_centres.groupBy(F.col("a").alias("id")).agg(F.max_by("b", F.struct("length", "b")).alias("hub"))
     known = sets.join(hubs, "id", "left").select("id", "bitmap", F.coalesce("hub", "id").alias("hub"))
+    tiles, is_centre = F.ceil(F.col("length") / _TILE_MEMBERS), F.col("id") == F.col("centre.id")
+    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
+    main_hubs = members.where(is_centre).join(hubs, "id").select("key", every_tile, F.col("hub").alias("main_hub"))
     members = (
-        members.withColumn("centre", F.col("centre.id"))
-        .where(F.col("id") != F.col("centre"))
-        .join(hubs.toDF("centre", "main_hub"), "centre")
+        members.where(~is_centre)
         .join(known, "id")
-        .withColumns({"is_apart": F.col("hub") != F.col("main_hub"), "tiles": F.ceil(F.col("length") / _TILE_MEMBERS)})
+        .withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
+        .join(main_hubs, ["key", "tile"])
+        .withColumn("is_apart", F.col("hub") != F.col("main_hub"))
     )
     member = F.struct("id", "size", "missed", "bitmap", "hub", "is_apart")
-    scanned = members.select("key", F.pmod(F.xxhash64("id"), "tiles").alias("tile"), member.alias("other"))
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
-    scanning = members.where("is_apart").select("key", every_tile.alias("tile"), member.alias("one"))
+    scanned = members.select("key", "tile", member.alias("other"))
+    scanning = members.where("is_apart").select("key", every_tile, member.alias("one"))
 
     one, other = F.col("one"), F.col("other")
     sizes = one["size"] + other["size"]
