@@ -32,24 +32,25 @@ def drop_repeated_lines(docs: DataFrame, *, min_length: int = 40, min_documents:
         .agg(F.count_distinct("doc_id").alias("documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("documents") >= min_documents)
     )
-    dropped = (
+    # Longer than any name in ``docs``, so that they hide none.
+    split, dropped, kept = (name.rjust(len(max(docs.columns, key=len)) + 8, "_") for name in ("split", "drop", "keep"))
+    losses = (
         lookup(lines, repeated, ["hash"])
         .where(F.col("doc_id") != F.col("keeper"))
         .groupBy("doc_id")
-        .agg(F.collect_set("position").alias("dropped"))
+        .agg(F.collect_set("position").alias(dropped))
     )
 
-    rows = docs.select("doc_id", F.struct("*").alias("row")).join(dropped, "doc_id", "left")
-    rows = with_costly_column(rows, "lines", _lines(F.col("row.text")))
-    positions = F.sequence(F.lit(0), F.size("lines") - 1)
-    rows = with_costly_column(rows, "kept", F.array_except(positions, F.coalesce("dropped", F.array())))
-    cleaned = (
-        F.col("row")
-        .withField("text", F.array_join(F.transform("kept", lambda position: F.col("lines")[position]), "\n"))
-        .withField("n_lines", F.size("lines").cast("long"))
-        .withField("n_dropped", (F.size("lines") - F.size("kept")).cast("long"))
-    )
-    return rows.select(cleaned.alias("row")).select("row.*")
+    rows = docs.join(losses, "doc_id", "left").select(docs["*"], dropped)
+    rows = with_costly_column(rows, split, _lines(F.col("text")))
+    positions = F.sequence(F.lit(0), F.size(split) - 1)
+    rows = with_costly_column(rows, kept, F.array_except(positions, F.coalesce(dropped, F.array())))
+    results = {
+        "text": F.array_join(F.transform(kept, lambda position: F.col(split)[position]), "\n"),
+        "n_lines": F.size(split).cast("long"),
+        "n_dropped": (F.size(split) - F.size(kept)).cast("long"),
+    }
+    return rows.withColumns(results).drop(split, dropped, kept)
 
 
 def _lines(text: Column) -> Column:
