@@ -14,7 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from edulake.functions.json_values import ANY_OBJECT, element_texts, is_string, read_as
+from edulake.functions.json_numbers import protect_numbers, restore_numbers
+from edulake.functions.json_values import ANY_OBJECT, element_texts, is_nested, looks_nested, read_as
 from edulake.functions.values import well_formed
 
 RecordSchema = Mapping[str, "str | RecordSchema | list[RecordSchema]"]
@@ -25,10 +26,6 @@ def text_record_type(schema: RecordSchema) -> str:
     return f"struct<{', '.join(f'`{name}`: string' for name in schema)}>"
 
 
-def _looks_nested(text: Column) -> Column:
-    return text.startswith("[") | text.startswith("{")
-
-
 def raw_records(as_texts: Column, as_variants: Column, schema: RecordSchema) -> Column:
     """Pair an array of records read as :func:`text_record_type` with the same array read as variants.
 
@@ -38,7 +35,7 @@ def raw_records(as_texts: Column, as_variants: Column, schema: RecordSchema) ->
     doubtful = [name for name, declared in schema.items() if declared == "string" or not isinstance(declared, str)]
 
     def needs_variant(texts: Column) -> Column:
-        return F.array_contains(F.array(F.lit(False), *[_looks_nested(texts[name]) for name in doubtful]), True)
+        return F.array_contains(F.array(F.lit(False), *[looks_nested(texts[name]) for name in doubtful]), True)
 
     variants = F.when(F.exists(as_texts, needs_variant), as_variants).otherwise(F.array())
     return F.arrays_zip(as_texts.alias("texts"), variants.alias("variant"))
@@ -51,7 +48,7 @@ def typed_fields(raw_record: Column, schema: RecordSchema) -> list[Column]:
 
 def _typed_fields(texts: Column, variant: Column, schema: RecordSchema) -> list[Column]:
     return [
-        _typed(texts[name], F.try_variant_get(variant, f"$.{name}", "variant"), declared).alias(name)
+        _typed(restore_numbers(texts[name]), F.try_variant_get(variant, f"$.{name}", "variant"), declared).alias(name)
         for name, declared in schema.items()
     ]
 
@@ -61,8 +58,8 @@ def _typed(text: Column, variant: Column, declared: "str | RecordSchema | list[R
         elements = read_as(variant, "array<variant>")
         return F.zip_with(elements, element_texts(text), lambda item, item_text: _typed(item_text, item, declared[0]))
     if isinstance(declared, Mapping):
-        json_object = F.when(read_as(variant, ANY_OBJECT).isNotNull(), text)
+        json_object = F.when(read_as(variant, ANY_OBJECT).isNotNull(), protect_numbers(text))
         return F.struct(*_typed_fields(F.from_json(json_object, text_record_type(declared)), variant, declared))
     if declared == "string":
-        return F.when(~_looks_nested(text) | is_string(variant), text)
+        return F.when(~is_nested(text, variant), text)
     return well_formed(text, declared)

@@ -10,10 +10,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from edulake.functions.json_numbers import STRING_PATTERN, may_lose_digits, protect_numbers, restore_numbers
+
 # The shapes of any JSON object and any array, for checks that don't need their contents.
 ANY_OBJECT = "struct<>"
 ANY_ARRAY = f"array<{ANY_OBJECT}>"
 
+_TEXTS = "map<string, string>"
+
 # JSON's kinds of value, by the first letters of the type that Spark gives a variant.
 _JSON_TYPES = {
     "STRI": "string",
@@ -26,6 +30,12 @@ _JSON_TYPES = {
     "OBJE": "object",
 }
 
+# A scalar or an opening bracket, with the comma and the name before it; or a closing bracket.
+_NAME = rf"\s*+,?\s*+({STRING_PATTERN})\s*+:"
+_TOKEN = rf'(?:{_NAME}|\s*+,?)\s*+(?:{STRING_PATTERN}|[^\s",:\[\]{{}}]++|[\[\]{{}}])'
+# Valid JSON never holds this character unescaped.
+_BETWEEN_TOKENS = "\x01"
+
 
 def read_as(value: Column, shape: str) -> Column:
     """A variant as ``shape``, with null for each part that is of another kind."""
@@ -70,8 +80,10 @@ def last_of_each_name(fields: Column) -> Column:
 
 
 def field_texts(json_object: Column) -> Column:
-    """An object's fields as a map: strings decoded, other values as their JSON, and JSON null as null."""
-    return last_of_each_name(F.from_json(json_object, "map<string, string>"))
+    """An object's fields as a map: strings decoded, other values as they were written, and JSON null as null."""
+    plain, protected = (F.from_json(text, _TEXTS) for text in (json_object, protect_numbers(json_object)))
+    exact = F.transform_values(protected, lambda _, text: restore_numbers(text))
+    return last_of_each_name(F.when(may_lose_digits(json_object), exact).otherwise(plain))
 
 
 def field_variants(json_object: Column) -> Column:
@@ -80,7 +92,40 @@ def field_variants(json_object: Column) -> Column:
 
 def element_texts(json_array: Column) -> Column:
     """Like :func:`field_texts`, for an array."""
-    return F.from_json(json_array, "array<string>")
+    return F.transform(F.from_json(protect_numbers(json_array), "array<string>"), restore_numbers)
+
+
+def looks_nested(text: Column) -> Column:
+    return text.startswith("[") | text.startswith("{")
+
+
+def is_nested(text: Column, value: Column) -> Column:
+    """Whether a value, given as text and as a variant, is an array or object. The variant is rarely needed."""
+    return F.when(looks_nested(text), ~is_string(value)).otherwise(False)
+
+
+def top_fields(json_object: Column) -> Column:
+    """An object's fields as an array, each with its ``name``, its ``text`` and whether it ``is_nested``."""
+
+    def described(entry: Column) -> Column:
+        name, text = entry["key"], entry["value"]
+        nested = is_nested(text, field_variants(json_object)[name])
+        return F.struct(name.alias("name"), text.alias("text"), nested.alias("is_nested"))
+
+    return F.transform(F.map_entries(field_texts(json_object)), described)
+
+
+def by_content(json_text: Column) -> Column:
+    """A text that is equal for JSON values that differ only in the order of their names and in white space."""
+    # Variants sort names. Everything outside ASCII is percent-encoded first, so that no character set can merge it.
+    in_ascii = F.url_decode(F.regexp_replace(F.url_encode(json_text), "%(25|[89A-F].)", "%25$1"))
+    return restore_numbers(F.to_json(F.parse_json(protect_numbers(in_ascii))))
+
+
+def filled_names(json_object: Column) -> Column:
+    """The names of an object's fields that are not null."""
+    fields = last_of_each_name(F.from_json(json_object, _TEXTS))
+    return F.map_keys(F.map_filter(fields, lambda _, text: text.isNotNull()))
 
 
 def string_fields(json_object: Column) -> Column:
@@ -95,17 +140,46 @@ def _quoted(text: Column) -> Column:
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
 
 
-def without_fields(json_object: Column, is_unwanted: Callable[[Column], Column]) -> Column:
-    """An object's JSON without the fields whose name is unwanted. The others keep their values and kinds."""
+def only_fields(json_object: Column, names: Column) -> Column:
+    """An object's JSON with only the top-level fields in an array of names. They keep their values and kinds."""
 
     def written(name: Column, text: Column, value: Column) -> Column:
         as_json = F.when(is_string(value), _quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
-        return F.when(~is_unwanted(name), F.concat(_quoted(name), F.lit(":"), as_json))
+        return F.when(F.array_contains(names, name), F.concat(_quoted(name), F.lit(":"), as_json))
 
     kept = F.map_values(F.map_zip_with(field_texts(json_object), field_variants(json_object), written))
-    rebuilt = F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
-    is_clean = ~F.exists(F.json_object_keys(json_object), is_unwanted)
-    return F.when(is_clean, json_object).otherwise(rebuilt)
+    return F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
+
+
+def without_fields(json_object: Column, is_unwanted: Callable[[Column], Column]) -> Column:
+    """An object's JSON without the fields, at any depth, whose name is unwanted. The rest stays letter for letter."""
+
+    def has_unwanted_name(token: Column) -> Column:
+        quoted = F.regexp_extract(token, rf"\A{_NAME}", 1)
+        decoded = F.get(F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>"), 0)
+        name = F.when(token.contains("\\"), decoded).otherwise(F.btrim(quoted, F.lit('"')))
+        return F.coalesce(is_unwanted(name), F.lit(False))
+
+    def advance(state: Column, token: Column) -> Column:
+        """``depth`` counts the open brackets of a value that is being left out."""
+        at, depth, dropped = state["at"], state["depth"], state["dropped"]
+        opens, closes = (token.endswith(one) | token.endswith(other) for one, other in ("[{", "]}"))
+        left_out = _progress(at + 1, depth + opens.cast("int") - closes.cast("int"), F.array_append(dropped, at))
+        return F.when((depth > 0) | has_unwanted_name(token), left_out).otherwise(_progress(at + 1, depth, dropped))
+
+    def cleaned(tokens: Column) -> Column:
+        dropped = F.aggregate(tokens, _progress(F.lit(0), F.lit(0), F.array().cast("array<int>")), advance)["dropped"]
+        kept = F.transform(F.array_except(F.sequence(F.lit(0), F.size(tokens) - 1), dropped), lambda at: tokens[at])
+        # A field that has become its object's first loses its comma.
+        return F.regexp_replace(F.array_join(kept, _BETWEEN_TOKENS), r"\x01(?:(?<=\{.)\s*+,)?", "")
+
+    tokens = F.regexp_extract_all(json_object, F.lit(_TOKEN), 0)
+    is_clean = (F.locate("{", json_object, 2) == 0) & ~F.exists(F.json_object_keys(json_object), is_unwanted)
+    return F.when(is_clean, json_object).otherwise(F.transform(F.array(tokens), cleaned)[0])
+
+
+def _progress(at: Column, depth: Column, dropped: Column) -> Column:
+    return F.struct(at.alias("at"), depth.alias("depth"), dropped.alias("dropped"))
 
 
 def with_json_field(json_object: Column, name: str, json_value: Column) -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# What any file system takes: printable ASCII that stays below 255 bytes when escaping triples it.
-_SAFE_FOLDER_NAME = r"\A[ -~]{1,80}\z"
+# Leaves room for the column's name within the 255 bytes that file systems allow.
+_LONGEST_FOLDER_NAME = 200
 
 
 def file_stem(table: Column, predicate_text: Column) -> Column:
@@ -24,8 +24,14 @@ def published_name(table: Column, label: Column) -> Column:
 
 
 def folder_name(name: Column) -> Column:
-    """A name from the data as it is, or a digest of it if a file system might refuse it."""
-    return F.when(name.rlike(_SAFE_FOLDER_NAME), name).otherwise(F.sha2(name, 256))
+    """A name from the data as any file system takes it: URL-encoded, with '~' for '%'.
+
+    That can be reversed. Only a name too long for a folder ends in '~~' and a digest instead, so
+    tables keep the full name in their rows as well.
+    """
+    escaped = F.translate(F.replace(F.url_encode(name), F.lit("*"), F.lit("%2A")), "%", "~")
+    shortened = F.concat(F.substring(escaped, 1, _LONGEST_FOLDER_NAME // 2), F.lit("~~"), F.sha2(name, 256))
+    return F.when(F.length(escaped) <= _LONGEST_FOLDER_NAME, escaped).otherwise(shortened)
 
 
 def is_sensitive(field_name: Column) -> Column:

@@ -2,36 +2,35 @@
 
 Cut a text in three, and two edits leave one part intact, nearly in its place (Li, Deng, Wang and
 Feng, "Pass-Join", VLDB 2011). So a text is compared only with those that share a part with it.
-Where very many texts share a part, they are linked by a second exact method that compares none.
+The texts of a common part are dealt out to many tasks.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edulake.operators.joins import lookup
 from edulake.scratch import materialize
 
 MAX_EDITS = 2
 _PARTS = MAX_EDITS + 1
 
-# Beyond this many texts with one part, listing their gap patterns is cheaper than comparing them.
-MAX_COMPARED_PER_PART = 256
+TEXTS_PER_TILE = 256
 
 
-def near_text_links(texts: DataFrame, *, max_compared_per_part: int = MAX_COMPARED_PER_PART) -> DataFrame:
-    """Links ``(a, b)`` between the ids of near texts, enough to connect every such pair.
+def near_text_links(texts: DataFrame, *, texts_per_tile: int = TEXTS_PER_TILE) -> DataFrame:
+    """Links ``(a, b)`` between the ids of all near texts.
 
     ``texts`` has one ``id`` for each distinct ``block`` and non-empty ``text``. Only texts of the
-    same block are linked.
+    same block are linked. A task holds about ``texts_per_tile`` of the texts that have one part.
     """
     own_parts = _with_part_keys(texts, [(0, part, 0) for part in range(_PARTS)])
     sought_parts = _with_part_keys(texts, _placements())
-    crowded = materialize(own_parts.groupBy("key").count().where(F.col("count") > max_compared_per_part))
-
-    compared = _compare(sought_parts, own_parts.join(crowded, "key", "left_anti"))
-    if crowded.isEmpty():
-        return compared
-    in_crowds = sought_parts.join(crowded, "key", "left_semi").drop("key").distinct()
-    return compared.union(_link_by_gap_patterns(in_crowds))
+    tiles = materialize(own_parts.groupBy("key").agg(F.ceil(F.count("*") / texts_per_tile).alias("tiles")))
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))
+    return _compare(
+        lookup(sought_parts, tiles, ["key"]).withColumn("tile", every_tile),
+        lookup(own_parts, tiles, ["key"]).withColumn("tile", F.pmod(F.xxhash64("id"), "tiles")),
+    )
 
 
 def _placements() -> list[tuple[int, int, int]]:
@@ -62,40 +61,7 @@ def _compare(sought_parts: DataFrame, own_parts: DataFrame) -> DataFrame:
     in_one_order = (F.length("text") > F.length("other_text")) | (F.col("id") > F.col("other_id"))
     is_near = F.levenshtein("text", "other_text", MAX_EDITS) >= 0
     return (
-        sought_parts.join(others, "key")
+        sought_parts.join(others, ["key", "tile"])
         .where((F.col("block") == F.col("other_block")) & in_one_order & is_near)
         .select(F.col("id").alias("a"), F.col("other_id").alias("b"))
     )
-
-
-def _link_by_gap_patterns(texts: DataFrame) -> DataFrame:
-    """Link each text to the first one that shares a pattern with it.
-
-    A pattern is a text with two gaps, each standing for one character or none. Two texts are near
-    exactly if they share one, so all texts of a pattern are near each other. Gaps are numbered
-    along the text: even ones lie between characters, odd ones on a character.
-    """
-
-    def start_of(gap: str) -> Column:
-        return F.shiftright(gap, 1)
-
-    def end_of(gap: str) -> Column:
-        return F.shiftright(F.col(gap) + 1, 1)
-
-    def piece(start: Column, end: Column) -> Column:
-        return F.substr("text", start + 1, end - start)
-
-    last_gap = F.length("text") * 2
-    pattern = {
-        "before": piece(F.lit(0), start_of("first")),
-        "between": piece(end_of("first"), start_of("second")),
-        "after": piece(end_of("second"), F.length("text")),
-    }
-    return (
-        texts.withColumn("first", F.explode(F.sequence(F.lit(0), last_gap)))
-        .repartition("id", "first")
-        .withColumn("second", F.explode(F.sequence(end_of("first") * 2, last_gap)))
-        .withColumns(pattern)
-        .select(F.col("id").alias("a"), F.min("id").over(Window.partitionBy("block", *pattern)).alias("b"))
-        .where(F.col("a") != F.col("b"))
-    )

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edulake.session import shuffle_partitions
+
 # Rows in one page of an extract.
 PAGE_SIZE = 1000
 
@@ -22,7 +24,7 @@ def with_page_number(rows: DataFrame, unique_key: str, page_size: int = PAGE_SIZ
     """
     if page_size < 1:
         raise ValueError("A page holds at least one row")
-    buckets = _BUCKETS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = _BUCKETS_PER_TASK * shuffle_partitions(rows.sparkSession)
     rows = rows.withColumn("bucket", F.pmod(F.xxhash64(unique_key), F.lit(buckets)))
 
     # One row per bucket, whatever the size of the table: small enough for one task and a broadcast.

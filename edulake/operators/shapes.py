@@ -1,115 +1,132 @@
 """Finding the shape of JSON records that come without a schema.
 
 Spark counts, one level of nesting at a time, what kinds of value each field holds in all records.
-Only those counts are collected, and they are bounded by the limits below.
+Only those counts are collected: one row for each column of the tables that will be made.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from edulake.functions.json_values import ANY_ARRAY, ANY_OBJECT, element_texts, field_texts, parse_whole
 from edulake.functions.values import well_formed
+from edulake.scratch import materialize
 
 OBJECT, ARRAY, TEXT = "object", "array", "string"
+# An object whose names are data, such as ids, and whose values are thus like an array's elements.
+KEYED = "keyed"
 
 # An array's elements are treated as its one field of this name.
 ELEMENT = "value"
 
-# Each level keeps a group's commonest fields, so that ids used as names cannot flood a schema.
-MAX_FIELDS_PER_LEVEL = 500
-MAX_DEPTH = 10
-
 # From the narrowest to the widest. Whatever fits none of them is text.
 _SCALAR_TYPES = ("boolean", "bigint", "double", "date", "timestamp")
 _KINDS = (OBJECT, ARRAY, *_SCALAR_TYPES)
 _PATH_SEPARATOR = "\N{INFORMATION SEPARATOR ONE}"
 
+# A double holds any number of up to 15 digits whose exponent is moderate.
+_FEW_DIGITS = r"\A-?(?!0[0-9])(?:[0-9]{1,15}|(?=[0-9.]{3,16}(?![0-9.]))[0-9]+\.[0-9]+)(?:[eE][-+]?[0-9]{1,2})?\z"
+
 
 @dataclass
 class Shape:
-    """What a field holds: an object, an array or a scalar type, and the fields nested in it."""
+    """What the field at a ``path`` holds: an object, an array or a scalar type, and the fields nested in it."""
 
     kind: str
+    path: str = ""
     fields: dict[str, "Shape"] = field(default_factory=dict)
 
+    def path_to(self, name: str) -> str:
+        """Like 'issued.date' in an object and 'actions[]' in an array."""
+        if self.kind != OBJECT:
+            return f"{self.path}[]"
+        return f"{self.path}.{name}" if self.path else name
+
 
 def as_kind(text: Column, kind: str) -> Column:
-    """A value's text as a scalar type, or unchanged for an object or array; null if it is not of that kind."""
-    if kind not in (OBJECT, ARRAY):
-        return well_formed(text, kind)
-    opening, shape = ("{", ANY_OBJECT) if kind == OBJECT else ("[", ANY_ARRAY)
-    return F.when(text.startswith(opening) & parse_whole(text, shape).isNotNull(), text)
+    """A value's text as a scalar type, or unchanged for an object or array; null if it is not of that kind.
+
+    A number fits only a type that loses nothing of it: no digit, and no leading zero of a code.
+    """
+    if kind in (OBJECT, KEYED, ARRAY):
+        opening, shape = ("[", ANY_ARRAY) if kind == ARRAY else ("{", ANY_OBJECT)
+        return F.when(text.startswith(opening) & parse_whole(text, shape).isNotNull(), text)
+    value = well_formed(text, kind)
+    if kind == "bigint":
+        return F.when(value.cast("string") == text, value)
+    if kind == "double":
+        return F.when(text.rlike(_FEW_DIGITS) | (value.cast("string") == text), value)
+    return value
 
 
 def discover_shapes(
-    records: DataFrame, groups: Sequence[int], *, agreement: float = 0.95, max_fields: int = MAX_FIELDS_PER_LEVEL
+    records: DataFrame, sources: Sequence[str], *, keyed_objects: Collection[str] = (), agreement: float = 0.95
 ) -> list[Shape]:
-    """The shape of the JSON objects in ``record``, for each of some values of the column ``group``.
+    """The shape of the JSON objects in ``record`` for each of the ``sources``, which the column ``group`` numbers.
 
-    A field gets the narrowest kind that the share ``agreement`` of its values fit.
+    A field gets the narrowest kind that the share ``agreement`` of its values fit. All fields are
+    found, at any depth. ``keyed_objects`` names the objects whose names are data, like 'users.roles'.
     """
-    tops = {str(group): Shape(OBJECT) for group in groups}
+    tops = [Shape(OBJECT) for _ in sources]
     values = records.select("group", F.col("group").cast("string").alias("path"), F.col("record").alias("value"))
-    parents = tops
-    for _ in range(MAX_DEPTH):
-        if not parents:
-            break
+    parents = {str(group): shape for group, shape in enumerate(tops)}
+    while parents:
         values, nested = _fields_inside(values, parents), {}
-        for counts in _count_kinds(values, max_fields):
-            shape = parents[counts.parent].fields[counts.name] = Shape(_agreed_kind(counts, agreement))
-            if shape.kind in (OBJECT, ARRAY):
-                nested[counts.parent + _PATH_SEPARATOR + counts.name] = shape
-        parents = nested
-    return list(tops.values())
+        for counts in _count_kinds(values):
+            parent, kind = parents[counts.parent], _agreed_kind(counts, agreement)
+            path = parent.path_to(counts.name)
+            is_keyed = kind == OBJECT and f"{sources[counts.group]}.{path}" in keyed_objects
+            parent.fields[counts.name] = Shape(KEYED if is_keyed else kind, path)
+            if kind in (OBJECT, ARRAY):
+                nested[counts.parent + _PATH_SEPARATOR + counts.name] = parent.fields[counts.name]
+        if parents := nested:
+            values = materialize(_values_at(values, parents))
+    return tops
+
+
+def _holds(parents: dict[str, Shape], kind: str) -> Column:
+    return F.col("path").isin([path for path, shape in parents.items() if shape.kind == kind])
+
+
+def _values_at(values: DataFrame, parents: dict[str, Shape]) -> DataFrame:
+    """The objects and arrays at some paths."""
+    value, groups = F.col("value"), {int(path.partition(_PATH_SEPARATOR)[0]) for path in parents}
+    fitting = F.when(_holds(parents, ARRAY), as_kind(value, ARRAY)).otherwise(as_kind(value, OBJECT))
+    chosen = values.where(F.col("group").isin(groups) & F.col("path").isin(*parents))
+    return chosen.select("group", "path", fitting.alias("value"))
 
 
 def _fields_inside(values: DataFrame, parents: dict[str, Shape]) -> DataFrame:
     """One row for each field of the objects, and each element of the arrays, at some paths."""
 
-    def holds(kind: str) -> Column:
-        return F.col("path").isin([path for path, shape in parents.items() if shape.kind == kind])
-
     def as_field(element: Column) -> Column:
         return F.struct(F.lit(ELEMENT).alias("key"), element.alias("value"))
 
-    fields = F.map_entries(field_texts(as_kind(F.col("value"), OBJECT)))
-    elements = F.transform(element_texts(as_kind(F.col("value"), ARRAY)), as_field)
-    inside = F.inline(F.when(holds(OBJECT), fields).when(holds(ARRAY), elements))
-    return (
-        values.where(F.col("group").isin({int(path.partition(_PATH_SEPARATOR)[0]) for path in parents}))
-        .select("group", F.col("path").alias("parent"), inside.alias("name", "value"))
-        .withColumn("path", F.concat_ws(_PATH_SEPARATOR, "parent", "name"))
+    fields = field_texts(F.col("value"))
+    elements = F.when(_holds(parents, KEYED), F.map_values(fields)).otherwise(element_texts(F.col("value")))
+    inside = F.when(_holds(parents, OBJECT), F.map_entries(fields)).otherwise(F.transform(elements, as_field))
+    return values.select("group", F.col("path").alias("parent"), F.inline(inside).alias("name", "value")).withColumn(
+        "path", F.concat_ws(_PATH_SEPARATOR, "parent", "name")
     )
 
 
-def _kind_of(text: Column) -> Column:
-    """Null for an empty text, which says nothing about a field's type."""
-    # The first letter rules out most text. So does a leading zero, as in a code that a number would spoil.
-    kind = F.when(text == "", None).when(~text.rlike(r"\A(?!0[0-9]+\z)[-0-9tf{\[]"), TEXT)
-    for candidate in _KINDS:
-        kind = kind.when(as_kind(text, candidate).isNotNull(), candidate)
-    return kind.when(text.isNotNull(), TEXT)
-
-
-def _count_kinds(values: DataFrame, max_fields: int) -> list[Row]:
-    kind = F.col("kind")
-    commonest_first = Window.partitionBy("group").orderBy(F.desc("filled"), "parent", "name")
-    counts = (
-        values.withColumn("kind", _kind_of(F.col("value")))
-        .groupBy("group", "parent", "name")
-        .agg(F.count(kind).alias("filled"), *[F.count_if(kind == name).alias(name) for name in _KINDS])
-        .withColumn("rank", F.row_number().over(commonest_first))
-        .where(F.col("rank") <= max_fields)
-    )
-    return sorted(counts.collect())
+def _count_kinds(values: DataFrame) -> list[Row]:
+    """For each field, how many values fit each kind. An empty text says nothing about a field's type."""
+    value = F.col("value")
+    # The first letter rules out most kinds.
+    first_letters = {OBJECT: "{", ARRAY: "[", "boolean": "tf"}
+    fitting = [
+        F.count(F.when(F.substring(value, 1, 1).isin(*first_letters.get(kind, "-0123456789")), as_kind(value, kind)))
+        for kind in _KINDS
+    ]
+    counts = values.groupBy("group", "parent", "name").agg(F.count_if(value != ""), *fitting)
+    return sorted(counts.toDF("group", "parent", "name", "filled", *_KINDS).collect())
 
 
 def _agreed_kind(counts: Row, agreement: float) -> str:
     for kind in _KINDS:
-        fitting = counts[kind] + (counts["bigint"] if kind == "double" else 0)
-        if fitting and fitting >= agreement * counts.filled:
+        if counts[kind] and counts[kind] >= agreement * counts.filled:
             return kind
     return TEXT

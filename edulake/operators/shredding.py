@@ -5,34 +5,35 @@ that has no column, or does not fit it, is kept as text in the row's ``_unparsed
 """
 
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edulake.functions.json_values import element_texts, field_texts
-from edulake.operators.shapes import ARRAY, ELEMENT, OBJECT, Shape, as_kind
-
-_MAX_NAME_LENGTH = 100
+from edulake.operators.rows import with_costly_column
+from edulake.operators.shapes import ARRAY, ELEMENT, KEYED, OBJECT, Shape, as_kind
 
 
 @dataclass(frozen=True)
 class ShreddedTable:
+    """``paths`` says for ``_row_id`` and each value column where in the source's records it comes from."""
+
     name: str
     parent: str | None
     rows: DataFrame
-    value_columns: Sequence[str]
+    paths: Mapping[str, str]
 
 
 class Names:
     """Hands out plain lower-case names for tables or columns, never the same one twice."""
 
-    def __init__(self, reserved: Iterable[str] = ()):
-        self._taken = set(reserved)
+    def __init__(self, max_length: int | None = None):
+        self._taken, self._max_length = set(), max_length
 
     def take(self, wanted: str) -> str:
-        plain = re.sub(r"[^a-z0-9]+", "_", wanted.lower()).strip("_")[:_MAX_NAME_LENGTH] or "field"
+        plain = re.sub(r"[^a-z0-9]+", "_", wanted.lower()).strip("_")[: self._max_length] or "field"
         name, attempt = plain, 1
         while name in self._taken:
             attempt += 1
@@ -42,76 +43,72 @@ class Names:
 
 
 class _Columns:
-    """The typed columns, child arrays and left-over values of one table."""
+    """The typed columns, child collections and left-over values of one table."""
 
-    def __init__(self, reserved: Iterable[str]):
+    def __init__(self, records: DataFrame):
+        self.records = records
         self.typed: dict[str, Column] = {}
-        self.arrays: list[tuple[str, Column, Shape]] = []
+        self.paths: dict[str, str] = {}
+        self.collections: list[tuple[str, Column, Shape]] = []
         self.left_over: list[Column] = []
-        self._names = Names(reserved)
+        self._names = Names()
+
+    def parsed(self, value: Column) -> Column:
+        """Give the records a column with a parsed object or array, so that all its fields share one parse."""
+        name = f"_parsed_{len(self.records.columns)}"
+        self.records = with_costly_column(self.records, name, value)
+        return F.col(name)
 
     def add_fields(self, fields: Column, shape: Shape, prefix: str = "") -> None:
         """Take in a map of names to texts, and through it every object nested there."""
         taken_in = []
         for name, inner in shape.fields.items():
             # The fields of an array's objects need no prefix, since they have the table to themselves.
-            inner_prefix = "" if shape.kind == ARRAY else f"{prefix}{name}."
+            inner_prefix = f"{prefix}{name}." if shape.kind == OBJECT else ""
             value = self._add_field(F.try_element_at(fields, F.lit(name)), inner, prefix + name, inner_prefix)
             taken_in.append(F.when(value.isNotNull(), name))
 
-        def is_left_over(name: Column, value: Column) -> Column:
-            return value.isNotNull() & ~F.coalesce(name.isin(taken_in), F.lit(False))
-
-        def with_path(entry: Column) -> Column:
-            return F.struct(F.concat(F.lit(prefix), entry["key"]).alias("field"), entry["value"].alias("text"))
+        def with_path(name: Column) -> Column:
+            return F.struct(F.concat(F.lit(prefix), name).alias("field"), fields[name].alias("text"))
 
-        left_over = F.transform(F.map_entries(F.map_filter(fields, is_left_over)), with_path)
-        self.left_over.append(F.coalesce(left_over, F.array()))
+        left_over = F.transform(F.array_except(F.map_keys(fields), F.array(*taken_in)), with_path)
+        self.left_over.append(F.coalesce(F.filter(left_over, lambda entry: entry["text"].isNotNull()), F.array()))
 
     def _add_field(self, text: Column, shape: Shape, path: str, inner_prefix: str) -> Column:
         """Returns the value, which is null unless it is of the shape's kind."""
         value = as_kind(text, shape.kind)
+        if shape.kind not in (OBJECT, KEYED, ARRAY):
+            name = self._names.take(path)
+            self.typed[name], self.paths[name] = value, shape.path
+            return F.col(name)
+        inside = self.parsed(element_texts(value) if shape.kind == ARRAY else field_texts(value))
         if shape.kind == OBJECT:
-            self.add_fields(field_texts(value), shape, inner_prefix)
-        elif shape.kind == ARRAY:
-            self.arrays.append((path, element_texts(value), shape))
+            self.add_fields(inside, shape, inner_prefix)
         else:
-            name = self._names.take(path)
-            self.typed[name], value = value, F.col(name)
-        return value
+            self.collections.append((path, inside, shape))
+        return inside
 
 
 def shred(
-    records: DataFrame,
-    shape: Shape,
-    name: str,
-    table_names: Names,
-    *,
-    reserved_columns: Sequence[str] = (),
-    parent: str | None = None,
+    records: DataFrame, shape: Shape, name: str, table_names: Names, parent: str | None = None
 ) -> Iterator[ShreddedTable]:
-    """The table of ``records`` and, after it, those of all the arrays nested in them.
+    """The table of ``records`` and, after it, those of all the arrays and keyed objects nested in them.
 
     ``records`` has the JSON text ``record``, a unique text ``_row_id``, and tags whose names begin
-    with '_', which every child row repeats. A child row also has ``_parent_id`` and ``_position``.
+    with '_', which every child row repeats. A child row also has ``_parent_id`` and ``_position``,
+    and that of a keyed object its ``_key``.
     """
-    name = table_names.take(name)
-    tags = [column for column in records.columns if column != "record"]
-    fields = F.create_map(F.lit(ELEMENT), "record") if shape.kind == ARRAY else field_texts(F.col("record"))
-    records = records.select(*tags, fields.alias("_fields"))
-
-    columns = _Columns(reserved_columns)
-    columns.add_fields(F.col("_fields"), shape)
+    name, tags, columns = table_names.take(name), records.drop("record").columns, _Columns(records)
+    fields = field_texts(F.col("record")) if shape.kind == OBJECT else F.create_map(F.lit(ELEMENT), "record")
+    columns.add_fields(columns.parsed(fields), shape)
     unparsed = F.concat(*columns.left_over).alias("_unparsed")
-    rows = records.withColumns(columns.typed).select(*tags, *columns.typed, unparsed)
-    yield ShreddedTable(name, parent, rows, list(columns.typed))
-
-    for path, elements, array_shape in columns.arrays:
-        children = (
-            records.drop("_parent_id", "_position")
-            .select("*", F.posexplode(elements).alias("_position", "record"))
-            .withColumns({"_parent_id": F.col("_row_id"), "_row_id": F.concat_ws("/", "_row_id", "_position")})
-            .drop("_fields")
+    rows = columns.records.withColumns(columns.typed).select(*tags, *columns.typed, unparsed)
+    yield ShreddedTable(name, parent, rows, {"_row_id": shape.path, **columns.paths})
+
+    inherited = [tag for tag in tags if tag not in ("_parent_id", "_position", "_key")]
+    for path, elements, inner in columns.collections:
+        places = ("_position", "_key") if inner.kind == KEYED else ("_position",)
+        children = columns.records.select(*inherited, F.posexplode(elements).alias(*places, "record")).withColumns(
+            {"_parent_id": F.col("_row_id"), "_row_id": F.concat_ws("/", "_row_id", "_position")}
         )
-        child_name = f"{name}_{path}"
-        yield from shred(children, array_shape, child_name, table_names, reserved_columns=reserved_columns, parent=name)
+        yield from shred(children, inner, f"{name}_{path}", table_names, parent=name)

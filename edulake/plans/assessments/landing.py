@@ -14,9 +14,9 @@ from edulake.sources.assessment_files import (
     FILE,
     TABLES,
     label_files,
-    label_of_line,
     read_files,
     split_files,
+    with_line_labels,
 )
 from edulake.sources.warehouse import Warehouse
 
@@ -28,7 +28,7 @@ def bad_lines(split: DataFrame) -> DataFrame:
     return split.select(*FILE, "header", F.explode("bad").alias("line"))
 
 
-def _publish_files(files: DataFrame, published: DataFrame, lake: Lake) -> None:
+def _publish_files(slices: DataFrame, published: DataFrame, lake: Lake) -> None:
     """Write the files that are newer than their landed copy, and then note them as landed.
 
     Each keeps its own header and its good lines as they were, so no column is lost to a schema.
@@ -39,7 +39,7 @@ def _publish_files(files: DataFrame, published: DataFrame, lake: Lake) -> None:
         published = materialize(newer_than(published, landed.read(), _DATA_SET, "downloaded_at"))
         if published.isEmpty():
             return
-    texts = split_files(files.join(published, list(FILE))).select(
+    texts = slices.join(published, list(FILE)).select(
         "table_name",
         folder_name(F.col("term_label")).alias("term_label"),
         "district_id",
@@ -52,16 +52,14 @@ def _publish_files(files: DataFrame, published: DataFrame, lake: Lake) -> None:
 
 def _check_slices(labelled: DataFrame) -> DataFrame:
     label = F.col("term_label")
-    of_other_terms = F.filter("good", lambda line: ~label_of_line(line).eqNullSafe(label))
-    return split_files(labelled).select(
+    of_other_terms = F.filter("labels", lambda stated: ~stated.eqNullSafe(label))
+    return labelled.select(
         *FILE,
         label,
-        F.size("good").alias("good_lines"),
+        F.size("labels").alias("good_lines"),
         F.size("bad").alias("bad_lines"),
         F.when(label.isNotNull(), F.size(of_other_terms)).alias("other_term_lines"),
         "is_published",
-        "header",
-        "bad",
     )
 
 
@@ -92,14 +90,14 @@ def assessment_archive_landing(spark: SparkSession, source_dir: str, output_dir:
     """
     warehouse, lake = Warehouse(spark, source_dir), Lake(spark, output_dir)
     files = read_files(warehouse)
-    labels = materialize(label_files(files))
+    slices = materialize(with_line_labels(split_files(files)))
+    labels = materialize(label_files(files, slices))
+    checked = _check_slices(slices.join(labels, list(FILE)))
     archives = warehouse.table("assessment_files").select(*ARCHIVE).distinct()
-
-    def check() -> DataFrame:
-        checked = materialize(_check_slices(files.join(labels, list(FILE))))
-        lake.table("quarantine/assessment_lines").replace(bad_lines(checked))
-        lake.table("reports/assessment_archives").replace(_archive_problems(archives, checked))
-        return _describe_files(checked)
-
-    described, _ = run_together(spark, check, lambda: _publish_files(files, labels.where("is_published"), lake))
-    return described
+    run_together(
+        spark,
+        lambda: _publish_files(slices, labels.where("is_published"), lake),
+        lambda: lake.table("quarantine/assessment_lines").replace(bad_lines(slices)),
+        lambda: lake.table("reports/assessment_archives").replace(_archive_problems(archives, checked)),
+    )
+    return _describe_files(checked)

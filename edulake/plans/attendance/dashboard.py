@@ -66,7 +66,7 @@ def attendance_dashboard_refresh(
         lambda: release.draft(RANKING_TABLE, rank_students(current_student_totals(fact, inputs.students))),
     )
     notes = report_dates_without_quarter(release.read(SCHOOL.daily_table), refuse=require_quarters)
-    return union_all(_describe(name, rows) for name, rows in release.publish(notes).items())
+    return union_all(_describe(name, table.read()) for name, table in release.publish(notes).items())
 
 
 def _draft_rates(release: Release, fact: DataFrame, quarter_days: DataFrame) -> None:

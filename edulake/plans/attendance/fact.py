@@ -1,13 +1,14 @@
 """The scored student-day fact: one row per day on the roll and mark for that day."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.defaults import RUN_DATE
-from edulake.functions.scoring import score_sums, scores
-from edulake.operators.joins import lookup
+from edulake.functions.scoring import SCORES, score_sums, scores
+from edulake.operators.joins import broadcast_if_small, lookup
 from edulake.plans.attendance.inputs import AttendanceInputs
 from edulake.sinks.table import Lake
 
@@ -28,6 +29,7 @@ FACT_COLUMNS = (
     "absent",
 )
 STUDENT_DAY = ["studentid", "date"]
+STUDENT_DETAILS = ("student_number", "lastfirst", "home_room")
 
 
 def with_scores(rows: DataFrame) -> DataFrame:
@@ -38,10 +40,13 @@ def sum_scores(rows: DataFrame, *keys) -> DataFrame:
     return rows.groupBy(*keys).agg(*score_sums())
 
 
+def student_details(students: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return students.select(F.col("id").alias("studentid"), *columns)
+
+
 def with_student(rows: DataFrame, students: DataFrame) -> DataFrame:
     """Add the student's number, name and home room; null for a student without a record."""
-    details = students.select(F.col("id").alias("studentid"), "student_number", "lastfirst", "home_room")
-    return rows.join(details, "studentid", "left")
+    return rows.join(student_details(students, STUDENT_DETAILS), "studentid", "left")
 
 
 def with_school(rows: DataFrame, schools: DataFrame) -> DataFrame:
@@ -49,26 +54,47 @@ def with_school(rows: DataFrame, schools: DataFrame) -> DataFrame:
     return rows.join(schools, "schoolid")
 
 
-def build_fact(inputs: AttendanceInputs) -> DataFrame:
-    """The fact. A day with several marks has several rows, and a day without one counts as present."""
-    days = with_student(inputs.members.join(inputs.marks, STUDENT_DAY, "left"), inputs.students)
-    return with_scores(with_school(days, inputs.schools)).select(*FACT_COLUMNS)
+def _with_marked_days(members: DataFrame, days: DataFrame, details: DataFrame | None) -> DataFrame:
+    """Give each membership row what ``days`` has as ``marked`` for its student and day, and the student's details.
 
+    Both are first gathered into one row per student, with at most one entry per calendar day. So
+    membership, by far the largest table, is read once and meets a single join.
+    """
+    by_date = F.map_from_entries(F.collect_list(F.struct("date", "marked")))
+    students = days.groupBy("studentid").agg(by_date.alias("days"))
+    if details is not None:
+        students = students.join(details, "studentid", "full")
+    joined = lookup(members, students, ["studentid"], "left")
+    return joined.withColumn("marked", F.try_element_at("days", F.col("date"))).drop("days")
 
-def score_members(members: DataFrame, marks: DataFrame) -> DataFrame:
-    """Scored membership rows that add up to the same figures as the fact, for reports that only sum it.
 
-    Every row counts as a day present, and a day whose marks say otherwise gets a second row with
-    the difference. So the bulk is summed where it is read, and only the few corrections are
-    shuffled again after the join. Marks are summed before it, so repeats never multiply rows.
+def build_fact(inputs: AttendanceInputs, attributes: Sequence[str] = ()) -> DataFrame:
+    """The fact, with any further ``attributes`` of the students.
+
+    A day with several marks has several rows, and a day without one counts as present.
     """
-    unmarked = {"enrolled": F.lit(1), "present": F.lit(1.0), "absent": F.lit(0.0)}
-    corrections = (
-        sum_scores(with_scores(marks), *STUDENT_DAY)
-        .withColumns({name: F.col(name) - value for name, value in unmarked.items()})
-        .where((F.col("enrolled") != 0) | (F.col("present") != 0))
+    students = inputs.warehouse.table("students") if attributes else inputs.students
+    codes = inputs.marks.groupBy(*STUDENT_DAY, "att_code").count()
+    days = _with_marked_days(
+        with_school(inputs.members, broadcast_if_small(inputs.schools)),
+        codes.groupBy(*STUDENT_DAY).agg(F.collect_list(F.struct("att_code", "count")).alias("marked")),
+        student_details(students, [*STUDENT_DETAILS, *attributes]),
     )
-    return members.withColumns(unmarked).unionByName(lookup(members, corrections, STUDENT_DAY))
+    once_per_mark = F.explode(F.array_repeat("att_code", F.coalesce("count", F.lit(1)).cast("int")))
+    marks = days.select("*", F.inline_outer("marked")).withColumn("att_code", once_per_mark)
+    return with_scores(marks).select(*FACT_COLUMNS, *attributes)
+
+
+def score_members(members: DataFrame, marks: DataFrame, details: DataFrame | None = None) -> DataFrame:
+    """Scored membership rows that add up to the same figures as the fact, for reports that only sum it.
+
+    A day's marks are summed before the join, so repeats never multiply rows. ``details`` are
+    further columns by ``studentid``.
+    """
+    days = with_scores(marks).groupBy(*STUDENT_DAY).agg(F.struct(*score_sums()).alias("marked"))
+    unmarked = scores(F.lit(None).cast("string"))
+    scored = {name: F.coalesce(F.col("marked")[name], unmarked[name]) for name in SCORES}
+    return _with_marked_days(members, days, details).withColumns(scored).drop("marked")
 
 
 def attendance_fact(

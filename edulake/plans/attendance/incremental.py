@@ -1,7 +1,7 @@
 """Keeping stored daily school totals up to date as late marks arrive."""
 
 from collections.abc import Iterable, Mapping
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +12,10 @@ from edulake.functions.scoring import SCORES
 from edulake.plans.attendance.fact import score_members, sum_scores, with_school
 from edulake.plans.attendance.inputs import AttendanceInputs
 from edulake.plans.attendance.rates import SCHOOL, daily_totals
+from edulake.scratch import materialize
 from edulake.sinks.table import Lake
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-_APPLIED_BEFORE = "marks_applied_before"
+_APPLIED_MARKS = "applied_marks"
 _DAYS_THROUGH = "days_through"
 
 
@@ -35,12 +35,12 @@ class StoredSchoolTotals:
         notes = {**(notes or {}), _DAYS_THROUGH: inputs.run_date.isoformat()}
         if not self.table.exists:
             self.table.replace(self._totals(inputs.members, marks), notes=notes)
-        elif days := {*touched_days, *self._days_passed()}:
+        elif days := {*touched_days, *self.days_passed()}:
             due = is_one_of_days("date", days)
             totals = self._totals(inputs.members.where(due), marks.where(due))
             self.table.replace_partitions(totals, covering=[(day,) for day in days], notes=notes)
 
-    def _days_passed(self) -> list[str]:
+    def days_passed(self) -> list[str]:
         through, run_date = date.fromisoformat(self.table.notes[_DAYS_THROUGH]), self._inputs.run_date
         if run_date < through:
             raise ValueError(f"The totals already reach {through}, beyond the run date {run_date}")
@@ -63,6 +63,12 @@ def moved_totals(old: DataFrame, new: DataFrame) -> DataFrame:
     return old.join(new, keys, "full").where(~before.eqNullSafe(after))
 
 
+def _digests_by_day(marks: DataFrame) -> dict[str, str]:
+    """For each day, the number of its marks and a checksum of them that does not depend on their order."""
+    checksum = F.sum(F.xxhash64("studentid", "att_code").cast("decimal(38)"))
+    return dict(marks.groupBy(F.col("date").cast("string")).agg(F.concat_ws(":", F.count("*"), checksum)).collect())
+
+
 def attendance_incremental_refresh(
     spark: SparkSession,
     source_dir: str,
@@ -74,23 +80,19 @@ def attendance_incremental_refresh(
     """Bring the stored daily school totals up to date, and show which published figures moved.
 
     A first run stores the totals as they stood at ``first_built_at``. Every run then replaces only
-    the days that later marks touch. How far the marks are applied is published with those days,
-    so a stopped run is simply repeated.
+    the days whose marks are not those that it applied, whenever they claim to have arrived. A digest
+    of each day's applied marks is published with those days, so a stopped run is simply repeated.
     """
-    started_at = datetime.now(timezone.utc)
     inputs = AttendanceInputs(spark, source_dir, run_date)
     totals = StoredSchoolTotals(inputs, Lake(spark, output_dir), "daily_school_totals")
-    marks, arrived = inputs.mark_versions.where(F.col("date") <= run_date), F.col("synced_at")
+    marks = inputs.mark_versions.where(F.col("date") <= run_date)
     if not totals.table.exists:
-        totals.update(marks.where(arrived < first_built_at), (), {_APPLIED_BEFORE: first_built_at.isoformat()})
-    old = totals.table.read()
-
-    applied_before = datetime.fromisoformat(totals.table.notes[_APPLIED_BEFORE])
-    new_marks = marks.where(arrived >= applied_before)
-    newest_by_day = dict(new_marks.groupBy(F.col("date").cast("string")).agg(F.unix_micros(F.max(arrived))).collect())
-    if newest_by_day:
-        # An arrival time in the future must not hide the marks that arrive before it.
-        newest = timedelta(microseconds=max(newest_by_day.values()) + 1)
-        applied_before = _EPOCH + min(newest, started_at - _EPOCH)
-    totals.update(marks, newest_by_day, {_APPLIED_BEFORE: applied_before.isoformat()})
-    return moved_totals(old, totals.table.read())
+        early = marks.where(F.col("synced_at") < first_built_at)
+        totals.update(early, (), {_APPLIED_MARKS: _digests_by_day(early)})
+
+    applied, arrived = totals.table.notes[_APPLIED_MARKS], _digests_by_day(marks)
+    touched = {day for day, _ in applied.items() ^ arrived.items()}
+    is_due = is_one_of_days("date", {*touched, *totals.days_passed()})
+    old = materialize(totals.table.read().where(is_due))
+    totals.update(marks, touched, {_APPLIED_MARKS: arrived})
+    return moved_totals(old, totals.table.read().where(is_due))

@@ -163,8 +163,10 @@ def stage_dashboard_inputs(
     """
     warehouse, release = Warehouse(spark, source_dir), Release(Lake(spark, output_dir))
 
-    def stage(selection: Selection) -> DataFrame:
-        staged = release.draft(f"stage/{selection.destination}", selection.read(warehouse, min_yearid))
+    def stage(selection: Selection) -> None:
+        release.draft(f"stage/{selection.destination}", selection.read(warehouse, min_yearid))
+
+    def describe(selection: Selection, staged: DataFrame) -> DataFrame:
         filled_cells = sum(F.count(name) for name in staged.columns)
         return staged.select(
             F.lit(selection.destination).alias("table_name"),
@@ -173,9 +175,9 @@ def stage_dashboard_inputs(
             (F.count("*") * len(staged.columns) - filled_cells).alias("null_values"),
         )
 
-    described = union_all(map_together(spark, stage, selections))
-    release.publish()
-    return described
+    map_together(spark, stage, selections)
+    tables = release.publish()
+    return union_all(describe(each, tables[f"stage/{each.destination}"].read()) for each in selections)
 
 
 def stage_query(
@@ -184,4 +186,4 @@ def stage_query(
     """Stage the result of any Spark SQL query, in which input tables are written like ``{students}``."""
     warehouse = Warehouse(spark, source_dir)
     tables = {table: warehouse.table(table) for _, table, _, _ in Formatter().parse(sql) if table}
-    return Lake(spark, output_dir).table(f"stage/{name}").replace(spark.sql(sql, **tables)).read()
+    return Lake(spark, output_dir).table(f"stage/{name}").replace(warehouse.spark.sql(sql, **tables)).read()

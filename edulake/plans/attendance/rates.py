@@ -12,11 +12,18 @@ from edulake.defaults import RUN_DATE
 from edulake.functions.calendar import week_label, week_number, week_start
 from edulake.functions.scoring import SCORES, percent
 from edulake.operators.joins import lookup
-from edulake.plans.attendance.fact import score_members, sum_scores, with_school, with_student
+from edulake.plans.attendance.fact import (
+    FACT_COLUMNS,
+    build_fact,
+    score_members,
+    student_details,
+    sum_scores,
+    with_school,
+)
 from edulake.plans.attendance.inputs import AttendanceInputs
 from edulake.plans.attendance.quarters import quarter_of_each_day
 from edulake.scratch import materialize
-from edulake.sinks.table import Lake
+from edulake.sinks.table import Lake, Release
 
 logger = logging.getLogger(__name__)
 
@@ -54,9 +61,9 @@ def daily_totals(fact: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def summed_fact(inputs: AttendanceInputs, level: Level) -> DataFrame:
     """The fact summed by date, school and the level's keys, null keys included."""
-    rows = score_members(inputs.members, inputs.marks)
-    if not set(level.within_school) <= set(rows.columns):
-        rows = with_student(rows, inputs.students)
+    of_students = [key for key in level.within_school if key not in inputs.members.columns]
+    details = student_details(inputs.students, of_students) if of_students else None
+    rows = score_members(inputs.members, inputs.marks, details)
     return with_school(sum_scores(rows, "date", "schoolid", *level.within_school), inputs.schools)
 
 
@@ -157,9 +164,9 @@ def report_dates_without_quarter(rates: DataFrame, *, refuse: bool = False) -> d
 
 
 def publish_daily_rates(inputs: AttendanceInputs, level: Level, lake: Lake) -> DataFrame:
-    table = lake.table(level.daily_table)
-    draft = table.draft(build_rates(inputs, level))
-    return table.publish(draft, notes=report_dates_without_quarter(table.read(draft))).read()
+    release = Release(lake)
+    draft = release.draft(level.daily_table, build_rates(inputs, level))
+    return release.publish(report_dates_without_quarter(draft))[level.daily_table].read()
 
 
 def publish_to_date_rates(inputs: AttendanceInputs, level: Level, lake: Lake) -> DataFrame:
@@ -211,3 +218,32 @@ def to_date_rates_homeroom(
     """Publish the year-, quarter- and week-to-date attendance of each home room."""
     inputs = AttendanceInputs(spark, source_dir, run_date)
     return publish_to_date_rates(inputs, HOMEROOM, Lake(spark, output_dir))
+
+
+def rates_by_any_keys(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    keys: Sequence[str] = ("school_abbrev", "gender", "lunchstatus"),
+    run_date: date = RUN_DATE,
+    daily_table: str = "attend_date_by_keys",
+    to_date_table: str = "ada_weekly_by_keys",
+) -> DataFrame:
+    """Publish the daily and the to-date rate table for any groups within a school, and return the latter.
+
+    ``keys`` are ``school_abbrev`` and any columns of the fact or, failing that, of the students
+    table. Rows with a null key are left out. Other keys are refused before anything is written.
+    """
+    inputs, release = AttendanceInputs(spark, source_dir, run_date), Release(Lake(spark, output_dir))
+    known = {*FACT_COLUMNS, *inputs.warehouse.table("students").columns} - {"date", *SCORES}
+    if unknown := sorted(set(keys) - known):
+        raise ValueError(f"Attendance cannot be grouped by {', '.join(unknown)}")
+    if "school_abbrev" not in keys:
+        raise ValueError("The keys must include school_abbrev, since each school counts its own weeks")
+
+    keys = list(dict.fromkeys(keys))
+    totals = daily_totals(build_fact(inputs, [key for key in keys if key not in FACT_COLUMNS]), keys)
+    daily = release.draft(daily_table, with_rates(totals, keys, quarter_of_each_day(inputs.terms, run_date)))
+    release.draft(to_date_table, with_to_date_rates(daily, keys))
+    return release.publish(report_dates_without_quarter(daily))[to_date_table].read()

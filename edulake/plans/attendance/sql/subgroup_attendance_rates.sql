@@ -4,8 +4,7 @@ WITH totals AS (
         date, school_abbrev, lunchstatus,
         sum(enrolled)::BIGINT AS enrolled, sum(present) AS present, sum(absent) AS absent
     FROM attendance_fact
-    JOIN students ON students.id = studentid
-    WHERE lunchstatus IS NOT NULL
+    LEFT JOIN students ON students.id = studentid
     GROUP BY ALL
 ),
 whole_schools AS (SELECT date, school_abbrev, ytd_ada AS school_ytd_ada FROM to_date_rates_school)

@@ -10,14 +10,13 @@ from edulake.defaults import RUN_DATE
 from edulake.functions.calendar import week_label, week_number, week_start
 from edulake.functions.scoring import SCORES, percent, score_sums
 from edulake.operators.standings import with_standing
-from edulake.plans.attendance.fact import score_members, sum_scores, with_school, with_student
+from edulake.plans.attendance.fact import score_members, student_details, sum_scores, with_school, with_student
 from edulake.plans.attendance.inputs import AttendanceInputs
 from edulake.plans.attendance.rates import (
     GRADE,
     HOMEROOM,
     LEVELS,
     build_rates,
-    daily_totals,
     running_sum,
     summed_fact,
     with_to_date_rates,
@@ -126,17 +125,17 @@ def subgroup_attendance_rates(
 ) -> DataFrame:
     """Give the daily and year-to-date attendance of groups of students, next to their whole school's.
 
-    The groups are formed by any columns of the students table. ``ytd_gap`` is the group's rate
-    less the school's, in percentage points.
+    The groups are formed by any columns of the students table. Null is a group too, so that a
+    school's groups add up to it. ``ytd_gap`` is the group's rate less the school's, in percentage points.
     """
     inputs = AttendanceInputs(spark, source_dir, run_date)
-    traits = inputs.warehouse.table("students").select(F.col("id").alias("studentid"), *attributes)
-    members = score_members(inputs.members, inputs.marks).drop(*attributes).join(traits, "studentid", "left")
+    traits = student_details(inputs.warehouse.table("students"), attributes)
+    members = score_members(inputs.members.drop(*attributes), inputs.marks, traits)
     finest = materialize(with_school(sum_scores(members, "date", "schoolid", *attributes), inputs.schools))
 
     def with_ytd_rate(name: str, *keys: str) -> DataFrame:
         rate = F.try_divide(running_sum("present", *keys) * 100, running_sum("enrolled", *keys))
-        return daily_totals(finest, keys).withColumn(name, rate)
+        return sum_scores(finest.dropna(subset="school_abbrev"), "date", *keys).withColumn(name, rate)
 
     schools = with_ytd_rate("school_ytd_ada", "school_abbrev").drop(*SCORES)
     return (

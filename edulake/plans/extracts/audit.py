@@ -1,9 +1,12 @@
 """Checks of what the extract runs delivered."""
 
+from collections.abc import Sequence
+from datetime import datetime, timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edulake.defaults import SCHOOL_YEAR
+from edulake.defaults import FEED_CHECK_AT, SCHOOL_YEAR
 from edulake.functions.json_values import field_texts, string_fields
 from edulake.functions.names import is_sensitive
 from edulake.functions.predicates import SEPARATOR, compare, condition_parts
@@ -26,7 +29,7 @@ from edulake.sources.extract_pages import (
     with_announced_counts,
     with_current_flag,
 )
-from edulake.sources.extracts import scheduled_extracts
+from edulake.sources.extracts import Extract, scheduled_extracts
 from edulake.sources.warehouse import Warehouse
 
 _PAGES_PER_PIECE = 1000
@@ -73,18 +76,27 @@ def extract_run_audit(spark: SparkSession, source_dir: str, output_dir: str | No
     return with_current_flag(audit_runs(checked))
 
 
-def extract_coverage(spark: SparkSession, source_dir: str, *, school_year: int = SCHOOL_YEAR) -> DataFrame:
-    """Tell for each district and scheduled extract whether its landed data can be trusted.
+def extract_coverage(
+    spark: SparkSession,
+    source_dir: str,
+    *,
+    schedule: Sequence[Extract] = tuple(scheduled_extracts(SCHOOL_YEAR)),
+    checked_at: datetime = FEED_CHECK_AT,
+    max_age_hours: int = 48,
+) -> DataFrame:
+    """Tell for each district and extract, scheduled or merely run, whether its landed data can be trusted.
 
-    ``status`` is 'current' if the last run was complete, 'stale' if only an earlier one was,
-    'failing' if none was, and 'never_run' without any run.
+    ``status`` is 'never_run' without any run, 'failing' if none was complete, 'stale' if the last
+    one was not, 'overdue' if it is older than ``max_age_hours``, and otherwise 'current'.
     """
     warehouse = Warehouse(spark, source_dir)
-    schedule = [
+    entries = [
         F.struct(F.lit(extract.table).alias("source_table"), F.lit(extract.predicate).alias("query_expression"))
-        for extract in scheduled_extracts(school_year)
+        for extract in schedule
     ]
-    due = warehouse.table("extract_pages").select("district_id").distinct().select("*", F.inline(F.array(*schedule)))
+    listed = F.array_distinct(F.array(*entries)).cast("array<struct<source_table: string, query_expression: string>>")
+    districts = warehouse.table("extract_pages").select("district_id").distinct()
+    due = districts.select("*", F.inline(listed), F.lit(True).alias("is_scheduled"))
     attempts = (
         audit_runs(distinct_checked_pages(read_pages(warehouse)))
         .groupBy(*EXTRACT)
@@ -98,9 +110,11 @@ def extract_coverage(spark: SparkSession, source_dir: str, *, school_year: int =
         F.when(F.col("runs") == 0, "never_run")
         .when(F.col("last_complete_at").isNull(), "failing")
         .when(F.col("last_complete_at") < F.col("last_run_at"), "stale")
+        .when(F.col("last_complete_at") < checked_at - timedelta(hours=max_age_hours), "overdue")
         .otherwise("current")
     )
-    return due.join(attempts, list(EXTRACT), "left").fillna({"runs": 0}).withColumn("status", status)
+    extracts = due.join(attempts, list(EXTRACT), "full").fillna({"runs": 0, "is_scheduled": False})
+    return extracts.withColumn("status", status)
 
 
 def _conditions() -> Column:

@@ -12,15 +12,20 @@ from pyspark.sql import functions as F
 
 from edulake.concurrency import map_together
 from edulake.defaults import SCHOOL_YEAR
-from edulake.functions.calendar import FIRST_MONTH, TERMIDS_PER_YEAR, termid, yearid
+from edulake.functions.calendar import FIRST_MONTH, TERMIDS_PER_YEAR
+from edulake.functions.predicates import conditions_of
 from edulake.operators.paging import page_count
 from edulake.operators.rows import union_all
 from edulake.sinks.table import Lake
+from edulake.sources.extracts import Extract, terms_predicate, year_predicate
 from edulake.sources.warehouse import Warehouse
 
 # The end of the earliest year that a search by date reaches.
 EARLIEST_YEAR_END = date(2000, 7, 1)
 
+# The codes, besides term ids, that can be searched down to 0, and the step of each.
+_STEPS = {"yearid": 1, "assignmentcategoryassocid": 100_000}
+
 _FROM_LOW = "%1$s=ge=%2$s;%1$s=lt=%3$s"
 _UP_TO_HIGH = "%1$s=gt=%2$s;%1$s=le=%3$s"
 
@@ -75,9 +80,11 @@ class DateSearch:
 
     @property
     def upper_ends(self) -> Column:
-        day = F.col(self.key)
-        anniversary = F.add_months(F.lit(self.start), (F.year(day) - self.start.year) * 12)
-        end = F.when(day < anniversary, anniversary).otherwise(F.add_months(anniversary, 12))
+        # Counted from the first step on, since a leap day does not come back.
+        day, first_step = F.col(self.key), self.lower_end(F.lit(self.start))
+        anniversary = F.add_months(first_step, (F.year(day) - self.start.year + 1) * 12)
+        earlier_end = F.when(day < anniversary, anniversary).otherwise(F.add_months(anniversary, 12))
+        end = F.when(day >= first_step, self.start).otherwise(earlier_end)
         return F.when(end >= self.stop, F.array(end))
 
     def lower_end(self, high: Column) -> Column:
@@ -87,19 +94,33 @@ class DateSearch:
         return F.format_string(_FROM_LOW, F.lit(self.key), self.lower_end(high).cast("string"), high.cast("string"))
 
 
+def search_behind(extract: Extract) -> NumberSearch | DateSearch | None:
+    """The search for what lies before an extract, from its first condition; none if that field has no history."""
+    for condition in conditions_of(extract.predicate)[:1]:
+        key, start = condition.field_name, condition.bound
+        if isinstance(start, date):
+            return DateSearch(extract.table, key, start) if "date" in key else None
+        if key == "termid":
+            return NumberSearch(extract.table, key, start, -start, TERMIDS_PER_YEAR)
+        if key in _STEPS:
+            return NumberSearch(extract.table, key, start, 0, _STEPS[key])
+    return None
+
+
+def rows_by_range(rows: DataFrame, search: NumberSearch | DateSearch) -> DataFrame:
+    """The rows in reach of a search, once for each range that holds them, with its ``range_high``."""
+    return rows.where(search.reach).withColumn("range_high", F.explode(search.upper_ends))
+
+
 def back_fill(warehouse: Warehouse, lake: Lake, search: NumberSearch | DateSearch) -> DataFrame:
     """Land each range that holds rows and is not landed yet, and describe all landed ranges."""
     table = lake.table(f"history/{search.table}_by_{search.key}", partition_by=["range_high"], few_partitions=True)
     high = F.col("range_high")
-    missing = (
-        warehouse.table(search.table)
-        .where(search.reach)
-        .withColumn("range_high", F.explode(search.upper_ends))
-        .where(~high.cast("string").isin([landed for (landed,) in table.partitions]))
-    )
-    draft = table.draft(missing)
-    if draft.folders or not table.exists:
-        table.publish(draft, keep=table.folders)
+    found = rows_by_range(warehouse.table(search.table), search)
+    if not table.exists:
+        table.replace(found)
+    elif missing := table.partitions_of(found) - table.partitions_of(table.read()):
+        table.append(found.where(high.cast("string").isin([end for (end,) in missing])))
 
     return (
         table.read()
@@ -123,7 +144,7 @@ def history_backfill_by_term(
     """Back-fill the class seats and stored grades of earlier terms, dropped seats included."""
     warehouse, lake = Warehouse(spark, source_dir), Lake(spark, output_dir)
     searches = [
-        NumberSearch(table, "termid", termid(year), -termid(year), TERMIDS_PER_YEAR)
+        search_behind(Extract(table, terms_predicate(year)))
         for table, year in (("section_enrollments", school_year), ("stored_grades", school_year - 1))
     ]
     ranges = union_all(map_together(spark, lambda search: back_fill(warehouse, lake, search), searches))
@@ -136,8 +157,8 @@ def history_backfill_by_year(
     """Back-fill the attendance marks of earlier school years, found by year code and by date."""
     warehouse, lake = Warehouse(spark, source_dir), Lake(spark, output_dir)
     searches = [
-        NumberSearch("attendance", "yearid", yearid(school_year), 0, 1),
-        DateSearch("attendance", "att_date", date(school_year, FIRST_MONTH, 1)),
+        search_behind(Extract("attendance", predicate))
+        for predicate in (year_predicate(school_year), f"att_date=ge={date(school_year, FIRST_MONTH, 1)}")
     ]
     return union_all(
         ranges.select("key_column", "query_expression", "row_count", "pages")

@@ -10,7 +10,7 @@ from edulake.defaults import SCHOOL_YEAR
 from edulake.functions.names import file_stem
 from edulake.operators.paging import PAGE_SIZE, with_page_number
 from edulake.operators.rows import union_all
-from edulake.sinks.table import COMPRESSED_JSON, Lake
+from edulake.sinks.table import COMPRESSED_JSON, Lake, Release
 from edulake.sources.extracts import Extract, dropped_terms_predicate, terms_predicate
 from edulake.sources.warehouse import Warehouse
 
@@ -101,8 +101,8 @@ def stored_grades_extract(
 
     # A reader cannot split a gzip file, so none may grow without bound.
     file_format = COMPRESSED_JSON.with_rows_per_file(page_size * pages_per_file)
-    export = Lake(spark, output_dir).table("exports/stored_grades_pages", file_format=file_format)
-    draft, expected = run_together(spark, lambda: export.draft(paged), source.count)
-    if (written := export.read(draft).count()) != expected:
+    name, release = "exports/stored_grades_pages", Release(Lake(spark, output_dir))
+    draft, expected = run_together(spark, lambda: release.draft(name, paged, file_format=file_format), source.count)
+    if (written := draft.count()) != expected:
         raise RowCountMismatch(f"{written} of {expected} stored grades were written")
-    return export.publish(draft).read()
+    return release.publish()[name].read()

@@ -1,18 +1,19 @@
 """Landing the records of each extract's latest complete run."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.concurrency import run_together
 from edulake.defaults import SCHOOL_YEAR
-from edulake.functions.json_values import field_texts, without_fields
+from edulake.functions.json_values import filled_names, only_fields, without_fields
 from edulake.functions.names import file_stem, folder_name, is_sensitive
-from edulake.operators.rows import latest_per_key, newer_than
+from edulake.operators.rows import newer_than, with_costly_column
 from edulake.scratch import materialize
 from edulake.sinks.merge import replace_groups
-from edulake.sinks.table import COMPRESSED_JSON_RECORDS, Lake, Table
+from edulake.sinks.table import COMPRESSED_JSON_RECORDS, Lake, Release, Table
 from edulake.sinks.typed_tables import publish_typed_tables
 from edulake.sources.extract_pages import (
     EXTRACT,
@@ -40,81 +41,115 @@ MARK_FIELDS = {
     "att_comment": "string",
 }
 
-_DATA_SET = ["table", "district_id", "file_stem"]
+# The columns to land, by source table. A table without a list lands all.
+ColumnLists = Mapping[str, Sequence[str]]
 
 
 def _file_stem() -> Column:
     return file_stem(F.col("source_table"), F.col("query_expression"))
 
 
-def _with_folder(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"table": folder_name(F.col("source_table")), "file_stem": folder_name(_file_stem())})
+def data_sets(lake: Lake, name: str) -> Table:
+    """A table of compressed JSON records with a folder for each source table, district and exact predicate."""
+    return lake.table(name, partition_by=["table", "district_id", "predicate"], file_format=COMPRESSED_JSON_RECORDS)
 
 
-def _without_secrets(good_pages: DataFrame) -> DataFrame:
-    """One row per record, with all but its sensitive fields."""
-    return whole_records(good_pages).withColumn("record", without_fields(F.col("record"), is_sensitive))
+def with_folder(rows: DataFrame) -> DataFrame:
+    predicate = F.concat(F.lit("q"), folder_name(F.col("query_expression")))
+    return rows.withColumns({"table": folder_name(F.col("source_table")), "predicate": predicate})
 
 
-def _describe(runs: DataFrame, landed: DataFrame) -> DataFrame:
-    """Add to each run what its landed records hold."""
-    filled = F.map_keys(F.map_filter(field_texts(F.col("record")), lambda _, text: text.isNotNull()))
-    keys = [*_DATA_SET, "query_expression"]
+def requested_columns(column_lists: ColumnLists) -> Column:
+    """The list of a row's source table; null if it has none."""
+    lists = F.from_json(F.lit(json.dumps(dict(column_lists))), "map<string, array<string>>")
+    return F.try_element_at(lists, F.col("source_table"))
+
+
+def landable_records(good_pages: DataFrame, column_lists: ColumnLists | None = None) -> DataFrame:
+    """One row per record, with its requested fields but none that is sensitive."""
+    records, record = whole_records(good_pages), F.col("record")
+    if column_lists:
+        requested = requested_columns(column_lists)
+        chosen = F.when(requested.isNull(), record).otherwise(only_fields(record, requested))
+        records = with_costly_column(records, "record", chosen)
+    return with_costly_column(records, "record", without_fields(record, is_sensitive))
+
+
+def count_filled(records: DataFrame) -> DataFrame:
+    """For each run and ``column_name``, how many records have it among their ``filled`` names."""
     # Records are first counted by the set of fields that they fill, of which there are few.
-    contents = (
-        landed.groupBy(*keys, filled.alias("filled"))
+    return (
+        records.groupBy(*RUN, "filled")
         .count()
-        .select(*keys, "count", F.posexplode_outer("filled").alias("position", "field_name"))
-        .groupBy(*keys)
-        .agg(
-            F.sum(F.when(F.coalesce("position", F.lit(0)) == 0, F.col("count"))).alias("row_count"),
-            F.array_join(F.array_sort(F.collect_set("field_name")), ",").alias("field_names"),
-            F.sum(F.when(F.col("field_name").isNotNull(), F.col("count"))).alias("value_count"),
-        )
+        .select(*RUN, "count", F.explode("filled").alias("column_name"))
+        .groupBy(*RUN, "column_name")
+        .agg(F.sum("count").alias("filled"))
     )
-    return runs.join(contents, keys, "left").fillna({"row_count": 0, "field_names": "", "value_count": 0})
 
 
-def _land(pages: DataFrame, due: DataFrame, records: Table, landings: Table) -> None:
-    """Land some complete runs, and list them in ``landings`` only once that is done."""
-    due = _with_folder(due.select(*RUN, "pages_expected"))
-    data_sets = records.partitions_of(due)
-    if landings.exists:
-        if not data_sets:
-            return
-        # Predicates that reduce to the same file stem share a folder and are written together.
-        neighbours = landings.read().select(*due.columns).join(due, _DATA_SET, "left_semi")
-        due = materialize(latest_per_key(due.unionByName(neighbours), EXTRACT, ["run_at"]))
+def _describe(runs: DataFrame, records: DataFrame) -> DataFrame:
+    """Add to each run what its landed records hold."""
+    contents = count_filled(records).groupBy(*RUN).agg(
+        F.array_join(F.array_sort(F.collect_list("column_name")), ",").alias("field_names"),
+        F.sum("filled").alias("value_count"),
+    )
+    return runs.join(contents, list(RUN), "left").fillna({"field_names": "", "value_count": 0})
 
-    landing = _without_secrets(_with_folder(record_pages(pages, due)))
-    records.replace_partitions(landing.select(*_DATA_SET, "query_expression", "run_at", "record"), covering=data_sets)
-    replace_groups(landings, _describe(due, records.read_partitions(data_sets)), EXTRACT)
+
+def _land(pages: DataFrame, due: DataFrame, landings: Table, column_lists: ColumnLists) -> None:
+    """Replace the data sets of some complete runs, and their rows in the index ``landings``, in one release."""
+    if landings.exists and due.isEmpty():
+        return
+    table, release = data_sets(landings.lake, "extracts/daily"), Release(landings.lake)
+    records = landable_records(with_folder(record_pages(pages, due)), column_lists).drop("page_number", "position")
+    records = materialize(records.withColumn("filled", filled_names(F.col("record"))))
+
+    index = due.select(*RUN, F.col("records_received").alias("row_count"))
+    index = _describe(index, records).withColumn("list", requested_columns(column_lists))
+    emptied = ()
+    if landings.exists:
+        index = index.unionByName(landings.read().join(due, list(EXTRACT), "left_anti"))
+        emptied = table.partitions_of(with_folder(due.where(F.col("records_received") == 0)))
+    run_together(
+        pages.sparkSession,
+        lambda: release.replace_partitions(table, records.drop("filled"), emptied),
+        lambda: release.replace(landings, index),
+    )
+    release.publish()
 
 
 def daily_table_extract(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, extracts: Sequence[str] = ()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    extracts: Sequence[str] = (),
+    column_lists: ColumnLists | None = None,
 ) -> DataFrame:
     """Land the daily extracts as compressed JSON, one data set per table, district and predicate.
 
-    ``extracts`` picks some by table name or file stem; by default all are landed. Only runs newer
-    than the landed ones are parsed. Sensitive fields are left out. Incomplete runs are reported
-    and displace nothing. Returns one row per landed extract, with its numbers of records and
-    values and the names of its fields.
+    ``extracts`` picks some by table name or file stem; by default all are landed, with all their
+    fields unless ``column_lists`` names some. Only runs newer than the landed ones are parsed, or
+    all of a table whose list has changed. Sensitive fields are left out. Incomplete runs are
+    reported and displace nothing. Returns one row per landed extract, with its numbers of records
+    and values and the names of its fields.
     """
-    lake = Lake(spark, output_dir)
-    records = lake.table("extracts/daily", partition_by=_DATA_SET, file_format=COMPRESSED_JSON_RECORDS)
+    lake, column_lists = Lake(spark, output_dir), column_lists or {}
     landings, incomplete = lake.table("extracts/daily_landings"), lake.table("reports/incomplete_extract_runs")
 
     chosen = F.col("source_table") != INTRADAY_TABLE
     if extracts:
         chosen &= F.col("source_table").isin(*extracts) | _file_stem().isin(*extracts)
     pages = read_pages(Warehouse(spark, source_dir)).where(chosen)
-    new_pages = newer_than(pages, landings.read(), EXTRACT, "run_at") if landings.exists else pages
+    new_pages = pages
+    if landings.exists:
+        as_requested = landings.read().where(F.col("list").eqNullSafe(requested_columns(column_lists)))
+        new_pages = newer_than(pages, as_requested, EXTRACT, "run_at")
     runs = materialize(with_current_flag(audit_runs(distinct_checked_pages(new_pages))))
 
     run_together(
         spark,
-        lambda: _land(pages, runs.where("is_current"), records, landings),
+        lambda: _land(pages, runs.where("is_current"), landings, column_lists),
         lambda: replace_groups(incomplete, runs.where("NOT complete"), RUN, groups=runs),
     )
     columns = [*RUN, _file_stem().alias("file_stem"), "row_count", "field_names", "value_count"]
@@ -132,7 +167,7 @@ def typed_extract_tables(
     """
     pages = read_pages(Warehouse(spark, source_dir), *tables).where(F.col("source_table") != INTRADAY_TABLE)
     runs = current_runs(pages)
-    records = _without_secrets(record_pages(pages, runs)).select(
+    records = landable_records(record_pages(pages, runs)).select(
         F.col("source_table").alias("source"),
         F.concat_ws("/", "district_id", "query_expression", "page_number", "position").alias("_row_id"),
         *[F.col(tag).alias(f"_{tag}") for tag in ("district_id", "query_expression", "run_at")],
@@ -170,6 +205,7 @@ def intraday_attendance_extract(
         return table.replace(_marks(pages, current_runs(pages))).read()
 
     runs = current_runs(newer_than(pages, table.read(), ["district_id"], "run_at"))
-    if districts := table.partitions_of(runs):
-        table.replace_partitions(_marks(pages, runs), covering=districts)
+    if not runs.isEmpty():
+        emptied = table.partitions_of(runs.where(F.col("records_received") == 0))
+        table.replace_partitions(_marks(pages, runs), covering=emptied)
     return table.read()

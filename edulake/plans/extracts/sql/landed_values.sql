@@ -1,9 +1,4 @@
--- builds on: extract_records
-WITH fields AS (
-    SELECT district_id, source_table, query_expression, record, unnest(json_keys(record)) AS field_name
-    FROM extract_records
-    WHERE is_current
-)
-SELECT * EXCLUDE (record), json_extract_string(record, '/' || field_name) AS value
-FROM fields
-WHERE value IS NOT NULL AND NOT regexp_matches(lower(field_name), '^ssn$|password|pw$')
+-- builds on: extract_values
+SELECT district_id, source_table, query_expression, field_name, value
+FROM extract_values
+WHERE is_current AND NOT is_sensitive

@@ -62,7 +62,7 @@ def student_extract_load(spark: SparkSession, source_dir: str, output_dir: str |
         lambda: release.draft(_TABLE, accepted),
         lambda: release.draft(f"quarantine/{_TABLE}", checked.where(~is_accepted)),
     )
-    return release.publish()[_TABLE]
+    return release.publish()[_TABLE].read()
 
 
 def _spans_seen(pages: DataFrame, runs: DataFrame) -> DataFrame:

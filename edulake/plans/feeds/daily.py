@@ -1,6 +1,7 @@
 """Landing the daily feeds of all schools in tables that have one partition per day."""
 
 import json
+from collections.abc import Collection
 from datetime import date
 from functools import partial
 
@@ -12,6 +13,7 @@ from edulake.functions.calendar import is_one_of_days
 from edulake.scratch import materialize
 from edulake.sinks.table import Lake
 from edulake.sources.feed_payloads import (
+    PAYLOAD,
     current_pulls,
     first_pulls,
     payloads_of,
@@ -39,15 +41,18 @@ def within_days(first_day: date | None, last_day: date | None) -> Column:
     return within
 
 
-def tagged_records(payloads: DataFrame, feed: Feed, *, tag_deleted: bool = False) -> DataFrame:
+def tagged_records(
+    payloads: DataFrame, feed: Feed, *, tag_deleted: bool = False, keep_whole: bool = False
+) -> DataFrame:
     """The typed records of all schools' readable payloads, tagged with their day, pull and school.
 
     A feed with deletions also gets ``is_deleted``: 1, 0, or null where the school reports none.
-    Deleted records carry no school unless ``tag_deleted`` is set.
+    Deleted records carry no school unless ``tag_deleted`` is set. ``keep_whole`` adds the JSON ``record``.
     """
-    records = typed_records(payloads, feed.schema, with_deleted=feed.has_deletions)
+    records = typed_records(payloads, feed.schema, with_deleted=feed.has_deletions, keep_whole=keep_whole)
+    whole = ["record"] if keep_whole else []
     if not feed.has_deletions:
-        return records.select("feed_date", "pulled_at", "school_name", *feed.schema)
+        return records.select("feed_date", "pulled_at", "school_name", *feed.schema, *whole)
     deleted = F.col("deleted")
     return records.select(
         "feed_date",
@@ -55,6 +60,7 @@ def tagged_records(payloads: DataFrame, feed: Feed, *, tag_deleted: bool = False
         F.when(~deleted | tag_deleted, F.col("school_name")).alias("school_name"),
         *feed.schema,
         F.when(F.col("reports_deletions"), deleted.cast("int")).alias("is_deleted"),
+        *whole,
     )
 
 
@@ -68,9 +74,9 @@ class DailyLanding:
 
     The table's notes say which pull each day holds. They are published together with the days,
     ``days_per_step`` at a time, so a day that was cut short does not count as landed and a stop
-    loses at most one step. A day whose pull was still arriving is landed again.
-    Only pulls that could still change a day are parsed. Empty and failed pulls are never landed
-    and erase nothing.
+    loses at most one step. A day whose pull was still arriving is decided again, and withdrawn if
+    that pull has failed and it has no other. Only pulls that could still change a day are parsed.
+    Empty and failed pulls are never landed and erase nothing. Each stored row keeps its whole ``record``.
     """
 
     def __init__(
@@ -84,53 +90,58 @@ class DailyLanding:
     ):
         self._payloads = read_payloads(Warehouse(spark, source_dir), feed.name)
         self._table = Lake(spark, output_dir).table(f"feeds/{feed.name}", partition_by=["feed_date"])
-        self._records = partial(tagged_records, feed=feed, tag_deleted=tag_deleted)
+        self._records = partial(tagged_records, feed=feed, tag_deleted=tag_deleted, keep_whole=True)
         self._days_per_step = days_per_step
 
     def catch_up(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """Land the days that have never been landed, each from its first written pull."""
         days = within_days(first_day, last_day)
-        self._land(first_pulls(self._payloads.where(days & self._landed_at().isNull())))
-        return self._read(days)
+        grown = self._days_with_grown_pulls(days)
+        self._land(first_pulls(self._payloads.where(days & self._landed_at(grown).isNull())), grown)
+        return self.stored().where(days).drop("record")
 
     def refresh(self, first_day: date | None, last_day: date | None) -> DataFrame:
         """Land the days that have a written pull newer than what the table holds."""
         days = within_days(first_day, last_day)
-        newer = F.coalesce(F.unix_micros("pulled_at") > self._landed_at(), F.lit(True))
-        self._land(current_pulls(self._payloads.where(days & newer)))
-        return self._read(days)
+        grown = self._days_with_grown_pulls(days)
+        newer = F.coalesce(F.unix_micros("pulled_at") > self._landed_at(grown), F.lit(True))
+        self._land(current_pulls(self._payloads.where(days & newer)), grown)
+        return self.stored().where(days).drop("record")
+
+    def stored(self) -> DataFrame:
+        return self._table.read() if self._table.exists else self._records(self._payloads).limit(0)
 
     @property
     def _landed(self) -> dict[str, dict[str, int]]:
         return self._table.notes.get(_LANDED_PULLS, {})
 
-    def _landed_at(self) -> Column:
-        """The instant of the pull that a payload's day holds; null if none, or if that pull has grown since."""
+    def _days_with_grown_pulls(self, days: Column) -> set[str]:
         if not self._landed:
-            return _instant_of_day({})
+            return set()
         sizes = (
-            self._payloads.where(F.unix_micros("pulled_at") == _instant_of_day(self._landed))
+            self._payloads.where(days & (F.unix_micros("pulled_at") == _instant_of_day(self._landed)))
             .groupBy(F.col("feed_date").cast("string"))
             .agg(F.count_distinct("payload_id"))
         )
-        logged = dict(sizes.collect())  # one row per day
-        whole = {day: pull for day, pull in self._landed.items() if logged.get(day, 0) <= pull["payloads"]}
-        return _instant_of_day(whole)
+        return {day for day, size in sizes.collect() if size > self._landed[day]["payloads"]}
 
-    def _land(self, pulls: DataFrame) -> None:
-        pulls = materialize(pulls)  # one row per day
-        due = sorted(pulls.select(F.col("feed_date").cast("string"), F.unix_micros("pulled_at"), "payloads").collect())
+    def _landed_at(self, except_on: Collection[str]) -> Column:
+        """The instant of the pull that a payload's day holds; null if none."""
+        return _instant_of_day({day: pull for day, pull in self._landed.items() if day not in except_on})
+
+    def _land(self, pulls: DataFrame, in_doubt: Collection[str]) -> None:
+        """Land at most one pull per day. A day ``in_doubt`` that has none is withdrawn."""
+        chosen = pulls.select(F.col("feed_date").cast("string"), F.unix_micros("pulled_at"), "payloads").collect()
+        due = dict.fromkeys(in_doubt) | {day: {"at": at, "payloads": size} for day, at, size in chosen}
         for start in range(0, len(due), self._days_per_step):
-            step = {day: {"at": at, "payloads": size} for day, at, size in due[start : start + self._days_per_step]}
+            step = {day: due[day] for day in sorted(due)[start : start + self._days_per_step]}
+            is_chosen = is_one_of_days("feed_date", step) & (F.unix_micros("pulled_at") == _instant_of_day(step))
             self._table.replace_partitions(
-                self._records(payloads_of(self._payloads.where(is_one_of_days("feed_date", step)), pulls)),
+                self._records(self._payloads.where(is_chosen).dropDuplicates(list(PAYLOAD))),
                 covering=[(day,) for day in step],
-                notes={_LANDED_PULLS: self._landed | step},
+                notes={_LANDED_PULLS: {day: pull for day, pull in (self._landed | step).items() if pull}},
             )
 
-    def _read(self, days: Column) -> DataFrame:
-        return self._table.read().where(days) if self._table.exists else self._records(self._payloads).limit(0)
-
 
 def current_master_attendance(warehouse: Warehouse, first_day: date, last_day: date) -> DataFrame:
     """The master attendance records that a refresh would land, straight from the payloads."""

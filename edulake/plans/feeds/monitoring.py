@@ -69,7 +69,7 @@ def feed_missing_days(
         )
     )
     due = (
-        spark.range(1)
+        payloads.sparkSession.range(1)
         .select(F.explode(F.lit(sorted(set(feeds)))).alias("feed"))
         .withColumn("feed_date", each_day(F.lit(first_day), F.lit(yesterday)))
     )

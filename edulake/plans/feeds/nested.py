@@ -13,15 +13,21 @@ from edulake.sources.warehouse import Warehouse
 
 
 def nested_feed_tables(
-    spark: SparkSession, source_dir: str, output_dir: str | None = None, *, feeds: Sequence[str] = ()
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    *,
+    feeds: Sequence[str] = (),
+    keyed_objects: Sequence[str] = (),
 ) -> DataFrame:
     """Publish the current pulls of some feeds, or of all, as typed parent and child tables.
 
     The schemas follow the data: each run finds the fields and their types anew, so a field that
     appears mid-year becomes a column. Nested objects are flattened, and each array becomes a child
-    table whose ``_parent_id`` is its parent's ``_row_id``. A value that does not fit its column
+    table whose ``_parent_id`` is its parent's ``_row_id``. So does each of the ``keyed_objects``,
+    like 'users.roles', whose names are ids and not fields. A value that does not fit its column
     stays in the row's ``_unparsed``. Returns the catalog: one row per table and column, with its
-    type and how often it is filled.
+    source path, its type and how often it is filled.
     """
     payloads = read_payloads(Warehouse(spark, source_dir), *feeds)
     pulls = materialize(current_pulls(payloads))
@@ -32,4 +38,4 @@ def nested_feed_tables(
         "record",
     )
     found = sorted(row.feed for row in pulls.select("feed").distinct().collect())
-    return publish_typed_tables(records, found, Lake(spark, output_dir), "feed_tables")
+    return publish_typed_tables(records, found, Lake(spark, output_dir), "feed_tables", keyed_objects)

@@ -2,16 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.concurrency import map_together
 from edulake.functions.json_values import ANY_ARRAY, field_texts, field_variants, read_as
 from edulake.functions.values import well_formed
 from edulake.operators.rows import union_all
-from edulake.scratch import materialize
-from edulake.sinks.table import COMPRESSED_JSON_RECORDS, Lake
-from edulake.sources.feed_payloads import current_pulls, payloads_of, read_payloads, whole_records
+from edulake.sinks.table import COMPRESSED_JSON_RECORDS, Lake, Table
+from edulake.sources.feed_payloads import PAYLOAD, current_pulls, read_payloads, whole_records
 from edulake.sources.feeds import SNAPSHOT_FEEDS
 from edulake.sources.warehouse import Warehouse
 
@@ -37,6 +36,24 @@ def _describe(landed: DataFrame) -> DataFrame:
     )
 
 
+def _land(payloads: DataFrame, table: Table) -> None:
+    """Bring one feed's table to its current pull, parsing only the pulls that could be it."""
+
+    def instant(microseconds: int | None) -> Column:
+        return F.timestamp_micros(F.lit(microseconds).cast("bigint"))
+
+    pulled_at, has_grown = F.col("pulled_at"), False
+    if landed := table.notes.get(_LANDED_PULL):
+        landed_at, size = landed
+        has_grown = payloads.where(pulled_at == instant(landed_at)).select("payload_id").distinct().count() > size
+        payloads = payloads if has_grown else payloads.where(pulled_at > instant(landed_at))
+
+    current = current_pulls(payloads).select(F.unix_micros(pulled_at), "payloads").first()
+    if current or has_grown:
+        chosen = payloads.where(pulled_at == instant(current and current[0])).dropDuplicates(list(PAYLOAD))
+        table.replace(_tagged(chosen), notes={_LANDED_PULL: current})
+
+
 def snapshot_feed_landing(
     spark: SparkSession,
     source_dir: str,
@@ -47,24 +64,13 @@ def snapshot_feed_landing(
     """Land the current pull of each whole-table feed as compressed JSON, tagged by school.
 
     Each feed replaces its earlier landing as a whole, or keeps it if it has no newer written pull.
+    A landed pull that turns out to have failed gives way to the one before it, or to nothing.
     The feeds land independently: an error in one is raised only after the others are done.
     Returns one row per landed record, with its ids and its numbers of fields and of children.
     """
     lake = Lake(spark, output_dir)
     tables = {feed: lake.table(f"feeds/{feed}", file_format=COMPRESSED_JSON_RECORDS) for feed in feeds}
     payloads = read_payloads(Warehouse(spark, source_dir), *feeds).where(F.col("feed_date").isNull())
-    for feed, table in tables.items():
-        if table.exists:
-            landed_at = F.timestamp_micros(F.lit(table.notes[_LANDED_PULL][0]))
-            payloads = payloads.where((F.col("feed") != feed) | (F.col("pulled_at") >= landed_at))
-    pulls = materialize(current_pulls(payloads))  # one row per feed
-    current = {feed: pull for feed, *pull in pulls.select("feed", F.unix_micros("pulled_at"), "payloads").collect()}
-
-    def land(feed: str) -> None:
-        if current[feed] != tables[feed].notes.get(_LANDED_PULL):
-            records = _tagged(payloads_of(payloads.where(F.col("feed") == feed), pulls))
-            tables[feed].replace(records, notes={_LANDED_PULL: current[feed]})
-
-    map_together(spark, land, current.keys() & tables.keys())
+    map_together(spark, lambda feed: _land(payloads.where(F.col("feed") == feed), tables[feed]), tables)
     landed = [table.read() for table in tables.values() if table.exists]
     return _describe(union_all(landed or [_tagged(payloads).limit(0)]))

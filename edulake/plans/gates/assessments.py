@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edulake.operators.rows import newer_than
 from edulake.plans.assessments.results import current_results
 from edulake.plans.gates.state import GATE, advance_gates
 from edulake.scratch import materialize
@@ -47,7 +46,9 @@ def gated_assessment_refresh(spark: SparkSession, source_dir: str, output_dir: s
     gates = materialize(advance_gates(polls, state))
     changed = gates.where(F.col("last_refresh_at").isNotNull())
     if state.exists:
-        changed = materialize(newer_than(changed, state.read(), GATE, "last_refresh_at"))
+        # A late poll can also move a gate's last refresh back.
+        before = state.read().select(*GATE, F.col("last_refresh_at").alias("refreshed_before"))
+        changed = materialize(gates.join(before, list(GATE), "left").where("NOT last_refresh_at <=> refreshed_before"))
 
     if not state.exists or not changed.isEmpty():
         districts = changed.select("district_id", F.col("last_refresh_at").alias("refreshed_at"))

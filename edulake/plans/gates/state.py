@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from edulake.operators.joins import lookup
 from edulake.operators.sequences import with_previous_value
+from edulake.scratch import materialize
 from edulake.sinks.table import Lake, Table
 from edulake.sources.warehouse import Warehouse
 
@@ -38,8 +39,21 @@ def change_gate_decisions(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _resumable(stored: DataFrame, polls: DataFrame) -> DataFrame:
+    """The stored states that have seen every poll up to their last one."""
+    logged = (
+        lookup(polls, stored.select(*GATE, "last_poll"), GATE)
+        .groupBy(*GATE)
+        .agg(F.count_if(F.struct(*POLL_ORDER) <= F.col("last_poll")).alias("logged"))
+    )
+    has_missed = F.coalesce(F.col("logged") > F.col("polls"), F.lit(False))
+    return stored.join(logged, list(GATE), "left").where(~has_missed).drop("logged")
+
+
 def advance_gates(polls: DataFrame, state: Table) -> DataFrame:
-    """The state of every gate after the polls that are newer than its stored state.
+    """The state of every gate after all polls.
+
+    A gate goes on from its stored state, unless an earlier poll has come in since; then it is replayed.
 
     A reading is saved only when the downstream service was up, so a failed refresh is tried again.
     The value saved before a poll is thus the last reading taken with the service up, and no poll
@@ -47,9 +61,10 @@ def advance_gates(polls: DataFrame, state: Table) -> DataFrame:
     """
     reading, position = F.col("last_modified_time"), F.struct(*POLL_ORDER)
     polls = polls.distinct().withColumn("start_value", F.lit(NEVER_SAVED))
-    if state.exists:
+    stored = materialize(_resumable(state.read(), polls)) if state.exists else None
+    if stored is not None:
         polls = (
-            lookup(polls, state.read().select(*GATE, "saved_value", "last_poll"), GATE, "left")
+            lookup(polls, stored.select(*GATE, "saved_value", "last_poll"), GATE, "left")
             .where(F.col("last_poll").isNull() | (position > F.col("last_poll")))
             .withColumn("start_value", F.coalesce("saved_value", "start_value"))
         )
@@ -66,9 +81,10 @@ def advance_gates(polls: DataFrame, state: Table) -> DataFrame:
         F.when(refreshed, F.col("polled_at")).alias("last_refresh_at"),
         F.when(reading.isNotNull(), attempted & ~service_up).alias("pending"),
         position.alias("last_poll"),
+        F.lit(1).alias("polls"),
     )
-    if state.exists:
-        steps = steps.unionByName(state.read())
+    if stored is not None:
+        steps = steps.unionByName(stored)
 
     last_reading = F.when(F.col("pending").isNotNull(), F.col("last_poll"))
     return steps.groupBy(*GATE).agg(
@@ -78,6 +94,7 @@ def advance_gates(polls: DataFrame, state: Table) -> DataFrame:
         F.max("last_refresh_at").alias("last_refresh_at"),
         F.coalesce(F.max_by("pending", last_reading), F.lit(False)).alias("pending"),
         F.max("last_poll").alias("last_poll"),
+        F.sum("polls").alias("polls"),
     )
 
 
@@ -85,4 +102,4 @@ def change_gate_saved_state(spark: SparkSession, source_dir: str, output_dir: st
     """Advance the stored state of all gates, saving a new value only after a successful refresh."""
     state = Lake(spark, output_dir).table("gates/state")
     polls = Warehouse(spark, source_dir).table("table_polls")
-    return state.replace(advance_gates(polls, state)).read().drop("last_poll")
+    return state.replace(advance_gates(polls, state)).read().drop("last_poll", "polls")

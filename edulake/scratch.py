@@ -7,7 +7,6 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from edulake.session import runs_on_one_machine
 from edulake.storage import Folder
 
 _PREFIX = "edulake"
@@ -19,7 +18,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if not runs_on_one_machine(spark):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix=f"{_PREFIX}-"))
     return spark.sparkContext.getCheckpointDir()

@@ -1,4 +1,4 @@
-"""Spark settings that the jobs rely on."""
+"""Spark settings that the jobs rely on. They are the same on one machine and on a cluster."""
 
 from collections.abc import Mapping
 
@@ -18,63 +18,43 @@ TUNING = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Decide on a broadcast by the unpacked size: id and date columns compress very well.
     "spark.sql.sources.fileCompressionFactor": "8",
+    # Raw replies compress so well that even a small file is work for several tasks.
+    "spark.sql.files.openCostInBytes": "256k",
     # Keep one sketch per school or field in a hash table instead of sorting the input.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # A reply can be a megabyte of text, and a task holds a whole batch of them.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-}
-
-# Likewise, on a cluster: streams never drop late rows, so their state outgrows the heap.
-CLUSTER_TUNING = {
+    # Streams never drop late rows, so their state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-# Likewise, on a single machine: keep all cores busy on small inputs.
-SINGLE_MACHINE_TUNING = {
-    "spark.sql.files.openCostInBytes": "256k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2m",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "100000",
-}
 
-
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
-def configure(spark: SparkSession) -> SparkSession:
-    """Prepare a session, whoever built it, for the jobs of this library."""
-    for name, value in REQUIRED_SETTINGS.items():
+def configure(spark: SparkSession, tuning: Mapping[str, str] = TUNING) -> SparkSession:
+    """Change a session's own settings to those of this library."""
+    for name, value in _lacking(spark, tuning).items():
         spark.conf.set(name, value)
-
-    tuning = TUNING | CLUSTER_TUNING
-    if runs_on_one_machine(spark):
-        cores = spark.sparkContext.defaultParallelism
-        tuning = TUNING | SINGLE_MACHINE_TUNING | {"spark.sql.shuffle.partitions": str(cores)}
-    for name, value in tuning.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
     return spark
 
 
-def job_session(spark: SparkSession, tuning: Mapping[str, str] | None = None) -> SparkSession:
-    """A child of ``spark`` with its settings and the library's, so that the caller's own stay as they are."""
-    child = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
-    for name, value in (tuning or {}).items():
-        if child.conf.get(name, None) is None:
-            child.conf.set(name, value)
-    return configure(child)
+def job_session(spark: SparkSession, tuning: Mapping[str, str] = TUNING) -> SparkSession:
+    """``spark`` if it is configured, or else a configured child, so that the caller's other queries are unaffected."""
+    if not _lacking(spark, tuning):
+        return spark
+    return configure(SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), tuning)
+
+
+def build_session(app_name: str = "edulake") -> SparkSession:
+    """Start or join a session. The master and the resources come from ``spark-submit``."""
+    return configure(SparkSession.builder.appName(app_name).getOrCreate())
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def build_session(app_name: str = "edulake") -> SparkSession:
-    """Start or join a session. The master and the resources come from ``spark-submit``."""
-    return configure(SparkSession.builder.appName(app_name).getOrCreate())
+def _lacking(spark: SparkSession, tuning: Mapping[str, str]) -> dict[str, str]:
+    unset = {name: value for name, value in tuning.items() if spark.conf.get(name, None) is None}
+    return unset | {name: value for name, value in REQUIRED_SETTINGS.items() if spark.conf.get(name, None) != value}

@@ -9,16 +9,14 @@ from edulake.operators.joins import lookup
 from edulake.scratch import materialize
 from edulake.sinks.table import Table
 
-ID_BUCKETS = 256
 
-
-def with_id_bucket(rows: DataFrame, key: str, run_length: int = 1 << 20) -> DataFrame:
+def with_id_bucket(rows: DataFrame, key: str, run_length: int = 1 << 18) -> DataFrame:
     """Add ``bucket``, the partition column of a table that is keyed by an id.
 
-    Runs of neighbouring ids share a bucket, so a batch of recent rows touches few partitions,
-    and the runs wrap around, so there are never more than ``ID_BUCKETS`` of them.
+    A bucket is one run of neighbouring ids. So a batch of recent rows touches few partitions, and
+    a changed row costs at most ``run_length`` others, however large the table grows.
     """
-    return rows.withColumn("bucket", F.pmod(F.floor(F.col(key) / run_length), F.lit(ID_BUCKETS)).cast("int"))
+    return rows.withColumn("bucket", F.floor(F.col(key) / run_length))
 
 
 def with_district_bucket(rows: DataFrame) -> DataFrame:

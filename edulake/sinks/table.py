@@ -1,35 +1,39 @@
-"""Output tables that change all at once: write new folders first, then publish a list of them.
+"""Output tables that any tool can read, and that a stopped run never leaves half written.
 
-Spark's overwrite modes delete the old files before the new ones are in place, so a stop at the
-wrong moment loses data. Here every write goes to folders of its own::
+A table is a plain folder of files, in ``column=value`` folders if it is partitioned. Spark's
+overwrite modes delete the old files before the new ones are whole, so changes come as a *release*::
 
-    behavior/feed_date=2019-08-19/write_id=<id>/part-*.parquet
-    behavior/_published/00000002.json
+    _drafts/<release>     is written, where no reader looks
+    _pending/<release>    after the one rename that decides for all its tables; its folders now move into them
+    _retired/<release>    holds what they replaced, for the storage's retention job
 
-and becomes visible with the next small file in ``_published``, which names the folders that now
-make up the table. Nothing is overwritten or removed. A table takes one writer at a time.
+If a run stops among these moves, the next one that opens any of the tables completes them. A
+table takes one writer at a time.
 """
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from urllib.parse import unquote
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from edulake.functions.json_values import with_json_field
 from edulake.operators.rows import no_rows
 from edulake.scratch import new_scratch_folder
+from edulake.session import job_session
 from edulake.storage import Folder, escape_glob
 
-WRITE_ID = "write_id"
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A table's format, columns and notes. Readers skip it, like every name that begins with '_'.
+_ABOUT = "_table.json"
+_MOVES = "moves.json"
 
 # The values of a table's partition columns, as text.
 Partition = tuple[str | None, ...]
+Notes = Mapping[str, object]
 
 
 @dataclass(frozen=True)
@@ -61,17 +65,44 @@ COMPRESSED_JSON_RECORDS = replace(COMPRESSED_JSON, json_column="record")
 PLAIN_TEXT = FileFormat("text")
 
 
-@dataclass(frozen=True)
-class Contents:
-    """Written folders and their schema: a published state of a table, or a draft for one."""
+class Lake:
+    """The folder that jobs publish their tables in.
 
-    schema: StructType
-    folders: Sequence[str]
-    notes: Mapping[str, object] = field(default_factory=dict)
+    Without a folder, a job is a trial run: it writes to a new scratch location.
+    """
 
-    @property
-    def partitions(self) -> set[Partition]:
-        return {_partition_of(folder) for folder in self.folders}
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark = job_session(spark)
+        self.folder = str(folder or new_scratch_folder(spark)).rstrip("/")
+        self.files = Folder(spark, self.folder)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def table(self, name: str, **layout) -> "Table":
+        """Open a :class:`Table` for writing. One that exists keeps its format and partition columns."""
+        for release in self._pending_for(name):
+            self.complete(release)
+        return Table(self, name, **layout)
+
+    def read(self, name: str) -> DataFrame:
+        if self._pending_for(name):
+            raise BlockingIOError(f"{name} is being published. Try again, or run its job again if that was stopped.")
+        return Table(self, name).read()
+
+    def complete(self, release: str) -> None:
+        """Make the moves of a pending release that are not made yet."""
+        pending = f"_pending/{release}"
+        for draft, name, depth in self._moves_of(release):
+            self.files.merge(f"{pending}/{draft}", name, depth, set_aside=f"{pending}/replaced/{draft}")
+        self.files.move(pending, f"_retired/{release}")
+
+    def _moves_of(self, release: str) -> list[tuple[str, str, int]]:
+        return json.loads(self.files.read_text(f"_pending/{release}/{_MOVES}"))
+
+    def _pending_for(self, name: str) -> list[str]:
+        releases = self.files.names_in("_pending")
+        return [release for release in releases if any(table == name for _, table, _ in self._moves_of(release))]
 
 
 class Table:
@@ -84,181 +115,131 @@ class Table:
 
     def __init__(
         self,
-        spark: SparkSession,
-        path: str,
+        lake: Lake,
+        name: str,
         *,
         partition_by: Sequence[str] = (),
         few_partitions: bool = False,
         file_format: FileFormat = PARQUET,
     ):
-        self.spark = spark
-        self.partition_by = tuple(partition_by)
-        self._few_partitions = few_partitions
-        self._format = file_format
-        self._folder = Folder(spark, path)
-        self._log = Folder(spark, f"{path}/_published")
-        self.path = self._folder.path
-        self.edition, self._contents = 0, None
-        self._load()
+        self.lake, self.name, self.path = lake, name, lake.path(name)
+        self.about = self.published()
+        self.partition_by = tuple(self.about.get("partition_by", partition_by))
+        stored_format = self.about.get("format", file_format.name)
+        self.format = file_format if stored_format == file_format.name else FileFormat(stored_format)
+        self.is_gathered = bool(self.partition_by) and not few_partitions
 
     @property
     def exists(self) -> bool:
-        return self._contents is not None
-
-    @property
-    def notes(self) -> Mapping[str, object]:
-        return self._contents.notes if self.exists else {}
+        return bool(self.about)
 
     @property
-    def folders(self) -> Sequence[str]:
-        """The folders that make up the table now, relative to its path."""
-        return self._contents.folders if self.exists else ()
+    def edition(self) -> int:
+        return self.about.get("edition", 0)
 
     @property
-    def partitions(self) -> set[Partition]:
-        return self._contents.partitions if self.exists else set()
+    def notes(self) -> Notes:
+        return self.about.get("notes", {})
 
-    def retired_folders(self) -> list[str]:
-        """Folders of replaced or abandoned writes, for the storage's retention job to expire."""
-        return sorted(set(self._folders_written("*")) - set(self.folders))
+    def published(self) -> dict:
+        """What the storage says about the table now."""
+        files, name = self.lake.files, f"{self.name}/{_ABOUT}"
+        return json.loads(files.read_text(name)) if files.exists(name) else {}
 
-    def read(self, draft: Contents | None = None) -> DataFrame:
-        """The published rows, or those of a draft. Later writes don't change the result."""
-        contents = draft or self._contents
-        if contents is None:
+    def read(self) -> DataFrame:
+        """The published rows. The result is good until the files that it reads are replaced."""
+        if not self.exists:
             raise FileNotFoundError(f"Nothing has been published at {self.path}")
-        if not contents.folders:
-            return no_rows(self.spark, contents.schema)
-        return (
-            self.spark.read.format(self._format.name)
-            .schema(StructType([*contents.schema, StructField(WRITE_ID, StringType())]))
-            .option("basePath", self.path)
-            .load([escape_glob(f"{self.path}/{folder}") for folder in contents.folders])
-            .select(*contents.schema.names)
-        )
-
-    def draft(self, rows: DataFrame) -> Contents:
-        """Write ``rows`` where no reader sees them, to be checked and then published."""
-        if WRITE_ID in rows.columns:
-            raise ValueError(f"The column name {WRITE_ID} is taken by the table's folders")
-        write_id = uuid4().hex[:16]
-        if self.partition_by:
-            gathered = rows if self._few_partitions else rows.hint("rebalance", *self.partition_by)
-            writer = self._format.writer(gathered.withColumn(WRITE_ID, F.lit(write_id)), *self._levels)
-            writer.mode("append").save(self.path)
-        else:
-            self._format.writer(rows).save(f"{self.path}/{WRITE_ID}={write_id}")
-        return Contents(rows.schema, self._folders_written(write_id))
-
-    def publish(
-        self, draft: Contents, *, keep: Iterable[str] = (), notes: Mapping[str, object] | None = None
-    ) -> "Table":
-        """Make the table consist of the draft and of the present folders named in ``keep``."""
-        contents = Contents(draft.schema, [*keep, *draft.folders], {**self.notes, **(notes or {})})
-        entry = {
-            "format": self._format.name,
-            "partition_by": self.partition_by,
-            "schema": contents.schema.jsonValue(),
-            "folders": contents.folders,
-            "notes": contents.notes,
-        }
-        self._log.create_text(f"{self.edition + 1:08d}.json", json.dumps(entry, indent=1))
-        self.edition, self._contents = self.edition + 1, contents
-        return self
+        return self.read_files(StructType.fromJson(self.about["schema"]), self.path)
 
-    def replace(self, rows: DataFrame, *, notes: Mapping[str, object] | None = None) -> "Table":
-        return self.publish(self.draft(rows), notes=notes)
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The published rows of some partitions. The others are not even listed."""
+        schema = StructType.fromJson(self.about["schema"])
+        folders = [part for part in map(self.folder_of, partitions) if self.lake.files.exists(f"{self.name}/{part}")]
+        return self.read_files(schema, self.path, folders) if folders else no_rows(self.lake.spark, schema)
 
-    def append(self, rows: DataFrame, *, notes: Mapping[str, object] | None = None) -> "Table":
-        return self.publish(self.draft(rows), keep=self.folders, notes=notes)
-
-    def replace_partitions(
-        self,
-        rows: DataFrame,
-        *,
-        covering: Iterable[Partition] = (),
-        notes: Mapping[str, object] | None = None,
-    ) -> "Table":
-        """Replace the partitions that ``rows`` fall in, and those in ``covering`` even if by nothing."""
-        draft = self.draft(rows)
-        replaced = {*covering, *draft.partitions}
-        keep = [folder for folder in self.folders if _partition_of(folder) not in replaced]
-        return self.publish(draft, keep=keep, notes=notes)
+    def read_files(self, schema: StructType, path: str, folders: Sequence[str] = ("",)) -> DataFrame:
+        reader = self.lake.spark.read.format(self.format.name).schema(schema).option("basePath", path)
+        return reader.load([escape_glob(f"{path}/{folder}") for folder in folders]).select(*schema.names)
 
     def partitions_of(self, rows: DataFrame) -> set[Partition]:
-        """The partitions that ``rows`` fall in: one small tuple for each folder."""
+        """The partitions that a batch of changes falls in: one small tuple for each."""
         values = rows.select(*[F.col(name).cast("string") for name in self.partition_by])
         return {tuple(value or None for value in row) for row in values.distinct().collect()}
 
-    def read_partitions(self, partitions: set[Partition]) -> DataFrame:
-        """The published rows of some partitions. The others are not even listed."""
-        folders = [folder for folder in self.folders if _partition_of(folder) in partitions]
-        return self.read(Contents(self._contents.schema, folders))
-
-    @property
-    def _levels(self) -> tuple[str, ...]:
-        """Each day or source table keeps one top folder, and a write's own folders begin right below."""
-        return (*self.partition_by[:1], WRITE_ID, *self.partition_by[1:])
-
-    def _folders_written(self, write_id: str) -> list[str]:
-        return self._folder.find("/".join(f"{name}={write_id if name == WRITE_ID else '*'}" for name in self._levels))
-
-    def _load(self) -> None:
-        entries = self._log.find("[0-9]*.json")
-        if not entries:
-            return
-        entry = json.loads(self._log.read_text(entries[-1]))
-        self.edition = int(entries[-1].removesuffix(".json"))
-        self.partition_by = tuple(entry["partition_by"])
-        if entry["format"] != self._format.name:
-            self._format = FileFormat(entry["format"])
-        self._contents = Contents(StructType.fromJson(entry["schema"]), entry["folders"], entry["notes"])
-
-
-def _partition_of(folder: str) -> Partition:
-    levels = [level.split("=", 1) for level in folder.split("/")]
-    return tuple(None if value == _NULL_PARTITION else unquote(value) for name, value in levels if name != WRITE_ID)
-
-
-class Lake:
-    """The folder that jobs publish their tables in.
-
-    Without a folder, a job is a trial run: it writes to a new scratch location.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str | None = None):
-        self.spark = spark
-        self.folder = str(folder or new_scratch_folder(spark)).rstrip("/")
+    def folder_of(self, partition: Partition) -> str:
+        names = getattr(self.lake.spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+        return "/".join(map(names.getPartitionPathString, self.partition_by, partition))
 
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+    def replace(self, rows: DataFrame, *, notes: Notes | None = None) -> "Table":
+        Release(self.lake).replace(self, rows).publish(notes)
+        return self
 
-    def table(self, name: str, **layout) -> Table:
-        """Open a :class:`Table`. One that exists keeps its format and partition columns."""
-        return Table(self.spark, self.path(name), **layout)
+    def append(self, rows: DataFrame, *, notes: Notes | None = None) -> "Table":
+        Release(self.lake).append(self, rows).publish(notes)
+        return self
 
-    def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
+    def replace_partitions(
+        self, rows: DataFrame, *, covering: Iterable[Partition] = (), notes: Notes | None = None
+    ) -> "Table":
+        Release(self.lake).replace_partitions(self, rows, covering).publish(notes)
+        return self
 
 
 class Release:
-    """Tables that belong together: all are written as drafts before the first is published."""
+    """Changes that belong together: they are written as drafts, and then published all or not at all."""
 
     def __init__(self, lake: Lake):
         self._lake = lake
-        self._drafts: dict[str, tuple[Table, Contents]] = {}
+        self._name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid4().hex[:12]}"
+        self._folder = f"_drafts/{self._name}"
+        self._drafts: dict[str, tuple[Table, StructType, int]] = {}
 
-    def draft(self, name: str, rows: DataFrame) -> DataFrame:
-        """Write the next contents of a table and return them, for other drafts to build on."""
-        table = self._lake.table(name)
-        self._drafts[name] = (table, table.draft(rows))
-        return self.read(name)
+    def replace(self, table: Table, rows: DataFrame) -> "Release":
+        return self._write(f"whole/{table.name}", table, rows, depth=0)
+
+    def replace_partitions(self, table: Table, rows: DataFrame, covering: Iterable[Partition] = ()) -> "Release":
+        """Replace the partitions that ``rows`` fall in, and those in ``covering`` even if by nothing."""
+        self._write(f"partitions/{table.name}", table, rows, depth=len(table.partition_by))
+        for partition in covering if table.exists else ():
+            self._lake.files.make(f"{self._folder}/partitions/{table.name}/{table.folder_of(partition)}")
+        return self
+
+    def append(self, table: Table, rows: DataFrame) -> "Release":
+        return self._write(f"added/{table.name}", table, rows, depth=len(table.partition_by) + 1)
+
+    def draft(self, name: str, rows: DataFrame, **layout) -> DataFrame:
+        """Replace a table by name, and return the draft for checks and other drafts to build on."""
+        return self.replace(self._lake.table(name, **layout), rows).read(name)
 
     def read(self, name: str) -> DataFrame:
-        table, draft = self._drafts[name]
-        return table.read(draft)
+        """The draft of a whole table. The result is good until the release is published."""
+        table, schema, _ = self._drafts[f"whole/{name}"]
+        return table.read_files(schema, self._lake.path(f"{self._folder}/whole/{name}"))
 
-    def publish(self, notes: Mapping[str, object] | None = None) -> dict[str, DataFrame]:
-        for table, draft in self._drafts.values():
-            table.publish(draft, notes=notes)
-        return {name: self.read(name) for name in self._drafts}
+    @property
+    def tables(self) -> dict[str, Table]:
+        return {table.name: table for table, _, _ in self._drafts.values()}
+
+    def publish(self, notes: Notes | None = None) -> dict[str, Table]:
+        files = self._lake.files
+        for draft, (table, schema, _) in self._drafts.items():
+            if table.published().get("edition", 0) != table.edition:
+                raise FileExistsError(f"{table.path} was written by another run")
+            about = {"format": table.format.name, "partition_by": table.partition_by, "schema": schema.jsonValue()}
+            about |= {"edition": table.edition + 1, "notes": {**table.notes, **(notes or {})}}
+            files.write_text(f"{self._folder}/{draft}/{_ABOUT}", json.dumps(about, indent=1))
+        moves = [(draft, table.name, depth) for draft, (table, _, depth) in self._drafts.items()]
+        files.write_text(f"{self._folder}/{_MOVES}", json.dumps(moves))
+
+        files.move(self._folder, f"_pending/{self._name}")
+        self._lake.complete(self._name)
+        for table in self.tables.values():
+            table.about = table.published()
+        return self.tables
+
+    def _write(self, draft: str, table: Table, rows: DataFrame, depth: int) -> "Release":
+        gathered = rows.hint("rebalance", *table.partition_by) if table.is_gathered else rows
+        table.format.writer(gathered, *table.partition_by).save(self._lake.path(f"{self._folder}/{draft}"))
+        self._drafts[draft] = table, rows.schema, depth
+        return self

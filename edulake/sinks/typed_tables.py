@@ -1,6 +1,7 @@
 """Publishing JSON records as typed tables whose schemas are found from the records themselves."""
 
-from collections.abc import Iterator, Sequence
+import json
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,19 +12,24 @@ from edulake.operators.rows import no_rows, union_all
 from edulake.operators.shapes import discover_shapes
 from edulake.operators.shredding import Names, ShreddedTable, shred
 from edulake.scratch import materialize
-from edulake.sinks.table import WRITE_ID, Lake, Release
+from edulake.sinks.table import Lake, Release
 
 _CATALOG = """
-    source string, table_name string, parent_table string, column_name string, data_type string,
-    filled bigint, row_count bigint, rows_with_unparsed bigint
+    source string, table_name string, parent_table string, column_name string, source_path string,
+    data_type string, filled bigint, row_count bigint, rows_with_unparsed bigint
 """
+# A table's name is that of a folder.
+_LONGEST_TABLE_NAME = 200
 
 
-def publish_typed_tables(records: DataFrame, sources: Sequence[str], lake: Lake, folder: str) -> DataFrame:
+def publish_typed_tables(
+    records: DataFrame, sources: Sequence[str], lake: Lake, folder: str, keyed_objects: Collection[str] = ()
+) -> DataFrame:
     """Publish a parent table and its child tables for each source, and return their catalog.
 
     ``records`` has the ``source``, the JSON text ``record``, a unique ``_row_id``, and any tags
-    whose names begin with '_'. The catalog has one row per table and column.
+    whose names begin with '_'. The catalog has one row per table and column, with the full
+    path of the field that it comes from.
     """
     spark = records.sparkSession
     if not sources:
@@ -32,37 +38,34 @@ def publish_typed_tables(records: DataFrame, sources: Sequence[str], lake: Lake,
     # Stored apart by source, so that each table reads only its own records.
     grouped = records.withColumn("group", F.array_position(F.lit(list(sources)), F.col("source")) - 1).drop("source")
     grouped = materialize(grouped, partition_by=["group"])
-    table_names, release = Names(), Release(lake)
-
-    def tables() -> Iterator[tuple[str, ShreddedTable]]:
-        for group, shape in enumerate(discover_shapes(grouped, range(len(sources)))):
-            of_source = grouped.where(F.col("group") == group).drop("group")
-            for table in shred(of_source, shape, sources[group], table_names, reserved_columns=[WRITE_ID]):
-                yield sources[group], table
-
-    def write(entry: tuple[str, ShreddedTable]) -> DataFrame:
-        source, table = entry
-        return _describe(source, table, release.draft(f"{folder}/{table.name}", table.rows))
-
-    catalog = union_all(map_together(spark, write, tables()))
-    release.publish()
-    return catalog
+    table_names, release = Names(_LONGEST_TABLE_NAME), Release(lake)
+    tables = {
+        f"{folder}/{table.name}": (sources[group], table)
+        for group, shape in enumerate(discover_shapes(grouped, sources, keyed_objects=keyed_objects))
+        for table in shred(grouped.where(F.col("group") == group).drop("group"), shape, sources[group], table_names)
+    }
+    map_together(spark, lambda name: release.replace(lake.table(name), tables[name][1].rows), tables)
+    return union_all(_describe(*tables[name], table.read()) for name, table in release.publish().items())
 
 
 def _describe(source: str, table: ShreddedTable, written: DataFrame) -> DataFrame:
     """One row per column of a written table. Column names are plain, so they can stand in SQL."""
     types = dict(written.dtypes)
-    columns = [f"struct('{name}', '{types[name]}', count(`{name}`))" for name in ("_row_id", *table.value_columns)]
+    columns = [f"struct('{name}', '{types[name]}', count(`{name}`))" for name in table.paths]
     counts = written.selectExpr(
         f"array({', '.join(columns)}) AS columns",
         "count(*) AS row_count",
         "count_if(size(_unparsed) > 0) AS rows_with_unparsed",
     )
-    return counts.select(
+    paths = F.from_json(F.lit(json.dumps(table.paths)), "map<string, string>")
+    return counts.select("*", F.inline("columns").alias("column_name", "data_type", "filled")).select(
         F.lit(source).alias("source"),
         F.lit(table.name).alias("table_name"),
         F.lit(table.parent).cast("string").alias("parent_table"),
-        F.inline("columns").alias("column_name", "data_type", "filled"),
+        "column_name",
+        paths[F.col("column_name")].alias("source_path"),
+        "data_type",
+        "filled",
         "row_count",
         "rows_with_unparsed",
     )

@@ -88,14 +88,20 @@ def label_of_line(line: Column) -> Column:
     return term_label(field_at(split_fields(line), column_position(F.col("names"), TERM_COLUMN)))
 
 
-def label_files(files: DataFrame) -> DataFrame:
-    """One row per file, without its text: its archive's ``term_label`` and whether it ``is_published``."""
+def with_line_labels(split: DataFrame) -> DataFrame:
+    return split.withColumn("labels", F.transform("good", label_of_line))
+
+
+def label_files(files: DataFrame, slices: DataFrame) -> DataFrame:
+    """One row per file, without its text: its archive's ``term_label`` and whether it ``is_published``.
+
+    ``slices`` holds at least those of the student lists, with the ``labels`` of at least their first good lines.
+    """
     labels = (
-        split_files(files_of(files, STUDENTS))
-        .where(F.size("good") > 0)
-        .select(*ARCHIVE, "slice", label_of_line(F.get("good", 0)).alias("term_label"))
+        files_of(slices, STUDENTS)
+        .where(F.size("labels") > 0)
         .groupBy(*ARCHIVE)
-        .agg(F.min_by("term_label", "slice").alias("term_label"))
+        .agg(F.min_by(F.get("labels", 0), "slice").alias("term_label"))
     )
     # The window holds one row per download of a district's term.
     newest = F.max("downloaded_at").over(Window.partitionBy("district_id", "table_name", "term_label"))
@@ -108,7 +114,8 @@ def label_files(files: DataFrame) -> DataFrame:
 
 def published_files(files: DataFrame) -> DataFrame:
     """The files that count, with their ``term_label``."""
-    published = materialize(label_files(files).where("is_published").drop("is_published"))
+    first_lines = split_files(files_of(files, STUDENTS)).withColumn("good", F.slice("good", 1, 1))
+    published = materialize(label_files(files, with_line_labels(first_lines)).where("is_published").drop("is_published"))
     return files.join(published, list(FILE))
 
 

@@ -10,6 +10,7 @@ Page 0 of a run announces the row count, and the pages from 1 hold the records::
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edulake.functions.json_numbers import protect_numbers, restore_numbers
 from edulake.functions.json_records import RecordSchema, raw_records, text_record_type, typed_fields
 from edulake.functions.json_values import ANY_OBJECT, holds_only_objects, last_of_each_name, parse_whole
 from edulake.functions.values import well_formed
@@ -29,10 +30,15 @@ _STATUS_OK = 200
 
 def read_pages(warehouse: Warehouse, *source_tables: str) -> DataFrame:
     """The logged replies for some source tables, or for all."""
-    pages = warehouse.documents("extract_pages", *PAGE)
+    pages = warehouse.table("extract_pages")
     return pages.where(F.col("source_table").isin(*source_tables)) if source_tables else pages
 
 
+def with_run_date(rows: DataFrame) -> DataFrame:
+    """Add ``run_date``, the partition column of a table that is keyed by run."""
+    return rows.withColumn("run_date", F.to_date("run_at"))
+
+
 def check_pages(pages: DataFrame) -> DataFrame:
     """Reduce each reply to what the audit needs, so that no body is shuffled.
 
@@ -117,12 +123,18 @@ def record_pages(pages: DataFrame, complete_runs: DataFrame) -> DataFrame:
     )
 
 
+def _envelopes(tables_type: str) -> Column:
+    reply = F.from_json(protect_numbers(F.col("body")), f"record array<struct<tables: {tables_type}>>")
+    return reply["record"]["tables"]
+
+
 def whole_records(good_pages: DataFrame) -> DataFrame:
     """One row per record, of any table, with its ``position`` and its JSON in ``record``."""
-    envelopes = F.from_json("body", "record array<struct<tables: map<string, string>>>")["record"]["tables"]
+    envelopes = _envelopes("map<string, string>")
     return (
         good_pages.select("*", F.posexplode(envelopes).alias("position", "tables"))
-        .withColumn("record", last_of_each_name(F.col("tables"))[F.col("source_table")])
+        .transform(with_costly_column, "record", last_of_each_name(F.col("tables"))[F.col("source_table")])
+        .withColumn("record", restore_numbers(F.col("record")))
         .drop("body", "tables")
     )
 
@@ -131,15 +143,15 @@ def typed_records(good_pages: DataFrame, source_table: str, schema: RecordSchema
     """One row per record of a table: where it stood, its declared fields, and their ``texts``."""
 
     def records_as(record_type: str) -> Column:
-        reply_type = f"record array<struct<tables: struct<`{source_table}`: {record_type}>>>"
-        return F.from_json("body", reply_type)["record"]["tables"][source_table]
+        return _envelopes(f"struct<`{source_table}`: {record_type}>")[source_table]
 
     records = raw_records(F.col("as_texts"), records_as("variant"), schema)
+    texts = F.struct(*[restore_numbers(F.col("record.texts")[name]).alias(name) for name in schema])
     return (
         good_pages.where(F.col("source_table") == source_table)
         .transform(with_costly_column, "as_texts", records_as(text_record_type(schema)))
         .select(*PAGE, F.posexplode(records).alias("position", "record"))
-        .select(*PAGE, "position", "record.texts", *typed_fields(F.col("record"), schema))
+        .select(*PAGE, "position", texts.alias("texts"), *typed_fields(F.col("record"), schema))
     )
 
 

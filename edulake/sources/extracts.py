@@ -1,11 +1,12 @@
 """The extracts that are taken from the student information system."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DateType, IntegralType
 
-from edulake.functions.calendar import termid, yearid
+from edulake.functions.calendar import FIRST_MONTH, termid, yearid
 from edulake.functions.predicates import all_hold, conditions_of
 
 # Fetched every four hours. All other tables are fetched once a day.
@@ -28,7 +29,6 @@ WHOLE_TABLES = (
     "schools",
     "schoolstaff",
     "sections",
-    "spenrollments",
     "students",
     "teachercategory",
     "terms",
@@ -73,6 +73,7 @@ def scheduled_extracts(school_year: int) -> list[Extract]:
     """Everything that is fetched from each district during a school year."""
     return [
         *map(Extract, WHOLE_TABLES),
+        Extract("spenrollments", f"enter_date=ge={date(school_year, FIRST_MONTH, 1)}"),
         Extract("cc", terms_predicate(school_year)),
         Extract("cc", dropped_terms_predicate(school_year)),
         Extract("storedgrades", terms_predicate(school_year - 1)),

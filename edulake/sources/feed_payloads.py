@@ -12,6 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from edulake.functions.json_numbers import protect_numbers, restore_numbers
 from edulake.functions.json_records import RecordSchema, raw_records, text_record_type, typed_fields
 from edulake.functions.json_values import ANY_ARRAY, holds_only_objects, parse_whole
 from edulake.operators.joins import lookup
@@ -28,7 +29,7 @@ _LIVE, _DELETED = "data", "deleted_data"
 
 def read_payloads(warehouse: Warehouse, *feeds: str) -> DataFrame:
     """The logged payloads of some feeds, or of all."""
-    payloads = warehouse.documents("feed_payloads", "payload_id")
+    payloads = warehouse.table("feed_payloads")
     return payloads.where(F.col("feed").isin(*feeds)) if feeds else payloads
 
 
@@ -116,7 +117,8 @@ def current_snapshots(warehouse: Warehouse, *feeds: str) -> DataFrame:
 
 def _reply(record_type: str, with_deleted: bool) -> Column:
     sections = (_LIVE, _DELETED) if with_deleted else (_LIVE,)
-    return F.from_json("body", ", ".join(f"{section} array<{record_type}>" for section in sections))
+    reply_type = ", ".join(f"{section} array<{record_type}>" for section in sections)
+    return F.from_json(protect_numbers(F.col("body")), reply_type)
 
 
 def _records_in(reply: Column, with_deleted: bool) -> Column:
@@ -143,13 +145,22 @@ def whole_records(readable: DataFrame, *, with_deleted: bool = False) -> DataFra
     ``reports_deletions``, which says whether the payload has a section for them at all.
     """
     replies = with_costly_column(readable, "reply", _reply("string", with_deleted))
-    return _one_row_each(replies, _records_in(F.col("reply"), with_deleted), with_deleted)
+    records = _one_row_each(replies, _records_in(F.col("reply"), with_deleted), with_deleted)
+    return records.withColumn("record", restore_numbers(F.col("record")))
 
 
-def typed_records(readable: DataFrame, schema: RecordSchema, *, with_deleted: bool = False) -> DataFrame:
-    """Like :func:`whole_records`, with the declared fields in the place of ``record``."""
+def typed_records(
+    readable: DataFrame, schema: RecordSchema, *, with_deleted: bool = False, keep_whole: bool = False
+) -> DataFrame:
+    """Like :func:`whole_records`, with the declared fields. Only with ``keep_whole`` does ``record`` stay."""
     replies = with_costly_column(readable, "reply", _reply(text_record_type(schema), with_deleted))
     as_texts = _records_in(F.col("reply"), with_deleted)
-    as_variants = _records_in(_reply("variant", with_deleted), with_deleted)
-    records = _one_row_each(replies, raw_records(as_texts, as_variants, schema), with_deleted)
-    return records.select("*", *typed_fields(F.col("record"), schema)).drop("record")
+    as_variants, as_json = (_records_in(_reply(kind, with_deleted), with_deleted) for kind in ("variant", "string"))
+    raw, record = raw_records(as_texts, as_variants, schema), F.col("record")
+    if not keep_whole:
+        return _one_row_each(replies, raw, with_deleted).select("*", *typed_fields(record, schema)).drop("record")
+    return (
+        _one_row_each(replies, F.arrays_zip(raw.alias("raw"), as_json.alias("json")), with_deleted)
+        .select("*", *typed_fields(record["raw"], schema))
+        .withColumn("record", restore_numbers(record["json"]))
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from edulake.concurrency import map_together
-from edulake.session import configure
+from edulake.session import job_session
 from edulake.sources.schemas import SCHEMAS
 from edulake.storage import escape_glob
 
@@ -17,7 +17,7 @@ class Warehouse:
     """Input tables, each a Parquet file or a folder of them named ``<table>.parquet``."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.spark = configure(spark)
+        self.spark = job_session(spark)
         self.folder = escape_glob(str(folder).rstrip("/"))
 
     def path(self, name: str) -> str:
@@ -28,17 +28,6 @@ class Warehouse:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(self.path(name))
 
-    def documents(self, name: str, *document_key: str) -> DataFrame:
-        """A table of whole replies, spread so that all cores share in parsing them.
-
-        Such text compresses so well that a few small files hold a lot of work. A table with a
-        file for every core is read as it lies.
-        """
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        files = len(rows._jdf.inputFiles())  # counted in the JVM, without fetching each name
-        return rows.repartition(cores, *document_key) if files < cores else rows
-
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of the files that it has and that are added to it."""
         reader = self.spark.readStream.schema(SCHEMAS[name])

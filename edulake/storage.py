@@ -1,4 +1,4 @@
-"""Small files and folder listings on any storage that Spark can reach."""
+"""Small files and moves of folders on any storage that Spark can reach."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -7,7 +7,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
-_BETWEEN_PATHS = "\n\n"
 
 
 def escape_glob(path: str) -> str:
@@ -25,15 +24,13 @@ class Folder:
         self._files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.path: str = self._files.makeQualified(location).toString()
 
-    def find(self, pattern: str) -> list[str]:
-        """The names that match a glob pattern, in order."""
-        matches = self._files.globStatus(self._new_path(f"{escape_glob(self.path)}/{pattern}"))
-        if not matches:
-            return []
-        # Joined in the JVM, since fetching thousands of paths one by one takes seconds.
-        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(matches)
-        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString(_BETWEEN_PATHS)
-        return sorted(path[len(self.path) + 1 :] for path in listing.split(_BETWEEN_PATHS))
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._locate(name))
+
+    def names_in(self, name: str) -> list[str]:
+        """What a folder holds, in order; nothing if there is no such folder."""
+        listed = self._files.listStatus(self._locate(name)) if self.exists(name) else ()
+        return sorted(entry.getPath().getName() for entry in listed)
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._locate(name))
@@ -42,16 +39,36 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Refuses to replace an existing one."""
-        unfinished, target = self._locate(f".{uuid4().hex}.unfinished"), self._locate(name)
-        stream = self._files.create(unfinished, False)
+    def write_text(self, name: str, text: str) -> None:
+        """Create a file. Refuses to replace an existing one."""
+        stream = self._files.create(self._locate(name), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(unfinished, target):
-            raise FileExistsError(f"{self.path}/{name} was written by another run")
+
+    def make(self, name: str) -> None:
+        self._files.mkdirs(self._locate(name))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a name that is still free."""
+        location = self._locate(target)
+        self._files.mkdirs(location.getParent())
+        if self._files.exists(location) or not self._files.rename(self._locate(source), location):
+            raise FileExistsError(f"{source} could not be moved to {target} in {self.path}")
+
+    def merge(self, source: str, target: str, depth: int, set_aside: str) -> None:
+        """Move ``source`` into ``target``, setting aside what has the same name ``depth`` levels down.
+
+        Whatever the target lacks moves in one piece. A merge that was cut short can be repeated.
+        """
+        if depth and self._files.isDirectory(self._locate(target)):
+            for name in self.names_in(source):
+                self.merge(f"{source}/{name}", f"{target}/{name}", depth - 1, f"{set_aside}/{name}")
+        elif self.exists(source):
+            if self.exists(target):
+                self.move(target, set_aside)
+            self.move(source, target)
 
     def folder_until_exit(self, prefix: str) -> str:
         """Make a uniquely named, empty subfolder that goes away when this Spark application ends."""

@@ -56,7 +56,7 @@ def stream_daily_school_rates(
 ) -> DataFrame:
     """Keep each school's daily attendance rate live as marks arrive.
 
-    Marks are filed by day, and each batch computes only the days that it has marks for again.
+    Marks are appended to their days, and each batch computes only the days that it has marks for again.
     """
     inputs, lake = AttendanceInputs(spark, source_dir, run_date), Lake(spark, output_dir)
     marks = lake.table("live/marks_by_day", partition_by=["date"])
@@ -65,7 +65,7 @@ def stream_daily_school_rates(
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         # Repeated marks all count, so only its number shows that a batch was filed before.
         if marks.notes.get("last_batch") != batch_id:
-            fold_into(marks, batch, lambda rows: rows, notes={"last_batch": batch_id})
+            marks.append(batch, notes={"last_batch": batch_id})
         totals.update(marks.read(), [day for (day,) in marks.partitions_of(batch)])
 
     coded = coded_marks(_arriving_marks(inputs, files_per_batch), inputs.codes)

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.scratch import materialize
-from edulake.sinks.table import Lake
-from edulake.sources.extract_pages import PAGE, RUN, audit_runs, check_pages
+from edulake.sinks.table import Lake, Release
+from edulake.sources.extract_pages import PAGE, RUN, audit_runs, check_pages, with_run_date
 from edulake.sources.warehouse import Warehouse
 from edulake.streaming.runner import follow
 
@@ -20,28 +20,28 @@ def stream_extract_completion(
 ) -> DataFrame:
     """Announce each extract run once, as soon as all its pages are there.
 
-    The pages of unfinished runs wait in a table, without their bodies. A run leaves it only after
-    its announcement is stored, and pages of announced runs are ignored.
+    The pages of unfinished runs wait in a table, without their bodies. A run leaves it together
+    with its announcement, and pages of announced runs are ignored. Both tables are filed by the
+    day of the run, and a batch reads and writes only its own days.
     """
     lake = Lake(spark, output_dir)
-    announced, waiting = lake.table("live/completed_runs"), lake.table("live/waiting_pages")
+    announced = lake.table("live/completed_runs", partition_by=["run_date"])
+    waiting = lake.table("live/waiting_pages", partition_by=["run_date"])
 
     def store_batch(pages: DataFrame, _: int) -> None:
+        days = ()
         if waiting.exists:
-            pages = waiting.read().unionByName(pages)
-        if announced.exists:
-            pages = pages.join(announced.read(), list(RUN), "left_anti")
+            pages = materialize(pages)
+            days = waiting.partitions_of(pages)
+            pages = pages.join(announced.read_partitions(days), list(RUN), "left_anti")
+            pages = waiting.read_partitions(days).unionByName(pages)
         pages = materialize(pages.dropDuplicates(list(PAGE)))
 
-        complete = materialize(
-            audit_runs(pages)
-            .where("complete")
-            .select(*RUN, "row_count", F.col("pages_expected").alias("pages"), "records_received")
-        )
-        if not announced.exists or not complete.isEmpty():
-            announced.append(complete)
-        waiting.replace(pages.join(complete, list(RUN), "left_anti"))
+        complete = audit_runs(pages).where("complete")
+        complete = complete.select(*RUN, "row_count", F.col("pages_expected").alias("pages"), "records_received")
+        release = Release(lake).append(announced, with_run_date(complete))
+        release.replace_partitions(waiting, pages.join(complete, list(RUN), "left_anti"), days).publish()
 
-    checked = check_pages(Warehouse(spark, source_dir).stream("extract_pages", files_per_batch))
+    checked = with_run_date(check_pages(Warehouse(spark, source_dir).stream("extract_pages", files_per_batch)))
     follow(checked, announced, store_batch, every)
-    return announced.read()
+    return announced.read().drop("run_date")

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edulake.concurrency import run_together
+from edulake.functions.names import folder_name
 from edulake.operators.joins import lookup
 from edulake.scratch import materialize
 from edulake.sinks.merge import replace_groups, with_id_bucket
-from edulake.sinks.table import Lake, Table
+from edulake.sinks.table import Lake, Release, Table
 from edulake.sources.feed_payloads import FEED_DAY, PAYLOAD, check_payloads, typed_records, whole_records
 from edulake.sources.feeds import BEHAVIOR
 from edulake.sources.warehouse import Warehouse
@@ -16,6 +17,15 @@ from edulake.streaming.runner import follow
 _SCHOOL_DAY = (*FEED_DAY, "school_name")
 _DELIVERY = (*_SCHOOL_DAY, "pulled_at")
 
+# A whole-table feed has no days to divide it, so its schools are dealt into this many partitions.
+_SCHOOL_BUCKETS = 64
+_PARTITION = ("feed_folder", "feed_date", "school_bucket")
+
+
+def _with_partition(rows: DataFrame) -> DataFrame:
+    bucket = F.when(F.col("feed_date").isNull(), F.pmod(F.xxhash64("school_name"), F.lit(_SCHOOL_BUCKETS)))
+    return rows.withColumns({"feed_folder": folder_name(F.col("feed")), "school_bucket": bucket.otherwise(0)})
+
 
 def _newest_deliveries(payloads: DataFrame) -> DataFrame:
     return materialize(payloads.groupBy(*_SCHOOL_DAY).agg(F.max("pulled_at").alias("pulled_at")))
@@ -23,21 +33,26 @@ def _newest_deliveries(payloads: DataFrame) -> DataFrame:
 
 def _records_of(payloads: DataFrame, deliveries: DataFrame) -> DataFrame:
     delivered = lookup(payloads, deliveries, _DELIVERY, "left_semi")
-    return whole_records(delivered, with_deleted=True).drop("reports_deletions")
+    return _with_partition(whole_records(delivered, with_deleted=True).drop("reports_deletions"))
 
 
 def _land_payloads(table: Table, usable: DataFrame) -> None:
-    """Decide payload by payload what stands, and write only the days on which that changes."""
+    """Decide payload by payload what stands, add the new records, and rewrite only partitions that lose some."""
     if not table.exists:
         table.replace(_records_of(usable, _newest_deliveries(usable)))
         return
 
-    landed = table.read_partitions(table.partitions_of(usable)).select(*PAYLOAD).distinct()
-    newest = _newest_deliveries(landed.unionByName(usable.select(*PAYLOAD)))
-    arrivals = materialize(_records_of(usable.join(landed, "payload_id", "left_anti"), newest))
-    if days := table.partitions_of(arrivals):
-        standing = lookup(table.read_partitions(days), newest, _DELIVERY, "left_semi")
-        table.replace_partitions(standing.unionByName(arrivals))
+    landed = table.read_partitions(table.partitions_of(_with_partition(usable)))
+    landed = materialize(landed.select(*PAYLOAD, "feed_folder", "school_bucket").distinct())
+    newest = _newest_deliveries(landed.select(*PAYLOAD).unionByName(usable.select(*PAYLOAD)))
+    arrivals = _records_of(usable.join(landed, "payload_id", "left_anti"), newest)
+    if arrivals.isEmpty():
+        return
+    release = Release(table.lake)
+    if outdated := table.partitions_of(lookup(landed, newest, _DELIVERY, "left_anti")):
+        standing = lookup(table.read_partitions(outdated), newest, _DELIVERY, "left_semi")
+        release.replace_partitions(table, standing, outdated)
+    release.append(table, arrivals).publish()
 
 
 def stream_feed_landing(
@@ -54,7 +69,7 @@ def stream_feed_landing(
     Unreadable payloads are quarantined. Returns one row per feed, day and school.
     """
     lake = Lake(spark, output_dir)
-    table = lake.table("live/feed_records", partition_by=["feed_date"])
+    table = lake.table("live/feed_records", partition_by=_PARTITION)
     quarantine = lake.table("quarantine/live_feed_payloads", partition_by=["bucket"])
 
     def store_batch(batch: DataFrame, _: int) -> None:

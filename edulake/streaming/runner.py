@@ -17,7 +17,7 @@ def follow(
     store_batch: Callable[[DataFrame, int], object],
     every: str | None = None,
 ) -> None:
-    """Pass each batch of new or updated rows to ``store_batch``, with a checkpoint beside ``table``.
+    """Pass each batch of new or updated rows to ``store_batch``, with a checkpoint named after ``table``.
 
     After a stop, Spark delivers the last batch again, so storing one twice must be harmless. If
     no file has arrived yet, an empty batch is stored, so that the table exists afterwards.
@@ -30,7 +30,7 @@ def follow(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     query = (
         rows.writeStream.outputMode("update")
-        .option("checkpointLocation", f"{table.path}/_stream")
+        .option("checkpointLocation", table.lake.path(f"_streams/{table.name}"))
         .foreachBatch(store)
         .trigger(**trigger)
         .start()

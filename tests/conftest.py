@@ -10,10 +10,12 @@ from tests.support import Source
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         # Text must survive on machines whose default character set is not UTF-8.
         .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")

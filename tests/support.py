@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from edulake.sinks.table import Table
+from edulake.sinks.table import Lake, Release
 from edulake.sources.schemas import SCHEMAS
 
 _ARROW_TYPES = {
@@ -40,6 +40,9 @@ _ALWAYS_FILLED = {
 }
 _MAY_REPEAT = {"membership", "attendance", "extract_pages", "feed_payloads", "table_polls"}
 
+# JSON numbers that do not survive being read as a double and printed again.
+FRAGILE_NUMBERS = ["12345678901234567.89", "12345678901234567891", "92.50", "1e400", "-0"]
+
 CODE_IDS = {code: number for number, code in enumerate(["", *"ASHTEILDX", "true", "True", "A ", None], start=1)}
 
 
@@ -143,6 +146,10 @@ def mark(mark_id: int, studentid: int, on: str, code: str | None, schoolid: int
     } | values
 
 
+def term(abbreviation: str, first: str, last: str) -> dict:
+    return {"yearid": 29, "abbreviation": abbreviation, "firstday": day(first), "lastday": day(last)}
+
+
 def poll(poll_id: int, polled_at: str, reading: int | None, service_up: bool | None = True, district: int = 1) -> dict:
     return {
         "poll_id": poll_id,
@@ -194,17 +201,28 @@ def files_in(folder: str) -> set[Path]:
     return {path for path in Path(folder.removeprefix("file:")).rglob("*") if path.is_file()}
 
 
+def data_files(lake: Lake, name: str) -> set[Path]:
+    """The files that hold the rows of a table, or of one of its partitions. There must be some."""
+    files = {file for file in files_in(lake.path(name)) if file.name.startswith("part-")}
+    assert files
+    return files
+
+
+def folders_of(lake: Lake, name: str) -> set[str]:
+    return {str(file.parent.relative_to(lake.path(name))) for file in data_files(lake, name)}
+
+
 @contextmanager
 def stopped_before_publishing(table_name: str, edition: int = 1) -> Iterator[None]:
     """Expect the block to be cut short just as it is about to publish the named table, in this or a later edition."""
-    publish = Table.publish
+    publish = Release.publish
 
-    def stop_or_publish(table: Table, *arguments, **options):
-        if table.path.endswith(table_name) and table.edition + 1 >= edition:
+    def stop_or_publish(release: Release, *arguments, **options):
+        if any(name.endswith(table_name) and table.edition + 1 >= edition for name, table in release.tables.items()):
             raise InterruptedError("stopped by the test")
-        return publish(table, *arguments, **options)
+        return publish(release, *arguments, **options)
 
-    with mock.patch.object(Table, "publish", stop_or_publish), pytest.raises(Exception, match="stopped by the test"):
+    with mock.patch.object(Release, "publish", stop_or_publish), pytest.raises(Exception, match="stopped by the test"):
         yield
 
 

@@ -1,11 +1,9 @@
-import re
-
 import pytest
 
 from edulake.plans.assessments.landing import assessment_archive_landing
 from edulake.plans.assessments.results import assessment_results_load, assessment_student_roster
 from edulake.sources import assessment_files
-from tests.support import at, day, files_in, rows, stopped_before_publishing, values
+from tests.support import at, data_files, day, files_in, rows, stopped_before_publishing, values
 
 FIRST, SECOND, THIRD = "2019-10-01", "2019-10-02", "2019-10-03"
 FALL = "Fall 2019-2020"
@@ -13,13 +11,8 @@ ROSTER = f"TermName,StudentID,SchoolName\n{FALL},1,North\n"
 
 
 def landed_texts(lake) -> dict[str, str]:
-    table = lake.table("assessments/csv")
-    return {
-        re.sub("/write_id=[0-9a-f]+", "", folder): file.read_text()
-        for folder in table.folders
-        for file in files_in(f"{table.path}/{folder}")
-        if file.name.startswith("part-")
-    }
+    files = data_files(lake, "assessments/csv")
+    return {str(file.parent.relative_to(lake.path("assessments/csv"))): file.read_text() for file in files}
 
 
 def test_landing_labels_an_archive_by_its_first_good_student_line(source, run, lake):

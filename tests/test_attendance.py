@@ -16,7 +16,18 @@ from edulake.plans.attendance.rates import DatesWithoutQuarter, daily_rates_scho
 from edulake.plans.attendance.sections import section_absence_rates
 from edulake.plans.attendance.student_days import attendance_fact_deduped
 from edulake.sources.warehouse import SchemaMismatch
-from tests.support import assert_same_rows, at, day, files_in, mark, member, rows, stopped_before_publishing
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    day,
+    files_in,
+    mark,
+    member,
+    rows,
+    stopped_before_publishing,
+    term,
+)
 
 THURSDAY, FRIDAY, SUNDAY, MONDAY = "2019-08-29", "2019-08-30", "2019-09-01", "2019-09-02"
 
@@ -26,10 +37,6 @@ def north_school(source):
     source.add_school()
 
 
-def term(abbreviation: str, first: str, last: str) -> dict:
-    return {"yearid": 29, "abbreviation": abbreviation, "firstday": day(first), "lastday": day(last)}
-
-
 def add_days(source, codes: str) -> list:
     """Give student 1 a day for each code, three days apart so that they span several blocks. '.' has no mark."""
     days = [day(MONDAY) + timedelta(days=3 * number) for number in range(len(codes))]
@@ -140,7 +147,7 @@ def test_a_failed_dashboard_run_publishes_nothing(source, run, lake):
     source.add("membership", [member(1, MONDAY)])
     with pytest.raises(DatesWithoutQuarter, match=MONDAY):
         run(attendance_dashboard_refresh, require_quarters=True)
-    assert not [file for file in files_in(lake.folder) if "_published" in file.parts]
+    assert lake.files.names_in("") == ["_drafts"]
 
 
 def test_dashboard_checks_its_inputs_before_writing(source, run, lake):
@@ -165,19 +172,27 @@ def test_incremental_refresh_touches_only_days_with_new_marks_and_new_days(sourc
     source.add("membership", [member(1, on) for on in (THURSDAY, FRIDAY, MONDAY)])
     source.add("attendance", [mark(1, 1, MONDAY, "H", synced_at=at(THURSDAY))])
     assert refresh(FRIDAY) == []
-    thursday_folder = lake.table("daily_school_totals").folders[0]
+    thursday = data_files(lake, f"daily_school_totals/date={THURSDAY}")
 
     source.add("attendance", [mark(2, 1, FRIDAY, "A", synced_at=at(SUNDAY))])
     with stopped_before_publishing("daily_school_totals"):
         refresh(MONDAY)
     assert refresh(MONDAY) == [(day(FRIDAY), 0.0, 1.0), (day(MONDAY), None, 0.5)]
-    assert thursday_folder in lake.table("daily_school_totals").folders
+    assert thursday < data_files(lake, "daily_school_totals")
 
     written = files_in(lake.folder)
     assert refresh(MONDAY) == []
     assert files_in(lake.folder) == written
 
 
+def test_incremental_refresh_takes_marks_that_arrive_with_a_tied_or_an_older_instant(source, run, lake):
+    source.add("membership", [member(1, on) for on in (THURSDAY, FRIDAY, MONDAY)])
+    for on, synced_at in [(THURSDAY, "2020-01-20"), (FRIDAY, "2020-01-20"), (MONDAY, "2019-09-02")]:
+        source.add("attendance", [mark(1, 1, on, "A", synced_at=at(synced_at))])
+        assert rows(run(attendance_incremental_refresh), "date", "old_absent", "new_absent") == [(day(on), 0, 1)]
+    assert rows(lake.read("daily_school_totals"), "absent") == [(1,)] * 3
+
+
 def test_streaks_skip_days_off_the_roll_and_end_at_a_half_day(spark, source):
     days = add_days(source, "AADAHAA.SSAX")
     assert rows(absence_streaks(spark, source.folder), "first_day", "last_day", "school_days", "ongoing") == [

@@ -6,14 +6,35 @@ from unittest import mock
 import pytest
 
 from edulake.plans.extracts import exports
-from edulake.plans.extracts.audit import extract_predicate_check, extract_run_audit
-from edulake.plans.extracts.backfill import NumberSearch, back_fill, history_backfill_by_term, history_backfill_by_year
+from edulake.plans.extracts.audit import extract_coverage, extract_predicate_check, extract_run_audit
+from edulake.plans.extracts.backfill import (
+    NumberSearch,
+    back_fill,
+    history_backfill_by_term,
+    history_backfill_by_year,
+    search_behind,
+)
+from edulake.plans.extracts.changes import extract_change_feed
+from edulake.plans.extracts.columns import extract_column_check
 from edulake.plans.extracts.exports import RowCountMismatch, section_enrollment_extract, stored_grades_extract
+from edulake.plans.extracts.first_load import extract_first_load
 from edulake.plans.extracts.landing import daily_table_extract, intraday_attendance_extract, typed_extract_tables
 from edulake.plans.extracts.mirror import attendance_mirror_upsert
 from edulake.plans.extracts.students import student_extract_load, student_history
+from edulake.sources.extracts import Extract
 from edulake.sources.warehouse import Warehouse
-from tests.support import at, files_in, mark, rows, run_pages, stopped_before_publishing, values
+from tests.support import (
+    FRAGILE_NUMBERS,
+    at,
+    data_files,
+    files_in,
+    folders_of,
+    mark,
+    rows,
+    run_pages,
+    stopped_before_publishing,
+    values,
+)
 
 FIRST, SECOND, THIRD, FOURTH = "2020-01-01", "2020-01-02", "2020-01-03", "2020-01-04"
 
@@ -59,7 +80,7 @@ def test_daily_extract_lands_compressed_json_without_secrets(source, run, lake):
     assert rows(landed, "row_count", "field_names", "value_count") == [(2, "name,note", 2)]
 
     (file,) = [file for file in files_in(lake.folder) if file.name.endswith(".gz")]
-    assert file.match("table=users/write_id=*/district_id=1/file_stem=users/*")
+    assert file.match("table=users/district_id=1/predicate=q/*")
     lines = gzip.decompress(file.read_bytes()).splitlines()
     assert sorted((json.loads(line)["record"] for line in lines), key=len) == [{}, harmless]
 
@@ -69,7 +90,7 @@ def test_daily_extract_replaces_only_extracts_with_a_newer_complete_run(source,
         source.add_run("cc", FIRST, [{"id": "1"}], district=district, predicate="termid==1")
     source.add_run("terms", FIRST, [{"id": "1"}])
     assert values(run(daily_table_extract, extracts=["cc_qtermid1"]), "source_table") == ["cc", "cc"]
-    second_districts_folder = lake.table("extracts/daily").folders[1]
+    of_second_district = data_files(lake, "extracts/daily/table=cc/district_id=2")
 
     source.add_run("cc", SECOND, [], district=1, predicate="termid==1")
     source.add_run("cc", SECOND, [], district=2, predicate="termid==1", announced=5)
@@ -81,8 +102,11 @@ def test_daily_extract_replaces_only_extracts_with_a_newer_complete_run(source,
         ("terms", 1, at(FIRST), 1),
     ]
     records = lake.table("extracts/daily")
-    assert records.partitions == {("cc", "2", "cc_qtermid1"), ("terms", "1", "terms")}
-    assert second_districts_folder in records.folders
+    assert folders_of(lake, records.name) == {
+        "table=cc/district_id=2/predicate=qtermid~3D~3D1",
+        "table=terms/district_id=1/predicate=q",
+    }
+    assert of_second_district < data_files(lake, records.name)
     assert rows(lake.read("reports/incomplete_extract_runs"), "district_id", "run_at") == [(2, at(SECOND))]
 
     written = files_in(records.path)
@@ -93,16 +117,34 @@ def test_daily_extract_replaces_only_extracts_with_a_newer_complete_run(source,
 def test_extracts_that_share_a_file_stem_do_not_displace_each_other(source, run, lake):
     source.add_run("cc", FIRST, [{"id": "1"}], predicate="a_b==1")
     run(daily_table_extract)
+    of_the_first = data_files(lake, "extracts/daily")
     source.add_run("cc", SECOND, [{"id": "2"}], predicate="ab==1")
     run(daily_table_extract)
+    assert of_the_first < data_files(lake, "extracts/daily")
     assert values(lake.read("extracts/daily"), "query_expression") == ["a_b==1", "ab==1"]
 
 
-def test_extracts_whose_names_are_unfit_for_a_folder_still_land(source, run):
+def test_extracts_whose_names_are_unfit_for_a_folder_still_land(source, run, lake):
     for table, predicate in {"": "", "cc": ";".join(["termid=ge=1"] * 50), "élèves": ""}.items():
         source.add_run(table, FIRST, [{"id": "1"}], predicate=predicate)
     landed = rows(run(daily_table_extract), "file_stem", "row_count")
     assert landed == [("", 1), ("cc_q" + "termidge1" * 50, 1), ("élèves", 1)]
+    assert values(lake.read("extracts/daily"), "source_table") == ["", "cc", "élèves"]
+    assert "table=~C3~A9l~C3~A8ves/district_id=1/predicate=q" in folders_of(lake, "extracts/daily")
+
+
+def test_numbers_land_as_written_and_nested_secrets_do_not(source, run, lake):
+    numbers = ",".join(f'"n{index}":{number}' for index, number in enumerate(FRAGILE_NUMBERS))
+    record = f'{{{numbers},"login":{{"PassWord":{{"old":["made-up-secret"]}},"in":[{{"pw":1}},{{"a":"}}","ssn":2}}]}}}}'
+    count, page = run_pages("users", FIRST, [{}])
+    source.add("extract_pages", [count, page | {"body": page["body"].replace("{}", record)}])
+    run(daily_table_extract)
+    (file,) = data_files(lake, "extracts/daily")
+    assert f'{{{numbers},"login":{{"in":[{{}},{{"a":"}}"}}]}}}}' in gzip.decompress(file.read_bytes()).decode()
+
+    run(typed_extract_tables)
+    typed = rows(lake.read("extract_tables/users"), "n0", "n1", "n2", "n3")
+    assert typed == [("12345678901234567.89", "12345678901234567891", 92.5, "1e400")]
 
 
 def test_extracts_become_typed_tables_of_all_districts_without_secrets(source, run, lake):
@@ -139,7 +181,7 @@ def test_mirror_moves_a_mark_between_years_and_leaves_other_years_alone(source,
     stored = {1: 27, 2: 28, 3: None}
     source.add("attendance", [{"id": id_, "yearid": year, "synced_at": at(FIRST)} for id_, year in stored.items()])
     run(attendance_mirror_upsert)
-    oldest_year = lake.table("attendance_mirror").folders[0]
+    oldest_year = data_files(lake, "attendance_mirror/yearid=27")
 
     records = [{"id": "2", "yearid": "29"}, {"id": "3"}, {"id": "4", "yearid": "29"}, {"yearid": "27"}]
     source.add_run("attendance", SECOND, records, predicate="yearid==29")
@@ -147,7 +189,7 @@ def test_mirror_moves_a_mark_between_years_and_leaves_other_years_alone(source,
         run(attendance_mirror_upsert)
     merged = rows(run(attendance_mirror_upsert), "id", "yearid", "merge_action")
     assert merged == [(1, 27, "kept"), (2, 29, "updated"), (3, None, "unchanged"), (4, 29, "inserted")]
-    assert oldest_year in lake.table("attendance_mirror").folders
+    assert oldest_year < data_files(lake, "attendance_mirror")
 
     written = files_in(lake.folder)
     assert values(run(attendance_mirror_upsert), "merge_action") == ["kept"] + ["unchanged"] * 3
@@ -214,9 +256,9 @@ def test_each_seat_range_is_a_data_set_of_its_own(source, run, lake):
     source.add("section_enrollments", [{"id": number, "termid": term} for number, term in enumerate(terms)])
     for _ in range(2):
         assert values(run(section_enrollment_extract), "termid") == [-2999, -2900, 2900, 2999]
-    assert lake.table("exports/section_enrollments").partitions == {
-        ("section_enrollments_qtermidge2900termidlt3000",),
-        ("section_enrollments_qtermidgt-3000termidle-2900",),
+    assert folders_of(lake, "exports/section_enrollments") == {
+        "file_stem=section_enrollments_qtermidge2900termidlt3000",
+        "file_stem=section_enrollments_qtermidgt-3000termidle-2900",
     }
 
 
@@ -275,3 +317,97 @@ def test_any_id_can_be_back_filled_in_steps_from_any_start(spark, source, lake):
     search = NumberSearch("stored_grades", "dcid", start=250_000, stop=0, step=100_000)
     ranges = back_fill(Warehouse(spark, source.folder), lake, search)
     assert rows(ranges, "range_low", "range_high", "row_count") == [(-50_000, 50_000, 1), (150_000, 250_000, 2)]
+
+
+def test_a_search_follows_from_the_first_condition():
+    def search(predicate: str):
+        return search_behind(Extract("t", predicate))
+
+    assert search("termid=ge=2901;termid=lt=3000") == NumberSearch("t", "termid", 2901, -2901, 100)
+    assert search("assignmentcategoryassocid=ge=250000").step == 100_000
+    assert search("") is search("id=ge=5;termid==2900") is search("dob=ge=2010-01-01") is None
+
+
+def test_a_first_load_resumes_its_history_and_then_searches_no_more(source, run, lake):
+    def load() -> list:
+        extracts = [Extract("attendance", "att_date=ge=2020-02-29", ("id",)), Extract("attendance", "yearid==30")]
+        return rows(run(extract_first_load, extracts=extracts, ranges_per_step=1).drop("source_table"))
+
+    days = ["2020-02-29", "2020-02-28", "2016-02-28", "1999-01-01", *["2016-02-27"] * 1001]
+    source.add("attendance", [mark(1, 1, on, "A") for on in days])
+    with stopped_before_publishing("attendance/history", edition=2):
+        load()
+    first_step = data_files(lake, "first_load/attendance/history")
+
+    expected = [
+        ("att_date=ge=2015-02-28;att_date=lt=2016-02-28", True, 1001, 2),
+        ("att_date=ge=2016-02-28;att_date=lt=2017-02-28", True, 1, 1),
+        ("att_date=ge=2019-02-28;att_date=lt=2020-02-29", True, 1, 1),
+        ("att_date=ge=2020-02-29", False, 1, 1),
+        ("yearid==30", False, 0, 0),
+    ]
+    assert load() == expected
+    history = lake.read("first_load/attendance/history")
+    assert (history.columns, history.count()) == (["id", "predicate"], 1003)
+    assert first_step < data_files(lake, "first_load/attendance/history")
+    source.add("attendance", [mark(2, 1, "2010-01-01", "A")])
+    assert load() == expected
+
+
+def test_only_requested_columns_land_and_each_column_gets_its_status(source, run, lake):
+    source.add_run("users", FIRST, [{"id": "1", "title": "Aide", "old": "x"}])
+    source.add_run("users", SECOND, [{"id": "", "title": None, "ID": "1"} | SECRETS] * 2)
+    source.add_run("users", THIRD, [{"email": "x"}], announced=1001)
+    source.add_run("terms", FIRST, [{"id": "1"}])
+    source.add_run("terms", SECOND, [])
+    lists = {"users": ["id", "title", "email", "SSN"]}
+
+    checked = run(extract_column_check, column_lists=lists).where("column_name NOT LIKE '%w%'")
+    assert rows(checked, "source_table", "column_name", "status", "records", "filled", "last_seen_at") == [
+        ("terms", "id", "no_records", 0, 0, at(FIRST)),
+        ("users", "ID", "unrequested", 2, 2, at(SECOND)),
+        ("users", "SSN", "sensitive", 2, 2, at(SECOND)),
+        ("users", "email", "never_arrived", 2, 0, None),
+        ("users", "id", "landed", 2, 2, at(SECOND)),
+        ("users", "old", "unrequested", 2, 0, at(FIRST)),
+        ("users", "title", "stopped", 2, 0, at(FIRST)),
+    ]
+    assert values(lake.read("extracts/requested"), "record") == ['{"id":"","title":null}'] * 2
+    assert values(run(daily_table_extract, column_lists=lists), "field_names") == ["", "id"]
+    assert values(run(daily_table_extract), "field_names") == ["", "ID,id"]
+
+
+def test_the_change_log_compares_by_content_and_takes_a_late_run(source, run, lake):
+    def log() -> list:
+        return rows(run(extract_change_feed), "run_at", "record_key", "change_type", "changed_fields")
+
+    same = {"dcid": "1", "n": "5", "in": {"a": "é", "b": [1]}, "ssn": "made up"}
+    alike = {"in": {"b": [1], "a": "é"}, "n": 5, "dcid": 1, "gone": None}
+    source.add_run("users", FIRST, [same, {"dcid": "2", "in": ["é"]}, {"dcid": "3"}, {"dcid": "x"} | SECRETS])
+    source.add_run("users", THIRD, [alike, {"dcid": "2"}, {"dcid": "2", "in": ["è"], "B": ""}])
+    count, page = run_pages("users", SECOND, [same])
+    source.add("extract_pages", [count])
+    inserted = [(at(FIRST), key, "inserted", None) for key in (1, 2, 3)]
+    assert log() == [*inserted, (at(THIRD), 2, "updated", "B,in"), (at(THIRD), 3, "deleted", None)]
+    assert values(lake.read("reports/keyless_extract_records"), "record") == ['{"dcid":"x"}']
+
+    of_first_run = data_files(lake, f"extracts/changes/run_date={FIRST}")
+    source.add("extract_pages", [page])
+    deleted = [(at(SECOND), key, "deleted", None) for key in (2, 3)]
+    assert log() == [*inserted, *deleted, (at(THIRD), 2, "inserted", None)]
+    assert of_first_run < data_files(lake, "extracts/changes")
+
+
+def test_coverage_lists_unscheduled_runs_and_knows_their_age(spark, source):
+    for table, on in {"current": THIRD, "overdue": SECOND, "stale": FIRST}.items():
+        source.add_run(table, on, [])
+    for table in ("stale", "failing"):
+        source.add_run(table, THIRD, [], announced=1)
+    source.add_run("never_run", THIRD, [], predicate="id==1")
+
+    statuses = ["current", "failing", "never_run", "overdue", "stale"]
+    options = {"schedule": list(map(Extract, statuses)), "checked_at": at(FOURTH), "max_age_hours": 24}
+    assert rows(extract_coverage(spark, source.folder, **options), "is_scheduled", "source_table", "status") == [
+        (False, "never_run", "current"),
+        *[(True, status, status) for status in statuses],
+    ]

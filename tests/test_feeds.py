@@ -3,11 +3,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from edulake.operators.shapes import discover_shapes
-from edulake.operators.shredding import Names, shred
 from edulake.plans.feeds.behavior import behavior_current_state
 from edulake.plans.feeds.daily import (
     behavior_landing,
+    class_attendance_landing,
     daily_attendance_landing,
     master_attendance_catch_up,
     master_attendance_weekly_refresh,
@@ -15,8 +14,9 @@ from edulake.plans.feeds.daily import (
 from edulake.plans.feeds.discipline import incident_actions, suspension_days
 from edulake.plans.feeds.monitoring import feed_pull_audit, feed_schema_drift
 from edulake.plans.feeds.nested import nested_feed_tables
+from edulake.plans.feeds.rescued import daily_feed_rescued_values
 from edulake.plans.feeds.snapshots import snapshot_feed_landing
-from tests.support import at, day, files_in, member, rows, stopped_before_publishing, values
+from tests.support import FRAGILE_NUMBERS, at, data_files, day, files_in, member, rows, stopped_before_publishing, values
 
 MONDAY, TUESDAY, WEDNESDAY = "2019-09-02", "2019-09-03", "2019-09-04"
 FIRST, SECOND, THIRD = "2019-10-01", "2019-10-02", "2019-10-03"
@@ -105,16 +105,38 @@ def test_a_pull_that_was_still_arriving_is_landed_once_more(source, run, lake, j
     assert lake.table(f"feeds/{feed}").edition == 2
 
 
+@pytest.mark.parametrize("has_earlier_pull", [False, True])
+@pytest.mark.parametrize(
+    "job, feed, feed_date",
+    [
+        (behavior_landing, "behavior", MONDAY),
+        (daily_attendance_landing, "daily-attendance", MONDAY),
+        (class_attendance_landing, "class-attendance", MONDAY),
+        (master_attendance_catch_up, MASTER, MONDAY),
+        (master_attendance_weekly_refresh, MASTER, MONDAY),
+        (snapshot_feed_landing, "users", None),
+    ],
+)
+def test_a_landed_pull_whose_rest_is_unreadable_is_withdrawn(source, run, job, feed, feed_date, has_earlier_pull):
+    earlier = [(1, "North"), (1, "South")] if has_earlier_pull else []
+    for record_id, school in earlier:
+        source.add_payload(feed, feed_date, FIRST, [{"id": record_id}], school)
+    source.add_payload(feed, feed_date, SECOND, [{"id": 2}])
+    assert rows(run(job))
+    source.add_payload(feed, feed_date, SECOND, None, "South")
+    assert rows(run(job), "id", "school_name") == earlier
+
+
 def test_a_stopped_landing_goes_on_with_the_days_not_yet_landed(source, run, lake):
     for on in (MONDAY, TUESDAY, WEDNESDAY):
         source.add_payload("daily-attendance", on, FIRST, [{"id": 1}])
     with stopped_before_publishing("daily-attendance", edition=2):
         run(daily_attendance_landing, days_per_step=2)
-    first_step = lake.table("feeds/daily-attendance").folders
+    first_step = data_files(lake, "feeds/daily-attendance")
     assert len(first_step) == 2
 
     assert values(run(daily_attendance_landing), "feed_date") == [day(MONDAY), day(TUESDAY), day(WEDNESDAY)]
-    assert lake.table("feeds/daily-attendance").folders[:2] == first_step
+    assert first_step < data_files(lake, "feeds/daily-attendance")
 
 
 def test_snapshots_land_whole_and_one_feeds_failure_stops_no_other(source, run, lake):
@@ -195,7 +217,7 @@ def test_nested_feeds_become_typed_parent_and_child_tables(source, run, lake):
         "id": "1",
         "ID": True,
         "zip": "01234",
-        "write_id": 1.5,
+        "weight": 1.5,
         "issued": {"date": MONDAY, "by": {"at": "2019-09-02T08:00:00Z"}},
         "actions": [{"name": "Call", "tags": ["a", "é"]}, {"name": "Meet"}],
         "grid": [[1, 2], [3]],
@@ -207,7 +229,7 @@ def test_nested_feeds_become_typed_parent_and_child_tables(source, run, lake):
         ("my_feed", "id_2", "bigint", 1, None),
         ("my_feed", "issued_by_at", "timestamp", 1, None),
         ("my_feed", "issued_date", "date", 1, None),
-        ("my_feed", "write_id_2", "double", 1, None),
+        ("my_feed", "weight", "double", 1, None),
         ("my_feed", "zip", "string", 1, None),
         ("my_feed_actions", "name", "string", 2, "my_feed"),
         ("my_feed_actions_tags", "value", "string", 2, "my_feed_actions"),
@@ -229,10 +251,53 @@ def test_nested_tables_follow_new_fields_and_keep_what_does_not_fit(source, run,
     assert rows(table.select(F.inline("_unparsed"))) == [("points", "n/a"), ("seen", "7")]
 
 
-def test_fields_beyond_the_limit_stay_in_the_row(spark):
-    texts = [(0, str(number), json.dumps({"id": number, f"key {number}": number})) for number in range(3)]
-    records = spark.createDataFrame(texts, "group int, _row_id string, record string")
+def test_a_very_wide_and_very_deep_feed_is_typed_in_full(source, run, lake):
+    deep, long_name = 7, "é" + "n" * 300
+    for _ in range(12):
+        deep = {"d": deep}
+    source.add_payload("wide", None, FIRST, [{f"f{n}": n for n in range(600)} | deep | {long_name: [1]}])
+    catalog = run(nested_feed_tables).where("column_name != '_row_id'")
+    paths = [*[f"f{n}" for n in range(600)], ".".join("d" * 12), f"{long_name}[]"]
+    assert rows(catalog, "source_path", "data_type", "rows_with_unparsed") == [(p, "bigint", 0) for p in sorted(paths)]
+    assert rows(lake.read("feed_tables/wide").select("f599", "_".join("d" * 12))) == [(599, 7)]
+
+
+def test_an_object_keyed_by_ids_becomes_a_child_table(source, run, lake):
+    source.add_payload("users", None, FIRST, [{"roles": {"17": {"level": 1}, "é": {"level": 2}}}, {"roles": None}])
+    run(nested_feed_tables, keyed_objects=["users.roles"])
+    assert rows(lake.read("feed_tables/users_roles"), "_key", "level") == [("17", 1), ("é", 2)]
+
 
-    (shape,) = discover_shapes(records, [0], max_fields=1)
-    (table,) = shred(records.drop("group"), shape, "wide", Names())
-    assert rows(table.rows.select("id", F.inline("_unparsed"))) == [(n, f"key {n}", str(n)) for n in range(3)]
+def test_numbers_land_as_written_and_are_typed_only_without_loss(source, run, lake):
+    odd = [f'{{"n":{number},"in":{{"list":[{number},"{number}"]}}}}' for number in FRAGILE_NUMBERS]
+    records = [*odd, '{"zip":"01234"}', *['{"n":1.5,"zip":"60601"}'] * 200]
+    source.add_payload("users", None, FIRST, f'{{"data":[{",".join(records)}]}}')
+    run(snapshot_feed_landing)
+    assert values(lake.read("feeds/users"), "record") == sorted(records)
+
+    run(nested_feed_tables)
+    table = lake.read("feed_tables/users")
+    assert set(values(table, "n")) == {1.5, 92.5, 0, None} and set(values(table, "zip")) == {60601, None}
+    misfits = [("n", number) for number in FRAGILE_NUMBERS if number not in ("92.50", "-0")] + [("zip", "01234")]
+    assert rows(table.select(F.inline("_unparsed"))) == sorted(misfits)
+    assert values(lake.read("feed_tables/users_in_list"), "value") == sorted(FRAGILE_NUMBERS * 2)
+
+
+def test_every_value_without_a_typed_column_is_rescued(source, run):
+    live = """{"id":"7","points":92.50,"notes":"[1]","behavior":["x",{"by":{"é":true},"no":null}],"staff_id":"",
+        "device":" Pad ","Notes":1e400,"recorded_at":null,"empty":{},"twice":1,"twice":2}"""
+    source.add_payload("behavior", MONDAY, FIRST, f'{{"data":[{live}],"deleted_data":[{{"id":"x"}},{{"id":"x"}}]}}')
+    source.add_payload(MASTER, MONDAY, FIRST, [{"id": 1, "code": "", "excused": "yes"}])
+    source.add_payload(MASTER, "2019-01-01", FIRST, [{"id": "before the year"}])
+
+    assert rows(run(daily_feed_rescued_values), "id", "field_path", "reason", "value_text") == [
+        (1, "excused", "malformed", "yes"),
+        (7, "Notes", "undeclared", "1e400"),
+        (7, "behavior[]", "malformed", "x"),
+        (7, "behavior[].by.é", "malformed", "true"),
+        (7, "device", "undeclared", " Pad "),
+        (7, "points", "malformed", "92.50"),
+        (7, "staff_id", "malformed", ""),
+        (7, "twice", "undeclared", "2"),
+        *[(None, "id", "malformed", "x")] * 2,
+    ]

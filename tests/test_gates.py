@@ -31,7 +31,7 @@ def test_a_failed_refresh_is_tried_again(source, run):
 
 def test_going_on_from_stored_state_equals_walking_all_polls(source, run):
     chance = random.Random(4)
-    for month in (1, 2, 3):
+    for month in (2, 3, 1, 4):
         polls = [
             poll(
                 month * 1000 + number,
@@ -46,6 +46,16 @@ def test_going_on_from_stored_state_equals_walking_all_polls(source, run):
         assert_same_rows(run(change_gate_saved_state), source.sql(statement("change_gate_saved_state")))
 
 
+def test_a_late_poll_replays_its_gate_and_can_take_a_refresh_back(source, run):
+    for on, score in (("2020-01-01", 100), ("2020-01-03", 200)):
+        results = f"StudentID,Subject,TestScore\n1,Reading,{score}"
+        source.add_archive(on, StudentsBySchool="TermName\nFall", AssessmentResults=results)
+    for number, (polled_at, score) in enumerate([("2020-01-04", 200), ("2020-01-02", 100)]):
+        source.add("table_polls", [poll(number, polled_at, 5)])
+        assert rows(run(change_gate_saved_state), "refreshes", "last_refresh_at") == [(1, at(polled_at))]
+        assert rows(run(gated_assessment_refresh), "refreshed_at", "mean_score") == [(at(polled_at), score)]
+
+
 def test_summaries_are_rebuilt_only_behind_a_changed_gate(source, run, lake):
     def download(on: str, district: int, score: int):
         results = f"StudentID,Subject,TestScore\n1,Reading,{score}"

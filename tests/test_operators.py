@@ -49,15 +49,12 @@ def test_near_texts_are_exactly_those_two_edits_apart(spark):
     assert {frozenset(link) for link in rows(links)} == _near_pairs(texts)
 
 
-@pytest.mark.parametrize("max_compared_per_part", [0, 1, 2])
-def test_crowded_parts_connect_the_same_texts_without_comparing_them(spark, max_compared_per_part):
+@pytest.mark.parametrize("texts_per_tile", [1, 2])
+def test_crowded_parts_are_shared_out_without_losing_a_link(spark, texts_per_tile):
     texts = _random_texts("abé𝔞", 8)
     table = spark.createDataFrame(texts, "id bigint, block int, text string")
-    links = rows(near_text_links(table, max_compared_per_part=max_compared_per_part))
-
-    near = _near_pairs(texts)
-    assert {frozenset(link) for link in links} <= near
-    assert components_of(links) == components_of(near)
+    links = rows(near_text_links(table, texts_per_tile=texts_per_tile))
+    assert {frozenset(link) for link in links} == _near_pairs(texts)
 
 
 @pytest.mark.parametrize("piece_length", [1, 7, 1000])

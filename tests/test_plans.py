@@ -10,13 +10,13 @@ from edulake.operators.joins import lookup
 from edulake.plans.attendance.absence import absence_streaks, student_rolling_attendance
 from edulake.plans.attendance.fact import build_fact
 from edulake.plans.attendance.inputs import AttendanceInputs
-from edulake.plans.attendance.rates import GRADE, build_rates, with_to_date_rates
+from edulake.plans.attendance.rates import GRADE, HOMEROOM, build_rates, summed_fact, with_to_date_rates
 from edulake.plans.attendance.sections import section_absence_rates
 from edulake.plans.feeds.discipline import suspension_days
 from edulake.scratch import materialize
 from edulake.sources.assessment_files import read_columns, split_files
-from edulake.sources.extract_pages import check_pages
-from edulake.sources.feed_payloads import audit_pulls, check_payloads
+from edulake.sources.extract_pages import check_pages, read_pages
+from edulake.sources.feed_payloads import audit_pulls, check_payloads, read_payloads
 from edulake.sources.warehouse import Warehouse
 from tests.support import settings
 
@@ -37,7 +37,26 @@ def test_the_facts_filters_and_columns_reach_the_scans(spark, rough_source):
     plan = plan_of(build_fact(AttendanceInputs(spark, rough_source.folder)))
     pushed = ["GreaterThanOrEqual(yearid,29)", "LessThanOrEqual(calendardate,2020-01-31)", "EqualTo(att_mode_code,ATT"]
     assert all(condition in plan for condition in pushed)
-    assert not re.search("att_comment|transfercomment|studentmembership|Broadcast", plan)
+    assert not re.search("att_comment|transfercomment|studentmembership", plan)
+    assert plan.count("BroadcastExchange") == 1
+
+
+@pytest.mark.parametrize("build", [build_fact, lambda inputs: summed_fact(inputs, HOMEROOM)])
+def test_membership_is_read_once_and_shuffled_once_before_it_is_summed(spark, rough_source, build):
+    steps = plan_of(build(AttendanceInputs(spark, rough_source.folder))).splitlines()
+    (scan,) = [number for number, step in enumerate(steps) if "membership.parquet" in step]
+    above, depth = [], len(steps[scan])
+    for name in (re.search(r"\w+", step) for step in reversed(steps[: scan + 1])):
+        if name.start() < depth:
+            above, depth = [*above, name[0]], name.start()
+    assert " ".join(above).partition("HashAggregate")[0].count("Exchange") == 1
+
+
+def test_a_job_leaves_the_callers_settings_alone(spark, rough_source):
+    with settings(spark, {"spark.sql.session.timeZone": "Asia/Tokyo"}):
+        streaks = absence_streaks(spark, rough_source.folder)
+        assert streaks.sparkSession.conf.get("spark.sql.session.timeZone") == "UTC"
+        assert spark.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
 
 
 def test_range_lookups_need_no_nested_loops_and_no_python(spark, rough_source):
@@ -59,9 +78,9 @@ def test_student_days_are_never_shuffled_once_unpacked(spark, rough_source, repo
 
 def test_documents_are_parsed_once_and_before_any_shuffle(spark, rough_source):
     warehouse = Warehouse(spark, rough_source.folder)
-    pulls = plan_of(audit_pulls(check_payloads(warehouse.table("feed_payloads")).where("live_rows > 0")))
+    pulls = plan_of(audit_pulls(check_payloads(read_payloads(warehouse)).where("live_rows > 0")))
     assert pulls.count("parseJson") == 1 and pulls.rindex("Exchange") < pulls.index("parseJson")
-    assert plan_of(check_pages(warehouse.table("extract_pages")).where("records > 0")).count("parseJson") == 1
+    assert plan_of(check_pages(read_pages(warehouse)).where("records > 0")).count("parseJson") == 1
 
     files = warehouse.table("assessment_files").withColumns({"table_name": F.lit("t"), "term_label": F.lit("Fall")})
     lines = plan_of(read_columns(split_files(files), {"id": "StudentID"}).where("id = '1'"))
@@ -73,6 +92,7 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark):
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left").agg(F.sum("id"), F.max("count"))
     small_tasks = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with settings(spark, small_tasks):

@@ -4,18 +4,21 @@ import pytest
 
 from edulake.cli import find_jobs
 from edulake.plain_sql import statement
-from edulake.session import CLUSTER_TUNING
-from edulake.streaming.attendance import stream_absence_alerts
+from edulake.streaming.attendance import stream_absence_alerts, stream_attendance_upsert, stream_daily_school_rates
 from edulake.streaming.extracts import stream_extract_completion
-from edulake.streaming.feeds import stream_feed_landing
+from edulake.streaming.feeds import stream_behavior_hourly, stream_feed_landing
+from edulake.streaming.gates import stream_change_gate
 from tests.support import (
     assert_same_rows,
+    at,
+    data_files,
     day,
     files_in,
     mark,
+    member,
+    poll,
     rows,
     run_pages,
-    settings,
     stopped_before_publishing,
     values,
 )
@@ -49,15 +52,14 @@ def test_result_does_not_depend_on_order_batches_or_a_stop(rough_source, source,
     assert_same_rows(run(job, files_per_batch=1), rough_source.sql(statement(name)))
 
 
-def test_a_late_mark_corrects_an_alert_with_the_state_store_used_on_clusters(spark, source, run):
+def test_a_late_mark_corrects_an_alert(source, run):
     def alerts_after(*days: int) -> list:
         source.add("attendance", [mark(number, 1, f"2019-09-{number}", "A") for number in days])
         return rows(run(stream_absence_alerts))
 
     source.add_school()
-    with settings(spark, CLUSTER_TUNING):
-        assert alerts_after(11, 12, 13, 14, 14, 20) == [(1, 5, day("2019-09-20"))]
-        assert alerts_after(10) == [(1, 5, day("2019-09-14"))]
+    assert alerts_after(11, 12, 13, 14, 14, 20) == [(1, 5, day("2019-09-20"))]
+    assert alerts_after(10) == [(1, 5, day("2019-09-14"))]
 
 
 def test_a_run_is_announced_once_when_its_count_arrives_last(source, run):
@@ -94,3 +96,65 @@ def test_feed_landing_goes_school_by_school_and_writes_only_for_news(source, run
 def test_a_stream_that_has_no_file_yet_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "extract_pages.parquet").mkdir()
     assert stream_extract_completion(spark, str(tmp_path)).isEmpty()
+
+
+def test_one_payload_leaves_the_files_of_other_feeds_and_schools_alone(source, run, lake):
+    for feed, feed_date in (("users", None), ("referrals", None), ("behavior", "2020-01-01")):
+        source.add_payload(feed, feed_date, "2020-01-02", [{"id": 1}], "South")
+    run(stream_feed_landing)
+    of_others = data_files(lake, "live/feed_records")
+
+    source.add_payload("behavior", "2020-01-01", "2020-01-02", [{"id": 2}])
+    for pulled_at in ("2020-01-02", "2020-01-03"):
+        source.add_payload("users", None, pulled_at, [{"id": 2}])
+        assert values(run(stream_feed_landing), "live_rows") == [1] * 5
+    assert of_others < data_files(lake, "live/feed_records")
+
+
+def test_the_newest_version_of_a_mark_stands_and_far_ids_are_not_rewritten(source, run, lake):
+    far = 1 + 2**28
+    source.add("attendance", [mark(far, 9, "2019-09-02", "A")])
+    run(stream_attendance_upsert)
+    of_far_ids = data_files(lake, "live/attendance_marks")
+
+    source.add("attendance", [mark(1, 1, "2019-09-05", "A"), mark(1, 2, "2019-09-05", "S")])
+    source.add("attendance", [mark(1, 3, "2019-09-03", "H")])
+    newest = run(stream_attendance_upsert, files_per_batch=1)
+    assert rows(newest, "id", "studentid", "synced_at", "first_synced_at") == [
+        (1, 2, at("2019-09-05"), at("2019-09-03")),
+        (far, 9, at("2019-09-02"), at("2019-09-02")),
+    ]
+    assert of_far_ids < data_files(lake, "live/attendance_marks")
+
+
+def test_live_rates_count_repeated_marks_and_only_append_them(source, run, lake):
+    source.add_school()
+    source.add("membership", [member(student, "2019-09-02") for student in (1, 2, 3)])
+    source.add("attendance", [mark(1, 1, "2019-09-02", "H")])
+    assert rows(run(stream_daily_school_rates)) == [(day("2019-09-02"), "N", 3, 2.5, 0.5, 2.5 / 3)]
+    filed = data_files(lake, "live/marks_by_day")
+
+    source.add("attendance", [mark(2, 2, "2019-09-02", "A")] * 2)
+    assert rows(run(stream_daily_school_rates)) == [(day("2019-09-02"), "N", 4, 1.5, 2.5, 0.375)]
+    assert filed < data_files(lake, "live/marks_by_day")
+
+
+def test_hourly_behavior_counts_each_record_and_student_once(source, run):
+    def record(record_id, student, points, time) -> dict:
+        return {"id": record_id, "student_number": student, "points": points, "recorded_at": f"2019-09-02T{time}Z"}
+
+    first = [record(1, 7, 1, "08:00:00"), record("2", None, 0, "08:59:59"), record(None, 8, -1, "08:10:00")]
+    second = [record(1, 7, -2, "08:00:00"), record(3, 7, None, "09:00:00"), record(4, 7, -1, "9:00")]
+    source.add_payload("behavior", "2019-09-02", "2019-09-03", first, copies=2)
+    source.add_payload("behavior", "2019-09-02", "2019-09-04", {"data": second, "deleted_data": [{"id": 2}]})
+    assert rows(run(stream_behavior_hourly)) == [
+        ("North", at("2019-09-02T08:00"), 2, 1, 1),
+        ("North", at("2019-09-02T09:00"), 1, 0, 1),
+    ]
+
+
+def test_a_late_poll_takes_its_place_between_the_others(source, run):
+    source.add("table_polls", [poll(1, "2020-01-01", 0), poll(2, "2020-01-02", 5), poll(4, "2020-01-20", 5)] * 2)
+    assert rows(run(stream_change_gate))[0][2:] == (3, 1, 5, at("2020-01-20"), at("2020-01-02"))
+    source.add("table_polls", [poll(3, "2020-01-02", 4, False), poll(5, "2020-01-21", None)])
+    assert rows(run(stream_change_gate))[0][2:] == (4, 3, 5, at("2020-01-20"), at("2020-01-20"))

@@ -3,13 +3,15 @@
 from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 
 from edulake import scratch
 from edulake.concurrency import run_together
 from edulake.sinks.merge import fold_into, replace_groups
-from edulake.sinks.table import COMPRESSED_JSON, PARQUET
-from tests.support import at, files_in, rows, stopped_before_publishing
+from edulake.sinks.table import COMPRESSED_JSON, PARQUET, Release
+from edulake.storage import Folder
+from tests.support import at, data_files, files_in, rows, stopped_before_publishing
 
 
 @pytest.fixture
@@ -17,16 +19,42 @@ def pairs(spark):
     return lambda *values: spark.createDataFrame(list(values), "part string, value int")
 
 
-def test_a_draft_is_invisible_and_earlier_readers_keep_their_state(lake, pairs):
-    before = lake.table("t").replace(pairs(("a", 1))).read()
+@pytest.mark.parametrize("partition_by", [(), ("part",)])
+def test_any_reader_sees_one_copy_and_no_draft(spark, lake, pairs, partition_by):
+    def plain_read() -> list:
+        return rows(spark.read.parquet(lake.path("t")), "part", "value")
+
+    lake.table("t", partition_by=partition_by).replace(pairs(("a", 1), ("b", 1)))
     with stopped_before_publishing("t"):
         lake.table("t").replace(pairs(("a", 2)))
-    assert rows(lake.read("t")) == [("a", 1)]
+    assert plain_read() == rows(lake.read("t")) == [("a", 1), ("b", 1)]
+
+    lake.table("t").replace(pairs(("a", 3))).append(pairs(("a", 4)))
+    assert plain_read() == rows(lake.read("t")) == [("a", 3), ("a", 4)]
+    assert rows(pq.read_table(lake.path("t")), "value") == [(3,), (4,)]
+
+
+@pytest.mark.parametrize("moves_before_the_stop", range(12))
+def test_a_release_is_published_whole_or_not_at_all_wherever_it_stops(lake, pairs, moves_before_the_stop):
+    def release(value: int) -> Release:
+        changes, both = Release(lake), pairs(("a", value), ("b", value)).coalesce(1)
+        parted = lake.table("parted", partition_by=["part"], few_partitions=True)
+        return changes.replace(lake.table("whole"), both).replace_partitions(parted, both)
+
+    def move_or_stop(*arguments):
+        next(allowed)
+        move(*arguments)
 
-    table = lake.table("t").replace(pairs(("a", 3)))
-    assert rows(lake.read("t")) == [("a", 3)]
-    assert rows(before) == [("a", 1)]
-    assert len(table.retired_folders()) == 2
+    release(1).publish()
+    move, allowed = Folder.move, iter(range(moves_before_the_stop))
+    with mock.patch.object(Folder, "move", move_or_stop), pytest.raises(StopIteration):
+        release(2).publish()
+    if moves_before_the_stop:
+        with pytest.raises(BlockingIOError):
+            lake.read("parted")
+    lake.table("whole")
+    value = 2 if moves_before_the_stop else 1
+    assert rows(lake.read("whole")) == rows(lake.read("parted")) == [("a", value), ("b", value)]
 
 
 def test_a_write_whose_task_dies_leaves_the_table_as_it_was(spark, lake, pairs):
@@ -52,7 +80,7 @@ def test_partitions_with_odd_names_are_replaced_one_by_one(lake, pairs, file_for
     odd = "a/b=c {e}*[1]:100%\n"
     table = lake.table("t", partition_by=["part"], file_format=file_format)
     table.replace(pairs(("007", 1), (odd, 1), (None, 1), ("kept", 1)))
-    assert table.partitions == table.partitions_of(table.read()) == {("007",), (odd,), (None,), ("kept",)}
+    assert table.partitions_of(table.read()) == {("007",), (odd,), (None,), ("kept",)}
 
     table.replace_partitions(pairs(("007", 2)), covering=[(odd,), (None,)])
     assert rows(lake.read("t")) == [("007", 2), ("kept", 1)]
@@ -73,12 +101,12 @@ def test_json_keeps_instants_to_the_microsecond(spark, lake):
 
 def test_merges_write_only_the_partitions_that_they_touch(lake, pairs):
     table = lake.table("t", partition_by=["part"]).replace(pairs(("a", 1), ("a", 2), ("b", 1), ("c", 1)))
-    (untouched,) = [folder for folder in table.folders if folder.startswith("part=c/")]
+    untouched = data_files(lake, "t/part=c")
 
     fold_into(table, pairs(("b", 1), ("b", 5)), lambda both: both.distinct())
     replace_groups(table, pairs(("a", 3)), ["part", "value"], groups=pairs(("a", 1), ("a", 3)))
     assert rows(table.read()) == [("a", 2), ("a", 3), ("b", 1), ("b", 5), ("c", 1)]
-    assert untouched in table.folders
+    assert data_files(lake, "t/part=c") == untouched
 
     written = files_in(lake.folder)
     fold_into(table, pairs(), lambda both: both)
