@@ -19,7 +19,7 @@ from edulake.llm.packing import cut_documents, place_pieces
 from edulake.llm.quality import QualityModel, fit_quality_model
 from edulake.llm.toxicity import ToxicityModel, fit_toxicity_model
 from edulake.llm.training import is_held_out
-from edulake.session import job_session
+from edulake.session import TUNING, job_session
 from edulake.sources.warehouse import Warehouse
 
 # A document is good, or toxic, from these scores on.
@@ -30,7 +30,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 # Set only where the session has no value of its own.
-_TUNING = {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODING_BATCH_BYTES)}
+_TUNING = TUNING | {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODING_BATCH_BYTES)}
 
 
 class Corpus(Warehouse):
