@@ -25,14 +25,15 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_rows: int, folds: in
     and most near copies have, only the first is taken: else a much-copied text would outweigh all
     others and vouch for itself across folds. The texts are not shuffled before they are sampled.
     """
-    chosen = materialize(
+    labelled = materialize(
         labels.where(F.col("label").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max("label").cast("int").alias("label"))
         .join(docs.select("doc_id"), "doc_id", "left_semi")
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(max_rows)
     )
+    # A generous first cut by the same draw keeps every task from sending ``max_rows`` rows to the last one.
+    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, (2 * max_rows + 100) / max(labelled.count(), 1)
+    chosen = labelled.where(draw <= share).orderBy(draw, "doc_id").limit(max_rows)
     return (
         docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
         .join(F.broadcast(chosen), "doc_id")
