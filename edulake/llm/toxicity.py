@@ -32,7 +32,7 @@ INSULTS = tuple(
 
 # The last fold calibrates what the trees learn from the others.
 _FOLDS = 5
-_MIN_STRENGTH = 0.45
+_MIN_STRENGTH = 0.2
 _ROWS_PER_TREE_TASK = 20_000
 
 
@@ -84,7 +84,7 @@ def fit_toxicity_model(
         for_trees, for_calibration = rows.where(F.col("fold") < _FOLDS - 1), rows.where(F.col("fold") == _FOLDS - 1)
         if for_trees.isEmpty():
             return ToxicityModel(listed, learned, None, None)
-        boosting = GBTClassifier(maxIter=trees, maxDepth=3, stepSize=0.2, minInstancesPerNode=4, seed=0)
+        boosting = GBTClassifier(maxIter=trees, maxDepth=3, maxBins=256, stepSize=0.2, minInstancesPerNode=4, seed=0)
         boosted = boosting.fit(for_trees).setRawPredictionCol("").setPredictionCol("")
 
         # The two ends keep the curve spanning 0 to 1 even if the fold has only one class.
@@ -116,7 +116,11 @@ def _training_signals(sample: DataFrame, listed: Lexicon, without_fold: list[Lex
 
 
 def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
-    """The lexicons of the sample without each fold, and last that of the whole sample."""
+    """The lexicons of the sample without each fold, and last that of the whole sample.
+
+    A term's strength is how far the toxic share of its uses surely lies above that of all text: from 0 to 1.
+    """
+    (usual,) = sample.agg(F.sum(F.length("text") * F.col("label")) / (F.sum(F.length("text")) + 1)).first()
 
     def counted_terms(texts: pa.Array) -> pa.Array:
         terms = PlainWords(texts).counted_terms()
@@ -124,7 +128,8 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
 
     def strength_without(fold: int) -> Column:
         counts = F.col("fold") != fold
-        return _lower_bound(F.count_if(counts & (F.col("label") == 1)), F.greatest(F.count_if(counts), F.lit(1)))
+        share = _lower_bound(F.count_if(counts & (F.col("label") == 1)), F.greatest(F.count_if(counts), F.lit(1)))
+        return (share - (usual or 0)) / (1 - (usual or 0))
 
     found = (
         sample.select("label", "fold", F.explode(vectorised(counted_terms, "array<long>")("text")).alias("term"))
@@ -141,6 +146,6 @@ def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
 
 
 def _lower_bound(toxic: Column, total: Column) -> Column:
-    """A term's strength: the lower end of Wilson's 95% interval for the toxic share of its uses."""
-    z = 1.96
+    """The lower end of Wilson's interval for a share, three standard errors wide since so many terms are tried."""
+    z = 3
     return (toxic + z**2 / 2 - z * F.sqrt(toxic * (total - toxic) / total + z**2 / 4)) / (total + z**2)
