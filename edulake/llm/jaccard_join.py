@@ -32,7 +32,7 @@ _SUBSET_SIZE = 2
 # Shuffling and joining one entry takes microseconds, about as long as scanning past this many.
 _ENTRY_COST = 256
 # A long list is scanned by several tasks, each holding about this many of its members.
-_TILE_MEMBERS = 256
+_TILE_MEMBERS = 2048
 _BITMAP_WORDS = 16
 
 
@@ -59,7 +59,7 @@ def near_duplicate_groups(
     classes = materialize(_classes_of_equal_sets(profiles))
     boundary = cheapest_boundary(classes) if size_boundary is None else size_boundary
     log.info("Sets of fewer than %d shingles enumerate subsets", boundary)
-    members = materialize(_list_members(_entries(classes, boundary, share)))
+    members = materialize(_list_members(_entries(classes, boundary, share), share))
 
     wanted = broadcast_if_small(materialize(members.select(F.col("id").alias("doc_id")).distinct()))
     sets = materialize(_whole_sets(docs.join(wanted, "doc_id", "left_semi"), shingle_words))
@@ -126,15 +126,21 @@ def _entries(classes: DataFrame, boundary: int, share: Fraction) -> DataFrame:
     return small.union(classes.where(is_listed).select("id", "size", F.inline(shingles)))
 
 
-def _list_members(entries: DataFrame) -> DataFrame:
+def _list_members(entries: DataFrame, share: Fraction) -> DataFrame:
     """The entries of lists with several members, each with the ``length`` and the ``centre`` of its list.
 
-    The centre is the member with the fewest rarer shingles: among edited copies, the original.
+    The centre is the member with the fewest rarer shingles: among edited copies, the original. A
+    member leaves a list in which it has missed too much for even the smallest partner.
     """
+    size, left = F.col("size"), F.col("size") - F.col("missed")
+    # The smaller set of a pair has enough left for a partner of its own size.
     lists = entries.groupBy("key").agg(
-        F.count("*").alias("length"), F.min(F.struct("missed", "id", "size")).alias("centre")
+        F.count("*").alias("length"),
+        F.min(F.struct("missed", "id", "size")).alias("centre"),
+        F.min(F.when(_suffices(left, 2 * size, share), size)).alias("smallest"),
     )
-    return lookup(entries, lists.where(F.col("length") > 1), ["key"])
+    members = lookup(entries, lists.where((F.col("length") > 1) & F.col("smallest").isNotNull()), ["key"])
+    return members.where(_suffices(left, size + F.col("smallest"), share) | (F.col("id") == F.col("centre.id")))
 
 
 def _whole_sets(docs: DataFrame, width: int) -> DataFrame:
