@@ -9,6 +9,7 @@ from edulake.functions.values import finite
 from edulake.operators.joins import lookup
 from edulake.operators.rows import latest_per_key
 from edulake.scratch import materialize
+from edulake.session import shuffle_partitions
 from edulake.sources.warehouse import Warehouse
 
 FAILING_GRADES = ("F", "f")
@@ -50,18 +51,36 @@ def student_grade_review(spark: SparkSession, source_dir: str, *, school_year: i
     return review_grades(Warehouse(spark, source_dir).table("stored_grades"), school_year)
 
 
-def _mean_beyond_effect(seats: DataFrame, key: str) -> DataFrame:
-    """Per student or section, the mean of the grades less the other side's ``effect`` on each."""
+def _with_salts(seats: DataFrame, key: str, seats_per_salt: int) -> DataFrame:
+    """Add into how many parts the seats of each row's student, or section, are dealt."""
+    return lookup(seats, seats.groupBy(key).agg(F.ceil(F.count("*") / seats_per_salt).alias(f"{key}_salts")), [key])
+
+
+def _laid_out_by(seats: DataFrame, key: str) -> DataFrame:
+    """A cached copy of the seats that a join on ``key`` and ``salt`` does not have to move."""
+    salted = seats.withColumn("salt", F.pmod(F.xxhash64("studentid", "sectionid"), f"{key}_salts"))
+    return salted.repartition(shuffle_partitions(seats.sparkSession), key, "salt").persist()
+
+
+def _mean_beyond_effect(seats: DataFrame, effects: DataFrame, given: str, key: str) -> DataFrame:
+    """Per student or section, the mean of the grades less the ``given`` side's ``effect`` on each."""
+    copies = effects.select(given, "effect", F.explode(F.sequence(F.lit(0), F.col(f"{given}_salts") - 1)).alias("salt"))
     unexplained = F.sum(F.col("total") - F.col("grades") * F.col("effect"))
-    return seats.groupBy(key).agg((unexplained / F.sum("grades")).alias("effect"))
+    return (
+        seats.join(copies.hint("shuffle_hash"), [given, "salt"])
+        .groupBy(key, f"{key}_salts")
+        .agg((unexplained / F.sum("grades")).alias("effect"))
+    )
 
 
-def section_grading_effects(spark: SparkSession, source_dir: str, *, iterations: int = 10) -> DataFrame:
+def section_grading_effects(
+    spark: SparkSession, source_dir: str, *, iterations: int = 10, seats_per_salt: int = 100_000
+) -> DataFrame:
     """Estimate what an average student would score in each class section.
 
     Student and section effects are fitted by taking turns, each as the mean of what the other
     leaves unexplained. The students' effects include the overall mean, which is added to the
-    sections' at the end.
+    sections' at the end. The seats are laid out once for each side, and only effects travel to them.
     """
     seats = materialize(
         Warehouse(spark, source_dir)
@@ -70,16 +89,21 @@ def section_grading_effects(spark: SparkSession, source_dir: str, *, iterations:
         .dropna()
         .groupBy("studentid", "sectionid")
         .agg(F.count("*").alias("grades"), F.sum("percent").alias("total"))
-        .orderBy("studentid", "sectionid")  # neighbours share keys, so tasks sum most of them up themselves
     )
     mean = F.sum("total") / F.sum("grades")
     (overall_mean,) = seats.agg(mean).first()
 
     sections = seats.groupBy("sectionid").agg(F.sum("grades").alias("grades"), mean.alias("mean_percent"))
-    effects = sections.select("sectionid", F.lit(0.0).alias("effect"))
-    for _ in range(iterations):
-        students = _mean_beyond_effect(seats.join(effects, "sectionid"), "studentid")
-        effects = materialize(_mean_beyond_effect(lookup(seats, students, ["studentid"]), "sectionid"))
+    salted = materialize(_with_salts(_with_salts(seats, "studentid", seats_per_salt), "sectionid", seats_per_salt))
+    by_student, by_section = _laid_out_by(salted, "studentid"), _laid_out_by(salted, "sectionid")
+    effects = salted.select("sectionid", "sectionid_salts", F.lit(0.0).alias("effect")).distinct()
+    try:
+        for _ in range(iterations):
+            students = _mean_beyond_effect(by_section, effects, "sectionid", "studentid")
+            effects = materialize(_mean_beyond_effect(by_student, students, "studentid", "sectionid"))
+    finally:
+        by_student.unpersist()
+        by_section.unpersist()
 
     adjusted = (F.col("effect") + F.lit(overall_mean)).alias("adjusted_percent")
     return sections.join(effects, "sectionid").select(*sections.columns, adjusted)

@@ -63,4 +63,5 @@ def test_grading_effects_equal_a_row_by_row_fit(spark, rough_source):
         .groupby("sectionid", as_index=False)
         .agg(grades=("adjusted", "size"), mean_percent=("grade_percent", "mean"), adjusted_percent=("adjusted", "max"))
     )
-    assert_same_rows(section_grading_effects(spark, rough_source.folder), pa.Table.from_pandas(expected))
+    effects = section_grading_effects(spark, rough_source.folder, seats_per_salt=5)
+    assert_same_rows(effects, pa.Table.from_pandas(expected))
