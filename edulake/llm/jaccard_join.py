@@ -5,14 +5,15 @@ lists of single shingles, and a cost estimate sets the boundary between them. Se
 "Overlap set similarity joins with theoretical guarantees", SIGMOD 2018. Both kinds use only the
 rarest shingles of a set, which loses no pair.
 
-The pairs inside a group are never listed. Every member of a list is first compared with the list's
-most central member, and only members that this leaves apart are compared with each other.
+To find groups, the pairs inside them are never listed. Every member of a list is first compared with
+the list's most central member, and only members that this leaves apart are compared with each other.
 """
 
 import logging
 from fractions import Fraction
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ from edulake.llm.rare_shingles import shingle_profiles
 from edulake.llm.words import shingle_sets
 from edulake.operators.components import connected_components
 from edulake.operators.joins import broadcast_if_small, lookup
+from edulake.operators.rows import with_costly_column
 from edulake.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -36,6 +38,16 @@ _TILE_MEMBERS = 2048
 _BITMAP_WORDS = 16
 
 
+class _Index(NamedTuple):
+    """The ``profiles`` of all documents, the ``classes`` that may have a match, and their lists and sets."""
+
+    share: Fraction
+    profiles: DataFrame
+    classes: DataFrame
+    members: DataFrame
+    sets: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, size_boundary: int | None = None
 ) -> DataFrame:
@@ -50,19 +62,7 @@ def near_duplicate_groups(
     A null or blank text has no shingles and links with nothing. A row without an id is left out, a
     repeated row gives a repeated result, and other columns are ignored.
     """
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("Shingles need at least one word, and the threshold lies above 0 and at most at 1")
-    share = Fraction(threshold).limit_denominator(1_000_000)
-    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-
-    profiles = materialize(shingle_profiles(docs, shingle_words, share, _SUBSET_SIZE))
-    classes = materialize(_classes_of_equal_sets(profiles))
-    boundary = cheapest_boundary(classes) if size_boundary is None else size_boundary
-    log.info("Sets of fewer than %d shingles enumerate subsets", boundary)
-    members = materialize(_list_members(_entries(classes, boundary, share), share))
-
-    wanted = broadcast_if_small(materialize(members.select(F.col("id").alias("doc_id")).distinct()))
-    sets = materialize(_whole_sets(docs.join(wanted, "doc_id", "left_semi"), shingle_words))
+    share, profiles, classes, members, sets = _build_index(docs, shingle_words, threshold, size_boundary)
     to_centres = materialize(_verified(_pairs_with_centres(members, share), sets, share))
     others = _verified(_pairs_left_apart(members, to_centres, sets, share), sets, share)
     components = connected_components(to_centres.select("a", "b").where("a != b").union(others.select("a", "b")))
@@ -73,6 +73,23 @@ def near_duplicate_groups(
     )
 
 
+def similar_pairs(
+    docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8, size_boundary: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Every link behind :func:`near_duplicate_groups`, by the same rules.
+
+    Documents with one non-empty set form a class, named after its smallest id. The results are the
+    membership (``doc_id``, ``class_id``) and all linked classes (``class_a`` < ``class_b``, ``similarity``).
+    """
+    share, profiles, classes, members, sets = _build_index(docs, shingle_words, threshold, size_boundary)
+    alone = members.join(sets.select("id", "bitmap"), "id").withColumns(
+        {"tile": _own_tile(), "hub": F.col("id"), "is_apart": F.lit(True)}
+    )
+    pairs = _verified(_scan_lists(alone, share), sets, share).toDF("class_a", "class_b", "similarity")
+    membership = lookup(profiles, classes.select("digest", "id"), ["digest"], "left")
+    return membership.select("doc_id", F.coalesce("id", "doc_id").alias("class_id")), pairs
+
+
 def drop_near_duplicates(docs: DataFrame, *, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The rows of ``docs``, with all their columns, except those that link to a smaller ``doc_id``."""
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, threshold=threshold)
@@ -99,6 +116,23 @@ def cheapest_boundary(classes: DataFrame) -> int:
     return boundary
 
 
+def _build_index(docs: DataFrame, width: int, threshold: float, size_boundary: int | None) -> _Index:
+    if width < 1 or not 0 < threshold <= 1:
+        raise ValueError("Shingles need at least one word, and the threshold lies above 0 and at most at 1")
+    share = Fraction(threshold).limit_denominator(1_000_000)
+    docs = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
+
+    profiles = materialize(shingle_profiles(docs, width, share, _SUBSET_SIZE))
+    classes = materialize(_classes_of_equal_sets(profiles))
+    boundary = cheapest_boundary(classes) if size_boundary is None else size_boundary
+    log.info("Sets of fewer than %d shingles enumerate subsets", boundary)
+    members = materialize(_list_members(_entries(classes, boundary, share), share))
+
+    wanted = broadcast_if_small(materialize(members.select(F.col("id").alias("doc_id")).distinct()))
+    sets = materialize(_whole_sets(docs.join(wanted, "doc_id", "left_semi"), width))
+    return _Index(share, profiles, classes, members, sets)
+
+
 def _classes_of_equal_sets(profiles: DataFrame) -> DataFrame:
     alike = [F.first(name).alias(name) for name in ("size", "unshared", "prefix", "postings")]
     return profiles.where(F.size("prefix") > 0).groupBy("digest").agg(F.min("doc_id").alias("id"), *alike)
@@ -187,19 +221,26 @@ def _pairs_left_apart(members: DataFrame, to_centres: DataFrame, sets: DataFrame
     """
     hubs = to_centres.groupBy(F.col("a").alias("id")).agg(F.max_by("b", F.struct("length", "b")).alias("hub"))
     known = sets.join(hubs, "id", "left").select("id", "bitmap", F.coalesce("hub", "id").alias("hub"))
-    tiles, is_centre = F.ceil(F.col("length") / _TILE_MEMBERS), F.col("id") == F.col("centre.id")
-    every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
-    main_hubs = members.where(is_centre).join(hubs, "id").select("key", every_tile, F.col("hub").alias("main_hub"))
-    members = (
-        members.where(~is_centre)
-        .join(known, "id")
-        .withColumn("tile", F.pmod(F.xxhash64("id"), tiles))
-        .join(main_hubs, ["key", "tile"])
-        .withColumn("is_apart", F.col("hub") != F.col("main_hub"))
-    )
+    is_centre = F.col("id") == F.col("centre.id")
+    main_hubs = members.where(is_centre).join(hubs, "id").select("key", _every_tile(), F.col("hub").alias("main_hub"))
+    members = members.where(~is_centre).join(known, "id").withColumn("tile", _own_tile())
+    members = members.join(main_hubs, ["key", "tile"]).withColumn("is_apart", F.col("hub") != F.col("main_hub"))
+    return _scan_lists(members, share)
+
+
+def _own_tile() -> Column:
+    return F.pmod(F.xxhash64("id"), F.ceil(F.col("length") / _TILE_MEMBERS))
+
+
+def _every_tile() -> Column:
+    return F.explode(F.sequence(F.lit(0), F.ceil(F.col("length") / _TILE_MEMBERS) - 1)).alias("tile")
+
+
+def _scan_lists(members: DataFrame, share: Fraction) -> DataFrame:
+    """The pairs that may be similar between each member that ``is_apart`` and its list's members of other hubs."""
     member = F.struct("id", "size", "missed", "bitmap", "hub", "is_apart")
     scanned = members.select("key", "tile", member.alias("other"))
-    scanning = members.where("is_apart").select("key", every_tile, member.alias("one"))
+    scanning = members.where("is_apart").select("key", _every_tile(), member.alias("one"))
 
     one, other = F.col("one"), F.col("other")
     sizes = one["size"] + other["size"]
@@ -215,9 +256,13 @@ def _pairs_left_apart(members: DataFrame, to_centres: DataFrame, sets: DataFrame
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, share: Fraction) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar."""
+    """The pairs ``a``, ``b`` whose whole sets are similar, with their ``similarity``."""
     joined = pairs
     for end in ("a", "b"):
         joined = joined.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"set_{end}")), end)
-    overlap = F.size(F.array_intersect("set_a", "set_b"))
-    return joined.where(_suffices(overlap, F.size("set_a") + F.size("set_b"), share)).select(*pairs.columns)
+    overlap, sizes = F.col("overlap"), F.size("set_a") + F.size("set_b")
+    return (
+        with_costly_column(joined, "overlap", F.size(F.array_intersect("set_a", "set_b")))
+        .where(_suffices(overlap, sizes, share))
+        .select(*pairs.columns, (overlap / (sizes - overlap)).alias("similarity"))
+    )

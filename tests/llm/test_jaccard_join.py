@@ -4,25 +4,30 @@ from itertools import combinations
 
 import pytest
 
-from edulake.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups
+from edulake.llm import jaccard_join
+from edulake.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from edulake.llm.queries import near_duplicate_components
 from tests.brute_force import components_of
 from tests.llm.support import documents, edited, plain_result, prose
 from tests.support import assert_same_rows, rows
 
 
-def _by_brute_force(texts: list[str | None], width: int, threshold: float) -> list[tuple[int, int, int]]:
-    def shingles(text: str | None) -> set:
-        words = (text or "").encode().lower().split()
-        return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, min(len(words), 1)))}
+@pytest.fixture(autouse=True)
+def lists_of_many_tiles(monkeypatch):
+    monkeypatch.setattr(jaccard_join, "_TILE_MEMBERS", 32)
 
-    sets = list(map(shingles, texts))
-    links = [(doc, doc) for doc in range(len(sets))] + [
-        (a, b)
+
+def _shingles(text: str | None, width: int) -> set:
+    words = (text or "").encode().lower().split()
+    return {tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, min(len(words), 1)))}
+
+
+def _all_links(sets: list[set], threshold: float) -> dict[tuple[int, int], float]:
+    return {
+        (a, b): shared / len(one | other)
         for (a, one), (b, other) in combinations(enumerate(sets), 2)
         if (shared := len(one & other)) and shared >= Fraction(str(threshold)) * (len(one) + len(other) - shared)
-    ]
-    return [(doc, len(sets[doc]), component) for doc, component, _ in components_of(links)]
+    }
 
 
 def _tangled_texts() -> list[str | None]:
@@ -47,7 +52,19 @@ def test_groups_equal_those_of_all_pairs_for_any_boundary(spark, width, threshol
     texts = _tangled_texts()
     docs = documents(spark, enumerate(texts), "size", "id", "digest")
     groups = near_duplicate_groups(docs, shingle_words=width, threshold=threshold, size_boundary=boundary)
-    assert rows(groups) == _by_brute_force(texts, width, threshold)
+    sets = [_shingles(text, width) for text in texts]
+    components = components_of([*_all_links(sets, threshold), *[(doc, doc) for doc in range(len(sets))]])
+    assert rows(groups) == [(doc, len(sets[doc]), component) for doc, component, _ in components]
+
+
+def test_no_link_between_different_sets_is_lost(spark):
+    texts = _tangled_texts()
+    membership, pairs = similar_pairs(documents(spark, enumerate(texts)), shingle_words=2, size_boundary=64)
+    sets = [_shingles(text, 2) for text in texts]
+    classes = [sets.index(own) if own else doc for doc, own in enumerate(sets)]
+    assert rows(membership) == list(enumerate(classes))
+    links = _all_links(sets, 0.8).items()
+    assert rows(pairs) == [(a, b, similarity) for (a, b), similarity in links if (classes[a], classes[b]) == (a, b)]
 
 
 def test_one_of_each_group_stays_and_exactly_the_threshold_links(spark):
