@@ -1,6 +1,7 @@
 """Reading a page, however broken its markup, as blocks of text that know the elements around them."""
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -32,12 +33,13 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """``classes`` is the class attribute, and ``labels`` also holds the id and the role."""
+    """``labels`` holds the id and the role besides the ``classes``. ``blocks`` counts those inside, at any depth."""
 
     tag: str
     parent: "Element | None" = None
     classes: str = ""
     labels: str = ""
+    blocks: int = 0
 
 
 @dataclass
@@ -53,6 +55,8 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.feed(_OVERLONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     reader.end_block()
+    for element in reversed(reader.elements[1:]):
+        element.parent.blocks += element.blocks
     return reader.elements, reader.blocks
 
 
@@ -60,13 +64,13 @@ class _BlockReader(HTMLParser):
     def __init__(self):
         HTMLParser.__init__(self)
         self.elements, self.blocks = [Element("body")], []
-        self._current, self._open = self.elements[0], dict.fromkeys(_BLOCKS, 0)
+        self._current, self._open = self.elements[0], Counter()
         self._texts, self._link_length, self._in_link, self._after_break = [], 0, False, False
-        self._unseen_tag, self._unseen_depth = "", 0
+        self._unseen_tag, self._open_unseen = "", Counter()
 
     def handle_starttag(self, tag, attributes):
-        if self._unseen_depth:
-            self._unseen_depth += tag == self._unseen_tag
+        if self._unseen_tag:
+            self._open_unseen[tag] += 1
             return
         named = {name: value or "" for name, value in attributes}
         is_hidden = "hidden" in named or _HIDING_STYLE.search(named.get("style", ""))
@@ -84,23 +88,25 @@ class _BlockReader(HTMLParser):
             self._texts.append(" ")
             self._after_break = True
         elif tag in _UNSEEN or is_hidden and tag not in _VOID and tag not in ("html", "body"):
-            self._unseen_tag, self._unseen_depth = tag, 1
+            self._unseen_tag, self._open_unseen = tag, Counter([tag])
         elif tag == "a":
             self._in_link = "href" in named
 
     def handle_endtag(self, tag):
-        if self._unseen_depth:
-            self._unseen_depth -= tag == self._unseen_tag
+        if self._unseen_tag and self._open_unseen[tag]:
+            self._open_unseen[tag] -= 1
+            if not self._open_unseen[self._unseen_tag]:
+                self._unseen_tag = ""
         elif tag == "a":
             self._in_link = False
-        elif self._open.get(tag):
+        elif self._open[tag]:
             self.end_block()
-            self._in_link = False
+            self._in_link, self._unseen_tag = False, ""
             while self._leave() != tag:
                 pass
 
     def handle_data(self, data):
-        if not self._unseen_depth:
+        if not self._unseen_tag:
             self._texts.append(data)
             self._link_length += len(data.strip()) if self._in_link else 0
             self._after_break &= data.isspace()
@@ -112,6 +118,7 @@ class _BlockReader(HTMLParser):
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
             self.blocks.append(Block(self._current, text, min(self._link_length / len(text), 1.0)))
+            self._current.blocks += 1
         self._texts, self._link_length, self._after_break = [], 0, False
 
     def _leave(self) -> str:

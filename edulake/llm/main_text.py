@@ -19,17 +19,17 @@ from edulake.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 # Elements, and words in class names, ids and roles, by which pages mark what is not their content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments complementary"
-    " consent contentinfo cookie cookies copyright footer header hidden masthead menu modal nav navbar navigation"
-    " newsletter notice pagination popup promo related replies reply share sharing sidebar social sponsor sponsored"
-    " subscribe widget".split()
+    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer header hidden"
+    " masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies"
+    " reply responses share sharing side sidebar signup social sponsor sponsored subscribe teaser topbar widget".split()
 )
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 # Elements that lay out a page. All others only structure a text.
-_CONTAINERS = frozenset("article body div main td".split())
+_ARTICLES, _BOXES = ("article", "main"), ("div", "td")
 
-_MARKED_WEIGHT = 4.0
+_MARKED_WEIGHT = 32.0
 _DECAY_PER_CONTAINER = 0.25
 _MAX_LINK_SHARE = 0.8
 
@@ -52,8 +52,9 @@ def extract_main_text(pages: DataFrame, *, threshold: float = 0.5) -> DataFrame:
 def main_text(html: str, threshold: float = 0.5) -> str:
     elements, blocks = read_blocks(html)
     blocks = _without_furniture(elements, blocks)
-    paths = _tag_paths(elements)
-    scores = _smoothed(elements, paths, _fused_ratios(blocks, paths, _weights(elements, blocks)))
+    titles = [block.element for block in blocks if block.element.tag == "h1" and block.link_share < 1]
+    paths = _tag_paths(elements, titles)
+    scores = _smoothed(elements, paths, _fused_ratios(blocks, paths, _weights(elements, titles)))
     least = threshold * max(scores.values())
 
     # Backwards, since a title may stand just outside the container of the text that it heads.
@@ -66,17 +67,22 @@ def main_text(html: str, threshold: float = 0.5) -> str:
     return "\n\n".join(reversed(content))
 
 
-def _tag_paths(elements: list[Element]) -> dict[Element, int]:
-    """Number the paths. A step is a tag with its classes; containers without any differ by position."""
-    numbers, paths = {}, {}
+def _is_container(element: Element) -> bool:
+    """A box around a single block is only a paragraph, unless it stands right in the body."""
+    return element.tag in _ARTICLES or element.tag in _BOXES and (element.blocks > 1 or element.parent.tag == "body")
+
+
+def _tag_paths(elements: list[Element], titles: list[Element]) -> dict[Element, int]:
+    """Number the paths. A step is a tag with its classes; containers without any, or with a title, stand alone."""
+    numbers, paths, titled = {}, {}, {title.parent for title in titles}
     for position, element in enumerate(elements):
-        step = re.sub(r"\d+", "", element.classes) or (position if element.tag in _CONTAINERS else "")
+        step = position if _is_container(element) and (element in titled or not element.classes) else element.classes
         paths[element] = numbers.setdefault((paths.get(element.parent), element.tag, step), len(numbers))
     return paths
 
 
 def _fused_ratios(blocks: list[Block], paths: dict[Element, int], weights: dict[Element, float]) -> dict[int, float]:
-    """For each path the geometric mean of its text and punctuation outside links, per block and per parent."""
+    """Each path's text times its punctuation, outside links: the geometric mean of that per block and per parent."""
     by_path = defaultdict(list)
     for block in blocks:
         by_path[paths[block.element]].append(block)
@@ -86,7 +92,7 @@ def _fused_ratios(blocks: list[Block], paths: dict[Element, int], weights: dict[
         marks = 1 + sum(len(_PUNCTUATION.findall(block.text)) * (1 - block.link_share) for block in own)
         parents = len({block.element.parent for block in own})
         ratios = length / len(own) * marks / len(own) * length / parents * marks / parents
-        scores[path] = ratios**0.25 * max(weights[block.element] for block in own)
+        scores[path] = ratios**0.5 * max(weights[block.element] for block in own)
     return scores
 
 
@@ -99,24 +105,23 @@ def _smoothed(elements: list[Element], paths: dict[Element, int], fused: dict[in
     scores = defaultdict(float, fused)
     body, *nested = elements
     for element in reversed(nested):
-        passed = scores[paths[element]] * (_DECAY_PER_CONTAINER if element.tag in _CONTAINERS else 1)
+        passed = scores[paths[element]] * (_DECAY_PER_CONTAINER if _is_container(element) else 1)
         if element.tag == "div" and element.parent.tag == "article":
             passed = scores[paths[element]]
         scores[paths[element.parent]] = max(scores[paths[element.parent]], passed)
     for element in nested:
-        if element.parent is not body or element.tag not in _CONTAINERS:
+        if element.parent is not body or not _is_container(element):
             scores[paths[element]] = max(scores[paths[element]], scores[paths[element.parent]])
     return {path: scores[path] for path in paths.values()}
 
 
-def _weights(elements: list[Element], blocks: list[Block]) -> dict[Element, float]:
+def _weights(elements: list[Element], titles: list[Element]) -> dict[Element, float]:
     """What the page says about itself: an article with a title excludes the rest, and one without counts more."""
-    marked = _nearest(elements, lambda element: element.tag in ("article", "main"))
-    container = _nearest(elements, lambda element: element.tag in _CONTAINERS)
-    titles = [block.element for block in blocks if block.element.tag == "h1" and block.link_share < 1]
+    marked = _nearest(elements, lambda element: element.tag in _ARTICLES)
+    container = _nearest(elements, _is_container)
     if titled := {marked[title] for title in titles} - {None}:
         return {element: float(found is not None) for element, found in _nearest(elements, titled.__contains__).items()}
-    with_title = _nearest(elements, ({container[title] for title in titles} - {elements[0]}).__contains__)
+    with_title = _nearest(elements, {container[title] for title in titles}.__contains__)
     return {element: _MARKED_WEIGHT if marked[element] or with_title[element] else 1.0 for element in elements}
 
 
@@ -130,17 +135,22 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
         has_title[element.parent] |= has_title[element]
         length[element.parent] += length[element]
 
+    article = _nearest(elements, lambda element: element.tag in _ARTICLES)
+
     def marks(element: Element) -> set[str]:
-        # A wrapper with a title and most of the text is content, even as a form or with the class "has-sidebar".
-        if element.tag not in _FURNITURE_TAGS - {"form"} and has_title[element] and 2 * length[element] > length[None]:
+        # A wrapper with a title and much of the text is content, even as a form or with the class "has-sidebar".
+        is_large = element.tag in _ARTICLES or 4 * length[element] > length[None]
+        if has_title[element] and is_large and element.tag not in _FURNITURE_TAGS - {"form"}:
             return set()
+        outer = article.get(element.parent)
+        if element.tag == "article" and outer and outer.tag == "article":
+            return {"comment"}
         words = {word.lower() for word in _LABEL_WORD.findall(element.labels)}
         return words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
 
     marked = {element: marks(element) for element in elements}
     furniture = _nearest(elements, lambda element: bool(marked[element] - {"header"}))
     header = _nearest(elements, lambda element: "header" in marked[element])
-    article = _nearest(elements, lambda element: element.tag in ("article", "main"))
     return [
         block
         for block in blocks

@@ -23,10 +23,10 @@ ODD_TEXTS = [
     "",
     " \n ",
     "a" * 30_001,
-    "ΟΔΥΣΣΕΥΣ İstanbul é ß ẞ Ǆ",
+    "ΟΔΥΣΣΕΥΣ İstanbul e\N{COMBINING ACUTE ACCENT} ß ẞ Ǆ",
     "x<|endoftext|>y <|STARTOFTEXT|> <|startoftext|>",
     "it's we'LL ''s !'s 12345 ½",
-    "a\x1cb\x85c\xa0d e​f\0g",
+    "a\x1cb\x85c\xa0d e\N{ZERO WIDTH SPACE}f\0g",
     "😀" * 40 + "中文字符" * 30,
     "</w> a</w>b",
 ]

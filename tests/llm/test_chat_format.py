@@ -49,7 +49,8 @@ def test_nulls_ties_and_long_texts_are_rendered_with_their_spans(spark):
         (3, 0, "use", "rx"),
         (None, 0, "user", "lost"),
     ]
-    first, tied, third = format_chats(_turns(spark, table).selectExpr("*", "1 AS part"), BRIEF).sort("conv_id").collect()
+    chats = format_chats(_turns(spark, table).selectExpr("*", "1 AS part"), BRIEF)
+    first, tied, third = chats.sort("conv_id").collect()
     assert (first.n_turns, first.text) == (3, f"<unknown>hi;<assistant>{long};<assistant>;")
     assert [first.text[span.start : span.end] for span in first.trained_spans] == [f"{long};", ";"]
     assert tied.text in ("<user>x;<user>y;", "<user>y;<user>x;") and tied.trained_spans == []

@@ -72,7 +72,8 @@ def test_signals_see_through_disguises_and_stay_within_their_text():
     signals = dict(zip(SIGNALS, measured.T.tolist()))
     assert signals["listed_density"] == [1 / 3, 1, 0, 0]
     assert signals["second_person_proximity"] == [0.5, 0, 0, 0]
-    assert all(signals[name][0] > 0 == signals[name][1] for name in ("disguise_rate", "capital_rate", "exclamation_rate"))
+    for name in ("disguise_rate", "capital_rate", "exclamation_rate"):
+        assert signals[name][0] > signals[name][1] == 0
     assert not measured[3].any()
 
 

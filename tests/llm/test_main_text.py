@@ -28,8 +28,15 @@ LAYOUTS = {
         <div class="entry">{STORY}</div></div><div class="sidebar"><p>{REMARK}</p></div></div>
         <div class="cookie-notice">{REMARK}</div>""",
     "meaningless_classes": f"""<div class="k1">{MENU}</div><div class="w"><div class="q"><h1>Flood</h1>{STORY}</div>
-        <div class="z">{f'<div class="y"><b>Kim</b><p>{REMARK}</p></div>' * 12}</div></div><div class="v">© Us.</div>""",
+        <div class="z">{f'<div class="y"><b>Kim</b><p>{REMARK}</p></div>' * 12}</div></div>
+        <div class="v">© Us.</div>""",
     "bare_boxes": f"<div>{MENU}</div><div><h1>Flood</h1>{STORY}</div><div><p>{REMARK}</p></div><div>© Us.</div>",
+    "numbered_classes": f'<div class="c1">{REMARK}</div><h1>Flood</h1><div class="c2">{STORY}</div>',
+    "one_class_for_all": f'<div class="box"><h1>Flood</h1>{STORY}</div><div class="box"><p>{REMARK}<p>{REMARK}</div>',
+    "boxes_as_paragraphs": f"<div><h2>Flood</h2>{STORY.replace('p>', 'div>')}</div><div>{REMARK}</div>",
+    "nested_remarks": f"<article><h1>Flood</h1>{STORY}<section><article><p>{REMARK}</article></section></article>",
+    "misleading_class": f'<article class="has-comments"><h1>Flood</h1>{STORY}</article><div>{REMARK * 50}</div>',
+    "unclosed_button": f"<div><button>Menu</div><div><h1>Flood</h1>{STORY}</div>",
     "table": f"<table><tr><td>{MENU}<td><h1>Flood</h1>{STORY}<td>{REMARK}<tr><td>© Us.</table>",
     "flat": f"<div>{MENU}</div><h1>Flood</h1>{STORY}<div>© Us.</div>",
     "title_outside": f"<div>{MENU}</div><h1>Flood</h1><div>{STORY}</div><div>© Us.</div>",
@@ -44,7 +51,8 @@ def test_the_whole_article_and_nothing_else_is_found(layout):
 
 def test_markup_goes_and_references_are_decoded():
     page = """<script>let end = "</p>";</script><style>p{}</style><!-- <p>no</p> --><![if x]>
-        <P title="a > b">Fish&nbsp;&amp;amp; <b>ch</b>ips,<br>\n 1 &lt; 2 &#x1F600;<span hidden>no</span><br><br>Next &am"""
+        <P title="a > b">Fish&nbsp;&amp;amp; <b>ch</b>ips,<br>\n 1 &lt; 2 &#x1F600;
+        <span hidden>no</span><br><br>Next &am"""
     assert main_text(page) == "Fish &amp; chips, 1 < 2 😀\n\nNext &am"
 
 
@@ -55,9 +63,10 @@ def test_broken_markup_never_fails(pieces):
 
 
 def test_odd_pages_have_a_defined_text(spark):
-    pages = [None, "", f"<nav>{MENU}</nav>", "plain", "<div>" * 20_000 + "deep", f"<p>{FIRST}" * 20_000, "&#" + "9" * 5000]
+    pages = [None, "", f"<nav>{MENU}</nav>", "plain"]
+    pages += ["<div>" * 20_000 + "deep", f"<p>{FIRST}" * 20_000, "&#" + "9" * 5000]
     table = spark.createDataFrame([*enumerate(pages), (3, "plain")], "page_id long, html string")
-    texts = ["", "", "", "plain", "plain", "deep", "\n\n".join([FIRST] * 20_000), "�"]
+    texts = ["", "", "", "plain", "plain", "deep", "\n\n".join([FIRST] * 20_000), "\N{REPLACEMENT CHARACTER}"]
     assert [text for _, text in rows(extract_main_text(table.selectExpr("*", "1 AS text")), "page_id", "text")] == texts
     assert rows(extract_main_text(table.limit(0))) == []
 

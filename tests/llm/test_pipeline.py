@@ -28,9 +28,12 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir):
         5: original,
         6: f"{original} And more.",
         7: None,
+        8: "",
+        9: " ".join(clean * 30),
+        None: original,
     }
-    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    docs = docs.selectExpr("*", "string(NULL) AS lang", "'s' AS source", "bigint(length(text)) AS n_chars", "1 AS score")
+    docs = spark.createDataFrame([*texts.items(), (4, original), (5, original)], "doc_id long, text string")
+    docs = docs.selectExpr("*", "string(NULL) AS lang", "'s' AS source", "bigint(NULL) AS n_chars", "1 AS score")
 
     standing = set(texts)
     for (_, stage), gone in zip(corpus_pipeline.STAGES, [{1}, {2}, {3}, {5, 6}]):
@@ -39,7 +42,7 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, data_dir):
         assert {doc for (doc,) in rows(docs, "doc_id")} == standing
     assert [doc for doc, text in rows(docs, "doc_id", "text") if notice in text] == [19]
     assert all(len(text) == length for text, length in rows(docs, "text", "n_chars"))
-    assert {doc for (doc,) in rows(corpus_pipeline.pack(spark, docs, str(folder)), "doc_id")} == standing
+    assert {doc for (doc,) in rows(corpus_pipeline.pack(spark, docs, str(folder)), "doc_id")} == standing - {None}
 
 
 def test_an_empty_corpus_gives_no_pieces(spark, data_dir, tmp_path):

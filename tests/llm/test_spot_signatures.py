@@ -36,7 +36,8 @@ def test_chains_follow_anchors_and_ignore_what_has_none(spark):
     spots = SpotSigs(threshold=0.5)
     one, other = spots.signatures(F.col("a")), spots.signatures(F.col("b"))
     table = spark.createDataFrame(pairs, "a string, b string, expected double")
-    for expected, likeness, matches in table.select("expected", spots.likeness(one, other), spots.matches(one, other)).collect():
+    compared = table.select("expected", spots.likeness(one, other), spots.matches(one, other))
+    for expected, likeness, matches in compared.collect():
         assert (likeness, matches) == (expected, expected >= 0.5)
 
 
@@ -49,7 +50,8 @@ def test_partitions_and_pruning_lose_no_pair(spark, threshold):
         texts += [edited(chance, original, chance.randrange(2 + words // 6)) for _ in range(copies)]
     sets = list(map(_signatures, texts))
     classes = [sets.index(signatures) for signatures in sets]
-    likeness = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(sorted(set(classes)), 2)}
+    all_pairs = combinations(sorted(set(classes)), 2)
+    likeness = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in all_pairs}
 
     docs = documents(spark, [*enumerate(texts), (0, None), (None, "...")], "signatures", "digest")
     members, pairs = SpotSigs(threshold=threshold).find_matches(docs)
