@@ -4,6 +4,10 @@ Poor and toxic documents go first, so that they cost nothing later and cannot be
 stays. Repeated lines go before near duplicates, so that shared notices do not make different
 documents look alike. Each stage takes a session, the documents that the stage before it kept, and
 the folder of corpus tables.
+
+Every stage reads whole texts, ignores extra columns and gives an empty table for an empty one. The
+copies of a repeated row share their fate. A row without an id passes the two dedup stages
+unchanged and is not packed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
