@@ -74,7 +74,8 @@ def build_fact(inputs: AttendanceInputs, attributes: Sequence[str] = ()) -> Data
     A day with several marks has several rows, and a day without one counts as present.
     """
     students = inputs.warehouse.table("students") if attributes else inputs.students
-    codes = inputs.marks.groupBy(*STUDENT_DAY, "att_code").count()
+    # Once repeats are counted, a student has few rows, and one shuffle serves both further groupings.
+    codes = inputs.marks.groupBy(*STUDENT_DAY, "att_code").count().repartition("studentid")
     days = _with_marked_days(
         with_school(inputs.members, broadcast_if_small(inputs.schools)),
         codes.groupBy(*STUDENT_DAY).agg(F.collect_list(F.struct("att_code", "count")).alias("marked")),

@@ -98,7 +98,7 @@ class Lake:
         self.files.move(pending, f"_retired/{release}")
 
     def _moves_of(self, release: str) -> list[tuple[str, str, int]]:
-        return json.loads(self.files.read_text(f"_pending/{release}/{_MOVES}"))
+        return json.loads(self.files.read_text(f"_pending/{release}/{_MOVES}", if_missing="[]"))
 
     def _pending_for(self, name: str) -> list[str]:
         releases = self.files.names_in("_pending")
@@ -143,8 +143,7 @@ class Table:
 
     def published(self) -> dict:
         """What the storage says about the table now."""
-        files, name = self.lake.files, f"{self.name}/{_ABOUT}"
-        return json.loads(files.read_text(name)) if files.exists(name) else {}
+        return json.loads(self.lake.files.read_text(f"{self.name}/{_ABOUT}", if_missing="{}"))
 
     def read(self) -> DataFrame:
         """The published rows. The result is good until the files that it reads are replaced."""

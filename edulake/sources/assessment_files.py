@@ -115,7 +115,8 @@ def label_files(files: DataFrame, slices: DataFrame) -> DataFrame:
 def published_files(files: DataFrame) -> DataFrame:
     """The files that count, with their ``term_label``."""
     first_lines = split_files(files_of(files, STUDENTS)).withColumn("good", F.slice("good", 1, 1))
-    published = materialize(label_files(files, with_line_labels(first_lines)).where("is_published").drop("is_published"))
+    labelled = label_files(files, with_line_labels(first_lines))
+    published = materialize(labelled.where("is_published").drop("is_published"))
     return files.join(published, list(FILE))
 
 

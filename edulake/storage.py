@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTERS = "\\*?[]{}"
@@ -32,8 +33,16 @@ class Folder:
         listed = self._files.listStatus(self._locate(name)) if self.exists(name) else ()
         return sorted(entry.getPath().getName() for entry in listed)
 
-    def read_text(self, name: str) -> str:
-        stream = self._files.open(self._locate(name))
+    def read_text(self, name: str, if_missing: str) -> str:
+        try:
+            stream = self._files.open(self._locate(name)) if self.exists(name) else None
+        except Py4JJavaError:
+            # Another job may have moved it meanwhile.
+            if self.exists(name):
+                raise
+            stream = None
+        if stream is None:
+            return if_missing
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:

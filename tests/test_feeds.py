@@ -16,7 +16,17 @@ from edulake.plans.feeds.monitoring import feed_pull_audit, feed_schema_drift
 from edulake.plans.feeds.nested import nested_feed_tables
 from edulake.plans.feeds.rescued import daily_feed_rescued_values
 from edulake.plans.feeds.snapshots import snapshot_feed_landing
-from tests.support import FRAGILE_NUMBERS, at, data_files, day, files_in, member, rows, stopped_before_publishing, values
+from tests.support import (
+    FRAGILE_NUMBERS,
+    at,
+    data_files,
+    day,
+    files_in,
+    member,
+    rows,
+    stopped_before_publishing,
+    values,
+)
 
 MONDAY, TUESDAY, WEDNESDAY = "2019-09-02", "2019-09-03", "2019-09-04"
 FIRST, SECOND, THIRD = "2019-10-01", "2019-10-02", "2019-10-03"
