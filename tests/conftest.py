@@ -8,6 +8,15 @@ from edulake.session import configure
 from edulake.sinks.table import Lake
 from tests.support import Source
 
+JAVA_OPTIONS = (
+    # Text must survive on machines whose default character set is not UTF-8.
+    "-Dfile.encoding=US-ASCII",
+    # Thousands of tiny jobs never repay the optimising compiler.
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,8 +26,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.sources.parallelPartitionDiscovery.threshold", "100000")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
-        # Text must survive on machines whose default character set is not UTF-8.
-        .config("spark.driver.extraJavaOptions", "-Dfile.encoding=US-ASCII")
+        .config("spark.driver.extraJavaOptions", " ".join(JAVA_OPTIONS))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.ui.retainedExecutions", "10")

@@ -19,5 +19,10 @@ def test_job_agrees_with_plain_sql(spark, rough_source, name):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_job_runs_on_empty_tables(spark, source, name):
-    fixed_rows = {"attendance_dashboard_refresh": 8, "stage_dashboard_inputs": 5, "feed_missing_days": 4 * 168}
+    fixed_rows = {
+        "attendance_dashboard_refresh": 8,
+        "stage_dashboard_inputs": 5,
+        "feed_missing_days": 4 * 168,
+        "extract_first_load": 5,
+    }
     assert len(JOBS[name](spark, source.folder).collect()) == fixed_rows.get(name, 0)
