@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results depend on these, so they are always set.
 REQUIRED_SETTINGS = {
@@ -46,6 +46,13 @@ def job_session(spark: SparkSession, tuning: Mapping[str, str] = TUNING) -> Spar
     return configure(SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession()), tuning)
 
 
+def in_job_session(rows: DataFrame, tuning: Mapping[str, str] = TUNING) -> DataFrame:
+    """The same rows in their :func:`job_session`, whose settings then hold for all that is built on them."""
+    spark = job_session(rows.sparkSession, tuning)
+    tables = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(tables.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)
+
+
 def build_session(app_name: str = "edulake") -> SparkSession:
     """Start or join a session. The master and the resources come from ``spark-submit``."""
     return configure(SparkSession.builder.appName(app_name).getOrCreate())
