@@ -11,8 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A task works on this much at a time, or on one value if that is larger. Values are never cut.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 1 << 20
 BATCH_ROWS = 1 << 14
+# For work that gets cheaper the more a batch repeats itself.
+WIDE_BATCH_BYTES = 8 << 20
 
 
 def bounded_slices(values: pa.Array, max_size: int = BATCH_BYTES) -> Iterator[slice]:
@@ -22,7 +24,10 @@ def bounded_slices(values: pa.Array, max_size: int = BATCH_BYTES) -> Iterator[sl
     total = int(ends.max(initial=0))
     even_size = total // max(round(total / max_size), 1) + 1
     cuts = np.flatnonzero(np.diff(ends // even_size + np.arange(len(ends)) // BATCH_ROWS)) + 1
-    return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
+    for start, stop in pairwise([0, *cuts.tolist(), len(values)]):
+        yield slice(start, stop)
+    # Workers outlive their tasks, and Arrow would keep for good what the largest batch needed.
+    pa.default_memory_pool().release_unused()
 
 
 def vectorised(

@@ -16,13 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from edulake.llm.arrays import BATCH_BYTES, Ragged, run_starts, vectorised
+from edulake.llm.arrays import WIDE_BATCH_BYTES, Ragged, run_starts, vectorised
 from edulake.llm.merges import Merges, byte_alphabet
 from edulake.operators.rows import with_costly_column
 
-# Larger batches repeat more of their words.
-ENCODING_BATCH_BYTES = 2 * BATCH_BYTES
-
 # The word pattern and the normalisation of word-end vocabularies, which drop all white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _WORD_SPLIT = {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
@@ -135,7 +132,7 @@ def encode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     A null or empty text has none. The spelling of a special token in a text gives that token. Every
     row, also a repeated one, is encoded on its own.
     """
-    return docs.withColumn("ids", vectorised(tokenizer.encode, "array<int>", ENCODING_BATCH_BYTES)("text"))
+    return docs.withColumn("ids", vectorised(tokenizer.encode, "array<int>", WIDE_BATCH_BYTES)("text"))
 
 
 def decode(rows: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
@@ -154,6 +151,6 @@ def encode_and_decode(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
         ids = tokenizer.encode(texts)
         return pa.StructArray.from_arrays([ids, tokenizer.decode(ids)], ["ids", "text"])
 
-    results = vectorised(both, "ids array<int>, text string", ENCODING_BATCH_BYTES)("text")
+    results = vectorised(both, "ids array<int>, text string", WIDE_BATCH_BYTES)("text")
     rows = with_costly_column(docs, "decoded", results)
     return rows.withColumns({"ids": F.col("decoded.ids"), "decoded": F.col("decoded.text")})

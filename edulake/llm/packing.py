@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from edulake.llm.arrays import Ragged, bounded_slices, spans
-from edulake.llm.bpe import ENCODING_BATCH_BYTES, BpeTokenizer
+from edulake.llm.arrays import WIDE_BATCH_BYTES, Ragged, bounded_slices, spans
+from edulake.llm.bpe import BpeTokenizer
 from edulake.scratch import materialize
 from edulake.session import shuffle_partitions
 
@@ -39,7 +39,7 @@ def cut_documents(docs: DataFrame, tokenizer: BpeTokenizer, end_id: int, capacit
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in bounded_slices(batch["text"], ENCODING_BATCH_BYTES):
+            for part in bounded_slices(batch["text"], WIDE_BATCH_BYTES):
                 tokens = Ragged.of_lists(tokenizer.encode(batch["text"][part]))
                 ids, totals = np.insert(tokens.values, tokens.bounds[1:], end_id).astype("<u4"), tokens.sizes + 1
                 pieces = -(-totals // capacity)

@@ -9,7 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edulake.llm.bpe import ENCODING_BATCH_BYTES, BpeTokenizer, encode_and_decode
+from edulake.llm.arrays import WIDE_BATCH_BYTES
+from edulake.llm.bpe import BpeTokenizer, encode_and_decode
 from edulake.llm.chat_format import format_chats
 from edulake.llm.hash_forest import nearest_neighbours
 from edulake.llm.jaccard_join import near_duplicate_groups
@@ -30,14 +31,14 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 
 # Set only where the session has no value of its own.
-_TUNING = TUNING | {"spark.sql.execution.arrow.maxBytesPerBatch": str(ENCODING_BATCH_BYTES)}
+CORPUS_TUNING = TUNING | {"spark.sql.execution.arrow.maxBytesPerBatch": str(WIDE_BATCH_BYTES)}
 
 
 class Corpus(Warehouse):
     """The folder of corpus tables, and the classifiers that its labels give."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(job_session(spark, _TUNING), folder)
+        super().__init__(job_session(spark, CORPUS_TUNING), folder)
 
     def quality_model(self) -> QualityModel:
         return fit_quality_model(self.table("documents"), self._training_labels("quality"))

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from edulake.llm.arrays import BATCH_BYTES, Ragged, bounded_slices, run_starts, spans
+from edulake.llm.arrays import WIDE_BATCH_BYTES, Ragged, bounded_slices, run_starts, spans
 from edulake.llm.words import mix, shingle_sets
 from edulake.session import shuffle_partitions
 
@@ -69,7 +69,7 @@ def _size_bands(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
 def _ask_for_counts(
     batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction, buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    parts = (rows[part] for rows in batches for part in bounded_slices(rows["text"], 2 * BATCH_BYTES))
+    parts = (rows[part] for rows in batches for part in bounded_slices(rows["text"], WIDE_BATCH_BYTES))
     for batch, rows in enumerate(parts, start=TaskContext.get().partitionId() << 32):
         sets = shingle_sets(rows["text"], width)
         documents = np.empty(len(rows), _DOCUMENT)
