@@ -15,21 +15,27 @@ from pyspark.sql import functions as F
 
 from edulake.llm.jaccard_join import drop_near_duplicates
 from edulake.llm.line_dedup import drop_repeated_lines
-from edulake.llm.queries import GOOD_FROM, TOXIC_FROM, Corpus, load_tokenizer, packing_manifest
+from edulake.llm.queries import CORPUS_TUNING, GOOD_FROM, TOXIC_FROM, Corpus, load_tokenizer, packing_manifest
 from edulake.scratch import materialize
+from edulake.session import in_job_session
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _prepared(docs: DataFrame) -> DataFrame:
+    """The documents' own columns, under the settings that keep batches of long texts small."""
+    return in_job_session(docs.select(DOCUMENT_COLUMNS), CORPUS_TUNING)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the quality classifier accepts. A null text is judged like an empty one."""
-    scored = Corpus(spark, sf_dir).quality_model().score(docs)
+    scored = Corpus(spark, sf_dir).quality_model().score(_prepared(docs))
     return scored.where(F.col("score") >= GOOD_FROM).select(DOCUMENT_COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that the toxicity classifier does not reject. A null text is judged like an empty one."""
-    scored = Corpus(spark, sf_dir).toxicity_model().score(docs)
+    scored = Corpus(spark, sf_dir).toxicity_model().score(_prepared(docs))
     return scored.where(F.col("score") < TOXIC_FROM).select(DOCUMENT_COLUMNS)
 
 
@@ -38,18 +44,18 @@ def strip_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     A document that consisted only of such lines goes. A null text becomes empty and stays.
     """
-    kept = drop_repeated_lines(docs).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
+    kept = drop_repeated_lines(_prepared(docs)).where((F.col("n_dropped") == 0) | F.col("text").rlike(r"\S"))
     return kept.withColumn("n_chars", F.length("text").cast("long")).select(DOCUMENT_COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the documents linked by four fifths of their five-word shingles, the smallest id. Blank texts all stay."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8).select(DOCUMENT_COLUMNS)
+    return drop_near_duplicates(_prepared(docs), shingle_words=5, threshold=0.8)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences. A null text is only its end token."""
-    return packing_manifest(docs, load_tokenizer())
+    return packing_manifest(_prepared(docs), load_tokenizer())
 
 
 STAGES = [
