@@ -21,8 +21,8 @@ def drop_repeated_lines(docs: DataFrame, *, min_length: int = 40, min_documents:
     id. The other lines stay as they are and in their order. ``n_lines`` is the count before dropping.
 
     A null or empty text is one empty line and comes back empty. A row without an id is not counted
-    and loses nothing. Repeated rows count as one document and all come back. Other columns are
-    kept, unless they are named like the two new ones.
+    and loses nothing. Rows with one id count as one document, and each comes back without the
+    repeated lines of its own text. Other columns are kept, unless they are named like the two new ones.
 
     Counting moves only 128-bit hashes, summed within each task first, and the texts move once.
     """
@@ -33,16 +33,17 @@ def drop_repeated_lines(docs: DataFrame, *, min_length: int = 40, min_documents:
         .where(F.col("documents") >= min_documents)
     )
     # Longer than any name in ``docs``, so that they hide none.
-    split, dropped, kept = (name.rjust(len(max(docs.columns, key=len)) + 8, "_") for name in ("split", "drop", "keep"))
+    padding = "_" * max(map(len, docs.columns))
+    version, split, dropped, kept = (padding + name for name in ("version", "split", "dropped", "kept"))
     losses = (
         lookup(lines, repeated, ["hash"])
         .where(F.col("doc_id") != F.col("keeper"))
-        .groupBy("doc_id")
+        .groupBy("doc_id", F.col("version").alias(version))
         .agg(F.collect_set("position").alias(dropped))
     )
 
-    rows = docs.join(losses, "doc_id", "left").select(docs["*"], dropped)
-    rows = with_costly_column(rows, split, _lines(F.col("text")))
+    rows = docs.withColumn(version, F.xxhash64("text")).join(losses, ["doc_id", version], "left")
+    rows = with_costly_column(rows.select(docs["*"], dropped), split, _lines(F.col("text")))
     positions = F.sequence(F.lit(0), F.size(split) - 1)
     rows = with_costly_column(rows, kept, F.array_except(positions, F.coalesce(dropped, F.array())))
     results = {
@@ -58,15 +59,14 @@ def _lines(text: Column) -> Column:
 
 
 def _line_hashes(docs: DataFrame, min_length: int) -> DataFrame:
-    """The ``position`` and ``hash`` of every line that is long enough to be dropped."""
-    lines = docs.where(F.col("doc_id").isNotNull()).select(
-        "doc_id", F.posexplode(_lines(F.col("text"))).alias("position", "line")
-    )
+    """The ``position`` and ``hash`` of every line that is long enough to be dropped, and its text's ``version``."""
+    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.xxhash64("text").alias("version"), "text")
+    lines = docs.select("doc_id", "version", F.posexplode(_lines(F.col("text"))).alias("position", "line"))
     lines = with_costly_column(lines, "line", F.btrim("line", F.lit(_ASCII_WHITE_SPACE)))
     # ``lower`` is much faster, but would also change letters outside ASCII.
     key = F.when(F.length("line") == F.octet_length("line"), F.lower("line")).otherwise(
         F.translate("line", ascii_uppercase, ascii_lowercase)
     )
     return lines.where(F.length("line") >= min_length).select(
-        "doc_id", "position", F.unhex(F.substring(F.sha2(key, 256), 1, 32)).alias("hash")
+        "doc_id", "version", "position", F.unhex(F.substring(F.sha2(key, 256), 1, 32)).alias("hash")
     )

@@ -44,3 +44,9 @@ def test_a_very_long_text_and_an_empty_table(spark):
 def test_the_query_agrees_with_plain_sql(spark, data_dir):
     expected = plain_result(data_dir / "sf0.01", "repeated_line_removal")
     assert_same_rows(repeated_line_removal(spark, str(data_dir / "sf0.01")), expected)
+
+
+def test_different_texts_under_one_id_lose_only_their_own_repeated_lines(spark):
+    table = [(1, "shared\nown"), (1, "other\nshared"), (1, "third\ntext"), (2, "shared")]
+    kept = drop_repeated_lines(documents(spark, table), min_length=1, min_documents=2)
+    assert rows(kept, "doc_id", "text") == [(1, "other"), (1, "own"), (1, "third\ntext"), (2, "shared")]
