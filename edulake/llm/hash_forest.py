@@ -47,7 +47,7 @@ def nearest_neighbours(
 
     A row takes no part if its id or vector is null, or if the vector is empty, zero or has a null
     or non-finite component. Vectors meet only those of their own length. An id counts once however
-    often its row is repeated, and other columns are ignored.
+    many rows it has, with the vector that sorts first. Other columns are ignored.
     """
     if k < 1 or not 0 < recall <= 1 or not 1 <= trees <= MAX_TREES:
         raise ValueError(f"k must be positive, recall a probability above 0, and trees from 1 to {MAX_TREES}")
@@ -78,10 +78,14 @@ def nearest_neighbours(
 
 
 def _usable(rows: DataFrame) -> DataFrame:
+    """One vector per id, so that a much-repeated row cannot swell its block."""
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
-    return rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction).select(
-        F.col("vec_id").cast("long"), "embedding", F.size("embedding").alias("length")
+    return (
+        rows.where(F.col("vec_id").isNotNull() & is_finite & has_direction)
+        .groupBy(F.col("vec_id").cast("long").alias("vec_id"))
+        .agg(F.min("embedding").alias("embedding"))
+        .withColumn("length", F.size("embedding"))
     )
 
 

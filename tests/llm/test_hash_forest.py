@@ -56,3 +56,10 @@ def test_copies_of_one_vector_are_found_by_id_in_all_blocks(spark):
     table = _table(spark, [(vec_id, [0.3, -0.7, 0.11] * 7) for vec_id in range(500)])
     found = nearest_neighbours(table, table.where("vec_id = 2"), block_rows=50)
     assert rows(found, "rank", "vec_id") == [(1, 0), (2, 1), (3, 3), (4, 4), (5, 5)]
+
+
+def test_an_id_with_several_vectors_stands_for_the_least_in_any_row_order(spark):
+    vectors = [(0, [1.0, 0.0]), (1, [5.0, 0.0]), (1, [0.0, 2.0])]
+    for order in (vectors, vectors[::-1]):
+        table = _table(spark, order).coalesce(1)
+        assert rows(nearest_neighbours(table, table)) == [(0, 1, 1, 0.0), (1, 1, 0, 0.0)]
