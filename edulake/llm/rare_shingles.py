@@ -19,12 +19,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from edulake.llm.arrays import WIDE_BATCH_BYTES, Ragged, bounded_slices, run_starts, spans
 from edulake.llm.words import mix, shingle_sets
 from edulake.session import shuffle_partitions
 
 _BUCKETS_PER_TASK = 4
+# A bucket is counted in memory, so it takes the shingles of at most about this much text.
+_TEXT_BYTES_PER_BUCKET = 32 << 20
 # The sizes of two similar sets are at most this many bands apart.
 _BANDS_IN_REACH = 2
 
@@ -49,7 +52,7 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction, subset_si
     the keys of these without the unshared ones, and ``postings`` the sum of their counts. The
     prefix is empty if the document shares too little to be similar to any other.
     """
-    buckets = _BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession)
+    buckets = bucket_count(docs)
     return (
         # Sorted, so that a task that is run again forms the same batches.
         docs.sortWithinPartitions("doc_id", "text")
@@ -61,6 +64,12 @@ def shingle_profiles(docs: DataFrame, width: int, threshold: Fraction, subset_si
     )
 
 
+def bucket_count(docs: DataFrame) -> int:
+    """Enough buckets to keep all tasks busy, and each of a bounded size however few tasks the session has."""
+    (text_bytes,) = docs.agg(F.sum(F.octet_length("text"))).first()
+    return max(_BUCKETS_PER_TASK * shuffle_partitions(docs.sparkSession), (text_bytes or 0) // _TEXT_BYTES_PER_BUCKET)
+
+
 def _size_bands(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
     width = max(-log(threshold) / _BANDS_IN_REACH, 0.05) * (1 + 1e-9)
     return np.minimum(np.log(np.maximum(sizes, 1)) / width, 255).astype(np.uint8)

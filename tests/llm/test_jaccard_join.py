@@ -4,7 +4,7 @@ from itertools import combinations
 
 import pytest
 
-from edulake.llm import jaccard_join
+from edulake.llm import jaccard_join, rare_shingles
 from edulake.llm.jaccard_join import cheapest_boundary, drop_near_duplicates, near_duplicate_groups, similar_pairs
 from edulake.llm.queries import near_duplicate_components
 from tests.brute_force import components_of
@@ -80,6 +80,15 @@ def test_an_empty_table_has_no_groups(spark):
     assert rows(near_duplicate_groups(documents(spark, []))) == []
 
 
+def test_buckets_grow_with_the_corpus_and_change_no_group(spark, monkeypatch):
+    chance = random.Random(4)
+    texts = [prose(chance, 300) for _ in range(20)]
+    docs = documents(spark, enumerate(texts + [f"{text} more" for text in texts]))
+    monkeypatch.setattr(rare_shingles, "_TEXT_BYTES_PER_BUCKET", 200)
+    assert rare_shingles.bucket_count(docs.union(docs)) >= 2 * rare_shingles.bucket_count(docs)
+    assert rows(near_duplicate_groups(docs), "doc_id", "component_id") == [(doc, doc % 20) for doc in range(40)]
+
+
 def test_small_sets_on_long_lists_enumerate_and_large_sets_scan(spark):
     def boundary(*classes) -> int:
         return cheapest_boundary(spark.createDataFrame(classes, "size long, prefix array<long>, postings double"))
