@@ -33,13 +33,14 @@ _OVERLONG_REFERENCE = re.compile(r"&#0*(\d{1,8})\d*")
 
 @dataclass(eq=False, repr=False)
 class Element:
-    """``labels`` holds the id and the role besides the ``classes``. ``blocks`` counts those inside, at any depth."""
+    """``labels`` holds the id and the role besides the ``classes``. ``blocks`` and ``has_title`` cover any depth."""
 
     tag: str
     parent: "Element | None" = None
     classes: str = ""
     labels: str = ""
     blocks: int = 0
+    has_title: bool = False
 
 
 @dataclass
@@ -56,6 +57,8 @@ def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
     reader.close()
     reader.end_block()
     for element in reversed(reader.elements[1:]):
+        element.has_title |= element.tag == "h1"
+        element.parent.has_title |= element.has_title
         element.parent.blocks += element.blocks
     return reader.elements, reader.blocks
 

@@ -9,6 +9,7 @@ news extraction via path ratios", CIKM 2013. Every page is judged alone, so noth
 import re
 from collections import defaultdict
 from collections.abc import Callable
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,11 +20,18 @@ from edulake.llm.html_blocks import HEADINGS, Block, Element, read_blocks
 # Elements, and words in class names, ids and roles, by which pages mark what is not their content.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments"
-    " complementary consent contentinfo cookie cookies copyright disclaimer discussion foot footer header hidden"
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb breadcrumbs comment comments"
+    " complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion foot footer header hidden"
     " masthead menu modal nav navbar navigation newsletter notice pagination popup promo recommended related replies"
     " reply responses share sharing side sidebar signup social sponsor sponsored subscribe teaser topbar widget".split()
 )
+# Headings that open a box of furniture.
+_FURNITURE_HEADING = re.compile(
+    r"(\d+ |reader |user )?comments?( \(\d+\))?|leave a (comment|reply)|related (articles|posts|stories)|advertisement",
+    re.IGNORECASE,
+)
+# Classes such as "has-sidebar" and "tag-cookies" say what a box holds or is about, not what it is.
+_QUALIFIER = re.compile(r"\b(category|has|no|tag|with|without)[-_]\S+")
 _LABEL_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？،؟।]")
 # Elements that lay out a page. All others only structure a text.
@@ -68,7 +76,12 @@ def main_text(html: str, threshold: float = 0.5) -> str:
 
 
 def _is_container(element: Element) -> bool:
-    """A box around a single block is only a paragraph, unless it stands right in the body."""
+    """A box around a single block is only a paragraph, unless it stands right in the body.
+
+    A section is only a chapter, unless it is a named part of the body that holds the title and a text.
+    """
+    if element.tag == "section":
+        return bool(element.classes) and element.parent.tag == "body" and element.has_title and element.blocks > 2
     return element.tag in _ARTICLES or element.tag in _BOXES and (element.blocks > 1 or element.parent.tag == "body")
 
 
@@ -127,39 +140,57 @@ def _weights(elements: list[Element], titles: list[Element]) -> dict[Element, fl
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
     """Leave out what is marked as furniture, and the links that are not part of a paragraph or heading."""
-    length, has_title = defaultdict(float), defaultdict(bool)
+    length = defaultdict(float)
     for block in blocks:
         length[block.element] += len(block.text) * (1 - block.link_share)
     for element in reversed(elements):
-        has_title[element] |= element.tag == "h1"
-        has_title[element.parent] |= has_title[element]
         length[element.parent] += length[element]
 
+    announced = _announced_as_furniture(elements, blocks)
+    with_paragraphs = {element.parent for element in elements if element.tag == "p" and element.parent.tag != "body"}
     article = _nearest(elements, lambda element: element.tag in _ARTICLES)
 
     def marks(element: Element) -> set[str]:
-        # A wrapper with a title and much of the text is content, even as a form or with the class "has-sidebar".
+        # A wrapper with a title and much of the text is content, even as a form or with the class "sidebar-left".
         is_large = element.tag in _ARTICLES or 4 * length[element] > length[None]
-        if has_title[element] and is_large and element.tag not in _FURNITURE_TAGS - {"form"}:
+        if element.has_title and is_large and element.tag not in _FURNITURE_TAGS - {"form"}:
             return set()
         outer = article.get(element.parent)
-        if element.tag == "article" and outer and outer.tag == "article":
+        if element in announced or element.tag == "article" and outer and outer.tag == "article":
             return {"comment"}
-        words = {word.lower() for word in _LABEL_WORD.findall(element.labels)}
+        words = {word.lower() for word in _LABEL_WORD.findall(_QUALIFIER.sub("", element.labels))}
         return words & _FURNITURE_WORDS | {element.tag} & _FURNITURE_TAGS
 
     marked = {element: marks(element) for element in elements}
     furniture = _nearest(elements, lambda element: bool(marked[element] - {"header"}))
     header = _nearest(elements, lambda element: "header" in marked[element])
+
+    def heads_the_text(element: Element) -> bool:
+        is_only_title = element.tag == "h1" and header[element].parent in with_paragraphs and not has_free_title
+        return is_only_title or element.tag in HEADINGS and bool(article[element])
+
+    has_free_title = any(element.tag == "h1" and not header[element] for element in elements)
     return [
         block
         for block in blocks
         if not furniture[block.element]
-        and (not header[block.element] or block.element.tag in HEADINGS and article[block.element])
+        and (not header[block.element] or heads_the_text(block.element))
         and (block.link_share <= _MAX_LINK_SHARE or block.element.tag == "p" or block.element.tag in HEADINGS)
     ]
 
 
+def _announced_as_furniture(elements: list[Element], blocks: list[Block]) -> set[Element]:
+    """The boxes and sections without a title that open with a heading such as "12 comments"."""
+    headings = {
+        block.element for block in blocks if block.element.tag in HEADINGS and _FURNITURE_HEADING.fullmatch(block.text)
+    }
+    return {
+        box
+        for box, first in pairwise(elements)
+        if first in headings and first.parent is box and box.tag in ("div", "section") and not box.has_title
+    }
+
+
 def _nearest(elements: list[Element], matches: Callable[[Element], bool]) -> dict[Element, Element | None]:
     """For each element the nearest one around it that matches, itself included."""
     found = {}

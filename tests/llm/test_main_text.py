@@ -40,6 +40,23 @@ LAYOUTS = {
     "table": f"<table><tr><td>{MENU}<td><h1>Flood</h1>{STORY}<td>{REMARK}<tr><td>© Us.</table>",
     "flat": f"<div>{MENU}</div><h1>Flood</h1>{STORY}<div>© Us.</div>",
     "title_outside": f"<div>{MENU}</div><h1>Flood</h1><div>{STORY}</div><div>© Us.</div>",
+    "sections": f"""<section class="a">{MENU}</section><section class="b"><h1>Flood</h1>{STORY}</section>
+        <section class="c"><h3>Readers</h3><p>{REMARK}</p></section><section class="d">© Us.</section>""",
+    "chapters": f"""<div><h1>Flood</h1><section><p>{FIRST}</p></section><section><h2>Help</h2>
+        <ul><li>Bread<li>Water</ul><p>{SECOND}</p></section><section><p>End.</p></section></div><div>© Us.</div>""",
+    "chapters_in_the_body": f"""<h1>Flood</h1><section><p>{FIRST}</p></section><section><h2>Help</h2>
+        <ul><li>Bread<li>Water</ul><p>{SECOND}</p></section><section><p>End.</p></section><div>© Us.</div>""",
+    "lesser_title": f"""<header><h1>Gazette</h1></header><div class="layout with-sidebar"><div class="story">
+        <h2>Flood</h2>{STORY}</div><div class="sidebar"><p>{REMARK}</p></div></div>""",
+    "header_in_a_box": f"""<header><h1>Gazette</h1></header><div class="post"><header><h1>Flood</h1></header>
+        {STORY}</div><div>© Us.</div>""",
+    "site_header_in_a_box": f"""<div><header><h1>Gazette</h1>{MENU}</header><div><h2>Flood</h2>{STORY}</div></div>""",
+    "headed_remarks": f"""<article><h1>Flood</h1>{STORY}<div class="x"><h3>12 Comments</h3>
+        {f"<div><p>{REMARK * 3}</p></div>" * 12}</div></article>""",
+    "remarks_beside_an_article": f"""<main><h1>Flood</h1><article>{STORY}</article>
+        <section class="x"><h2>Leave a reply</h2><p>{REMARK}</p></section></main>""",
+    "dialog_role": f'<div><h1>Flood</h1>{STORY}<div role="dialog"><p>{REMARK}</p></div></div>',
+    "loose_notices": f'<p class="n">{REMARK}</p><div><h1>Flood</h1>{STORY}</div><p>© Us.</p>',
     "inside_a_form": f'<form><div class="menu">{MENU}</div><div><h1>Flood</h1>{STORY}</div></form>',
 }
 
