@@ -27,11 +27,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: str, salts: int = 32) -> DataFrame:
-    """An inner join that deals each key's rows out to ``salts`` tasks, each with its own copy of the match.
-
-    For stateful streams, which run without adaptive execution and so cannot split a hot key later.
+def hot_key_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    salts: int = 32,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """An inner join for stateful streams, which run without adaptive execution and so cannot split a hot key later.
+
+    A ``table`` of narrow rows that is counted to be small is broadcast, and nothing is shuffled.
+    Otherwise each key's rows are dealt out to ``salts`` tasks, each with its own copy of the match.
     """
+    if table.count() <= max_broadcast_rows:
+        return rows.join(F.broadcast(table), list(keys))
     # The input split joins in, so that even exact copies of one row are spread.
     rows = rows.withColumn("salt", F.pmod(F.hash(spread_by, F.spark_partition_id()), F.lit(salts)))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from edulake.defaults import RUN_DATE, SCHOOL_YEAR
 from edulake.functions.calendar import yearid
 from edulake.functions.scoring import ABSENT_CODES
-from edulake.operators.joins import salted_join
+from edulake.operators.joins import hot_key_join
 from edulake.operators.rows import latest_per_key
 from edulake.plans.attendance.incremental import StoredSchoolTotals
 from edulake.plans.attendance.inputs import CODE_KEY, AttendanceInputs, coded_marks, daily_marks
@@ -93,7 +93,7 @@ def stream_absence_alerts(
     table = Lake(spark, output_dir).table("live/absence_alerts", partition_by=["bucket"])
     codes = inputs.codes.where(F.col("att_code").isin(*ABSENT_CODES)).withColumnRenamed("id", "attendance_codeid")
     alerts = (
-        salted_join(_arriving_marks(inputs, files_per_batch), codes, CODE_KEY, spread_by="id")
+        hot_key_join(_arriving_marks(inputs, files_per_batch), codes, CODE_KEY, spread_by="id")
         .dropna(subset=["studentid", "date"])
         .groupBy("studentid")
         .agg(F.sort_array(F.collect_set("date")).alias("dates"))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edulake.operators.joins import lookup
+from edulake.operators.joins import hot_key_join, lookup
 from edulake.plans.attendance.absence import absence_streaks, student_rolling_attendance
 from edulake.plans.attendance.fact import build_fact
 from edulake.plans.attendance.inputs import AttendanceInputs
@@ -98,3 +98,13 @@ def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark):
     with settings(spark, small_tasks):
         assert joined.collect() == [(sum(range(300_000)), 100_000)]
     assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("max_broadcast_rows, shuffles", [(10, 0), (9, 2)])
+def test_a_hot_key_join_shuffles_only_if_its_table_is_too_large_to_broadcast(spark, max_broadcast_rows, shuffles):
+    rows = spark.range(300).withColumn("key", F.when(F.col("id") < 100, 0).otherwise(F.col("id") % 20))
+    table = spark.range(10).selectExpr("id AS key", "id + 1 AS value")
+    joined = hot_key_join(rows, table, ["key"], spread_by="id", max_broadcast_rows=max_broadcast_rows)
+    assert plan_of(joined).count("Exchange hashpartitioning") == shuffles
+    assert joined.columns == ["key", "id", "value"]
+    assert joined.agg(F.count("*"), F.sum("value")).collect() == [(200, 100 + 10 * 55)]
