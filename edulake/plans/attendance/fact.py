@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from edulake.defaults import RUN_DATE
 from edulake.functions.scoring import SCORES, score_sums, scores
-from edulake.operators.joins import broadcast_if_small, lookup
+from edulake.operators.joins import broadcast_if_small
+from edulake.operators.partitions import spread, tasks_for
 from edulake.plans.attendance.inputs import AttendanceInputs
 from edulake.sinks.table import Lake
 
@@ -31,6 +32,9 @@ FACT_COLUMNS = (
 STUDENT_DAY = ["studentid", "date"]
 STUDENT_DETAILS = ("student_number", "lastfirst", "home_room")
 
+# A task sorts its membership rows, and summing them may take nearly a group for each.
+MEMBERS_PER_TASK = 1_000_000
+
 
 def with_scores(rows: DataFrame) -> DataFrame:
     return rows.withColumns(scores(F.col("att_code")))
@@ -58,13 +62,15 @@ def _with_marked_days(members: DataFrame, days: DataFrame, details: DataFrame |
     """Give each membership row what ``days`` has as ``marked`` for its student and day, and the student's details.
 
     Both are first gathered into one row per student, with at most one entry per calendar day. So
-    membership, by far the largest table, is read once and meets a single join.
+    membership, by far the largest table, meets a single join. It is counted beforehand, so that a
+    larger network gets more tasks and not larger ones.
     """
     by_date = F.map_from_entries(F.collect_list(F.struct("date", "marked")))
     students = days.groupBy("studentid").agg(by_date.alias("days"))
     if details is not None:
         students = students.join(details, "studentid", "full")
-    joined = lookup(members, students, ["studentid"], "left")
+    tasks = tasks_for(members, MEMBERS_PER_TASK)
+    joined = spread(members, ["studentid"], tasks).join(spread(students, ["studentid"], tasks), "studentid", "left")
     return joined.withColumn("marked", F.try_element_at("days", F.col("date"))).drop("days")
 
 
