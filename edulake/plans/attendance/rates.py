@@ -12,6 +12,7 @@ from edulake.defaults import RUN_DATE
 from edulake.functions.calendar import week_label, week_number, week_start
 from edulake.functions.scoring import SCORES, percent
 from edulake.operators.joins import lookup
+from edulake.operators.partitions import spread, tasks_for
 from edulake.plans.attendance.fact import (
     FACT_COLUMNS,
     build_fact,
@@ -30,6 +31,9 @@ logger = logging.getLogger(__name__)
 # The attendance goals that the dashboard flags, in percent.
 GOALS = (95, 96, 97, 98)
 
+# A task holds its daily rates three times, sorted for the year, the quarter and the week.
+RATES_PER_TASK = 200_000
+
 
 @dataclass(frozen=True)
 class Level:
@@ -119,8 +123,9 @@ def with_to_date_rates(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     ``quarterly_ada`` and ``weekly_ada`` repeat the year's rate, which is what existing dashboards
     read under these names; the columns ending in ``_fixed`` hold the quarter's and the week's own.
-    The three windows share one shuffle.
+    The three windows share one shuffle. ``rates`` are counted to size it, so pass a stored table.
     """
+    rates = spread(rates, keys, tasks_for(rates, RATES_PER_TASK))
     in_quarter = F.col("quarter").isNotNull()
     year_rate = percent("ytd_present", "ytd_enrolled")
     sums = {
@@ -170,7 +175,7 @@ def publish_daily_rates(inputs: AttendanceInputs, level: Level, lake: Lake) -> D
 
 
 def publish_to_date_rates(inputs: AttendanceInputs, level: Level, lake: Lake) -> DataFrame:
-    rates = with_to_date_rates(build_rates(inputs, level), level.keys)
+    rates = with_to_date_rates(materialize(build_rates(inputs, level)), level.keys)
     return lake.table(level.to_date_table).replace(rates).read()
 
 

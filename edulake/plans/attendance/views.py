@@ -52,7 +52,8 @@ def rates_all_levels(spark: SparkSession, source_dir: str, *, run_date: date = R
 
 def week_end_rates(spark: SparkSession, source_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Show each school and grade as it stood on its own last day of every week."""
-    rates = with_to_date_rates(build_rates(AttendanceInputs(spark, source_dir, run_date), GRADE), GRADE.keys)
+    daily = materialize(build_rates(AttendanceInputs(spark, source_dir, run_date), GRADE))
+    rates = with_to_date_rates(daily, GRADE.keys)
     last_day = F.max("date").over(Window.partitionBy(*GRADE.keys, "week_of_date"))
     return (
         rates.withColumn("last_day", last_day)

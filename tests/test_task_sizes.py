@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edulake.plans.attendance import fact
+from edulake.plans.attendance import fact, rates
 from edulake.plans.attendance.inputs import AttendanceInputs
+from edulake.scratch import materialize
 from tests.support import mark, member, rows, settings
 
 DAYS = [f"2019-09-{number:02}" for number in range(2, 12)]
@@ -38,3 +39,13 @@ def test_membership_meets_its_marks_in_tasks_of_bounded_size(inputs, monkeypatch
     scored = build(inputs)
     assert largest_task(scored) <= 2 * ROWS_PER_TASK
     assert rows(scored) == expected and len(expected) == len(STUDENTS) * len(DAYS)
+
+
+def test_running_sums_are_taken_in_tasks_of_bounded_size(inputs, monkeypatch):
+    daily = materialize(rates.build_rates(inputs, rates.HOMEROOM))
+    expected = rows(rates.with_to_date_rates(daily, rates.HOMEROOM.keys))
+    monkeypatch.setattr(rates, "RATES_PER_TASK", ROWS_PER_TASK, raising=False)
+    to_date = rates.with_to_date_rates(daily, rates.HOMEROOM.keys)
+    assert to_date._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert largest_task(to_date.where("ytd_enrolled > 0")) <= 2 * ROWS_PER_TASK
+    assert rows(to_date) == expected and len(expected) == len(STUDENTS) * len(DAYS)
