@@ -36,6 +36,9 @@ _TOKEN = rf'(?:{_NAME}|\s*+,?)\s*+(?:{STRING_PATTERN}|[^\s",:\[\]{{}}]++|[\[\]{{
 # Valid JSON never holds this character unescaped.
 _BETWEEN_TOKENS = "\x01"
 
+# An object of nothing but strings, written without escapes or white space between them.
+_PLAIN_OBJECT = r'\A\{(?:"[^"\\]*+":"[^"\\]*+",?)*+\}\z'
+
 
 def read_as(value: Column, shape: str) -> Column:
     """A variant as ``shape``, with null for each part that is of another kind."""
@@ -123,9 +126,10 @@ def by_content(json_text: Column) -> Column:
 
 
 def filled_names(json_object: Column) -> Column:
-    """The names of an object's fields that are not null."""
+    """The names of an object's fields that are not null. Values are decoded only if one of them may be."""
     fields = last_of_each_name(F.from_json(json_object, _TEXTS))
-    return F.map_keys(F.map_filter(fields, lambda _, text: text.isNotNull()))
+    checked = F.map_keys(F.map_filter(fields, lambda _, text: text.isNotNull()))
+    return F.when(json_object.contains("null"), checked).otherwise(F.array_distinct(F.json_object_keys(json_object)))
 
 
 def string_fields(json_object: Column) -> Column:
@@ -147,7 +151,13 @@ def only_fields(json_object: Column, names: Column) -> Column:
         as_json = F.when(is_string(value), _quoted(text)).otherwise(F.coalesce(text, F.lit("null")))
         return F.when(F.array_contains(names, name), F.concat(_quoted(name), F.lit(":"), as_json))
 
-    kept = F.map_values(F.map_zip_with(field_texts(json_object), field_variants(json_object), written))
+    def copied(name: Column, text: Column) -> Column:
+        return F.when(F.array_contains(names, name), F.concat(F.lit('"'), name, F.lit('":"'), text, F.lit('"')))
+
+    # A plain object needs no second parse to learn its values' kinds, and no encoder to quote them.
+    plain = F.transform_values(last_of_each_name(F.from_json(json_object, _TEXTS)), copied)
+    general = F.map_zip_with(field_texts(json_object), field_variants(json_object), written)
+    kept = F.map_values(F.when(json_object.rlike(_PLAIN_OBJECT), plain).otherwise(general))
     return F.concat(F.lit("{"), F.array_join(kept, ","), F.lit("}"))
 
 
@@ -184,5 +194,10 @@ def _progress(at: Column, depth: Column, dropped: Column) -> Column:
 
 def with_json_field(json_object: Column, name: str, json_value: Column) -> Column:
     """An object's JSON with one more field, whose value is given as JSON."""
-    rest = F.when(json_object == "{}", "}").otherwise(F.overlay(json_object, F.lit(","), 1))
+
+    def continued(text: Column) -> Column:
+        return F.when(text == "{}", "}").otherwise(F.overlay(text, F.lit(","), 1))
+
+    # Passing the object through a lambda encodes it once, although it is used twice.
+    rest = F.transform(F.array(json_object), continued)[0]
     return F.concat(F.lit("{"), _quoted(F.lit(name)), F.lit(":"), json_value, rest)

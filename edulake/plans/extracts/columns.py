@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from edulake.concurrency import run_together
 from edulake.functions.json_values import filled_names
 from edulake.functions.names import is_sensitive
+from edulake.operators.rows import with_costly_column
 from edulake.plans.extracts.landing import (
     ColumnLists,
     count_filled,
@@ -36,7 +38,8 @@ COLUMN_LISTS: ColumnLists = {
 
 def column_statuses(pages: DataFrame, complete_runs: DataFrame, column_lists: ColumnLists) -> DataFrame:
     """One row for each column that an extract's list requests or that any of its complete runs filled."""
-    records = whole_records(record_pages(pages, complete_runs)).withColumn("filled", filled_names(F.col("record")))
+    records = whole_records(record_pages(pages, complete_runs))
+    records = with_costly_column(records, "filled", filled_names(F.col("record")))
     current = complete_runs.where("is_current").select(
         *EXTRACT, F.col("run_at").alias("current_at"), F.col("records_received").alias("records")
     )
@@ -73,6 +76,11 @@ def extract_column_check(
     """
     pages = read_pages(Warehouse(spark, source_dir))
     runs = materialize(with_current_flag(audit_runs(distinct_checked_pages(pages))).where("complete"))
-    records = landable_records(record_pages(pages, runs.where("is_current")), column_lists)
-    data_sets(Lake(spark, output_dir), "extracts/requested").replace(with_folder(records.select(*RUN, "record")))
-    return column_statuses(pages, runs, column_lists)
+    records = landable_records(with_folder(record_pages(pages, runs.where("is_current"))), column_lists)
+    table = data_sets(Lake(spark, output_dir), "extracts/requested")
+    _, statuses = run_together(
+        spark,
+        lambda: table.replace(records.select(*RUN, "record", "table", "predicate")),
+        lambda: materialize(column_statuses(pages, runs, column_lists)),
+    )
+    return statuses

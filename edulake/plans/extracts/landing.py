@@ -67,11 +67,15 @@ def requested_columns(column_lists: ColumnLists) -> Column:
 
 def landable_records(good_pages: DataFrame, column_lists: ColumnLists | None = None) -> DataFrame:
     """One row per record, with its requested fields but none that is sensitive."""
-    records, record = whole_records(good_pages), F.col("record")
+    record, wanted = F.col("record"), F.col("wanted")
     if column_lists:
-        requested = requested_columns(column_lists)
-        chosen = F.when(requested.isNull(), record).otherwise(only_fields(record, requested))
-        records = with_costly_column(records, "record", chosen)
+        # Striking a sensitive name off a page's list is far cheaper than cutting it out of each record.
+        harmless = F.filter(requested_columns(column_lists), lambda name: ~is_sensitive(name))
+        records = whole_records(with_costly_column(good_pages, "wanted", harmless))
+        chosen = F.when(wanted.isNull(), record).otherwise(only_fields(record, wanted))
+        records = with_costly_column(records, "record", chosen).drop("wanted")
+    else:
+        records = whole_records(good_pages)
     return with_costly_column(records, "record", without_fields(record, is_sensitive))
 
 

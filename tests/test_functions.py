@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from edulake.functions import calendar, csv_lines, day_sets, names, predicates
 from edulake.functions.json_records import raw_records, text_record_type, typed_fields
-from edulake.functions.json_values import json_type, parse_whole, without_fields
+from edulake.functions.json_values import filled_names, json_type, only_fields, parse_whole, without_fields
 from edulake.functions.values import finite, month_day_year, well_formed
 from tests.support import at, day, rows
 
@@ -160,3 +160,29 @@ def test_day_sets_hold_exactly_the_days_of_a_span(spark, first, end):
 
     expected = [] if first is None else [offset for offset in offsets if first <= offset < (end or 999)]
     assert rows(within) == [(dated(offset),) for offset in expected]
+
+
+def test_chosen_fields_keep_their_last_values_however_the_object_is_written(apply):
+    expected = {
+        '{"a":"1","c":"2","b":"é","a":"3"}': '{"a":"3","b":"é"}',
+        '{"c":",","a":":","b":""}': '{"a":":","b":""}',
+        '{"a":"[1.50, {}]"}': '{"a":"[1.50, {}]"}',
+        '{"a":"say \\"b\\"","c":"2"}': '{"a":"say \\"b\\""}',
+        '{"a":92.50,"b":null,"c":"2"}': '{"a":92.50,"b":null}',
+        '{"c":{"a":"1"},"b":["2"]}': '{"b":["2"]}',
+        '{"a": "1"}': '{"a":"1"}',
+        '{"c":"a"}': "{}",
+        "{}": "{}",
+        None: None,
+    }
+    assert apply(lambda text: only_fields(text, F.lit(["a", "b"])), list(expected)) == expected
+
+
+def test_a_name_is_filled_once_and_by_its_last_value(apply):
+    expected = {
+        '{"a":"1","é":{"b":2},"a":""}': ["a", "é"],
+        '{"a":"1","b":null,"a":null,"b":"null"}': ["b"],
+        "{}": [],
+        None: None,
+    }
+    assert apply(filled_names, list(expected)) == expected

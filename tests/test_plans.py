@@ -1,6 +1,7 @@
 """Properties of the physical plans that the jobs' scaling rests on."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -12,10 +13,12 @@ from edulake.plans.attendance.fact import build_fact
 from edulake.plans.attendance.inputs import AttendanceInputs
 from edulake.plans.attendance.rates import GRADE, HOMEROOM, build_rates, summed_fact, with_to_date_rates
 from edulake.plans.attendance.sections import section_absence_rates
+from edulake.plans.extracts.columns import COLUMN_LISTS, column_statuses, extract_column_check
 from edulake.plans.feeds.discipline import suspension_days
 from edulake.scratch import materialize
+from edulake.sinks.table import Table
 from edulake.sources.assessment_files import read_columns, split_files
-from edulake.sources.extract_pages import check_pages, read_pages
+from edulake.sources.extract_pages import check_pages, current_runs, read_pages
 from edulake.sources.feed_payloads import audit_pulls, check_payloads, read_payloads
 from edulake.sources.warehouse import Warehouse
 from tests.support import settings
@@ -87,6 +90,21 @@ def test_documents_are_parsed_once_and_before_any_shuffle(spark, rough_source):
     assert len([step for step in lines.splitlines() if "csv_text" in step and "split" in step]) == 1
 
 
+def test_a_records_filled_names_are_found_once(spark, source):
+    source.add_run("users", "2020-01-06", [{"id": "1"}])
+    pages = read_pages(Warehouse(spark, source.folder))
+    assert plan_of(column_statuses(pages, current_runs(pages), COLUMN_LISTS)).count("map_filter") == 1
+
+
+def test_folders_are_named_before_a_page_is_unpacked(source, run):
+    source.add_run("users", "2020-01-06", [{"id": "1"}])
+    with mock.patch.object(Table, "replace") as replace:
+        run(extract_column_check)
+    per_record, per_page = plan_of(replace.call_args.args[0]).split("Generate posexplode")
+    assert "AS predicate#" not in per_record
+    assert "predicate#" in per_page
+
+
 def test_a_hot_key_is_split_when_rows_are_joined_to_their_own_aggregate(spark):
     rows = spark.range(300_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id") % 5000))
     joined = lookup(rows, rows.groupBy("key").count(), ["key"], "left").agg(F.sum("id"), F.max("count"))
