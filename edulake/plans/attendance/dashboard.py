attendance_dashboard_refresh: shuffle only what the next step needs

Symptom: The refresh writes 7,253 and reads 7,347 MB of shuffle per GB of input.
Evidence: Of 351 MB shuffled on 48 MB of input, 130 MB were membership rows carrying their school's names, 50 MB were daily rates carrying derived columns, and 31 MB moved the finished home room totals twice more.
Fix: Add school names, shares and week fields after those shuffles. Use the home room totals as they are, and store the schools' first weeks so that the planner knows their size. No broadcast is forced that was not before.
Effect: at 1 GB of input CPU 1318 -> 1360 s, shuffle 5.63 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 1.25 -> 1.10 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 6566 -> 6009 s, shuffle 33.02 -> 21.55 GB, spill 19.81 -> 12.13 GB, read 7.31 -> 6.45 GB, longest task 163 -> 153 s, peak JVM execution memory of a task 1148 -> 1108 MB; with hot keys, at 1 GB of input CPU 1314 -> 1357 s, shuffle 5.59 -> 3.57 GB, spill 0.09 -> 0.05 GB, read 1.53 -> 1.38 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 1007 -> 975 MB.

@@ -70,12 +70,12 @@ def attendance_dashboard_refresh(
 
 
 def _draft_rates(release: Release, fact: DataFrame, quarter_days: DataFrame) -> None:
-    """Sum the fact once, by home room, and roll all three levels up from there."""
+    """Sum the fact once, by home room, and roll the grades and schools up from there."""
     finest = materialize(sum_scores(fact, "date", *HOMEROOM.keys))
 
     def draft_level(level: Level) -> None:
-        rates = with_rates(daily_totals(finest, level.keys), level.keys, quarter_days)
-        rates = release.draft(level.daily_table, rates)
+        totals = finest.dropna(subset=list(level.keys)) if level == HOMEROOM else daily_totals(finest, level.keys)
+        rates = release.draft(level.daily_table, with_rates(totals, level.keys, quarter_days))
         release.draft(level.to_date_table, with_to_date_rates(rates, level.keys))
 
     map_together(fact.sparkSession, draft_level, LEVELS)

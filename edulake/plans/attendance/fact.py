@@ -83,10 +83,12 @@ def build_fact(inputs: AttendanceInputs, attributes: Sequence[str] = ()) -> Data
     # Once repeats are counted, a student has few rows, and one shuffle serves both further groupings.
     codes = inputs.marks.groupBy(*STUDENT_DAY, "att_code").count().repartition("studentid")
     days = _with_marked_days(
-        with_school(inputs.members, broadcast_if_small(inputs.schools)),
+        inputs.members,
         codes.groupBy(*STUDENT_DAY).agg(F.collect_list(F.struct("att_code", "count")).alias("marked")),
         student_details(students, [*STUDENT_DETAILS, *attributes]),
     )
+    # Only now, so that the schools' names are not shuffled and sorted with every day of every student.
+    days = with_school(days, broadcast_if_small(inputs.schools))
     once_per_mark = F.explode(F.array_repeat("att_code", F.coalesce("count", F.lit(1)).cast("int")))
     marks = days.select("*", F.inline_outer("marked")).withColumn("att_code", once_per_mark)
     return with_scores(marks).select(*FACT_COLUMNS, *attributes)

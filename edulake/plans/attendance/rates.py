@@ -78,7 +78,23 @@ def _with_first_week(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         return totals.withColumn("first_week", week_start(F.min("date").over(Window.partitionBy("school_abbrev"))))
     totals = materialize(totals)
     first_weeks = totals.groupBy("school_abbrev").agg(week_start(F.min("date")).alias("first_week"))
-    return lookup(totals, first_weeks, ["school_abbrev"])
+    # Stored, their size is known before the totals are shuffled to meet them.
+    return lookup(totals, materialize(first_weeks), ["school_abbrev"])
+
+
+def _shares(goals: Sequence[int]) -> dict[str, Column]:
+    present = F.try_divide("present", "enrolled")
+    flags = {f"pct_present_gte{goal}": F.coalesce(present >= goal / 100, F.lit(False)) for goal in goals}
+    return {"pct_absent": F.try_divide("absent", "enrolled"), "pct_present": present, **flags}
+
+
+def _week_fields() -> dict[str, Column]:
+    monday = week_start("date")
+    return {
+        "week_in_year": F.weekofyear("date"),
+        "week_of_date": monday,
+        "week_of_date_short_label": week_label(monday),
+    }
 
 
 def with_rates(
@@ -88,26 +104,20 @@ def with_rates(
 
     ``keys`` must include ``school_abbrev``, since each school counts its weeks from its own first.
     """
-    monday = week_start("date")
-    share_present = F.try_divide("present", "enrolled")
-    goal_flags = [
-        F.coalesce(share_present >= goal / 100, F.lit(False)).alias(f"pct_present_gte{goal}")
-        for goal in goals
-    ]
+    shares = _shares(goals)
     return (
         _with_first_week(totals, keys)
         .join(F.broadcast(quarter_days), "date", "left")  # one row per day of the calendar
+        .withColumns(shares | _week_fields())
         .select(
             "date",
             *keys,
             *SCORES,
-            F.try_divide("absent", "enrolled").alias("pct_absent"),
-            share_present.alias("pct_present"),
-            *goal_flags,
-            F.weekofyear("date").alias("week_in_year"),
-            monday.alias("week_of_date"),
-            week_number(monday, F.col("first_week")).alias("week_in_sy"),
-            week_label(monday).alias("week_of_date_short_label"),
+            *shares,
+            "week_in_year",
+            "week_of_date",
+            week_number(F.col("week_of_date"), F.col("first_week")).alias("week_in_sy"),
+            "week_of_date_short_label",
             "quarter",
         )
     )
@@ -125,7 +135,9 @@ def with_to_date_rates(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
     read under these names; the columns ending in ``_fixed`` hold the quarter's and the week's own.
     The three windows share one shuffle. ``rates`` are counted to size it, so pass a stored table.
     """
-    rates = spread(rates, keys, tasks_for(rates, RATES_PER_TASK))
+    rates = spread(rates, keys, tasks_for(rates, RATES_PER_TASK)).withColumn("week_of_date", week_start("date"))
+    # What follows from a row's date and totals is worked out again afterwards, rather than shuffled and sorted.
+    derived = _shares(GOALS) | _week_fields()
     in_quarter = F.col("quarter").isNotNull()
     year_rate = percent("ytd_present", "ytd_enrolled")
     sums = {
@@ -136,7 +148,7 @@ def with_to_date_rates(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
         "cum_weekly_present": running_sum("present", *keys, "week_of_date"),
         "cum_weekly_enrolled": running_sum("enrolled", *keys, "week_of_date"),
     }
-    return rates.withColumns(sums).select(
+    return rates.withColumns(sums).withColumns(derived).select(
         *rates.columns,
         "ytd_present",
         "ytd_enrolled",

@@ -143,6 +143,18 @@ def test_dashboard_publishes_each_table_from_the_staged_state(spark, rough_sourc
         assert_same_rows(lake.read(table), rough_source.sql(statement(query)))
 
 
+def test_dashboard_counts_repeats_and_drops_a_null_key_only_at_its_own_level(source, run, lake):
+    source.add("students", [{"id": 1, "home_room": "Oak"}, {"id": 2}, {"id": 3, "home_room": "Oak"}])
+    odd = [member(2, MONDAY), member(3, MONDAY, grade_level=None), member(1, FRIDAY, schoolid=9)]
+    source.add("membership", [member(1, MONDAY)] * 2 + odd)
+    source.add("attendance", [mark(1, 1, MONDAY, "H")])
+
+    run(attendance_dashboard_refresh)
+    for table, enrolled in {"ada_weekly_grade_hr": 2, "ada_weekly_school_grade": 3, "ada_weekly_school": 4}.items():
+        found = rows(lake.read(table), "ytd_enrolled", "pct_absent", "week_in_sy", "week_of_date_short_label")
+        assert found == [(enrolled, 1 / enrolled, 1, "Sep 02")]
+
+
 def test_a_failed_dashboard_run_publishes_nothing(source, run, lake):
     source.add("membership", [member(1, MONDAY)])
     with pytest.raises(DatesWithoutQuarter, match=MONDAY):

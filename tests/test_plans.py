@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edulake.operators.joins import hot_key_join, lookup
+from edulake.plans.attendance import dashboard
 from edulake.plans.attendance.absence import absence_streaks, student_rolling_attendance
 from edulake.plans.attendance.fact import build_fact
 from edulake.plans.attendance.inputs import AttendanceInputs
@@ -73,6 +74,30 @@ def test_the_three_running_sums_share_one_shuffle(spark, rough_source):
     assert plan_of(with_to_date_rates(rates, GRADE.keys)).count("Exchange") == 1
 
 
+def test_school_names_are_not_shuffled_with_membership(spark, source):
+    plan = plan_of(build_fact(AttendanceInputs(spark, source.folder)))
+    shuffled = plan.partition("membership.parquet")[0].rpartition("Exchange hashpartitioning")[2]
+    assert "grade_level#" in shuffled and "school_name#" not in shuffled
+
+
+def test_home_room_totals_are_summed_once_and_shuffled_without_their_rates(spark):
+    fact = spark.sql("""
+        SELECT DATE '2019-09-02' AS date, 'N' AS school_abbrev, id AS grade_level, 'Oak' AS home_room,
+            1 AS enrolled, 1D AS present, 0D AS absent, 'Q1' AS quarter
+        FROM range(0, 2, 1, 1)
+    """)
+    release = mock.Mock(**{"draft.side_effect": lambda _, table: materialize(table)})
+    with (
+        mock.patch("edulake.plans.attendance.rates.RATES_PER_TASK", 1),
+        mock.patch.object(dashboard, "LEVELS", [HOMEROOM]),
+        mock.patch.object(dashboard, "with_rates", wraps=dashboard.with_rates) as rated,
+    ):
+        dashboard._draft_rates(release, fact, fact.select("date", "quarter"))
+    assert "Exchange" not in plan_of(rated.call_args.args[0])
+    shuffled = plan_of(release.draft.call_args.args[1]).partition("Exchange")[2]
+    assert "enrolled" in shuffled and not re.search("pct_|week_of_date|week_in_year", shuffled)
+
+
 @pytest.mark.parametrize("report", [absence_streaks, student_rolling_attendance])
 def test_student_days_are_never_shuffled_once_unpacked(spark, rough_source, report):
     after_unpacking, before = plan_of(report(spark, rough_source.folder)).split("Generate explode", 1)
